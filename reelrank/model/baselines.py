@@ -1,0 +1,109 @@
+"""Predictors that need no factors: the one that the recommender has to beat, and the one for users it lacks."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelrank.functions.genres import labels_to_mask
+from reelrank.functions.profiles import age_band, occupation_group, sex_group
+from reelrank.functions.ratings import STARS, is_valid
+from reelrank.operators.graph import rating_links, stack_sides
+from reelrank.schemas import GENRES
+from reelrank.session import BROADCAST_ROWS
+from reelrank.sources.storage import materialize
+
+_ATTRIBUTES = ["sex", "age_band", "occupation", "genre_mask"]
+
+
+def rating_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
+    """Each user's and movie's ``adjusted_mean``: the mean rating plus its own offset, net of the other side's.
+
+    A sweep sets every movie's offset to the sum of what the users' offsets leave unexplained in its ratings, over its
+    rating count plus ``damping``, and then every user's likewise.
+    """
+    if sweeps < 1:
+        raise ValueError(f"There must be at least one sweep, got {sweeps}")
+    n_movies, mean = ratings.where(is_valid()).selectExpr("count(DISTINCT movie_id)", "coalesce(avg(rating), 0)").first()
+    links = rating_links(ratings).withColumn("excess", F.col("total") - F.col("n_ratings") * mean).drop("total")
+    unexplained, weight = F.expr("sum(excess - n_ratings * shift)"), F.sum("n_ratings")
+
+    def offsets(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(weight.alias("weight"), (unexplained / (weight + damping)).alias("shift"))
+
+    if n_movies <= BROADCAST_ROWS.of(ratings.sparkSession):
+        # Few movies bound every user's links. They stay grouped by user, and only per-movie sums are shuffled.
+        links = links.repartition("user_id").sortWithinPartitions("user_id").persist()
+        by_user = Window.partitionBy("user_id")
+        user_shift = unexplained.over(by_user) / (weight.over(by_user) + damping)
+        movies = offsets(links.withColumn("shift", F.lit(0.0)), "movie_id")
+        for _ in range(sweeps - 1):
+            movies = offsets(links.join(F.broadcast(movies), "movie_id").withColumn("shift", user_shift), "movie_id")
+    else:
+        links = materialize(links)
+        movies = offsets(links.withColumn("shift", F.lit(0.0)), "movie_id")
+        for _ in range(sweeps - 1):
+            users = materialize(offsets(links.join(materialize(movies), "movie_id"), "user_id"))
+            movies = offsets(links.join(users, "user_id"), "movie_id")
+    try:
+        movies = materialize(movies)
+        users = materialize(offsets(links.join(movies, "movie_id"), "user_id"))
+    finally:
+        links.unpersist()
+    adjusted_mean = (F.col("shift") + mean).alias("adjusted_mean")
+    return stack_sides(users, movies).select("side", "id", F.col("weight").alias("n_ratings"), adjusted_mean)
+
+
+def with_cold_start_attributes(pairs: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pairs of a registered user and a catalogue movie, with all that the cold-start model may know of them."""
+    profiles = users.select(
+        "user_id", sex_group().alias("sex"), age_band().alias("age_band"), occupation_group().alias("occupation")
+    )
+    movies = catalog.select("movie_id", labels_to_mask().alias("genre_mask"))
+    return pairs.join(profiles, "user_id").join(movies, "movie_id")
+
+
+@dataclass(frozen=True)
+class ColdStartModel:
+    """A ridge regression on sex, age band, occupation and genres, and on each of the three crossed with each genre.
+
+    Ratings are reduced to one weighted row per combination of attributes before the fit, and predictions are made once
+    per combination. ``pipeline`` is None if there was nothing to learn from; the middle of the scale is then predicted.
+    """
+
+    pipeline: PipelineModel | None
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, n_terms: int = 1024, prior_ratings: float = 100) -> ColdStartModel:
+        """Fit ratings that carry :func:`with_cold_start_attributes`, on the ``n_terms`` most common terms.
+
+        Every effect is held back as if ``prior_ratings`` more ratings had shown none.
+        """
+        cells = materialize(ratings.groupBy(_ATTRIBUTES).agg(F.count("*").alias("weight"), F.avg("rating").alias("label")))
+        n_ratings = cells.agg(F.sum("weight")).first()[0]
+        if not n_ratings:
+            return cls(None)
+        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_terms)
+        ridge = LinearRegression(
+            weightCol="weight", regParam=prior_ratings / n_ratings, standardization=False, solver="normal"
+        )
+        return cls(Pipeline(stages=[encoder, ridge]).fit(_with_terms(cells)))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add a ``prediction`` to every row. Attribute values that the fit never saw have no effect."""
+        if self.pipeline is None:
+            return pairs.withColumn("prediction", F.lit((STARS[0] + STARS[-1]) / 2))
+        cells = self.pipeline.transform(_with_terms(pairs.select(_ATTRIBUTES).distinct()))
+        return pairs.join(materialize(cells.select(*_ATTRIBUTES, "prediction")), _ATTRIBUTES)
+
+
+def _with_terms(cells: DataFrame) -> DataFrame:
+    traits = "array('anyone', 'sex=' || sex, 'age=' || age_band, 'occupation=' || occupation)"
+    genres = f"filter(sequence(-1, {len(GENRES) - 1}), bit -> if(bit < 0, true, getbit(genre_mask, bit) = 1))"
+    crossed = f"flatten(transform({genres}, genre -> transform({traits}, trait -> genre || ':' || trait)))"
+    return cells.withColumn("terms", F.expr(crossed))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks, to_matrix
-from reelrank.model.scoring import MATCHES, Block, best_matches, take, to_block
-from reelrank.model.search import Vectors, search_cells, search_for_shared, share
+from reelrank.model.scoring import MATCHES, Block, best_matches, nearest_centres, take, to_block
+from reelrank.model.search import Vectors, search_cells, search_for_shared, share, with_cells
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import run_together
 from reelrank.sources.storage import materialize, small_table
@@ -67,7 +67,7 @@ def nearly_best_movies(users: Vectors, movies: Vectors, k: int, recall: float) -
         targets = Block(*shared.value)
         offered = cells.offers(targets.matrix)
         for queries in map(to_block, batches):
-            home = _home(queries.matrix, cells.centres)
+            home, _ = nearest_centres(queries.matrix, cells.centres)
             for cell in np.unique(home):
                 yield best_matches(take(queries, home == cell), take(targets, offered[:, cell]), k)
 
@@ -110,7 +110,7 @@ def _plan_cells(
     wanted = (asker >= 0) & (rank > int(nearest))
     if not wanted.any():
         return cells
-    homes = _home(trials, centres)[asker[wanted]]
+    homes = nearest_centres(trials, centres)[0][asker[wanted]]
     needed = cells.shortfall(to_matrix(truth["features"])[wanted])[np.arange(len(homes)), homes]
     return replace(cells, margin=max(0.0, np.quantile(needed, recall, method="higher")) * (1 + 1e-6))
 
@@ -126,7 +126,7 @@ def _centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     """A few k-means steps on the sample. The centres only steer the search, so they need not converge."""
     centres = sample[:n_cells]
     for _ in range(_CLUSTERING_STEPS):
-        _, home, members = np.unique(_home(sample, centres), return_inverse=True, return_counts=True)
+        _, home, members = np.unique(nearest_centres(sample, centres)[0], return_inverse=True, return_counts=True)
         centres = np.column_stack([np.bincount(home, values) for values in sample.T]) / members[:, None]
     return centres
 
@@ -135,17 +135,7 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(vectors).sum(axis=1)[:, None] - 2 * vectors @ centres.T + np.square(centres).sum(axis=1)
 
 
-def _home(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The cell of each vector: that of its nearest centre."""
-    queries, targets = (Block(np.arange(len(matrix)), matrix) for matrix in (vectors, centres))
-    return best_matches(queries, targets, 1, nearest=True)["target_id"].to_numpy()
-
-
 def _search_by_shuffle(queries: DataFrame, targets: DataFrame, k: int, cells: _Cells) -> DataFrame:
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(_home(to_matrix(batch["features"]), cells.centres)))
-
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -153,8 +143,8 @@ def _search_by_shuffle(queries: DataFrame, targets: DataFrame, k: int, cells: _C
                 rows, cell = np.nonzero(cells.offers(to_matrix(part["features"])))
                 yield part.take(rows).append_column("cell", pa.array(cell))
 
-    schema = "id long, features array<float>, cell long"
-    sides = queries.mapInArrow(send_home, schema), targets.mapInArrow(offer, schema)
+    placed = with_cells(queries, cells.centres).drop("gap")
+    sides = placed, targets.mapInArrow(offer, placed.schema)
     counts = run_together(queries.sparkSession, [side.groupBy("cell").count().collect for side in sides])
     n_queries, n_targets = map(dict, counts)
     sizes = [(n_queries.get(cell, 0), n_targets.get(cell, 0)) for cell in range(len(cells.centres))]

@@ -66,6 +66,13 @@ def best_matches(
     return pa.concat_batches(found)
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the place of its nearest centre and the squared distance to it."""
+    queries, targets = (Block(np.arange(len(matrix)), matrix) for matrix in (vectors, centres))
+    found = best_matches(queries, targets, 1, nearest=True)
+    return found["target_id"].to_numpy(), -found["score"].to_numpy()
+
+
 def merge_matches(parts: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
     """The best of the matches that the same queries found in different blocks."""
     both = pa.concat_batches(parts)

@@ -3,13 +3,12 @@
 When the movies are few enough to broadcast, which is checked, the users are scored where they lie and never shuffled.
 Otherwise both sides are cut into shards of bounded size, and a task scores a tile of one shard from each.
 
-Every function returns ``query_id``, ``rank``, ``target_id`` and ``score``. The scores are the same to the last bit on
+A search returns ``query_id``, ``rank``, ``target_id`` and ``score``. The scores are the same to the last bit on
 every path, and ties always go to the smaller id.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -20,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.arrays import from_lists, ship_with_tasks
-from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, to_block
+from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
+from reelrank.functions.constants import constant
+from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, nearest_centres, to_block
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import BROADCAST_ROWS, TILE_VECTORS
 
@@ -87,6 +87,17 @@ def search_for_shared(queries: Broadcast, targets: DataFrame, k: int, nearest: b
     return _best_overall(targets.mapInArrow(search, MATCHES), k)
 
 
+def with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``cell``, the place of the centre nearest to ``features``, and ``gap``, the squared distance to it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, gaps = nearest_centres(to_matrix(batch["features"]), centres)
+            yield batch.append_column("cell", pa.array(cells)).append_column("gap", pa.array(gaps))
+
+    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell long, gap double")
+
+
 def search_cells(
     queries: DataFrame,
     targets: DataFrame,
@@ -103,7 +114,7 @@ def search_cells(
     spark = queries.sparkSession
     per_shard = TILE_VECTORS.of(spark)
     grids = [[max(1, math.ceil(size / per_shard)) for size in cell] for cell in sizes]
-    grid = F.from_json(F.lit(json.dumps(grids)), "array<array<bigint>>")[F.col("cell")]
+    grid = constant(grids, "array<array<bigint>>")[F.col("cell")]
 
     def own(column: str, n_shards: Column) -> Column:
         return F.pmod(F.xxhash64(column), n_shards)

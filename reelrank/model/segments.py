@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.constants import constant
 from reelrank.functions.vectors import mean_vector, squared_distance
+from reelrank.model.search import with_cells
 from reelrank.sources.storage import materialize_counted
 
 
@@ -30,31 +31,15 @@ def taste_segments(users: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     length = len(centres[0])
 
     while True:
-        placed = _with_nearest(users, centres)
-        farthest = F.max_by("features", F.struct("gap", "user_id")).alias("farthest")
-        clusters = placed.groupBy("cluster").agg(F.min("user_id").alias("first"), mean_vector("features", length))
-        found = sorted(clusters.collect(), key=lambda cluster: cluster.first)
+        placed = with_cells(users, np.array(centres))
+        cells = placed.groupBy("cell").agg(F.min("user_id").alias("first"), mean_vector("features", length).alias("mean"))
+        found = sorted(cells.collect(), key=lambda cell: cell.first)
         if len(found) >= min(k, n_points):
             break
-        centres.append(placed.agg(farthest).first().farthest)
-
-    segment = F.array_position(F.lit([cluster.cluster for cluster in found]), F.col("cluster")).cast("int")
-    mean = F.element_at(_matrix([mean for _, _, mean in found]), F.col("segment"))
-    distance = F.sqrt(squared_distance("features", "mean", length))
-    return placed.withColumn("segment", segment).withColumn("mean", mean).select("user_id", "segment", distance.alias("distance"))
-
-
-def _matrix(rows: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
+        centres.append(placed.orderBy(F.desc("gap"), "user_id").first().features)
 
-
-def _with_nearest(users: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Add the ``cluster`` of the nearest centre and the squared ``gap`` to it."""
-    gaps = F.transform(_matrix(centres), lambda centre: _squared_gap(F.col("features"), centre))
-    return users.withColumn("gaps", gaps).selectExpr(
-        "user_id", "features", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) AS cluster"
+    return (
+        placed.withColumn("segment", F.array_position(F.lit([cell.cell for cell in found]), F.col("cell")).cast("int"))
+        .withColumn("mean", F.element_at(constant([cell.mean for cell in found], "array<array<double>>"), F.col("segment")))
+        .select("user_id", "segment", F.sqrt(squared_distance("features", "mean", length)).alias("distance"))
     )
-
-
-def _squared_gap(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)

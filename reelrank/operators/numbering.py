@@ -7,7 +7,6 @@ holds a third of the table simply spans a third of the ranges.
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -17,19 +16,21 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reelrank.functions.constants import constant
 from reelrank.session import BLOCK_ROWS
 
 _RANGE = "_range"
 _MAX_RANGES = 1 << 16
 _RANGES_PER_CORE = 4
+_FEWEST_RANGE_ROWS = 10_000
 _SAMPLES_PER_RANGE = 20
 
 
 class Numbering:
     """Numbers rows from 1 by ascending ``order``, nulls first, starting afresh in each ``within`` group.
 
-    ``order`` must be unique within a group. The rows are read several times, so they should be a stored table or a
-    cheap, repeatable view of one.
+    The columns must be integers or text, and ``order`` unique within a group. The rows are read several times, so they
+    should be a stored table or a cheap, repeatable view of one.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()):
@@ -44,82 +45,90 @@ class Numbering:
 
     def between(self, first: int, last: int, name: str) -> DataFrame:
         """The rows numbered ``first`` to ``last``. Only the ranges that hold them are read and sorted."""
-        rows = self._ranged.where(self._spans(self._range_of(first), self._range_of(last)))
+        rows = self._ranged.where(self._ranges_holding(first, last))
         return self._number(rows, name).where(F.col(name).between(first, last))
 
     def keys_at(self, numbers: Sequence[int]) -> dict[int, Row]:
         """The sort keys of the rows with the given few numbers. Numbers beyond the table are left out."""
         wanted = F.lit(False)
-        for index in {self._range_of(number) for number in numbers}:
-            wanted |= self._spans(index, index)
+        for number in numbers:
+            wanted |= self._ranges_holding(number, number)
         found = self._number(self._ranged.where(wanted), "_number").where(F.col("_number").isin(list(numbers)))
         return dict(found.select("_number", F.struct(*self._order)).collect())
 
     @cached_property
-    def _depth(self) -> int:
-        """There are ``2 ** depth`` ranges, so that bisection finds a row's range in ``depth`` steps."""
+    def _bounds(self) -> list[Row]:
+        """The lowest key of every range but the first. The number of ranges is a power of two."""
         spark = self._rows.sparkSession
-        wanted = max(self.n_rows / BLOCK_ROWS.of(spark), _RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
-        return math.ceil(math.log2(min(wanted, _MAX_RANGES)))
-
-    @cached_property
-    def _bounds_json(self) -> str:
-        """The lowest key of every range but the first. As JSON, thousands of keys enter a plan as one literal."""
-        n_ranges = 1 << self._depth
+        for_all_cores = _RANGES_PER_CORE * spark.sparkContext.defaultParallelism
+        wanted = max(1, self.n_rows / BLOCK_ROWS.of(spark), min(for_all_cores, self.n_rows / _FEWEST_RANGE_ROWS))
+        n_ranges = 1 << math.ceil(math.log2(min(wanted, _MAX_RANGES)))
+        if n_ranges == 1:
+            return []
         stride = max(1, self.n_rows // (n_ranges * _SAMPLES_PER_RANGE))
-        sample = self._rows.where(F.pmod(F.xxhash64(*self._key), F.lit(stride)) == 0)
-        keys = sample.agg(F.sort_array(F.collect_list(F.struct(*self._key))).alias("keys"))
-        evenly = f"transform(sequence(1L, {n_ranges - 1}), i -> keys[int(i * size(keys) div {n_ranges})])"
-        return keys.selectExpr(f"to_json(if(size(keys) = 0, keys, {evenly}))").first()[0]
-
-    @cached_property
-    def _bounds(self) -> Column:
-        return F.from_json(F.lit(self._bounds_json), ArrayType(self._rows.select(self._key).schema))
+        sample = self._rows.select(self._key).where(F.xxhash64(*self._key) % stride == 0).collect()
+        sample.sort(key=lambda key: [(value is not None, value) for value in key])
+        return [sample[index * len(sample) // n_ranges] for index in range(1, n_ranges if sample else 0)]
+
+    def _bound_at(self, bounds: list[Row], index: Column) -> list[Column]:
+        """The key of one of the bounds, column by column; nulls where there is no such bound."""
+        schema = self._rows.schema
+        columns = (constant([bound[name] for bound in bounds], ArrayType(schema[name].dataType)) for name in self._key)
+        return [F.get(values, index) for values in columns]
+
+    def _reaches(self, bound: Sequence[Column]) -> Column:
+        """Whether a row's key is at least ``bound``. Spelt out by column, it lets a scan skip by constant bounds."""
+        reaches = F.lit(True)
+        for name, value in reversed(list(zip(self._key, bound))):
+            beyond = F.isnotnull(name) & (value.isNull() | (F.col(name) > value))
+            reaches = beyond | (F.col(name).eqNullSafe(value) & reaches)
+        return reaches
 
     @cached_property
     def _ranged(self) -> DataFrame:
-        key = F.struct(*self._key)
-
-        def halve(index: Column, step: Column) -> Column:
-            return F.when(key >= F.try_element_at(self._bounds, index + step), index + step).otherwise(index)
-
-        steps = F.lit([1 << level for level in reversed(range(self._depth))])
-        return self._rows.withColumn(_RANGE, F.aggregate(steps, F.lit(0), halve))
-
-    def _in_group_of(self, bound: Column) -> Column:
+        """The rows with their range, found by bisection: each step compares with one bound and settles one bit."""
+        rows, span = self._rows.withColumn(_RANGE, F.lit(0)), len(self._bounds) + 1
+        while span > 1:
+            middle = self._bound_at(self._bounds[span // 2 - 1 :: span], F.col(_RANGE))
+            rows = rows.withColumn(_RANGE, F.col(_RANGE) * 2 + self._reaches(middle).cast("int"))
+            span //= 2
+        return rows
+
+    def _in_group_of(self, index: Column) -> Column:
         same = F.lit(True)
-        for column in self._within:
-            same &= F.col(column).eqNullSafe(F.get(self._bounds, bound)[column])
+        for name, value in zip(self._within, self._bound_at(self._bounds, index)):
+            same &= F.col(name).eqNullSafe(value)
         return same
 
     @cached_property
     def _carried(self) -> list[int]:
         """For each range, how many rows of the group that it starts in lie in earlier ranges."""
-        running_on = dict(self._ranged.where(self._in_group_of(F.col(_RANGE))).groupBy(_RANGE).count().collect())
         carried, previous = [0], None
-        for index, bound in enumerate(json.loads(self._bounds_json)):
-            group = [bound.get(column) for column in self._within]
-            carried.append(running_on.get(index, 0) + (carried[-1] if group == previous else 0))
-            previous = group
+        if self._bounds:
+            running_on = dict(self._ranged.groupBy(_RANGE).agg(F.count_if(self._in_group_of(F.col(_RANGE)))).collect())
+            for index, bound in enumerate(self._bounds):
+                group = bound[: len(self._within)]
+                carried.append(running_on.get(index, 0) + (carried[-1] if group == previous else 0))
+                previous = group
         return carried
 
     def _number(self, ranged: DataFrame, name: str) -> DataFrame:
-        carried = F.from_json(F.lit(json.dumps(self._carried)), "array<bigint>")[F.col(_RANGE)]
+        carried = constant(self._carried, "array<bigint>")[F.col(_RANGE)]
         before = F.when(self._in_group_of(F.col(_RANGE) - 1), carried).otherwise(0)
         inside = F.row_number().over(Window.partitionBy(_RANGE, *self._within).orderBy(*self._order))
         return ranged.withColumn(name, before + inside).drop(_RANGE)
 
-    def _range_of(self, number: int) -> int:
+    def _ranges_holding(self, first: int, last: int) -> Column:
+        """A filter for the whole ranges that hold the rows numbered ``first`` to ``last``."""
         if self._within:
             raise ValueError("Rows can be looked up by number only when the whole table is numbered as one")
-        return max(0, bisect_left(self._carried, number) - 1)
-
-    def _spans(self, first: int, last: int) -> Column:
-        """Picks out ranges ``first`` to ``last``, with bounds on the leading column that the scan can skip by."""
-        name = self._key[0]
-        low, high = F.get(self._bounds, first - 1)[name], F.get(self._bounds, last)[name]
-        skip = (low.isNull() | (F.col(name) >= low)) & (high.isNull() | (F.col(name) <= high))
-        return (F.col(name).isNull() | skip) & F.col(_RANGE).between(first, last)
+        lowest, highest = (max(0, bisect_left(self._carried, number) - 1) for number in (first, last))
+        wanted = F.lit(True)
+        if lowest > 0:
+            wanted &= self._reaches([F.lit(value) for value in self._bounds[lowest - 1]])
+        if highest < len(self._bounds):
+            wanted &= ~self._reaches([F.lit(value) for value in self._bounds[highest]])
+        return wanted
 
 
 def global_ordinal(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:

@@ -29,7 +29,7 @@ from reelrank.sources.storage import materialize, materialize_counted
 ship_with_tasks(__name__)
 
 _STRIPE_SEEDS = 32
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 14
 
 
 def similar_movies(
@@ -69,10 +69,10 @@ def _count_tiles(facing: DataFrame, width: int, n_blocks: int, n_shards: int) ->
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed_block, block = divmod(key[0].as_py() // n_shards, n_blocks)
-        tile = np.zeros(width * width, np.int64)
+        tile = np.zeros(width * width, np.int32)
         for batch in batches:
             for cells in _cells(batch, width):
-                tile += np.bincount(cells, minlength=len(tile))
+                np.add.at(tile, cells, np.int32(1))
         stripes = np.split(tile, range(_STRIPE_SEEDS * width, len(tile), _STRIPE_SEEDS * width))
         filled = [np.flatnonzero(stripe) for stripe in stripes]
         yield pa.record_batch(
@@ -81,7 +81,7 @@ def _count_tiles(facing: DataFrame, width: int, n_blocks: int, n_shards: int) ->
                 "block": np.full(len(stripes), block, np.int32),
                 "stripe": np.arange(len(stripes), dtype=np.int32),
                 "cells": [cells.astype(np.int32).tobytes() for cells in filled],
-                "counts": [stripe[cells].astype(np.int32).tobytes() for stripe, cells in zip(stripes, filled)],
+                "counts": [stripe[cells].tobytes() for stripe, cells in zip(stripes, filled)],
             }
         )
 

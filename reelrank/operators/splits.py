@@ -22,6 +22,7 @@ N_FOLDS = 5
 HOLDOUTS = {"a": (1, 10), "b": (11, 20)}
 
 _DRAW_STEPS = 1 << 32
+_MAX_SPLITS = 63
 
 
 def side_of(is_test: Column) -> Column:
@@ -78,19 +79,39 @@ def holdout_split(ratings: DataFrame, holdouts: Mapping[str, tuple[int, int]] =
     return user_ordinal(ratings).withColumns(sides)
 
 
-def capped_holdout(ratings: DataFrame, start: int, stop: int, max_test: int) -> DataFrame:
+def capped_holdout(ratings: DataFrame, start: int, stop: int, max_test: int = 0) -> DataFrame:
     """Add a ``side`` that tests on each user's ratings ``start`` to ``stop``, until ``max_test`` are taken.
 
     The cap counts across all users in file order, and the overflow trains. A cap of 0 or less is none.
     """
-    owned = ratings.where("user_id IS NOT NULL").select("user_id", "file_pos")
-    eligible = materialize(top_per_group(owned, ["user_id"], FILE_ORDER, stop).where(F.col("rank") >= start))
-    if max_test > 0 and (last := Numbering(eligible, FILE_ORDER).keys_at([max_test]).get(max_test)):
-        eligible = eligible.where(F.col("file_pos") <= last.file_pos)
-    marked = ratings.join(eligible.select("file_pos", F.lit(True).alias("tested")), "file_pos", "left")
+    eligible = _first_ratings(ratings, stop).where(F.col("rank") >= start)
+    if max_test > 0:
+        eligible = materialize(eligible)
+        if last := Numbering(eligible, FILE_ORDER).keys_at([max_test]).get(max_test):
+            eligible = eligible.where(F.col("file_pos") <= last.file_pos)
+    marked = _mark_holdouts(ratings, eligible, {"tested": (start, stop)})
     return marked.select(*ratings.columns, side_of(F.col("tested")).alias("side"))
 
 
+def _first_ratings(ratings: DataFrame, n: int) -> DataFrame:
+    """Where each user's first ``n`` ratings stand in the file, and their ``rank``."""
+    return top_per_group(ratings.select("user_id", "file_pos").dropna(), ["user_id"], FILE_ORDER, n)
+
+
+def _mark_holdouts(ratings: DataFrame, ranked: DataFrame, holdouts: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Add a column for each holdout that is true for its ratings.
+
+    A user's ratings of a range of ranks are those between two places in the file, so one row per user tells them all.
+    """
+    places = {name: F.when(F.col("rank").between(*span), F.col("file_pos")) for name, span in holdouts.items()}
+    stretches = ranked.groupBy("user_id").agg(
+        *(F.min(place).alias(f"{name}_from") for name, place in places.items()),
+        *(F.max(place).alias(f"{name}_to") for name, place in places.items()),
+    )
+    marks = [f"file_pos >= {name}_from AND file_pos <= {name}_to AS {name}" for name in holdouts]
+    return ratings.join(materialize(stretches), "user_id", "left").selectExpr(*ratings.columns, *marks)
+
+
 def _check_folds(k: int) -> None:
     if k < 2:
         raise ValueError(f"There must be at least two folds, got {k}")
@@ -108,17 +129,23 @@ class EvaluationSplits:
     names: list[str]
 
     @classmethod
-    def of(
-        cls, ratings: DataFrame, k: int = N_FOLDS, holdouts: Mapping[str, tuple[int, int]] = HOLDOUTS
-    ) -> EvaluationSplits:
-        fold, rows = run_together(ratings.sparkSession, [lambda: fold_of(ratings, k), lambda: user_ordinal(ratings)])
-        tests = {f"fold_{number}": F.col("fold") == number for number in range(1, k + 1)}
-        tests |= {f"holdout_{name}": F.col("ordinal").between(*span) for name, span in holdouts.items()}
-        tested_in = sum(F.when(is_test, 1 << bit).otherwise(0) for bit, is_test in enumerate(tests.values()))
-        marked = rows.withColumn("fold", fold).select(*ratings.columns, tested_in.alias("tested_in"))
-        return cls(materialize(marked), list(tests))
-
-    def per_split(self, rows: DataFrame) -> DataFrame:
+    def of(cls, ratings: DataFrame, k: int = N_FOLDS) -> EvaluationSplits:
+        holdouts = {f"holdout_{name}": span for name, span in HOLDOUTS.items()}
+        if k + len(holdouts) > _MAX_SPLITS:
+            raise ValueError(f"At most {_MAX_SPLITS - len(holdouts)} folds are supported, got {k}")
+        ranked = _first_ratings(ratings, max(stop for _, stop in holdouts.values()))
+        fold, marked = run_together(
+            ratings.sparkSession, [lambda: fold_of(ratings, k), lambda: _mark_holdouts(ratings, ranked, holdouts)]
+        )
+        bits = ["shiftleft(1L, fold - 1)", *(f"if({name}, {1 << bit}L, 0)" for bit, name in enumerate(holdouts, k))]
+        rows = marked.withColumn("fold", fold).selectExpr(*ratings.columns, f"{' | '.join(bits)} AS tested_in")
+        return cls(rows, [*(f"fold_{number}" for number in range(1, k + 1)), *holdouts])
+
+    def side(self, name: str, side: str) -> DataFrame:
+        """The rows on the ``train`` or ``test`` side of one split."""
+        return self.rows.where(f"getbit(tested_in, {self.names.index(name)}) = {SIDES.index(side)}")
+
+    def _per_split(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every split, adding its ``split_name`` and ``bit``."""
         return rows.select("*", F.posexplode(F.lit(self.names)).alias("bit", "split_name"))
 
@@ -138,33 +165,36 @@ class EvaluationSplits:
             found = self.rows.where(F.col(key).isNotNull()).groupBy(key).agg(*on_sides, *map(F.expr, counts))
             members = members.unionByName(found.drop(key), allowMissingColumns=True)
         by_side = members.groupBy(*SIDES).agg(*sums).unpivot(figures, list(SIDES), "side", "splits")
-        return self.per_split(by_side).where("getbit(splits, bit) = 1").groupBy("split_name", "side").agg(*sums)
+        return self._per_split(by_side).where("getbit(splits, bit) = 1").groupBy("split_name", "side").agg(*sums)
 
     def audit(self) -> DataFrame:
         """For every split, the valid test ratings whose user or movie it never trains on, or whose pair it does."""
-        valid = self.rows.where(is_valid())
-        tests = ", ".join(f"sum(getbit(tested_in, {bit}))" for bit in range(len(self.names)))
-        trained_in = F.expr("bit_or(~tested_in)")
+        bits = range(len(self.names))
+        tests = [F.expr(f"sum(getbit(tested_in, {bit})) AS tests_{bit}") for bit in bits]
+        by_pair = self.rows.where(is_valid()).groupBy("user_id", "movie_id")
+        pairs = materialize(by_pair.agg(F.expr("bit_and(tested_in) AS new_pair"), *tests))
+        # A pair, user or movie is new to the splits that test on all of its ratings. Few users and movies ever are.
         users, movies = materialize_all(
-            valid.groupBy("user_id").agg(trained_in.alias("user_trained")),
-            valid.groupBy("movie_id").agg(trained_in.alias("movie_trained")),
+            pairs.groupBy("user_id").agg(F.expr("bit_and(new_pair) AS new_user")).where("new_user != 0"),
+            pairs.groupBy("movie_id").agg(F.expr("bit_and(new_pair) AS new_movie")).where("new_movie != 0"),
         )
-        pairs = (
-            valid.groupBy("user_id", "movie_id")
-            .agg(trained_in.alias("pair_trained"), F.expr(f"array({tests}) AS tests"))
-            .join(users, "user_id")
-            .join(movies, "movie_id")
+        kinds = (
+            pairs.join(users, "user_id", "left")
+            .join(movies, "movie_id", "left")
+            .fillna(0, ["new_user", "new_movie"])
+            .groupBy("new_pair", "new_user", "new_movie")
+            .agg(F.array(*(F.sum(f"tests_{bit}") for bit in bits)).alias("tests"))
             .unionByName(self._one_row(), allowMissingColumns=True)
         )
         counted_in = {
             "n_test": "-1",
-            "n_cold_user": "~user_trained",
-            "n_cold_movie": "~movie_trained",
-            "n_scorable": "user_trained & movie_trained",
-            "n_leaked": "pair_trained",
+            "n_cold_user": "new_user",
+            "n_cold_movie": "new_movie",
+            "n_scorable": "~(new_user | new_movie)",
+            "n_leaked": "~new_pair",
         }
         counts = [f"coalesce(sum(tests[bit] * getbit({mask}, bit)), 0) AS {name}" for name, mask in counted_in.items()]
-        return self.per_split(pairs).groupBy("split_name").agg(*map(F.expr, counts))
+        return self._per_split(kinds).groupBy("split_name").agg(*map(F.expr, counts))
 
     def _one_row(self) -> DataFrame:
         return self.rows.sparkSession.range(1, numPartitions=1).drop("id")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import splits
 from reelrank.operators.splits import N_FOLDS, SIDES, SORT_ORDER, EvaluationSplits
-from reelrank.sources import storage
-from reelrank.sources.delimited import rating_line, write_lines
+from reelrank.sources.delimited import rating_line, write_split
+from reelrank.sources.storage import cached, materialize
 from reelrank.sources.tables import Output, Tables
 
 
@@ -49,11 +49,12 @@ def capped_holdout(
 ) -> DataFrame:
     """Hold out a range of each user's ratings up to a total size, by default a tenth of the table.
 
-    Both sides are written as ratings files under ``capped_holdout``.
+    Both sides are written as ratings files to ``capped_holdout/train`` and ``capped_holdout/test``.
     """
     ratings = Tables(spark, data_dir).ratings
     sided = splits.capped_holdout(ratings, start, stop, ratings.count() // 10 if max_test is None else max_test)
-    _write_sets(sided.withColumn("line", rating_line()), Output(spark, output_dir).path("capped_holdout"))
+    sets = {side: sided.where(F.col("side") == side).select(rating_line()) for side in SIDES}
+    write_split(sets, Output(spark, output_dir).path("capped_holdout"))
     return sided
 
 
@@ -62,25 +63,18 @@ def evaluation_split_files(
 ) -> DataFrame:
     """Write train and test files for every fold and both per-user holdouts, and return a manifest.
 
-    A set is the folder ``splits/split_name=<name>/side=<side>``. Its files, taken in the order of their names, are
-    sorted by user and then movie. One shuffle of the ratings serves all sets.
+    A set is the folder ``splits/<split>/<side>``. Its files, taken in the order of their names, are sorted by user and
+    then movie. The ratings are sorted and formatted once, and every set is a filter of that.
     """
     marked = EvaluationSplits.of(Tables(spark, data_dir).ratings, k)
-    in_ranges = marked.rows.repartitionByRange(*SORT_ORDER).withColumn("line", rating_line())
-    lines = marked.per_split(in_ranges).withColumn("side", splits.side_of(F.expr("getbit(tested_in, bit) = 1")))
-    ordered = lines.sortWithinPartitions("split_name", "side", *SORT_ORDER)
-    _write_sets(ordered, Output(spark, output_dir).path("splits"), marked.names)
-    return marked.sizes()
+    with cached(marked.rows.orderBy(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())) as rows:
+        ordered = replace(marked, rows=rows)
+        manifest = materialize(ordered.sizes())
+        sets = {f"{name}/{side}": ordered.side(name, side) for name in ordered.names for side in SIDES}
+        write_split(sets, Output(spark, output_dir).path("splits"))
+    return manifest
 
 
 def split_audit(spark: SparkSession, data_dir: str, *, k: int = N_FOLDS) -> DataFrame:
     """Count, for every evaluation split, the test ratings that a model cannot score or has already seen."""
     return EvaluationSplits.of(Tables(spark, data_dir).ratings, k).audit()
-
-
-def _write_sets(lines: DataFrame, path: str, split_names: Sequence[str] = ()) -> None:
-    """Write a folder for each side of each split. An empty set gets one too, so that readers find every set."""
-    write_lines(lines, path, ["split_name", "side"] if split_names else ["side"])
-    for folder in [f"{path}/split_name={name}" for name in split_names] or [path]:
-        for side in SIDES:
-            storage.make_folder(lines.sparkSession, f"{folder}/side={side}")

@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds over 100,000 ratings, which is worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
+    # One sketch per genre and month is more groups than Spark holds in a hash table before it falls back on sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Deduplication remembers keys for good, so its state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

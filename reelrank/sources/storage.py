@@ -151,6 +151,15 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors, partitioned and sorted as they are, for the length of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few figures as a DataFrame that can be read without starting Python workers. ``columns`` is DDL."""
     schema = StructType.fromDDL(columns)

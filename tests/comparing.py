@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {
@@ -38,6 +39,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    return duckdb_over(folder).sql(sql).fetchall()
+
+
+def vectors_of(rows: DataFrame) -> dict[int, np.ndarray]:
+    """A table of an id and ``features`` as a dictionary."""
+    return {key: np.array(features) for key, features in rows_of(rows.select(rows.columns[0], "features"))}
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 

@@ -51,7 +51,8 @@ def to_blobs(matrix: np.ndarray) -> pa.BinaryArray:
 def from_blobs(column: ArrowColumn, width: int) -> np.ndarray:
     """Undo :func:`to_blobs` for rows of ``width`` doubles."""
     blobs = _whole(column).cast(pa.binary(width * 8))
-    return np.frombuffer(blobs.buffers()[1], np.float64, len(blobs) * width, blobs.offset * width * 8).reshape(-1, width)
+    values = np.frombuffer(blobs.buffers()[1], np.float64, len(blobs) * width, blobs.offset * width * 8)
+    return values.reshape(-1, width)
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,14 +10,14 @@ from dataclasses import is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from reelrank.plans import assessment, delivery, loading, quality, reports, serving, splitting, training
+from reelrank.plans import assessment, delivery, experiments, loading, quality, reports, serving, splitting, training
 from reelrank.session import build_session
 from reelrank.sources.tables import Output
 from reelrank.streaming import ingest, monitoring, searches, upserts
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (loading, delivery, quality, splitting, reports, training, serving, assessment)
+_BATCH = (loading, delivery, quality, splitting, reports, training, experiments, serving, assessment)
 _STREAMING = (ingest, upserts, monitoring, searches)
 
 

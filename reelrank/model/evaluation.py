@@ -5,26 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.aggregates import rmse, summed
+from reelrank.functions.dates import utc_date
 from reelrank.functions.genres import all_labels, labels_to_mask
 from reelrank.functions.profiles import occupation_group
 from reelrank.functions.ratings import is_valid
 from reelrank.model.factors import FactorModel
 from reelrank.operators.cleaning import fans
-from reelrank.operators.summaries import summed
 
 # The quantile summary is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
 
 
-def rmse(prediction: Column | str = "prediction") -> Column:
-    """An aggregate: the root mean squared error over the rows that have a prediction; null if none has."""
-    predicted = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(F.col("rating") - predicted, 2)))
-
-
 class Evaluation(NamedTuple):
     """``baseline_rmse`` is the error of always predicting the training mean, on the same scored ratings."""
 
@@ -45,6 +40,25 @@ def evaluate(model: FactorModel, train: DataFrame, test: DataFrame) -> Evaluatio
     return Evaluation(n_train, *figures.first())
 
 
+def compare_models(old: FactorModel, new: FactorModel, ratings: DataFrame) -> DataFrame:
+    """One row: what a model that was fitted on the ratings adds to an older one, and the errors where both apply."""
+    both = new.predict(old.score(ratings).withColumnRenamed("prediction", "old_prediction"))
+    errors = both.agg(
+        F.count("*").alias("n_ratings"),
+        F.count("old_prediction").alias("n_compared"),
+        rmse("old_prediction").alias("old_rmse"),
+        rmse(F.expr("if(old_prediction IS NULL, NULL, prediction)")).alias("new_rmse"),
+    )
+    members = {
+        "n_users": new.users,
+        "n_movies": new.movies,
+        "n_new_users": new.users.join(old.users, "user_id", "left_anti"),
+        "n_new_movies": new.movies.join(old.movies, "movie_id", "left_anti"),
+    }
+    counts = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in members.items()]
+    return errors.select("n_ratings", *counts, "n_compared", "old_rmse", "new_rmse")
+
+
 def error_summary(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """One row that accounts for every rating as scored, dropped or invalid, with the error on the scored ones."""
     return model.score(ratings).agg(
@@ -80,7 +94,12 @@ def error_by_segment(model: FactorModel, ratings: DataFrame, users: DataFrame, c
         .groupBy("occupation", "genre")
         .agg(*summed(*sums))
         .selectExpr(
-            "occupation", "genre", "n_ratings", "n_scored", "sqrt(squared / n_scored) AS rmse", "absolute / n_scored AS mae"
+            "occupation",
+            "genre",
+            "n_ratings",
+            "n_scored",
+            "sqrt(squared / n_scored) AS rmse",
+            "absolute / n_scored AS mae",
         )
     )
 
@@ -125,9 +144,38 @@ def ranking_metrics(lists: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     )
 
 
+def list_overlap(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """For each number ``n_kept``, the users of whose current list so many movies are on their proposed one too."""
+    kept = current.join(proposed.selectExpr("user_id", "movie_id", "true AS kept"), ["user_id", "movie_id"], "left")
+    by_user = kept.groupBy("user_id").agg(F.count("kept").alias("n_kept"))
+    return by_user.groupBy("n_kept").agg(F.count("*").alias("n_users"))
+
+
+def search_coverage(model: FactorModel, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each UTC day's distinct searches, by whether the model can answer them and, if not, why."""
+    return (
+        requests.select("request_id", utc_date(F.unix_seconds("requested_at")).alias("search_day"), "movie_id")
+        .distinct()
+        .groupBy("search_day", "movie_id")
+        .count()
+        .join(model.movies.selectExpr("movie_id", "true AS in_model"), "movie_id", "left")
+        .join(catalog.selectExpr("movie_id", "true AS in_catalog"), "movie_id", "left")
+        .withColumn(
+            "outcome",
+            F.when(F.isnull("movie_id"), "no_id")
+            .when(F.col("in_model"), "answered")
+            .when(F.col("in_catalog"), "not_in_model")
+            .otherwise("no_such_movie"),
+        )
+        .groupBy("search_day", "outcome")
+        .agg(F.sum("count").alias("n_requests"), F.count("movie_id").alias("n_movies"))
+    )
+
+
 def exposure(model: FactorModel, ratings: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """How many users' top ``k`` hold each catalogue movie, beside how many users rated it."""
-    listed = model.top_movies(k).groupBy("movie_id").agg(F.count("*").alias("n_lists"), F.min("rank").alias("best_rank"))
+    lists = model.top_movies(k)
+    listed = lists.groupBy("movie_id").agg(F.count("*").alias("n_lists"), F.min("rank").alias("best_rank"))
     raters = ratings.where(is_valid()).groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
     n_users = model.users.agg(F.count("*")).scalar()
     return (

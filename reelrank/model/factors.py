@@ -17,6 +17,9 @@ from reelrank.session import run_together
 from reelrank.sources import storage
 from reelrank.sources.tables import Tables, table_path
 
+# The name under which a job saves its model in its output folder.
+MODEL = "model"
+
 _SETTINGS_FILE = "settings.json"
 _TABLES = {"user_factors": schemas.USER_FACTORS, "movie_factors": schemas.MOVIE_FACTORS}
 
@@ -104,7 +107,7 @@ def save_model(model: FactorModel, folder: str, overwrite: bool = False) -> Fact
     if not overwrite and storage.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already; pass overwrite=True to replace the model in it")
     writes = [
-        partial(storage.store, rows.select(schema.names), table_path(folder, name))
+        partial(storage.store, rows.to(schema), table_path(folder, name))
         for rows, (name, schema) in zip((model.users, model.movies), _TABLES.items())
     ]
     users, movies = run_together(spark, writes)

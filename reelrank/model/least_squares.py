@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from reelrank.arrays import from_blobs, runs, ship_with_tasks, to_blobs, to_lists, to_matrix
+from reelrank.model.factors import Settings
 
 ship_with_tasks(__name__)
 
@@ -25,7 +26,7 @@ _LINKS_AT_ONCE = 1 << 12
 
 
 def gram_matrices(
-    owners: np.ndarray, partners: np.ndarray, vectors: np.ndarray, counts: np.ndarray, totals: np.ndarray
+    owners: np.ndarray, partners: np.ndarray, counts: np.ndarray, totals: np.ndarray, vectors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Owners, their rating counts and their Gram matrices, some at a time, for links that are sorted by owner.
 
@@ -55,6 +56,11 @@ def solve(grams: np.ndarray, counts: np.ndarray, regularisation: float) -> np.nd
     return np.linalg.solve(systems, grams[:, :-1, -1:])[..., 0]
 
 
+def half_size(rank: int) -> int:
+    """The number of values in the upper triangle of a Gram matrix."""
+    return (rank + 1) * (rank + 2) // 2
+
+
 def upper_halves(grams: np.ndarray) -> np.ndarray:
     """Symmetric matrices as rows of their upper triangles."""
     side = np.arange(grams.shape[1])
@@ -72,19 +78,20 @@ def partial_sums(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.
 
 
 def solve_sums(
-    sums: DataFrame, rank: int, regularisation: float, n_tasks: int | None = None, judged: Broadcast | None = None
+    sums: DataFrame, settings: Settings, n_tasks: int | None = None, measured: Broadcast | None = None
 ) -> DataFrame:
     """Add up the partial sums of each ``id`` and solve for its ``features``.
 
     ``squared_error`` and ``penalty`` are the owner's part of the loss, taking each link's ratings at their mean. They
-    describe the solution, or else the owner's vector in the broadcast block ``judged``.
+    describe the solution, or else the owner's vector in the broadcast block ``measured``.
     """
+    rank, regularisation = settings.rank, settings.regularisation
 
     def solutions(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.RecordBatch:
         grams = _mirrored(halves, rank + 1)
         vectors = features = solve(grams, counts, regularisation)
-        if judged is not None:
-            known_ids, matrix = judged.value
+        if measured is not None:
+            known_ids, matrix = measured.value
             vectors = matrix[np.searchsorted(known_ids, ids)]
         residual = np.column_stack([vectors, -np.ones(len(ids))])
         partner_lengths = np.trace(grams[:, :-1, :-1], axis1=1, axis2=2)
@@ -103,7 +110,7 @@ def solve_sums(
         held = None
         for batch in batches:
             ids, counts = batch["id"].to_numpy(), batch["n_ratings"].to_numpy()
-            halves = from_blobs(batch["gram"], (rank + 1) * (rank + 2) // 2)
+            halves = from_blobs(batch["gram"], half_size(rank))
             starts, _ = runs(ids)
             ids, counts, halves = ids[starts], np.add.reduceat(counts, starts), np.add.reduceat(halves, starts)
             if held and held[0] == ids[0]:
@@ -120,7 +127,7 @@ def solve_sums(
     return gathered.sortWithinPartitions("id").mapInArrow(add_and_solve, SOLUTIONS)
 
 
-def solve_side(links: DataFrame, partners: DataFrame, owner: str, rank: int, regularisation: float) -> DataFrame:
+def solve_side(links: DataFrame, partners: DataFrame, owner: str, settings: Settings) -> DataFrame:
     """Solve for every ``owner`` (``user_id`` or ``movie_id``) that has a link to one of the ``partners``' vectors.
 
     Ranges of the pair of ids keep a small owner's links together and spread a huge owner's over many tasks.
@@ -130,10 +137,10 @@ def solve_side(links: DataFrame, partners: DataFrame, owner: str, rank: int, reg
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, counts, totals = (batch[name].to_numpy() for name in (owner, "n_ratings", "total"))
-            found = gram_matrices(owners, np.arange(len(batch)), to_matrix(batch["features"]), counts, totals)
+            found = gram_matrices(owners, np.arange(len(batch)), counts, totals, to_matrix(batch["features"]))
             ids, n_ratings, grams = map(np.concatenate, zip(*found))
             yield partial_sums(ids, n_ratings, upper_halves(grams))
 
     spread = links.join(partners.select(partner, "features"), partner).repartitionByRange(owner, partner)
     sums = spread.sortWithinPartitions(owner).drop(partner).mapInArrow(add_up, PARTIAL_SUMS)
-    return solve_sums(sums, rank, regularisation).withColumnRenamed("id", owner)
+    return solve_sums(sums, settings).withColumnRenamed("id", owner)

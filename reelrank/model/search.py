@@ -23,7 +23,8 @@ from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
 from reelrank.functions.constants import constant
 from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, nearest_centres, to_block
 from reelrank.operators.ranking import top_per_group
-from reelrank.session import BROADCAST_ROWS, TILE_VECTORS
+from reelrank.session import TILE_VECTORS
+from reelrank.sources.storage import collect_if_small
 
 ship_with_tasks(__name__)
 
@@ -44,10 +45,8 @@ class Vectors:
     @cached_property
     def shared(self) -> Broadcast | None:
         """The vectors as a broadcast block, or None if there are too many for that."""
-        spark = self.rows.sparkSession
-        limit = BROADCAST_ROWS.of(spark)
-        head = self.rows.limit(limit + 1).toArrow()
-        return share(spark, to_block(head)) if head.num_rows <= limit else None
+        rows = collect_if_small(self.rows)
+        return None if rows is None else share(self.rows.sparkSession, to_block(rows))
 
 
 def best_movies(users: Vectors, movies: Vectors, k: int, barred: DataFrame | None = None) -> DataFrame:

@@ -26,20 +26,24 @@ def taste_segments(users: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     if n_points <= k or k == 1:
         centres = [point.features for point in points.take(k)]
     else:
-        fitted = KMeans(k=k, seed=seed, weightCol="count", maxIter=30).fit(points.withColumn("features", array_to_vector("features")))
+        vectors = points.withColumn("features", array_to_vector("features"))
+        fitted = KMeans(k=k, seed=seed, weightCol="count", maxIter=30).fit(vectors)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
     length = len(centres[0])
 
     while True:
         placed = with_cells(users, np.array(centres))
-        cells = placed.groupBy("cell").agg(F.min("user_id").alias("first"), mean_vector("features", length).alias("mean"))
+        cells = placed.groupBy("cell").agg(
+            F.min("user_id").alias("first"), mean_vector("features", length).alias("mean")
+        )
         found = sorted(cells.collect(), key=lambda cell: cell.first)
         if len(found) >= min(k, n_points):
             break
         centres.append(placed.orderBy(F.desc("gap"), "user_id").first().features)
 
+    means = constant([cell.mean for cell in found], "array<array<double>>")
     return (
         placed.withColumn("segment", F.array_position(F.lit([cell.cell for cell in found]), F.col("cell")).cast("int"))
-        .withColumn("mean", F.element_at(constant([cell.mean for cell in found], "array<array<double>>"), F.col("segment")))
+        .withColumn("mean", F.element_at(means, F.col("segment")))
         .select("user_id", "segment", F.sqrt(squared_distance("features", "mean", length)).alias("distance"))
     )

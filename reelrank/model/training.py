@@ -6,20 +6,21 @@ model. Here repeats are first reduced to one weighted link per pair.
 
 A sweep solves for the users given the movies, then for the movies given those users. While the movie vectors are few
 enough to broadcast, which is checked, the links stay where they are and a sweep shuffles just one sum per movie and
-task. Beyond that, each half of a sweep is a join.
+task. Beyond that, each half of a sweep is a join. Either way a sweep is a job of its own, so lineage never grows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks, to_lists
@@ -29,23 +30,22 @@ from reelrank.model.factors import FactorModel, Settings, save_model
 from reelrank.model.least_squares import (
     PARTIAL_SUMS,
     gram_matrices,
+    half_size,
     partial_sums,
     solve,
     solve_side,
     solve_sums,
     upper_halves,
 )
+from reelrank.model.link_blocks import LinkBlocks, Links, fits_at_once, prepared_links
 from reelrank.model.scoring import to_block
-from reelrank.model.search import Vectors, share
+from reelrank.model.search import share
 from reelrank.operators.graph import rating_links
-from reelrank.session import BLOCK_ROWS, run_together
+from reelrank.session import run_together
 from reelrank.sources.storage import materialize, scratch_folder
 
 ship_with_tasks(__name__)
 
-# Every task ships a sum for each of its movies, so a task should have enough ratings to be worth that.
-_FEWEST_TASK_RATINGS = 75_000
-_MOST_TASK_RATINGS = 20_000_000
 _SUMS_PER_BATCH = 4096
 # Starting vectors are alike but for this much noise, so that the first sweep learns the general level of the ratings.
 _START_NOISE = 0.2
@@ -60,6 +60,16 @@ class Progress(NamedTuple):
     rmse: float | None
 
 
+class _Sweep(NamedTuple):
+    """The loss between the two halves of a sweep, and the sweep's vectors, which become tables only when asked for."""
+
+    squared_error: float
+    penalty: float
+    movies_before: Callable[[], DataFrame]
+    users: Callable[[], DataFrame]
+    movies_after: Callable[[], DataFrame]
+
+
 def fit_model(
     ratings: DataFrame, settings: Settings = Settings(), folder: str | None = None, start: FactorModel | None = None
 ) -> FactorModel:
@@ -67,20 +77,17 @@ def fit_model(
 
     With ``start``, the movies that it knows begin at their old vectors, and a few iterations are enough.
     """
-    valid = ratings.where(is_valid())
-    noise = f"xxhash64({settings.seed}, movie_id, place) / pow(2, 63)"
-    drawn = f"transform(sequence(1, {settings.rank}), place -> (1 + {_START_NOISE} * {noise}) / sqrt({settings.rank}))"
-    movies = valid.select("movie_id").distinct().withColumn("features", F.expr(drawn))
-    if start is not None:
-        if start.settings.rank != settings.rank:
-            raise ValueError(f"Cannot start a fit of rank {settings.rank} from rank {start.settings.rank}")
-        known = movies.join(start.movies.selectExpr("movie_id", "features AS known"), "movie_id", "left")
-        movies = known.selectExpr("movie_id", "coalesce(known, features) AS features")
+    if start is not None and start.settings.rank != settings.rank:
+        raise ValueError(f"Cannot start a fit of rank {settings.rank} from a model of rank {start.settings.rank}")
+    with prepared_links(rating_links(ratings), ratings.where(is_valid())) as links:
+        return _fit(links, settings, folder, start)
+
 
-    with closing(_sweeper(rating_links(valid), movies, settings, valid)) as sweeper:
-        for _ in range(settings.iterations):
-            sweeper.sweep()
-        return _save(sweeper.users(), sweeper.movies_after(), settings, folder)
+def fit_models(ratings: DataFrame, candidates: Sequence[Settings]) -> list[FactorModel]:
+    """Fit the same ratings once with each of the settings, preparing them only once."""
+    with prepared_links(rating_links(ratings), ratings.where(is_valid())) as links:
+        fits = [partial(_fit, links, settings) for settings in candidates]
+        return run_together(ratings.sparkSession, fits, fits_at_once(ratings, len(fits)))
 
 
 def refine_model(
@@ -91,14 +98,11 @@ def refine_model(
     Vectors without such a rating stay as they are. Returns the saved model and the state after 0, 1, ... sweeps.
     """
     settings = model.settings
-    pairs = ratings.where(is_valid()).groupBy("user_id", "movie_id")
-    links = pairs.agg(*map(F.expr, ["count(*) AS n_ratings", "sum(rating) AS total", "sum(rating * rating) AS squares"]))
+    known = model.with_vectors(rating_links(ratings, F.expr("sum(rating * rating) AS squares")))
     lengths = sum(dot(vector, vector, settings.rank) for vector in ("user_features", "movie_features"))
-    scored = materialize(model.with_vectors(links).select(*links.columns, "prediction", lengths.alias("lengths")))
-    links = scored.select("user_id", "movie_id", "n_ratings", "total")
-
+    scored = materialize(known.withColumn("lengths", lengths).drop("user_features", "movie_features"))
     # The spread of a pair's ratings about their mean is error that no vector can remove.
-    n_ratings, spread, *losses = scored.selectExpr(
+    n_ratings, spread, *first_loss = scored.selectExpr(
         "coalesce(sum(n_ratings), 0)",
         "coalesce(sum(squares - total / n_ratings * total), 0)",
         "coalesce(sum(n_ratings * pow(total / n_ratings - prediction, 2)), 0)",
@@ -110,176 +114,118 @@ def refine_model(
         return Progress(done, n_ratings, error + penalty, math.sqrt(error / n_ratings) if n_ratings else None)
 
     if not (n_ratings and sweeps):
-        return _save(model.users, model.movies, settings, folder), [progress(done, *losses) for done in range(sweeps + 1)]
-    movies = solve_side(links, model.users, "movie_id", settings.rank, settings.regularisation)
-    with closing(_sweeper(links, movies, settings, links)) as sweeper:
-        history = [progress(0, *losses), *(progress(done, *sweeper.sweep()) for done in range(1, sweeps + 1))]
-        users = _updated(model.users, sweeper.users(), "user_id")
-        return _save(users, _updated(model.movies, sweeper.movies_before(), "movie_id"), settings, folder), history
-
-
-def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """``user_id``, ``n_ratings`` and double-precision ``features`` of the users whom the model lacks.
-
-    Each vector is the best fit of the user's valid ratings of known movies, whose own vectors do not change.
-    """
-    links = rating_links(ratings).join(model.users, "user_id", "left_anti")
-    solved = solve_side(materialize(links), model.movies, "user_id", model.settings.rank, model.settings.regularisation)
-    return solved.select("user_id", "n_ratings", "features")
-
-
-def _updated(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    both = old.join(new.selectExpr(key, "features AS refined"), key, "left")
-    return both.selectExpr(key, "coalesce(refined, features) AS features")
-
-
-def _save(users: DataFrame, movies: DataFrame, settings: Settings, folder: str | None) -> FactorModel:
-    users, movies = (rows.withColumn("features", F.expr("CAST(features AS array<float>)")) for rows in (users, movies))
-    return save_model(FactorModel(users, movies, settings), folder or scratch_folder(users.sparkSession), overwrite=True)
-
-
-def _sweeper(links: DataFrame, movies: DataFrame, settings: Settings, sized: DataFrame) -> _SharedSweeper | _JoinSweeper:
-    """Choose how to sweep from the given movie vectors. ``sized`` is cheap to count and no smaller than ``links``."""
-    shared, n_rows = run_together(links.sparkSession, [lambda: Vectors(movies, "movie_id").shared, sized.count])
-    return _JoinSweeper(links, movies, settings) if shared is None else _SharedSweeper(links, shared, settings, n_rows)
-
-
-class _JoinSweeper:
-    """Sweeps with both sides' vectors in tables."""
-
-    def __init__(self, links: DataFrame, movies: DataFrame, settings: Settings):
-        self._links, self._settings = materialize(links), settings
-        self._users = self._before = None
-        self._after = materialize(movies)
-
-    def sweep(self) -> tuple[float, float]:
-        """Solve for the users and then the movies. Returns the squared error and the penalty between the two."""
-        rank, regularisation = self._settings.rank, self._settings.regularisation
-        self._before = self._after
-        self._users = materialize(solve_side(self._links, self._before, "user_id", rank, regularisation))
-        self._after = materialize(solve_side(self._links, self._users, "movie_id", rank, regularisation))
-        return tuple(self._users.selectExpr("sum(squared_error)", "sum(penalty)").first())
-
-    def users(self) -> DataFrame:
-        return self._users
+        unchanged = _save(model.users, model.movies, settings, folder)
+        return unchanged, [progress(done, *first_loss) for done in range(sweeps + 1)]
 
-    def movies_before(self) -> DataFrame:
-        return self._before
+    used = scored.select("user_id", "movie_id", "n_ratings", "total")
+    movies = solve_side(used, model.users, "movie_id", settings)
+    history = [progress(0, *first_loss)]
+    with prepared_links(used, used) as links:
+        for sweep in islice(_sweeps(links, movies, settings), sweeps):
+            history.append(progress(len(history), sweep.squared_error, sweep.penalty))
+        users = _updated(model.users, sweep.users(), "user_id")
+        return _save(users, _updated(model.movies, sweep.movies_before(), "movie_id"), settings, folder), history
 
-    def movies_after(self) -> DataFrame:
-        return self._after
 
-    def close(self) -> None:
-        """Tables hold nothing on the executors."""
+def fold_in(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
+    """``n_ratings`` and double-precision ``features`` for each ``user_id``, or each ``movie_id``, that the model lacks.
 
-
-class _SharedSweeper:
-    """Sweeps with the movie vectors broadcast and the links packed once into blocks of whole users.
-
-    No user has more links than there are broadcast movies, so blocks are of bounded size. User vectors exist only
-    inside a task until the end. Each sweep is a job of its own over the cached blocks, so lineage never grows, and a
-    lost executor costs only the packing of its blocks.
+    A new vector is the best fit of its valid ratings with the known vectors of the other side, which do not change.
     """
+    own, partners = (model.users, model.movies) if key == "user_id" else (model.movies, model.users)
+    links = materialize(rating_links(ratings.join(own, key, "left_anti")))
+    return solve_side(links, partners, key, model.settings).select(key, "n_ratings", "features")
 
-    def __init__(self, links: DataFrame, movies: Broadcast, settings: Settings, n_links: int):
-        self._spark = spark = links.sparkSession
-        self._settings, self._before, self._after = settings, None, movies
-        worthwhile = min(math.ceil(n_links / _FEWEST_TASK_RATINGS), spark.sparkContext.defaultParallelism)
-        self._n_tasks = n_tasks = max(1, worthwhile, n_links // _MOST_TASK_RATINGS)
-        n_blocks = n_tasks * (n_links // (n_tasks * BLOCK_ROWS.of(spark)) + 1)
-
-        def pack(block: pa.Table) -> pa.Table:
-            return _pack(block, movies.value[0])
-
-        placed = links.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int"))
-        by_task = placed.withColumn("task", F.col("block") % n_tasks).repartitionById(n_tasks, "task")
-        self._blocks = by_task.groupBy("task", "block").applyInArrow(pack, _PACKED_SCHEMA).persist()
-
-    def sweep(self) -> tuple[float, float]:
-        """Solve for the users and then the movies. Returns the squared error and the penalty between the two."""
-        movies, rank, regularisation = self._after, self._settings.rank, self._settings.regularisation
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _movie_sums(batches, *movies.value, regularisation)
-
-        sums = self._blocks.mapInArrow(add_up, PARTIAL_SUMS)
-        n_tasks = max(1, min(self._n_tasks, len(movies.value[0])))
-        solved = solve_sums(sums, rank, regularisation, n_tasks, judged=movies).toArrow()
-        self._before, self._after = movies, share(self._spark, to_block(solved))
-        return tuple(math.fsum(solved[name].to_numpy()) for name in ("squared_error", "penalty"))
-
-    def users(self) -> DataFrame:
-        movies, regularisation = self._before, self._settings.regularisation
-
-        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                vectors = _user_vectors(block, movies.value[1], regularisation)
-                yield pa.record_batch({"user_id": block["user_ids"], "features": to_lists(vectors)})
-
-        return self._blocks.mapInArrow(solve_users, "user_id long, features array<double>")
-
-    def movies_before(self) -> DataFrame:
-        return self._as_table(self._before)
-
-    def movies_after(self) -> DataFrame:
-        return self._as_table(self._after)
 
-    def _as_table(self, movies: Broadcast) -> DataFrame:
-        ids, matrix = movies.value
-        return self._spark.createDataFrame(pa.table({"movie_id": ids, "features": to_lists(matrix)})).coalesce(1)
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-
-# A packed block is one row of raw arrays. Its links are sorted by user; ``by_movie`` is the order that sorts them by
-# movie. ``users`` are places in ``user_ids``, and ``movies`` places among the broadcast vectors.
-_PACKED = {
-    "user_ids": np.int64,
-    "users": np.int32,
-    "movies": np.int32,
-    "counts": np.int64,
-    "totals": np.int64,
-    "by_movie": np.int32,
-}
-_PACKED_SCHEMA = ", ".join(f"{name} binary" for name in _PACKED)
-
-
-def _pack(links: pa.Table, movie_ids: np.ndarray) -> pa.Table:
-    links = links.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    user_ids, users = np.unique(links["user_id"].to_numpy(), return_inverse=True)
-    movies = np.searchsorted(movie_ids, links["movie_id"].to_numpy())
-    counts, totals = links["n_ratings"].to_numpy(), links["total"].to_numpy()
-    arrays = user_ids, users, movies, counts, totals, np.argsort(movies, kind="stable")
-    return pa.table({name: [values.astype(kind).tobytes()] for (name, kind), values in zip(_PACKED.items(), arrays)})
+def _fit(
+    links: LinkBlocks | DataFrame, settings: Settings, folder: str | None = None, start: FactorModel | None = None
+) -> FactorModel:
+    if isinstance(links, LinkBlocks):
+        rated = links.spark.createDataFrame(pa.table({"movie_id": links.movie_ids}))
+    else:
+        rated = links.select("movie_id").distinct()
+    noise = f"{_START_NOISE}D * xxhash64({settings.seed}, movie_id, place) / pow(2, 63)"
+    drawn = F.expr(f"transform(sequence(1, {settings.rank}), place -> (1 + {noise}) / sqrt({settings.rank}))")
+    movies = rated.withColumn("features", drawn)
+    if start is not None:
+        movies = _updated(movies, start.movies, "movie_id")
+    last = next(islice(_sweeps(links, movies, settings), settings.iterations - 1, None))
+    return _save(last.users(), last.movies_after(), settings, folder)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _PACKED.items()}
+def _updated(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    both = old.join(new.selectExpr(key, "features AS newer"), key, "left")
+    return both.selectExpr(key, "coalesce(newer, features) AS features")
 
 
-def _user_vectors(block: dict[str, np.ndarray], movie_vectors: np.ndarray, regularisation: float) -> np.ndarray:
-    vectors = np.empty((len(block["user_ids"]), movie_vectors.shape[1]))
-    found = gram_matrices(block["users"], block["movies"], movie_vectors, block["counts"], block["totals"])
+def _save(users: DataFrame, movies: DataFrame, settings: Settings, folder: str | None) -> FactorModel:
+    folder = folder or scratch_folder(users.sparkSession)
+    return save_model(FactorModel(users, movies, settings), folder, overwrite=True)
+
+
+def _sweeps(links: LinkBlocks | DataFrame, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
+    """Sweep after sweep, starting from the given movie vectors."""
+    return (_broadcast_sweeps if isinstance(links, LinkBlocks) else _join_sweeps)(links, movies, settings)
+
+
+def _join_sweeps(links: DataFrame, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
+    before = materialize(movies)
+    while True:
+        users = materialize(solve_side(links, before, "user_id", settings))
+        after = materialize(solve_side(links, users, "movie_id", settings))
+        loss = users.selectExpr("sum(squared_error)", "sum(penalty)").first()
+        yield _Sweep(*loss, *(partial(table.select, table.columns[0], "features") for table in (before, users, after)))
+        before = after
+
+
+def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
+    """User vectors exist only inside the tasks, until the last sweep's are asked for."""
+    before = share(links.spark, to_block(movies.selectExpr("movie_id AS id", "features").toArrow()))
+    n_solvers = max(1, min(links.n_tasks, len(links.movie_ids)))
+    while True:
+        sums = links.map(partial(_movie_sums, before, settings.regularisation), PARTIAL_SUMS)
+        solved = solve_sums(sums, settings, n_solvers, measured=before).toArrow()
+        after = share(links.spark, to_block(solved))
+        users = partial(_user_rows, before, settings.regularisation)
+        yield _Sweep(
+            math.fsum(solved["squared_error"].to_numpy()),
+            math.fsum(solved["penalty"].to_numpy()),
+            partial(_movie_table, links.spark, before),
+            partial(links.map, users, "user_id long, features array<double>"),
+            partial(_movie_table, links.spark, after),
+        )
+        before = after
+
+
+def _movie_table(spark: SparkSession, movies: Broadcast) -> DataFrame:
+    ids, matrix = movies.value
+    return spark.createDataFrame(pa.table({"movie_id": ids, "features": to_lists(matrix)})).coalesce(1)
+
+
+def _user_vectors(links: Links, movie_vectors: np.ndarray, regularisation: float) -> np.ndarray:
+    vectors = np.empty((len(links.user_ids), movie_vectors.shape[1]))
+    found = gram_matrices(links.users, links.movies, links.counts, links.totals, movie_vectors)
     for users, counts, grams in found:
         vectors[users] = solve(grams, counts, regularisation)
     return vectors
 
 
-def _movie_sums(
-    batches: Iterator[pa.RecordBatch], movie_ids: np.ndarray, movie_vectors: np.ndarray, regularisation: float
-) -> Iterator[pa.RecordBatch]:
+def _user_rows(movies: Broadcast, regularisation: float, blocks: Iterator[Links]) -> Iterator[pa.RecordBatch]:
+    for links in blocks:
+        vectors = _user_vectors(links, movies.value[1], regularisation)
+        yield pa.record_batch({"user_id": links.user_ids, "features": to_lists(vectors)})
+
+
+def _movie_sums(movies: Broadcast, regularisation: float, blocks: Iterator[Links]) -> Iterator[pa.RecordBatch]:
     """Solve for the users of a task's blocks, and sum what they contribute to each movie."""
-    rank = movie_vectors.shape[1]
+    movie_ids, movie_vectors = movies.value
     n_ratings = np.zeros(len(movie_ids), np.int64)
-    halves = np.zeros((len(movie_ids), (rank + 1) * (rank + 2) // 2))
-    for block in _unpack(batches):
-        vectors = _user_vectors(block, movie_vectors, regularisation)
-        movies, users, counts, totals = (block[name][block["by_movie"]] for name in ("movies", "users", "counts", "totals"))
-        for rated, more_ratings, grams in gram_matrices(movies, users, vectors, counts, totals):
-            n_ratings[rated] += more_ratings
+    halves = np.zeros((len(movie_ids), half_size(movie_vectors.shape[1])))
+    for links in blocks:
+        user_vectors = _user_vectors(links, movie_vectors, regularisation)
+        turned = (values[links.by_movie] for values in (links.movies, links.users, links.counts, links.totals))
+        for rated, counts, grams in gram_matrices(*turned, user_vectors):
+            n_ratings[rated] += counts
             halves[rated] += upper_halves(grams)
     rated = np.flatnonzero(n_ratings)
     for start in range(0, len(rated), _SUMS_PER_BATCH):

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.arrays import ship_with_tasks
+from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
 from reelrank.session import BROADCAST_ROWS
 from reelrank.sources.storage import materialize, materialize_counted
 
+ship_with_tasks(__name__)
 
-def rating_links(ratings: DataFrame) -> DataFrame:
-    """One row per user and movie, with the number of the pair's valid ratings and their ``total``.
+
+def rating_links(ratings: DataFrame, *more: Column) -> DataFrame:
+    """One row per user and movie, with the number of the pair's valid ratings, their ``total`` and ``more`` aggregates.
 
     However often an account repeats itself, it has at most one link per movie.
     """
     pairs = ratings.where(is_valid()).groupBy("user_id", "movie_id")
-    return pairs.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+    return pairs.agg(*count_and_total(), *more)
 
 
 def degrees(pairs: DataFrame, name: str) -> DataFrame:
@@ -85,7 +91,8 @@ def _label_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node moves to the lowest hashed of
     itself and its neighbours, and edges within a merged node vanish. Each pass removes a fixed share of the nodes on
-    average, so even a long chain takes logarithmically many.
+    average, so even a long chain takes logarithmically many. The last few edges are not worth more passes, and are
+    settled by one task.
     """
     edges, moves = materialize(edges), []
     for salt in count():
@@ -97,11 +104,24 @@ def _label_components(edges: DataFrame) -> DataFrame:
         edges, n_edges = materialize_counted(
             moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
         )
-        if not n_edges:
+        if n_edges <= BROADCAST_ROWS.of(edges.sparkSession):
             break
 
-    labels = moves.pop()
+    labels = edges.coalesce(1).mapInArrow(_unite, "node long, label long")
     for move in reversed(moves):
         onward = move.join(labels.toDF("label", "final"), "label", "left")
         labels = onward.selectExpr("node", "coalesce(final, label) AS label")
     return materialize(labels)
+
+
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the ends of a few edges by moving the smaller of two linked groups into the larger."""
+    groups: dict[int, list[int]] = {}
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            smaller, larger = sorted((groups.setdefault(node, [node]) for node in ends), key=len)
+            if smaller is not larger:
+                larger += smaller
+                groups.update(dict.fromkeys(smaller, larger))
+    if groups:
+        yield pa.record_batch({"node": list(groups), "label": [members[0] for members in groups.values()]})

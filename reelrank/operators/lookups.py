@@ -1,0 +1,19 @@
+"""Looking rows up in a table where adaptive execution cannot split a hot key, as in a stream that keeps state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.session import BROADCAST_ROWS
+
+_SALTS = 32
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a stored table: broadcast if it is small enough, else with each key's rows salted by ``spread_by``."""
+    if table.count() <= BROADCAST_ROWS.of(table.sparkSession):
+        return rows.join(F.broadcast(table), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -70,33 +70,36 @@ class Numbering:
         sample.sort(key=lambda key: [(value is not None, value) for value in key])
         return [sample[index * len(sample) // n_ranges] for index in range(1, n_ranges if sample else 0)]
 
-    def _bound_at(self, bounds: list[Row], index: Column) -> list[Column]:
+    @cached_property
+    def _bound_columns(self) -> list[Column]:
+        kinds = {name: ArrayType(self._rows.schema[name].dataType) for name in self._key}
+        return [constant([bound[name] for bound in self._bounds], kind) for name, kind in kinds.items()]
+
+    def _bound_at(self, index: Column) -> list[Column]:
         """The key of one of the bounds, column by column; nulls where there is no such bound."""
-        schema = self._rows.schema
-        columns = (constant([bound[name] for bound in bounds], ArrayType(schema[name].dataType)) for name in self._key)
-        return [F.get(values, index) for values in columns]
+        return [F.get(values, index) for values in self._bound_columns]
 
     def _reaches(self, bound: Sequence[Column]) -> Column:
         """Whether a row's key is at least ``bound``. Spelt out by column, it lets a scan skip by constant bounds."""
-        reaches = F.lit(True)
+        reaches = None
         for name, value in reversed(list(zip(self._key, bound))):
-            beyond = F.isnotnull(name) & (value.isNull() | (F.col(name) > value))
-            reaches = beyond | (F.col(name).eqNullSafe(value) & reaches)
+            at_least = (F.isnotnull(name) & (F.col(name) >= value)) | value.isNull()
+            reaches = at_least if reaches is None else at_least & (~F.col(name).eqNullSafe(value) | reaches)
         return reaches
 
     @cached_property
     def _ranged(self) -> DataFrame:
-        """The rows with their range, found by bisection: each step compares with one bound and settles one bit."""
-        rows, span = self._rows.withColumn(_RANGE, F.lit(0)), len(self._bounds) + 1
-        while span > 1:
-            middle = self._bound_at(self._bounds[span // 2 - 1 :: span], F.col(_RANGE))
-            rows = rows.withColumn(_RANGE, F.col(_RANGE) * 2 + self._reaches(middle).cast("int"))
-            span //= 2
-        return rows
+        """The rows with their range, which is found by bisection."""
+
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(self._reaches(self._bound_at(index + step)), index + step).otherwise(index)
+
+        steps = constant([1 << level for level in reversed(range(len(self._bounds).bit_length()))], "array<int>")
+        return self._rows.withColumn(_RANGE, F.aggregate(steps, F.lit(-1), advance) + 1)
 
     def _in_group_of(self, index: Column) -> Column:
         same = F.lit(True)
-        for name, value in zip(self._within, self._bound_at(self._bounds, index)):
+        for name, value in zip(self._within, self._bound_at(index)):
             same &= F.col(name).eqNullSafe(value)
         return same
 
@@ -144,5 +147,8 @@ def page(rows: DataFrame, order: Sequence[str], offset: int | None = None, limit
     if limit < 0 or (offset or 0) < 0:
         raise ValueError(f"offset and limit must not be negative, got {offset} and {limit}")
     numbering = Numbering(rows, order)
-    found = numbering.numbered("position") if offset is None else numbering.between(offset + 1, offset + limit, "position")
+    if offset is None:
+        found = numbering.numbered("position")
+    else:
+        found = numbering.between(offset + 1, offset + limit, "position")
     return found.select((F.col("position") - 1).alias("position"), *rows.columns)

@@ -55,3 +55,14 @@ def list_rank(lists: DataFrame, items: str, item: str = "movie_id") -> DataFrame
     """One row per element of the array ``items``, with its ``rank`` from 1. An empty list gives no row."""
     exploded = lists.select("*", F.posexplode(items).alias("rank", item))
     return exploded.withColumn("rank", F.col("rank") + 1).drop(items)
+
+
+def nest_recommendations(lists: DataFrame, owner: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """One row per list, whose ``recommendations`` are structs of the item and its ``prediction``, best first."""
+    entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(item, "prediction").alias("entry"))))
+    return lists.groupBy(owner).agg(entries["entry"].alias("recommendations"))
+
+
+def explode_recommendations(nested: DataFrame) -> DataFrame:
+    """Undo :func:`nest_recommendations`. This also flattens the lists that an MLlib model returns."""
+    return list_rank(nested, "recommendations", "entry").select("*", "entry.*").drop("entry")

@@ -41,13 +41,17 @@ def similar_movies(
     ``shard_likes`` size the tasks and never change the result.
     """
     likes, n_likes = materialize_counted(fans(ratings))
-    by_fans = Numbering(materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))), ["n_fans", "movie_id"])
+    fan_counts = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_fans")))
+    by_fans = Numbering(fan_counts, ["n_fans", "movie_id"])
     n_blocks = max(1, math.ceil(by_fans.n_rows / block_movies))
     n_shards = max(1, math.ceil(n_likes / shard_likes))
     # Dealing in turn gives every block its share of popular movies, with slots still in order of popularity.
     movies = materialize(
         by_fans.numbered("number").selectExpr(
-            "movie_id", "n_fans", f"int((number - 1) % {n_blocks}) AS block", f"int((number - 1) div {n_blocks}) AS slot"
+            "movie_id",
+            "n_fans",
+            f"int((number - 1) % {n_blocks}) AS block",
+            f"int((number - 1) div {n_blocks}) AS slot",
         )
     )
 

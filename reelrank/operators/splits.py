@@ -29,6 +29,10 @@ def side_of(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
 
 
+def train_and_test(sided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return sided.where("side = 'train'"), sided.where("side = 'test'")
+
+
 def random_split(ratings: DataFrame, test_share: float = 0.1, seed: int = 42) -> DataFrame:
     """Add a random ``side``. It hangs on the seed and ``file_pos`` alone, so a retried task draws the same."""
     if not 0 <= test_share <= 1:
@@ -64,7 +68,7 @@ def fold_complement(ratings: DataFrame, test_fold: int, k: int = N_FOLDS) -> Dat
 
 def sort_ratings(ratings: DataFrame) -> DataFrame:
     """Add ``sort_position``: the place by user, then movie, then file order."""
-    return global_ordinal(ratings, SORT_ORDER, "sort_position")
+    return global_ordinal(ratings, SORT_ORDER, "sort_position").select("sort_position", *ratings.columns)
 
 
 def user_ordinal(ratings: DataFrame) -> DataFrame:

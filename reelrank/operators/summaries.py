@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.aggregates import count_and_total, mean_rating, summed
 from reelrank.functions.dates import is_epoch_seconds, parse_release_date, utc_month
 from reelrank.functions.genres import all_labels, labels_to_mask
 from reelrank.functions.profiles import age_band, sex_group
@@ -22,19 +23,6 @@ ALL = "all"
 _SKETCH_BITS = 14
 
 
-def count_and_total() -> list[Column]:
-    """Aggregates of ratings that can be added up further and still give the mean."""
-    return [F.count("*").alias("n_ratings"), F.sum("rating").alias("total")]
-
-
-def summed(*names: str) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
-def mean_rating() -> Column:
-    return F.expr("total / n_ratings AS mean_rating")
-
-
 def dataset_summary(ratings: DataFrame) -> DataFrame:
     """One row: the distinct users and movies, and all rows."""
     return ratings.selectExpr(

@@ -46,6 +46,12 @@ def recommendation_exposure(
     return evaluation.exposure(model, tables.ratings, tables.catalog, k)
 
 
+def search_coverage(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Count each day's searches by outcome. Many that are ``not_in_model`` call for folding in or retraining."""
+    tables, model = Tables(spark, data_dir), load_model(spark, model_dir or data_dir)
+    return evaluation.search_coverage(model, tables.search_requests, tables.catalog)
+
+
 def model_save_load(
     spark: SparkSession,
     data_dir: str,

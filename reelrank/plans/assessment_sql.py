@@ -33,7 +33,8 @@ FROM found
 """
 
 RECOMMENDATION_EXPOSURE = f"""
-SELECT movie_id, movie_id IN (SELECT movie_id FROM movie_factors) AS in_model, coalesce(listed, 0) AS n_lists, best_rank,
+SELECT movie_id, movie_id IN (SELECT movie_id FROM movie_factors) AS in_model,
+       coalesce(listed, 0) AS n_lists, best_rank,
        coalesce(listed, 0) / (SELECT nullif(count(*), 0) FROM user_factors) AS list_share,
        coalesce(raters, 0) AS n_raters
 FROM movies
@@ -41,8 +42,19 @@ LEFT JOIN (SELECT movie_id, count(*) AS listed, min(rank) AS best_rank FROM {TOP
 LEFT JOIN (SELECT movie_id, count(*) AS raters FROM {LINKS} GROUP BY ALL) r USING (movie_id)
 """
 
+SEARCH_COVERAGE = """
+SELECT make_timestamp(epoch_us(requested_at))::DATE AS search_day,
+       CASE WHEN movie_id IS NULL THEN 'no_id'
+            WHEN movie_id IN (SELECT movie_id FROM movie_factors) THEN 'answered'
+            WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'not_in_model' ELSE 'no_such_movie' END AS outcome,
+       count(DISTINCT request_id) AS n_requests, count(DISTINCT movie_id) AS n_movies
+FROM search_requests
+GROUP BY 1, 2
+"""
+
 MODEL_SAVE_LOAD = """
-WITH vectors AS (SELECT 'user' AS side, features FROM user_factors UNION ALL SELECT 'movie', features FROM movie_factors)
+WITH vectors AS (
+    SELECT 'user' AS side, features FROM user_factors UNION ALL SELECT 'movie', features FROM movie_factors)
 SELECT side, dimension::INT AS dimension, 20 AS model_rank, count(*) AS n_vectors,
        min(x) AS min_value, max(x) AS max_value, sum(x * x) AS sum_squares
 FROM (SELECT side, generate_subscripts(features, 1) AS dimension, unnest(features)::DOUBLE AS x FROM vectors)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators.catalog import combine
+from reelrank.operators import catalog
 from reelrank.operators.numbering import page
 from reelrank.operators.splits import FILE_ORDER
 from reelrank.session import run_together
@@ -26,6 +26,12 @@ def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).catalog
 
 
+def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each rating of a catalogue movie with that movie's attributes, whether or not its user is registered."""
+    datasets = _datasets(Tables(spark, data_dir))
+    return catalog.ratings_with_movies(datasets["ratings"], datasets["movies"])
+
+
 def combined_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ``combined`` table: each rating with the attributes of its movie and user."""
     return Output(spark, output_dir).store(_datasets(Tables(spark, data_dir))["combined"], "combined")
@@ -68,5 +74,5 @@ def publish_topics(
 
 
 def _datasets(tables: Tables) -> dict[str, DataFrame]:
-    users, catalog, ratings = tables.users, tables.catalog, tables.ratings.select(schemas.RATING_RECORD.names)
-    return {"users": users, "movies": catalog, "ratings": ratings, "combined": combine(ratings, catalog, users)}
+    users, movies, ratings = tables.users, tables.catalog, tables.ratings.select(schemas.RATING_RECORD.names)
+    return {"users": users, "movies": movies, "ratings": ratings, "combined": catalog.combine(ratings, movies, users)}

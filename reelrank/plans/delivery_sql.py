@@ -3,6 +3,7 @@
 from reelrank.plans.common_sql import CATALOG, COMBINED
 
 MOVIE_CATALOG = f"SELECT * FROM {CATALOG}"
+RATINGS_WITH_MOVIES = f"SELECT movie_id, * EXCLUDE (movie_id, file_pos) FROM ratings JOIN {CATALOG} m USING (movie_id)"
 COMBINED_COLLECTION = f"SELECT * FROM {COMBINED}"
 
 RATINGS_PAGE = """

@@ -1,4 +1,4 @@
-"""The result of the one training job that SQL can state, in DuckDB SQL."""
+"""The result of the one experiment that SQL can state, in DuckDB SQL."""
 
 from reelrank.plans.common_sql import VALID_RATINGS
 

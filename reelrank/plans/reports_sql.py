@@ -56,7 +56,8 @@ _BY_MONTH = f"""(
     FROM {VALID_RATINGS} r JOIN {MOVIE_GENRES} g USING (movie_id) WHERE {IS_SECONDS})"""
 
 MONTHLY_GENRE_TREND = f"""
-WITH months AS (SELECT genre, month_start, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {_BY_MONTH} GROUP BY ALL)
+WITH months AS (
+    SELECT genre, month_start, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {_BY_MONTH} GROUP BY ALL)
 SELECT m.*, m.n_ratings - earlier.n_ratings AS n_change,
        (sum(m.n_ratings) OVER (PARTITION BY m.genre ORDER BY m.month_start))::BIGINT AS n_so_far
 FROM months m

@@ -8,15 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.model import recommending
 from reelrank.model.approximate import near_neighbours, nearly_best_movies
 from reelrank.model.factors import FactorModel, load_model
 from reelrank.model.segments import taste_segments
-from reelrank.model.training import fold_in_users
+from reelrank.model.training import fold_in
 from reelrank.operators.catalog import with_titles
-from reelrank.operators.ranking import ids_by_rank
+from reelrank.operators.ranking import nest_recommendations
 from reelrank.sources.storage import small_table
 from reelrank.sources.tables import Output, Tables
 
@@ -70,7 +69,9 @@ def top_users_for_movies(spark: SparkSession, data_dir: str, *, model_dir: str |
 def top_movies_for_users(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 5) -> DataFrame:
     """Give each user who searched one ordered list of their best movies."""
     lists = load_model(spark, model_dir or data_dir).top_movies(k, Tables(spark, data_dir).search_requests)
-    return lists.groupBy("user_id").agg(ids_by_rank().alias("movie_ids"), F.max("prediction").alias("best_prediction"))
+    return nest_recommendations(lists).selectExpr(
+        "user_id", "recommendations.movie_id AS movie_ids", "recommendations[0].prediction AS best_prediction"
+    )
 
 
 def unseen_top_movies(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 10) -> DataFrame:
@@ -98,10 +99,23 @@ def fold_in_new_users(
 ) -> DataFrame:
     """Recommend to users whom the model lacks, without retraining. Their vectors go to ``new_user_factors``."""
     model = load_model(spark, model_dir or data_dir)
-    users = Output(spark, output_dir).store(fold_in_users(model, Tables(spark, data_dir).ratings), "new_user_factors")
+    vectors = fold_in(model, Tables(spark, data_dir).ratings, "user_id")
+    users = Output(spark, output_dir).store(vectors, "new_user_factors")
     return FactorModel(users, model.movies).top_movies(k).join(users.select("user_id", "n_ratings"), "user_id")
 
 
+def fold_in_new_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Name the known movies that go with each rated movie that the model lacks, without retraining.
+
+    The new movies' vectors go to ``new_movie_factors``. They only pick audiences, so no existing answer changes.
+    """
+    model = load_model(spark, model_dir or data_dir)
+    vectors = fold_in(model, Tables(spark, data_dir).ratings, "movie_id")
+    return recommending.related_to_newcomers(model, Output(spark, output_dir).store(vectors, "new_movie_factors"))
+
+
 def approx_top_movies(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 10, recall: float = 0.96
 ) -> DataFrame:

@@ -13,7 +13,9 @@ from reelrank.plans.common_sql import (
     best,
 )
 
-RELATED_MOVIES = f"SELECT seed_movie_id, movie_id, title, score, rank FROM {RELATED} r LEFT JOIN movies USING (movie_id)"
+RELATED_MOVIES = f"""
+SELECT seed_movie_id, movie_id, title, score, rank FROM {RELATED} r LEFT JOIN movies USING (movie_id)
+"""
 
 SEARCH_RESPONSES = f"""
 SELECT request_id, c.*

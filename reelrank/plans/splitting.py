@@ -27,10 +27,14 @@ def kfold_split(spark: SparkSession, data_dir: str, *, k: int = N_FOLDS) -> Data
     return splits.kfold_split(Tables(spark, data_dir).ratings, k)
 
 
+def sort_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all the ratings in order of user and movie."""
+    return splits.sort_ratings(Tables(spark, data_dir).ratings)
+
+
 def fold_training_set(spark: SparkSession, data_dir: str, *, test_fold: int = 2, k: int = N_FOLDS) -> DataFrame:
     """List the ratings outside one fold, numbered in order of user and movie."""
-    ratings = Tables(spark, data_dir).ratings
-    return splits.sort_ratings(splits.fold_complement(ratings, test_fold, k)).select("sort_position", *ratings.columns)
+    return splits.sort_ratings(splits.fold_complement(Tables(spark, data_dir).ratings, test_fold, k))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,8 @@ def evaluation_split_files(
     then movie. The ratings are sorted and formatted once, and every set is a filter of that.
     """
     marked = EvaluationSplits.of(Tables(spark, data_dir).ratings, k)
-    with cached(marked.rows.orderBy(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())) as rows:
+    lines = marked.rows.orderBy(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())
+    with cached(lines) as rows:
         ordered = replace(marked, rows=rows)
         manifest = materialize(ordered.sizes())
         sets = {f"{name}/{side}": ordered.side(name, side) for name in ordered.names for side in SIDES}

@@ -7,11 +7,9 @@ SELECT *, ((position - 1) * 5 // count(*) OVER () + 1)::INT AS fold
 FROM (SELECT *, row_number() OVER (ORDER BY file_pos) AS position FROM ratings)
 """
 
-FOLD_TRAINING_SET = f"""
-SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, file_pos) AS sort_position,
-       * EXCLUDE (position, fold)
-FROM ({KFOLD_SPLIT}) WHERE fold != 2
-"""
+_SORT_POSITION = "row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, file_pos) AS sort_position"
+SORT_RATINGS = f"SELECT {_SORT_POSITION}, * FROM ratings"
+FOLD_TRAINING_SET = f"SELECT {_SORT_POSITION}, * EXCLUDE (position, fold) FROM ({KFOLD_SPLIT}) WHERE fold != 2"
 
 HOLDOUT_SPLIT = """
 SELECT *, if(ordinal BETWEEN 1 AND 10, 'test', 'train') AS side_a,

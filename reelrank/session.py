@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds over 100,000 ratings, which is worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
+    # The JVM does not compile longer methods, which a stage with two dot products or a high rank would have.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sketch per genre and month is more groups than Spark holds in a hash table before it falls back on sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Deduplication remembers keys for good, so its state must be able to outgrow the heap.
@@ -45,7 +47,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows that are ever collected or broadcast. Larger inputs take a shuffle instead.
+# The most rows of a table that the library itself will broadcast. Larger tables take a shuffle.
 BROADCAST_ROWS = Limit("spark.reelrank.broadcastRows", 100_000)
 # The most vectors on either side of one tile of a shuffled vector search.
 TILE_VECTORS = Limit("spark.reelrank.tileVectors", 50_000)
@@ -70,6 +72,14 @@ def apply_defaults(spark: SparkSession) -> None:
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
+
+    def in_session(action: Callable[[], T]) -> T:
+        # Spark finds some settings and data sources through the thread's active session, and a new thread has none.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
         return [future.result() for future in running]

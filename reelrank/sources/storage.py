@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.session import run_together
+from reelrank.session import BROADCAST_ROWS, run_together
 
 _scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
@@ -160,6 +160,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def collect_if_small(rows: DataFrame) -> pa.Table | None:
+    """All the rows, or None if they are more than may be broadcast."""
+    limit = BROADCAST_ROWS.of(rows.sparkSession)
+    head = rows.limit(limit + 1).toArrow()
+    return head if head.num_rows <= limit else None
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """A few figures as a DataFrame that can be read without starting Python workers. ``columns`` is DDL."""
     schema = StructType.fromDDL(columns)

@@ -28,7 +28,7 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
 
     @property

@@ -81,6 +81,8 @@ class KafkaTopics:
     brokers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    FORMAT = "kafka"
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
@@ -91,7 +93,7 @@ class KafkaTopics:
         keeps the order of every partition, which is all the order that Kafka has.
         """
         options = {"subscribe": topic, "startingOffsets": "earliest", **self._connection()}
-        records = spark.readStream.format("kafka").options(**options).load()
+        records = spark.readStream.format(self.FORMAT).options(**options).load()
         return records.selectExpr(
             f"shiftleft(`offset`, {_KAFKA_PARTITION_BITS}) + `partition` AS msg_offset",
             "`timestamp` AS msg_time",
@@ -101,7 +103,7 @@ class KafkaTopics:
     def publish(self, messages: DataFrame, topic: str) -> DataFrame:
         """Send the messages from every executor at once, and return them."""
         records = messages.selectExpr("message_key AS key", "payload AS value")
-        records.write.format("kafka").mode("append").options(**self._connection(), topic=topic).save()
+        records.write.format(self.FORMAT).mode("append").options(**self._connection(), topic=topic).save()
         return messages
 
 

@@ -47,13 +47,15 @@ def stream_combined_ingest(
     return _ingest(StreamRun(spark, data_dir, output_dir, feed), COMBINED)
 
 
-def run_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed(), preview_rows: int = 0
+) -> DataFrame:
     """Run all four ingest routes together, each from its own checkpoint, and describe the indexes.
 
     ``n_blank`` counts the rows of unreadable messages, ``n_distinct`` the different rows and ``n_added_last`` the rows
-    that this run added. A failure of any route fails the run.
+    that this run added. A failure of any route fails the run. ``preview_rows`` also prints the start of each batch.
     """
-    return _ingest_all(StreamRun(spark, data_dir, output_dir, feed))
+    return _ingest_all(StreamRun(spark, data_dir, output_dir, feed), preview_rows)
 
 
 def stream_broker_to_search_index(
@@ -64,6 +66,7 @@ def stream_broker_to_search_index(
     feed: Feed = Feed(),
     search_nodes: str | None = None,
     search_options: Mapping[str, str] | None = None,
+    preview_rows: int = 0,
 ) -> DataFrame:
     """Run all four ingest routes into indexes that exist already, and describe them. No index is ever created.
 
@@ -71,7 +74,7 @@ def stream_broker_to_search_index(
     """
     folder = Output(spark, output_dir).folder
     indexes = SearchIndexes(search_nodes, search_options or {}) if search_nodes else FolderIndexes(folder, create=False)
-    return _ingest_all(StreamRun(spark, data_dir, folder, feed, indexes))
+    return _ingest_all(StreamRun(spark, data_dir, folder, feed, indexes), preview_rows)
 
 
 def tables_to_combined_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,8 +118,8 @@ def stream_message_quarantine(
 ) -> DataFrame:
     """Set the faulty messages of all topics aside in ``quarantine``, payload and all, to be repaired and sent again."""
     with StreamRun(spark, data_dir, output_dir, feed) as run:
-        faults = (route.faults(run.messages(route)).withColumn("topic", F.lit(log_name(route.topic))) for route in ROUTES)
-        run.append(union_all(faults), "quarantine")
+        faults = {log_name(route.topic): route.faults(run.messages(route)) for route in ROUTES}
+        run.append(union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in faults.items()), "quarantine")
     return run.stored("quarantine").select("topic", "msg_offset", "reason")
 
 
@@ -149,12 +152,14 @@ def _ingest(run: StreamRun, route: Route) -> DataFrame:
     return run.stored(route.index)
 
 
-def _ingest_all(run: StreamRun) -> DataFrame:
+def _ingest_all(run: StreamRun, preview_rows: int) -> DataFrame:
     with run:
         streams = {route.index: run.rows(route) for route in ROUTES}
         n_before = {index: run.indexes.read(run.spark, index, rows.schema).count() for index, rows in streams.items()}
         for index, rows in streams.items():
             run.append(rows, index)
+            if preview_rows:
+                run.preview(rows, f"{index}_preview", preview_rows)
     return union_all(_describe(run.stored(index), index, n_rows) for index, n_rows in n_before.items())
 
 

@@ -12,12 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.aggregates import count_and_total, mean_rating, summed
 from reelrank.functions.dates import DAY, HOUR, floor_to, utc_date
 from reelrank.functions.ratings import is_timely, is_valid
 from reelrank.model.factors import load_model
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.ranking import top_per_group
-from reelrank.operators.summaries import count_and_total, mean_rating, summed
 from reelrank.streaming.merged_table import Merge
 from reelrank.streaming.routes import COMBINED, RATINGS
 from reelrank.streaming.runner import Feed, StreamRun
@@ -75,12 +75,14 @@ def stream_trending_movies(
         starts = F.explode(F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(step)))
         nearby = raters.read().where(F.col("slot").between(first - reach, last + reach))
         touched = nearby.withColumn("period_start", starts).where(F.col("period_start").between(first - reach, last))
-        charts.apply(touched.groupBy("period_start", "movie_id").agg(F.count_distinct("user_id").alias("n_users")), batch_id)
+        counts = touched.groupBy("period_start", "movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+        charts.apply(counts, batch_id)
 
     with StreamRun(spark, data_dir, output_dir, feed) as run:
         raters = run.table("raters", "slot long, movie_id long, user_id long", lambda rows: rows.distinct())
         charts = run.table("trending_movies", "period_start long, movie_id long, n_users long", newest_charts)
-        slotted = _timely_ratings(run).select(floor_to(F.col("unix_timestamp"), step).alias("slot"), "movie_id", "user_id")
+        slot = floor_to(F.col("unix_timestamp"), step).alias("slot")
+        slotted = _timely_ratings(run).select(slot, "movie_id", "user_id")
         run.for_each_batch(slotted, "trending_movies", update)
     return chart(charts.read()).select("period_start", "rank", "movie_id", "n_users")
 
@@ -108,7 +110,8 @@ def join_sessions(spans: DataFrame, gap: int) -> DataFrame:
     Spans that start in the same stretch of ``gap`` seconds belong together in any case and are united by an aggregate.
     The window then sees at most one row per user and stretch, however many ratings the user has.
     """
-    united = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *summed("n_ratings", "total")]
+    bounds = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    united = bounds + summed("n_ratings", "total")
     in_order = Window.partitionBy("user_id").orderBy("first_time")
     pause = F.col("first_time") - F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -166,7 +169,8 @@ def stream_topic_reconciliation(
         return sightings.groupBy(key).agg(*summed("n_plain", "n_combined"), *earliest)
 
     with StreamRun(spark, data_dir, output_dir, feed) as run:
-        plain, combined = (run.messages(route).withColumn("plain", F.lit(route is RATINGS)) for route in (RATINGS, COMBINED))
+        plain = run.messages(RATINGS).withColumn("plain", F.lit(True))
+        combined = run.messages(COMBINED).withColumn("plain", F.lit(False))
         sightings = (
             RATINGS.decode(plain.union(combined), "plain", "msg_time")
             .dropna(subset=key)

@@ -51,7 +51,8 @@ SELECT user_id, movie_id, rating, unix_timestamp,
        count(*) FILTER (plain) AS n_plain, count(*) FILTER (NOT plain) AS n_combined,
        CASE WHEN bool_and(plain) THEN 'plain_only' WHEN bool_or(plain) THEN 'both' ELSE 'combined_only' END AS status,
        min({ARRIVAL_SECOND}) FILTER (NOT plain) - min({ARRIVAL_SECOND}) FILTER (plain) AS lag_seconds
-FROM (SELECT *, true AS plain FROM {RATING_MESSAGES} UNION ALL BY NAME SELECT *, false AS plain FROM {COMBINED_MESSAGES})
+FROM (SELECT *, true AS plain FROM {RATING_MESSAGES}
+      UNION ALL BY NAME SELECT *, false AS plain FROM {COMBINED_MESSAGES})
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND unix_timestamp IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """

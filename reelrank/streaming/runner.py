@@ -84,6 +84,10 @@ class StreamRun:
         self._index_schemas[index] = rows.schema
         return self._start(self.indexes.writer(rows, index), index)
 
+    def preview(self, rows: DataFrame, name: str, n_rows: int) -> StreamingQuery:
+        """Start printing the first rows of each micro-batch. The run goes on if this fails."""
+        return self._start(rows.writeStream.format("console").option("numRows", n_rows), name, essential=False)
+
     def for_each_batch(
         self, rows: DataFrame, name: str, action: Callable[[DataFrame, int], None], essential: bool = True
     ) -> StreamingQuery:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(job: Callable) -> str | None:
+    """The statement of the same name in the module next to the job's, if there is one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows."""
     expected = duckdb_over(folder).sql(sql)

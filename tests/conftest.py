@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ NOTHING_IS_SMALL = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -33,7 +34,9 @@ def spark() -> SparkSession:
         # Far from UTC, to catch any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    return build_session("reelrank tests", "local[*]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster that does not have it.
+    with chdir(tmp_path_factory.mktemp("session")):
+        return build_session("reelrank tests", "local[*]", settings)
 
 
 @pytest.fixture
@@ -47,7 +50,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -51,13 +51,15 @@ def odd_tables() -> dict[str, pa.Table]:
     draw = random.Random(5)
     users = [_user(draw, user_id) for user_id in [*USER_IDS[:5], *USER_IDS[8:], 900, 901]]
     movies = [_movie(draw, movie_id) for movie_id in [*MOVIE_IDS[3:], 900]]
-    ratings = [_rating(draw) for _ in range(3000)] + [[700 + step // 2, 700 + (step + 1) // 2, 4, 5] for step in range(9)]
+    island = [[700 + step // 2, 700 + (step + 1) // 2, 4, 5] for step in range(9)]
+    ratings = [_rating(draw) for _ in range(3000)] + island
     positions = draw.sample(range(10**5), len(ratings) - 2) + [-4, 2**62]
     requests = [
         (number, _time(AUGUST + number), draw.choice([None, 999, *USER_IDS]), draw.choice([None, 999, HIT, *MOVIE_IDS]))
         for number in range(80)
     ]
-    streamed = [(arrival, _streamed_rating(draw, arrival)) for arrival in draw.choices(range(AUGUST, AUGUST + 250_000, 900), k=500)]
+    arrivals = draw.choices(range(AUGUST, AUGUST + 250_000, 900), k=500)
+    streamed = [(arrival, _streamed_rating(draw, arrival)) for arrival in arrivals]
     combined = [(arrival - 40, _user_record(draw) | _movie_record(draw) | record) for arrival, record in streamed[400:]]
     return {
         "users": table(schemas.USERS, users),
@@ -87,7 +89,8 @@ def _user(draw: random.Random, user_id: int) -> list:
 
 def _movie(draw: random.Random, movie_id: int) -> list:
     flags = draw.choices([0, 1, 2, None], [30, 4, 1, 1], k=len(schemas.GENRES))
-    return [movie_id, draw.choice(TITLES), draw.choice(DATES), None, draw.choice([None, "http://example.invalid"]), *flags]
+    title, date, address = draw.choice(TITLES), draw.choice(DATES), draw.choice([None, "http://example.invalid"])
+    return [movie_id, title, date, None, address, *flags]
 
 
 def _rating(draw: random.Random) -> list:
@@ -95,7 +98,8 @@ def _rating(draw: random.Random) -> list:
     user_id = GUEST if draw.random() < 1 / 3 else draw.choice([None, *USER_IDS])
     movie_id = HIT if draw.random() < 1 / 3 else draw.choice([None, *MOVIE_IDS])
     stars = draw.choice([1, 2, 3, 4, 5] * 8 + [None, 0, 99])
-    return [user_id, movie_id, stars, draw.choice([None, 0, AUGUST * 1000, AUGUST - 1, AUGUST, AUGUST - 10**7, 1, 10**10])]
+    time = draw.choice([None, 0, AUGUST * 1000, AUGUST - 1, AUGUST, AUGUST - 10**7, 1, 10**10])
+    return [user_id, movie_id, stars, time]
 
 
 def _vectors(draw: random.Random, ids: list[int]) -> list:
@@ -154,6 +158,7 @@ def _file_lines(draw: random.Random, **records: list) -> pa.Table:
 
 
 def _vocab_lines() -> pa.Table:
-    lines = [("genres", text) for text in ["None|0", "Fights|1", "Fights|1", "Fights|01", "|18", "Far|19", "a|b|2", "x", ""]]
+    genres = ["None|0", "Fights|1", "Fights|1", "Fights|01", "|18", "Far|19", "a|b|2", "x", ""]
+    lines = [("genres", text) for text in genres]
     lines += [("occupations", text) for text in ["cook", "cook", " Cook ", "idle", "  "]] + [("colours", "red|1")]
     return table(schemas.VOCAB_LINES, [(number, *line) for number, line in enumerate(lines)])

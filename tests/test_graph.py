@@ -16,13 +16,14 @@ def ratings_of(spark, links):
     return small_table(spark, [(*link, 3) for link in links], "user_id long, movie_id long, rating int")
 
 
-def test_a_long_chain_is_one_component_and_equal_ids_are_not_a_link(spark):
+def test_a_long_chain_is_one_component_and_equal_ids_are_not_a_link(spark, either_path):
     names = random.Random(3).sample(range(10, 10**6), 401)
     chain = [(names[step], names[step + side]) for step in range(400) for side in (0, 1)]
     found = set(rows_of(components(ratings_of(spark, [*chain, (1, 2), (1, 2), (2, 1), (None, 2)]))))
     expected = {("user", user, min(names[:400]), 400, 401) for user in names[:400]}
     expected |= {("movie", movie, min(names[:400]), 400, 401) for movie in names}
-    assert found == expected | {("user", 1, 1, 1, 1), ("movie", 2, 1, 1, 1), ("user", 2, 2, 1, 1), ("movie", 1, 2, 1, 1)}
+    expected |= {("user", 1, 1, 1, 1), ("movie", 2, 1, 1, 1), ("user", 2, 2, 1, 1), ("movie", 1, 2, 1, 1)}
+    assert found == expected
 
 
 def test_peeling_follows_a_tail_all_the_way_to_the_core(spark, either_path):

@@ -1,26 +1,38 @@
 """Every job that has a SQL statement returns the same rows as DuckDB."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelrank.cli import jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sql_of
 from tests.conftest import NOTHING_IS_SMALL
 
-STATED = [
-    pytest.param(job, sql, id=name)
-    for name, job in jobs().items()
-    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+CASES = {"typical": ("small_dir", {}), "odd_without_broadcasts": ("odd_dir", NOTHING_IS_SMALL)}
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_typical_tables(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side because a job on tiny tables leaves most cores idle."""
 
+    def compare(job, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(job(session, folder), sql_of(job), folder)
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_on_odd_tables_without_broadcasts(spark, configure, odd_dir, job, sql):
-    configure(NOTHING_IS_SMALL)
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        started = {}
+        for given in selected:
+            tables, settings = CASES[given["case"]]
+            folder = request.getfixturevalue(tables)
+            started[given["job"], given["case"]] = pool.submit(compare, given["job"], folder, settings)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("job", [job for job in jobs().values() if sql_of(job)])
+def test_job_matches_its_sql(comparisons, job, case):
+    comparisons[job, case].result()

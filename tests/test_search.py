@@ -13,14 +13,15 @@ from reelrank.model.factors import FactorModel, load_model
 from reelrank.model.scoring import Block, best_matches
 from reelrank.model.search import Vectors
 from reelrank.model.segments import taste_segments
-from reelrank.operators.ranking import fuse_ranks, list_rank, rank_scores
+from reelrank.operators.ranking import explode_recommendations, fuse_ranks, list_rank, nest_recommendations, rank_scores
 from reelrank.plans import serving
 from reelrank.sources.storage import small_table
 from tests.comparing import rows_of, vectors_of
 
 
 def vector_table(spark, key, vectors):
-    return small_table(spark, [(name, list(map(float, vector))) for name, vector in vectors.items()], f"{key} long, features array<float>")
+    rows = [(name, list(map(float, vector))) for name, vector in vectors.items()]
+    return small_table(spark, rows, f"{key} long, features array<float>")
 
 
 def lists_of(result):
@@ -57,7 +58,9 @@ def distances(vector, matrix):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 700), st.integers(1, 40), st.booleans(), st.booleans(), st.integers(-30, 30))
+@given(
+    st.integers(0, 2**32), st.integers(1, 700), st.integers(1, 40), st.booleans(), st.booleans(), st.integers(-30, 30)
+)
 def test_a_block_search_is_exact_with_copies_and_near_ties(seed, n_targets, k, nearest, with_bars, magnitude):
     draw = np.random.default_rng(seed)
     pool = draw.normal(size=(max(2, n_targets // 3), 6)) * 10.0**magnitude
@@ -65,12 +68,13 @@ def test_a_block_search_is_exact_with_copies_and_near_ties(seed, n_targets, k, n
     queries = Block(np.arange(5), pool[draw.integers(len(pool), size=5)])
     nudges = 1 + draw.integers(2, size=(n_targets, 1)) * draw.normal(size=(n_targets, 6)) * 1e-8
     targets = Block(np.arange(n_targets) * 3, pool[draw.integers(len(pool), size=n_targets)] * nudges)
-    bars = (draw.integers(5, size=9 * n_targets), draw.integers(3 * n_targets, size=9 * n_targets)) if with_bars else None
+    n_bars = 9 * n_targets
+    bars = (draw.integers(5, size=n_bars), draw.integers(3 * n_targets, size=n_bars)) if with_bars else None
 
     expected, barred = [], set(zip(*bars or ()))
     for query_id, vector in zip(*queries):
         scores = sum((-np.square(vector - targets.matrix) if nearest else vector * targets.matrix).T)
-        ranked = sorted((-score, target) for score, target in zip(scores, targets.ids) if (query_id, target) not in barred)
+        ranked = sorted(entry for entry in zip(-scores, targets.ids) if (query_id, entry[1]) not in barred)
         expected += [(query_id, rank, target, -cost) for rank, (cost, target) in enumerate(ranked[:k], 1)]
     assert list(zip(*best_matches(queries, targets, k, bars, nearest).to_pydict().values())) == expected
 
@@ -85,7 +89,8 @@ def test_the_seed_is_dropped_only_after_the_positions_are_counted(spark, either_
 
 def test_asking_for_one_movie_gives_its_rows_of_the_whole_table(spark, odd_dir):
     everything = rows_of(serving.related_movies(spark, odd_dir))
-    assert set(rows_of(serving.related_movies(spark, odd_dir, movie_ids=[7]))) == {row for row in everything if row[0] == 7}
+    asked = rows_of(serving.related_movies(spark, odd_dir, movie_ids=[7]))
+    assert set(asked) == {row for row in everything if row[0] == 7}
     assert serving.related_movies(spark, odd_dir, movie_ids=[12345]).isEmpty()
 
 
@@ -93,13 +98,22 @@ def test_asking_for_one_movie_gives_its_rows_of_the_whole_table(spark, odd_dir):
 def test_equal_sums_of_different_fractions_tie(spark, depth):
     lists = small_table(spark, [[[9, 1, 2]], [[3, 4, 1]], [[5, 6, 7, 8, 2, 1]]], "movie_ids array<long>")
     scores = fuse_ranks(list_rank(lists, "movie_ids").selectExpr("*", "0 AS chart"), ["chart"], "rank", depth)
-    assert sorted(rows_of(rank_scores(scores, ["chart"], 4).select("rank", "movie_id"))) == [(1, 1), (2, 3), (3, 5), (4, 9)]
+    chart = rank_scores(scores, ["chart"], 4)
+    assert sorted(rows_of(chart.select("rank", "movie_id"))) == [(1, 1), (2, 3), (3, 5), (4, 9)]
+
+
+def test_lists_go_into_arrays_and_back(spark, odd_dir):
+    lists = load_model(spark, odd_dir).top_users(3)
+    nested = nest_recommendations(lists, "movie_id", "user_id")
+    assert dict(nested.dtypes)["recommendations"] == "array<struct<user_id:bigint,prediction:double>>"
+    assert sorted(rows_of(explode_recommendations(nested))) == sorted(rows_of(lists))
 
 
 def test_approximate_searches_find_most_of_the_best_and_are_repeatable(spark, medium_dir):
     model = load_model(spark, medium_dir)
     users, movies = vectors_of(model.users), vectors_of(model.movies)
-    top_movies, neighbours = serving.approx_top_movies(spark, medium_dir), serving.approx_similar_users(spark, medium_dir)
+    top_movies = serving.approx_top_movies(spark, medium_dir)
+    neighbours = serving.approx_similar_users(spark, medium_dir)
     assert 0.93 < recall_of(top_movies, users, movies, 10, negated_products) < 1
     assert 0.86 < recall_of(neighbours, users, users, 5, distances, skip_self=True) < 1
 

@@ -31,7 +31,9 @@ def test_both_ways_to_find_folds_follow_the_formula(spark, n_rows):
     assert sorted(rows_of(ratings.select("file_pos", splits.fold_of(ratings)))) == expected
 
 
-@pytest.mark.parametrize(("max_test", "tested"), [(2, [30, 40]), (0, [30, 40, 50]), (-1, [30, 40, 50]), (9, [30, 40, 50])])
+@pytest.mark.parametrize(
+    ("max_test", "tested"), [(2, [30, 40]), (0, [30, 40, 50]), (-1, [30, 40, 50]), (9, [30, 40, 50])]
+)
 def test_the_cap_counts_across_users_in_file_order(spark, max_test, tested):
     sided = splits.capped_holdout(ratings_of(spark, [1, 2, 1, 1, 2, 3, None, None, 1]), 2, 3, max_test)
     assert sorted(row.file_pos for row in sided.where("side = 'test'").collect()) == tested

@@ -1,7 +1,5 @@
 """Streams give the same result however their messages are batched, and whenever they are stopped."""
 
-from importlib import import_module
-
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +13,7 @@ from reelrank.streaming.merged_table import MergedTable
 from reelrank.streaming.routes import RATINGS, ROUTES, USERS
 from reelrank.streaming.routes_sql import TIMELY_MESSAGES, VALID_MESSAGES
 from reelrank.streaming.runner import Feed, StreamRun
-from tests.comparing import assert_matches_sql, query, rows_of
+from tests.comparing import assert_matches_sql, query, rows_of, sql_of
 from tests.odd_tables import odd_tables, write_tables
 
 APPENDING = [
@@ -37,10 +35,6 @@ MERGING = [
 ]
 
 
-def sql_of(job):
-    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper())
-
-
 @pytest.fixture
 def arrive(tmp_path):
     """Lets the even or the odd rows of every log arrive, and returns the data folder."""
@@ -79,7 +73,8 @@ def test_all_routes_resume_together(spark, odd_dir, arrive, tmp_path):
     output = str(tmp_path / "output")
     first = {row.index_name: row.n_rows for row in ingest.run_ingest(spark, arrive(0), output).collect()}
     data, whole = arrive(1), sorted(query(odd_dir, ingest_sql.RUN_INGEST))
-    assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == [(*row[:4], row[1] - first[row[0]]) for row in whole]
+    rest = [(*row[:4], row[1] - first[row[0]]) for row in whole]
+    assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == rest
     assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == [(*row[:4], 0) for row in whole]
 
 
@@ -105,14 +100,14 @@ def test_missing_indexes_are_refused_and_not_created(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("preview_rows", [0, "no number"])
 def test_the_index_is_filled_when_the_preview_is_off_or_fails(spark, odd_dir, preview_rows):
-    totals = {row.sink: row.n_rows for row in ingest.stream_fan_out(spark, odd_dir, preview_rows=preview_rows).collect()}
+    totals = dict(rows_of(ingest.stream_fan_out(spark, odd_dir, preview_rows=preview_rows).select("sink", "n_rows")))
     assert totals == {"index": len(odd_tables()["ratings_topic"]), "preview": 0}
 
 
 def test_ratings_that_are_left_out_for_their_time_are_set_aside(spark, odd_dir, tmp_path):
     monitoring.stream_hourly_ratings(spark, odd_dir, str(tmp_path))
     aside = spark.read.parquet(str(tmp_path / "untimely_ratings")).select("msg_offset")
-    expected = query(odd_dir, f"SELECT msg_offset FROM {VALID_MESSAGES} EXCEPT SELECT msg_offset FROM {TIMELY_MESSAGES}")
+    expected = query(odd_dir, f"SELECT msg_offset FROM (FROM {VALID_MESSAGES} EXCEPT FROM {TIMELY_MESSAGES})")
     assert sorted(rows_of(aside)) == sorted(expected) != []
 
 

@@ -1,20 +1,33 @@
 """The solver against dense linear algebra, and the training jobs by their accuracy on held-out ratings."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from reelrank import schemas
 from reelrank.functions.ratings import is_valid
 from reelrank.model.evaluation import evaluate
 from reelrank.model.factors import Settings, load_model, save_model
 from reelrank.model.training import fit_model
-from reelrank.plans import assessment, common_sql, serving, splitting_sql, training
+from reelrank.plans import (
+    assessment,
+    common_sql,
+    experiments,
+    loading_sql,
+    serving,
+    serving_sql,
+    splitting_sql,
+    training,
+)
 from reelrank.sources.tables import Tables
 from reelrank.streaming.upserts_sql import STREAM_RATINGS_MERGE
 from tests.comparing import assert_same_rows, query, rows_of, vectors_of
+from tests.odd_tables import table, write_tables
 
 QUICK = Settings(iterations=3)
 
@@ -38,6 +51,11 @@ def best_vectors(ratings, partners):
     return solved
 
 
+def best_of(vector, candidates, k):
+    scores = {key: math.fsum(vector * features) for key, features in candidates.items()}
+    return sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
+
+
 def assert_close(found, expected, tolerance=1e-5):
     assert set(found) == set(expected)
     np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=tolerance)
@@ -82,12 +100,25 @@ def test_new_users_get_their_exact_vectors_and_lists(spark, odd_dir, either_path
     ratings = [row for row in valid_ratings(odd_dir) if row[0] not in known and row[1] in movies]
     users, counts, expected = best_vectors(ratings, movies), Counter(row[0] for row in ratings), []
     for user, vector in users.items():
-        ranked = sorted((-math.fsum(vector * features), movie) for movie, features in movies.items())
-        expected += [(user, rank, movie, -cost, counts[user]) for rank, (cost, movie) in enumerate(ranked[:10], 1)]
+        expected += [(user, rank, *entry, counts[user]) for rank, entry in enumerate(best_of(vector, movies, 10), 1)]
     assert_same_rows(rows_of(serving.fold_in_new_users(spark, odd_dir, str(tmp_path))), expected)
     assert_close(dict(query(str(tmp_path), "SELECT user_id, features FROM new_user_factors")), users, 1e-9)
 
 
+def test_new_movies_get_related_movies_from_their_exact_vectors(spark, odd_dir):
+    model = load_model(spark, odd_dir)
+    users, known = vectors_of(model.users), vectors_of(model.movies)
+    ratings = [row for row in by_movie(valid_ratings(odd_dir)) if row[0] not in known and row[1] in users]
+    expected = []
+    for seed, vector in best_vectors(ratings, users).items():
+        points = Counter()
+        for user, _ in best_of(vector, users, 5):
+            points.update({movie: 60 // place for place, (movie, _) in enumerate(best_of(users[user], known, 5), 1)})
+        ranked = sorted(points, key=lambda movie: (-points[movie], movie))
+        expected += [(seed, movie, points[movie] / 60, rank) for rank, movie in enumerate(ranked, 1)]
+    assert_same_rows(rows_of(serving.fold_in_new_movies(spark, odd_dir)), expected)
+
+
 def test_a_saved_model_comes_back_exactly_and_is_not_overwritten_by_accident(spark, odd_dir, tmp_path):
     model, folder = load_model(spark, odd_dir), str(tmp_path / "model")
     save_model(model, folder)
@@ -103,7 +134,8 @@ def test_a_saved_model_comes_back_exactly_and_is_not_overwritten_by_accident(spa
 def test_the_fit_is_as_good_as_mllibs_whose_models_can_be_served(spark, medium_dir, tmp_path):
     ratings = Tables(spark, medium_dir).ratings.where(is_valid()).where(f"greatest(user_id, movie_id) < {2**31}")
     train, test = ratings.where("xxhash64(file_pos) % 10 != 0"), ratings.where("xxhash64(file_pos) % 10 = 0")
-    ALS(rank=20, maxIter=10, regParam=0.05, userCol="user_id", itemCol="movie_id", seed=1).fit(train).save(f"{tmp_path}/als")
+    fitted = ALS(rank=20, maxIter=10, regParam=0.05, userCol="user_id", itemCol="movie_id", seed=1).fit(train)
+    fitted.save(f"{tmp_path}/als")
     theirs, ours = (evaluate(model, train, test) for model in (load_model(spark, f"{tmp_path}/als"), fit_model(train)))
     assert (ours.n_scored, ours.n_dropped) == (theirs.n_scored, theirs.n_dropped)
     assert ours.rmse < 1.01 * theirs.rmse < 0.9 * theirs.baseline_rmse
@@ -134,8 +166,34 @@ def test_trained_answers_are_those_of_the_saved_model(spark, odd_dir, tmp_path):
     assert_same_rows(rows_of(found), [row for row in rows_of(served) if row[:1] in searched])
 
 
+def test_raw_files_lead_to_the_answers_of_a_model_of_their_ratings(spark, odd_dir, tmp_path):
+    found = training.files_to_related_movies(spark, odd_dir, str(tmp_path), settings=QUICK)
+    assert_same_rows(rows_of(found.drop("title")), query(str(tmp_path / "model"), f"FROM {common_sql.RELATED}"))
+    rated = query(odd_dir, f"SELECT movie_id FROM ({loading_sql.LOAD_RATINGS_FILE}) WHERE {common_sql.IS_VALID}")
+    assert set(rows_of(found.select("seed_movie_id"))) == set(rated)
+
+
+def test_churn_counts_the_movies_that_stay_on_each_list(spark, odd_dir, tmp_path):
+    training.refine_saved_model(spark, odd_dir, str(tmp_path), sweeps=1)
+    lists = f"SELECT user_id, list(movie_id) FROM ({serving_sql.TOP_MOVIES_ALL_USERS}) GROUP BY user_id"
+    current, proposed = dict(query(odd_dir, lists)), dict(query(str(tmp_path / "refined_model"), lists))
+    expected = Counter(len(set(movies) & set(proposed[user])) for user, movies in current.items())
+    assert dict(rows_of(experiments.recommendation_churn(spark, odd_dir))) == expected
+    assert rows_of(experiments.recommendation_churn(spark, odd_dir, candidate_dir=odd_dir)) == [(10, len(current))]
+
+
+def test_lists_find_planted_tastes_that_popularity_misses(spark, tmp_path):
+    pairs = random.Random(2).sample(list(product(range(120), range(80))), 5000)
+    rows = [(place, user, movie, 5 if user % 4 == movie % 4 else 1, None) for place, (user, movie) in enumerate(pairs)]
+    folder = write_tables({"ratings": table(schemas.RATINGS, rows)}, tmp_path)
+    found = experiments.holdout_ranking_quality(spark, folder, settings=Settings(rank=6, iterations=5))
+    model, popularity = sorted(found.collect())
+    assert model.n_users == popularity.n_users > 100
+    assert model.recall_at_10 > 0.75 and popularity.recall_at_10 < 0.3
+
+
 def test_holdout_predictions_cover_the_scorable_ratings_and_beat_the_mean(spark, medium_dir):
-    found = rows_of(training.train_holdout_predictions(spark, medium_dir))
+    found = rows_of(experiments.train_holdout_predictions(spark, medium_dir))
     sided = f"({splitting_sql.HOLDOUT_SPLIT}) WHERE {common_sql.IS_VALID} AND side_a"
     train = query(medium_dir, f"SELECT user_id, movie_id, rating FROM {sided} = 'train'")
     test = query(medium_dir, f"SELECT file_pos, user_id, movie_id, rating FROM {sided} = 'test'")
@@ -145,7 +203,7 @@ def test_holdout_predictions_cover_the_scorable_ratings_and_beat_the_mean(spark,
 
 
 def test_cross_validation_tests_on_every_fold(spark, medium_dir):
-    folds = training.cross_validate(spark, medium_dir, settings=QUICK).collect()
+    folds = experiments.cross_validate(spark, medium_dir, settings=QUICK).collect()
     folded = f"({splitting_sql.KFOLD_SPLIT}) WHERE {common_sql.IS_VALID}"
     sizes = dict(query(medium_dir, f"SELECT fold, count(*) FROM {folded} GROUP BY fold"))
     assert {row.fold: row.n_scored + row.n_dropped for row in folds} == sizes
@@ -156,7 +214,8 @@ def test_cross_validation_tests_on_every_fold(spark, medium_dir):
 
 
 def test_tuning_saves_the_candidate_with_the_lowest_error(spark, medium_dir, tmp_path):
-    found = training.tune_model(spark, medium_dir, str(tmp_path), settings=QUICK, regularisations=(0.05, 0.5)).collect()
+    tuned = experiments.tune_model(spark, medium_dir, str(tmp_path), settings=QUICK, regularisations=(0.05, 0.5))
+    found = tuned.collect()
     assert [row[:3] for row in found] == [(1, 10, 0.05), (2, 10, 0.5), (3, 20, 0.05), (4, 20, 0.5)]
     (best,) = [row for row in found if row.is_best]
     assert best.rmse == min(row.rmse for row in found) < 0.85 * best.baseline_rmse
@@ -179,9 +238,10 @@ def test_retraining_compares_both_models_on_the_merged_ratings(spark, odd_dir, t
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_cold_start_predicts_every_rating_of_an_unknown_user(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    found = rows_of(training.train_cold_start_model(spark, folder))
+    found = rows_of(experiments.train_cold_start_model(spark, folder))
     kept = f"{common_sql.VALID_RATINGS} r SEMI JOIN users USING (user_id) SEMI JOIN movies USING (movie_id)"
-    test = query(folder, f"SELECT file_pos, user_id, movie_id, rating FROM {kept} ANTI JOIN user_factors USING (user_id)")
+    unknown = f"{kept} ANTI JOIN user_factors USING (user_id)"
+    test = query(folder, f"SELECT file_pos, user_id, movie_id, rating FROM {unknown}")
     assert sorted(row[:4] for row in found) == sorted(test)
     assert all(math.isfinite(row[4]) for row in found)
     if tables == "medium_dir":

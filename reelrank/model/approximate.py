@@ -98,6 +98,7 @@ def _plan_cells(
 
     asked = Block(np.arange(-len(centres), len(trials)), np.vstack([centres, trials]))
     found = search_for_shared(share(queries.sparkSession, asked), targets, k, nearest)
+    # At most k rows for each of _MAX_CELLS centres and _TRIAL_QUERIES trials.
     truth = targets.withColumnRenamed("id", "target_id").join(F.broadcast(found), "target_id").toArrow()
     asker, rank, score = (truth[name].to_numpy() for name in ("query_id", "rank", "score"))
 

@@ -64,6 +64,10 @@ class FactorModel:
     def movie_vectors(self) -> Vectors:
         return Vectors(self.movies, "movie_id")
 
+    def for_users(self, wanted: DataFrame) -> FactorModel:
+        """The model with just the users that the ``user_id`` column of ``wanted`` names."""
+        return FactorModel(_subset(self.users, wanted, "user_id"), self.movies, self.settings)
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``cold_user`` and ``cold_movie``, for ids without a vector, and ``prediction``, null if either holds."""
         return self.with_vectors(pairs, "left").select(
@@ -87,18 +91,18 @@ class FactorModel:
 
     def top_movies(self, k: int, users: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
         """The ``k`` best movies of every user, or of the known ones in ``users``, but for the pairs in ``exclude``."""
-        asking = self.user_vectors if users is None else _subset(self.users, users, "user_id")
+        asking = self.user_vectors if users is None else Vectors(_subset(self.users, users, "user_id"), "user_id")
         barred = None if exclude is None else exclude.selectExpr("user_id AS id", "movie_id AS target_id")
         return best_movies(asking, self.movie_vectors, k, barred).toDF("user_id", "rank", "movie_id", "prediction")
 
     def top_users(self, k: int, movies: DataFrame | None = None) -> DataFrame:
         """The ``k`` keenest users of every movie, or of the known ones in ``movies``."""
-        asking = self.movie_vectors if movies is None else _subset(self.movies, movies, "movie_id")
+        asking = self.movie_vectors if movies is None else Vectors(_subset(self.movies, movies, "movie_id"), "movie_id")
         return best_users(asking, self.user_vectors, k).toDF("movie_id", "rank", "user_id", "prediction")
 
 
-def _subset(vectors: DataFrame, wanted: DataFrame, key: str) -> Vectors:
-    return Vectors(vectors.join(wanted.select(key).distinct(), key), key)
+def _subset(vectors: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    return vectors.join(wanted.select(key).distinct(), key)
 
 
 def save_model(model: FactorModel, folder: str, overwrite: bool = False) -> FactorModel:

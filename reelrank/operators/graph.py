@@ -13,7 +13,7 @@ from reelrank.arrays import ship_with_tasks
 from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
 from reelrank.session import BROADCAST_ROWS
-from reelrank.sources.storage import materialize, materialize_counted
+from reelrank.sources.storage import collect_if_small, materialize, materialize_counted
 
 ship_with_tasks(__name__)
 
@@ -48,22 +48,27 @@ def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 5) ->
     Users and movies below their bound are peeled off until there are none. While the peeled ones are few enough to
     broadcast, a pass only scans the links and filters them out. The links are rewritten when they are more.
     """
-    limit = BROADCAST_ROWS.of(ratings.sparkSession)
+    spark = ratings.sparkSession
     stored = core = materialize(rating_links(ratings).drop("total"))
-    peeled, n_peeled = None, 0
+    peeled: list[pa.Table] = []
     while True:
         below = degrees(core, "degree").where(f"degree < if(side = 'user', {min_movies}, {min_users})")
-        weak, n_weak = materialize_counted(below.select("side", "id"))
-        if not n_weak:
+        weak = collect_if_small(below)
+        if weak is None or sum(map(len, [*peeled, weak])) > BROADCAST_ROWS.of(spark):
+            stored = core = materialize(_without(core, materialize(below)))
+            peeled = []
+        elif len(weak):
+            peeled.append(weak)
+            core = _without(stored, F.broadcast(spark.createDataFrame(pa.concat_tables(peeled))))
+        else:
             return core.select("user_id", "movie_id", "n_ratings")
-        peeled, n_peeled = weak if peeled is None else peeled.union(weak), n_peeled + n_weak
-        core = stored
-        for side in ("user", "movie"):
-            gone = peeled.where(F.col("side") == side).selectExpr(f"id AS {side}_id")
-            core = core.join(F.broadcast(gone) if n_peeled <= limit else gone, f"{side}_id", "left_anti")
-        if n_peeled > limit:
-            stored = core = materialize(core)
-            peeled, n_peeled = None, 0
+
+
+def _without(links: DataFrame, members: DataFrame) -> DataFrame:
+    for side in ("user", "movie"):
+        gone = members.where(F.col("side") == side).selectExpr(f"id AS {side}_id")
+        links = links.join(gone, f"{side}_id", "left_anti")
+    return links
 
 
 def components(ratings: DataFrame) -> DataFrame:

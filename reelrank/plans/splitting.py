@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import splits
 from reelrank.operators.splits import N_FOLDS, SIDES, SORT_ORDER, EvaluationSplits
+from reelrank.session import task_count
 from reelrank.sources.delimited import rating_line, write_split
 from reelrank.sources.storage import cached, materialize
 from reelrank.sources.tables import Output, Tables
@@ -70,8 +71,10 @@ def evaluation_split_files(
     A set is the folder ``splits/<split>/<side>``. Its files, taken in the order of their names, are sorted by user and
     then movie. The ratings are sorted and formatted once, and every set is a filter of that.
     """
-    marked = EvaluationSplits.of(Tables(spark, data_dir).ratings, k)
-    lines = marked.rows.orderBy(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())
+    ratings = Tables(spark, data_dir).ratings
+    marked = EvaluationSplits.of(ratings, k)
+    ranges = marked.rows.repartitionByRange(task_count(spark, ratings.count()), *SORT_ORDER)
+    lines = ranges.sortWithinPartitions(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())
     with cached(lines) as rows:
         ordered = replace(marked, rows=rows)
         manifest = materialize(ordered.sizes())

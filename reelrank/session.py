@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -54,6 +55,9 @@ TILE_VECTORS = Limit("spark.reelrank.tileVectors", 50_000)
 # The rows that one task holds or sorts as a unit.
 BLOCK_ROWS = Limit("spark.reelrank.blockRows", 1_000_000)
 
+FEWEST_TASK_ROWS = 100_000
+MOST_TASK_ROWS = 20_000_000
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -70,6 +74,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to spread rows over where each task has a cost of its own, such as a set of files or of sums."""
+    worthwhile = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, n_rows // MOST_TASK_ROWS)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
 

@@ -18,6 +18,7 @@ from reelrank.functions.ratings import is_timely, is_valid
 from reelrank.model.factors import load_model
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.ranking import top_per_group
+from reelrank.sources.storage import materialize, scratch_scope
 from reelrank.streaming.merged_table import Merge
 from reelrank.streaming.routes import COMBINED, RATINGS
 from reelrank.streaming.runner import Feed, StreamRun
@@ -60,6 +61,10 @@ def stream_trending_movies(
         raise ValueError(f"period must be a positive multiple of step, got {period} and {step}")
     reach = period - step
 
+    def distinct_by_slot(rows: DataFrame) -> DataFrame:
+        # Stored in this order, older steps are skipped by the scan.
+        return rows.distinct().sortWithinPartitions("slot")
+
     def chart(counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["period_start"], [F.desc("n_users"), "movie_id"], k)
 
@@ -79,7 +84,7 @@ def stream_trending_movies(
         charts.apply(counts, batch_id)
 
     with StreamRun(spark, data_dir, output_dir, feed) as run:
-        raters = run.table("raters", "slot long, movie_id long, user_id long", lambda rows: rows.distinct())
+        raters = run.table("raters", "slot long, movie_id long, user_id long", distinct_by_slot)
         charts = run.table("trending_movies", "period_start long, movie_id long, n_users long", newest_charts)
         slot = floor_to(F.col("unix_timestamp"), step).alias("slot")
         slotted = _timely_ratings(run).select(slot, "movie_id", "user_id")
@@ -135,23 +140,29 @@ def stream_model_drift(
 ) -> DataFrame:
     """Score valid ratings as they arrive, and keep the saved model's error and blind spots for each UTC day."""
     model = load_model(spark, model_dir or data_dir)
-    counts = {
-        "n_ratings": "count(*)",
-        "n_cold_user": "count_if(cold_user)",
-        "n_cold_movie": "count_if(cold_movie)",
-        "n_scored": "count(prediction)",
+    counted = {
+        "n_ratings": "true",
+        "n_cold_user": "cold_user",
+        "n_cold_movie": "cold_movie",
+        "n_scored": "prediction IS NOT NULL",
     }
 
-    def measure(ratings: DataFrame) -> DataFrame:
-        figures = [F.expr(f"{count} AS {name}") for name, count in counts.items()]
-        by_day = model.score(ratings).groupBy(utc_date(F.unix_seconds("msg_time")).alias("arrival_day"))
-        return by_day.agg(*figures, F.expr("sum(pow(rating - prediction, 2)) AS squared_error"))
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        figures = [F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items()]
+        squared_error = F.expr("sum(count * pow(rating - prediction, 2)) AS squared_error")
+        with scratch_scope(spark):
+            repeats = materialize(batch.groupBy(batch.columns).count())
+            # A small batch picks its users' vectors out in a scan, where the outer join would shuffle all of them.
+            scored = model.for_users(repeats).score(repeats)
+            days.apply(scored.groupBy("arrival_day").agg(*figures, squared_error), batch_id)
 
     with StreamRun(spark, data_dir, output_dir, feed) as run:
-        ratings = run.rows(RATINGS, "msg_time").where(is_valid())
-        days = run.table("model_drift", measure(ratings).schema, _adding_by("arrival_day"))
-        run.for_each_batch(ratings, "model_drift", lambda batch, batch_id: days.apply(measure(batch), batch_id))
-    return days.read().selectExpr("arrival_day", *counts, "sqrt(squared_error / n_scored) AS rmse")
+        layout = f"arrival_day date, {', '.join(f'{name} long' for name in counted)}, squared_error double"
+        days = run.table("model_drift", layout, _adding_by("arrival_day"))
+        arrival_day = utc_date(F.unix_seconds("msg_time")).alias("arrival_day")
+        ratings = run.rows(RATINGS, "msg_time").where(is_valid()).select(arrival_day, "user_id", "movie_id", "rating")
+        run.for_each_batch(ratings, "model_drift", measure)
+    return days.read().selectExpr("arrival_day", *counted, "sqrt(squared_error / n_scored) AS rmse")
 
 
 def stream_topic_reconciliation(

@@ -31,6 +31,8 @@ _SAMPLES_PER_CELL = 24
 _CLUSTERING_STEPS = 8
 _TRIAL_QUERIES = 500
 _ROWS_AT_ONCE = 1024
+# Thresholds are loosened by this share, so that floating-point error cannot shut out the very vector that set them.
+_SLACK = 1e-10
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,14 @@ class _Cells:
     margin: float = 0.0
 
     def shortfall(self, targets: np.ndarray) -> np.ndarray:
-        """How far each target is from being a first choice for each cell."""
+        """How far each target is from being a first choice for each cell.
+
+        Distances are compared by their ratio, so that one margin suits both crowded and sparse regions.
+        """
         if not self.nearest:
             return self.floors - targets @ self.centres.T
-        scores = -_squared_distances(targets, self.centres)
-        return np.minimum(self.floors, scores.max(axis=1, keepdims=True)) - scores
+        gaps = _squared_distances(targets, self.centres)
+        return gaps / np.maximum(-self.floors, gaps.min(axis=1, keepdims=True)) - 1
 
     def offers(self, targets: np.ndarray) -> np.ndarray:
         return self.shortfall(targets) <= self.margin
@@ -105,7 +110,7 @@ def _plan_cells(
     # A centre's own best k reach its floor, so that every query gets a full list.
     floors = np.full(len(centres), np.inf)
     np.minimum.at(floors, asker[asker < 0], score[asker < 0])
-    cells = _Cells(centres, nearest, floors - 1e-9 * (np.abs(floors) + np.square(centres).sum(axis=1)))
+    cells = _Cells(centres, nearest, floors - _SLACK * (np.abs(floors) + np.square(centres).sum(axis=1) + _SLACK))
 
     # Among neighbours a trial's first match is itself.
     wanted = (asker >= 0) & (rank > int(nearest))
@@ -113,7 +118,7 @@ def _plan_cells(
         return cells
     homes = nearest_centres(trials, centres)[0][asker[wanted]]
     needed = cells.shortfall(to_matrix(truth["features"])[wanted])[np.arange(len(homes)), homes]
-    return replace(cells, margin=max(0.0, np.quantile(needed, recall, method="higher")) * (1 + 1e-6))
+    return replace(cells, margin=max(0.0, np.quantile(needed, recall, method="higher")) * (1 + _SLACK))
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int) -> np.ndarray:

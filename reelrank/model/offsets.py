@@ -29,7 +29,7 @@ def rating_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
         raise ValueError(f"There must be at least one sweep, got {sweeps}")
     valid = ratings.where(is_valid())
     mean = valid.selectExpr("coalesce(avg(rating), 0)").first()[0]
-    with prepared_links(rating_links(ratings), valid) as links:
+    with prepared_links(rating_links(ratings), valid, sums_per_movie=2) as links:
         users, movies = (_by_broadcast if isinstance(links, LinkBlocks) else _by_joins)(links, mean, sweeps, damping)
     adjusted_mean = (F.col("shift") + mean).alias("adjusted_mean")
     return stack_sides(users, movies).select("side", "id", F.col("weight").alias("n_ratings"), adjusted_mean)

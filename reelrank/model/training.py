@@ -79,13 +79,14 @@ def fit_model(
     """
     if start is not None and start.settings.rank != settings.rank:
         raise ValueError(f"Cannot start a fit of rank {settings.rank} from a model of rank {start.settings.rank}")
-    with prepared_links(rating_links(ratings), ratings.where(is_valid())) as links:
+    with prepared_links(rating_links(ratings), ratings.where(is_valid()), half_size(settings.rank)) as links:
         return _fit(links, settings, folder, start)
 
 
 def fit_models(ratings: DataFrame, candidates: Sequence[Settings]) -> list[FactorModel]:
     """Fit the same ratings once with each of the settings, preparing them only once."""
-    with prepared_links(rating_links(ratings), ratings.where(is_valid())) as links:
+    highest_rank = max(settings.rank for settings in candidates)
+    with prepared_links(rating_links(ratings), ratings.where(is_valid()), half_size(highest_rank)) as links:
         fits = [partial(_fit, links, settings) for settings in candidates]
         return run_together(ratings.sparkSession, fits, fits_at_once(ratings, len(fits)))
 
@@ -120,7 +121,7 @@ def refine_model(
     used = scored.select("user_id", "movie_id", "n_ratings", "total")
     movies = solve_side(used, model.users, "movie_id", settings)
     history = [progress(0, *first_loss)]
-    with prepared_links(used, used) as links:
+    with prepared_links(used, used, half_size(settings.rank)) as links:
         for sweep in islice(_sweeps(links, movies, settings), sweeps):
             history.append(progress(len(history), sweep.squared_error, sweep.penalty))
         users = _updated(model.users, sweep.users(), "user_id")

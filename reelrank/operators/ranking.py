@@ -15,11 +15,18 @@ _LARGEST_DENOMINATOR = 1 << 28
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit within every input partition before the shuffle (up to its
-    ``windowGroupLimitThreshold``, 1,000 by default), so a huge group sends on just ``k`` rows from each.
+    Spark applies the limit within every input partition before the shuffle, so a huge group sends on just ``k`` rows
+    from each. It does so only up to a threshold. For a larger ``k``, groups are first cut down in salted shares.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k)
+
+    def first(candidates: DataFrame, *salt: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group, *salt).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    settings = rows.sparkSession.conf
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows, F.hash(*rows.columns) % int(settings.get("spark.sql.shuffle.partitions")))
+    return first(rows)
 
 
 def fuse_ranks(lists: DataFrame, group: Sequence[str], position: str, depth: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,21 +50,26 @@ def kfold_split(ratings: DataFrame, k: int = N_FOLDS) -> DataFrame:
     return numbering.numbered("position").withColumn("fold", fold)
 
 
-def fold_of(ratings: DataFrame, k: int = N_FOLDS) -> Column:
-    """The fold of :func:`kfold_split` as a comparison with the rows at which folds begin, which needs no shuffle."""
+def fold_tests(ratings: DataFrame, k: int = N_FOLDS) -> dict[int, Column]:
+    """For each fold of :func:`kfold_split`, whether a rating is in it.
+
+    Only the rows at which folds begin are looked up. A test is then a range of ``file_pos``, which needs no shuffle and
+    lets a scan skip the other folds.
+    """
     _check_folds(k)
     numbering = Numbering(ratings, FILE_ORDER)
     starts = [(fold * numbering.n_rows + k - 1) // k + 1 for fold in range(1, k)]
     keys = numbering.keys_at(starts)
-    passed = [(F.col("file_pos") >= keys[start].file_pos).cast("int") for start in starts if start in keys]
-    return sum(passed, F.lit(1))
+    begun = [F.col("file_pos") >= keys[start].file_pos if start in keys else F.lit(False) for start in starts]
+    edges = pairwise([F.lit(True), *begun, F.lit(False)])
+    return {fold: this & ~following for fold, (this, following) in enumerate(edges, 1)}
 
 
 def fold_complement(ratings: DataFrame, test_fold: int, k: int = N_FOLDS) -> DataFrame:
     """The training set of a fold: the ratings before and after its block."""
     if not 1 <= test_fold <= k:
         raise ValueError(f"test_fold must lie between 1 and {k}, got {test_fold}")
-    return ratings.where(fold_of(ratings, k) != test_fold)
+    return ratings.where(~fold_tests(ratings, k)[test_fold])
 
 
 def sort_ratings(ratings: DataFrame) -> DataFrame:
@@ -138,12 +144,12 @@ class EvaluationSplits:
         if k + len(holdouts) > _MAX_SPLITS:
             raise ValueError(f"At most {_MAX_SPLITS - len(holdouts)} folds are supported, got {k}")
         ranked = _first_ratings(ratings, max(stop for _, stop in holdouts.values()))
-        fold, marked = run_together(
-            ratings.sparkSession, [lambda: fold_of(ratings, k), lambda: _mark_holdouts(ratings, ranked, holdouts)]
+        folds, marked = run_together(
+            ratings.sparkSession, [lambda: fold_tests(ratings, k), lambda: _mark_holdouts(ratings, ranked, holdouts)]
         )
-        bits = ["shiftleft(1L, fold - 1)", *(f"if({name}, {1 << bit}L, 0)" for bit, name in enumerate(holdouts, k))]
-        rows = marked.withColumn("fold", fold).selectExpr(*ratings.columns, f"{' | '.join(bits)} AS tested_in")
-        return cls(rows, [*(f"fold_{number}" for number in range(1, k + 1)), *holdouts])
+        tests = {f"fold_{fold}": test for fold, test in folds.items()} | {name: F.col(name) for name in holdouts}
+        tested_in = sum(F.when(test, 1 << bit).otherwise(0).cast("long") for bit, test in enumerate(tests.values()))
+        return cls(marked.select(*ratings.columns, tested_in.alias("tested_in")), list(tests))
 
     def side(self, name: str, side: str) -> DataFrame:
         """The rows on the ``train`` or ``test`` side of one split."""

@@ -9,7 +9,7 @@ from functools import partial
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_valid
@@ -60,13 +60,13 @@ def cross_validate(
 ) -> DataFrame:
     """Estimate the model's error by testing on each contiguous fold in turn."""
     ratings = Tables(spark, data_dir).ratings
-    fold = splits.fold_of(ratings, k)
 
-    def test_on(number: int) -> Evaluation:
-        train = ratings.where(fold != number)
-        return evaluate(fit_model(train, settings), train, ratings.where(fold == number))
+    def test_on(is_test: Column) -> Evaluation:
+        train = ratings.where(~is_test)
+        return evaluate(fit_model(train, settings), train, ratings.where(is_test))
 
-    results = run_together(spark, [partial(test_on, number + 1) for number in range(k)], fits_at_once(ratings, k))
+    trials = [partial(test_on, is_test) for is_test in splits.fold_tests(ratings, k).values()]
+    results = run_together(spark, trials, fits_at_once(ratings, k))
     errors = [result.rmse for result in results if result.rmse is not None]
     return small_table(
         spark,
@@ -86,8 +86,8 @@ def tune_model(
 ) -> DataFrame:
     """Try every rank with every regularisation, validating on the first fold, and save the best model."""
     ratings = Tables(spark, data_dir).ratings
-    fold = splits.fold_of(ratings)
-    train, test = ratings.where(fold != 1), ratings.where(fold == 1)
+    is_test = splits.fold_tests(ratings)[1]
+    train, test = ratings.where(~is_test), ratings.where(is_test)
     grid = [replace(settings, rank=rank, regularisation=weight) for rank, weight in product(ranks, regularisations)]
     models = fit_models(train, grid)
     results = run_together(spark, [partial(evaluate, model, train, test) for model in models])

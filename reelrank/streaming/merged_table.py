@@ -44,7 +44,11 @@ class MergedTable:
             self._write(rows, _Part(_SEED_STEP, _SEED_STEP))
 
     def holds(self, batch_id: int) -> bool:
-        return any(part.last > batch_id for part in self._parts())
+        """Whether the batch has been merged. Only the last one can come again, unless the checkpoint was lost."""
+        last_batch = max((part.last for part in self._parts()), default=_SEED_STEP) - 1
+        if batch_id < last_batch:
+            raise RuntimeError(f"{self.path} holds batch {last_batch}, but its stream is at batch {batch_id}")
+        return batch_id == last_batch
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch in, unless that has been done before."""

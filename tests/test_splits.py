@@ -28,7 +28,8 @@ def test_both_ways_to_find_folds_follow_the_formula(spark, n_rows):
     ratings = ratings_of(spark, range(n_rows))
     expected = [(10 * (index + 1), index * 5 // n_rows + 1) for index in range(n_rows)]
     assert sorted(rows_of(splits.kfold_split(ratings).select("file_pos", "fold"))) == expected
-    assert sorted(rows_of(ratings.select("file_pos", splits.fold_of(ratings)))) == expected
+    members = rows_of(ratings.select("file_pos", *splits.fold_tests(ratings).values()))
+    assert sorted((row[0], fold) for row in members for fold in range(1, 6) if row[fold]) == expected
 
 
 @pytest.mark.parametrize(
@@ -39,6 +40,12 @@ def test_the_cap_counts_across_users_in_file_order(spark, max_test, tested):
     assert sorted(row.file_pos for row in sided.where("side = 'test'").collect()) == tested
 
 
+def test_a_long_holdout_of_a_hot_user_is_cut_in_two_steps(spark, configure):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "5"})
+    sided = splits.capped_holdout(ratings_of(spark, [1] * 300), 2, 7)
+    assert sorted(row.file_pos for row in sided.where("side = 'test'").collect()) == [20, 30, 40, 50, 60, 70]
+
+
 def test_a_random_split_is_fair_and_does_not_depend_on_partitioning(spark, medium_dir, tmp_path):
     ratings = Tables(spark, medium_dir).ratings
     found = sorted(rows_of(splitting.random_split(spark, medium_dir, str(tmp_path))))

@@ -125,6 +125,8 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
         table.apply(small_table(spark, [(0, 1), (batch_id % 3 + 1, 1)], "key long, n long"), batch_id)
     assert dict(rows_of(open_table().read())) == {0: 107, 1: 3, 2: 2, 3: 2}
     assert earlier_run < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 6
+    with pytest.raises(RuntimeError, match="its stream is at batch 0"):
+        table.holds(0)
 
 
 def test_searches_switch_to_a_new_model_without_a_stop(spark, arrive):

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+_STRICT = {"allowSingleQuotes": "false"}
 
-# Everything up to the next NaN that stands outside a JSON string.
-_UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# These find the next bare token outside any JSON string. Group 1 is everything before it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_MAY_HAVE_FRACTION = r":\s*+-?\d++[.eE]"
 
 
 def encode_json(fields: Sequence[str]) -> Column:
@@ -20,18 +24,24 @@ def encode_json(fields: Sequence[str]) -> Column:
 
 
 def payload_text(payload: str = "payload") -> Column:
-    """Message bytes as standard JSON text.
+    """Message bytes as standard JSON text, or null if they do not even end like an object.
 
     Senders written in Python emit a bare ``NaN`` for missing text. It becomes ``null`` here, because once parsed it
     could no longer be told from a title that really reads "NaN".
     """
     text = F.col(payload).cast("string")
-    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
+    standard = F.when(text.contains("NaN"), F.regexp_replace(text, _NEXT_NAN, "$1null")).otherwise(text)
+    return F.when(text.endswith("}") | text.rlike(r"\}\s++\z"), standard)
 
 
 def decode_json(text: Column, schema: StructType) -> Column:
-    """A struct of the declared fields. A mistyped field is null by itself; broken JSON nulls them all."""
-    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+    """A struct of the declared integer and text fields. A mistyped field is null by itself; broken JSON nulls them all.
+
+    A number in a text field is kept as it was written. Spark would respell a fraction, so those are quoted first.
+    """
+    if not all(isinstance(field.dataType, IntegralType) for field in schema):
+        text = F.when(text.rlike(_MAY_HAVE_FRACTION), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
+    return F.from_json(text, schema, _STRICT)
 
 
 def flatten_record(record: Column) -> Column:
@@ -45,5 +55,5 @@ def flatten_record(record: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is a complete JSON object, by the same parser as :func:`decode_json`."""
-    probe = F.from_json(text, "broken string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+    probe = F.from_json(text, "broken string", {**_STRICT, "columnNameOfCorruptRecord": "broken"})
     return probe.eqNullSafe(F.expr("named_struct('broken', string(NULL))"))

@@ -98,8 +98,8 @@ def error_by_segment(model: FactorModel, ratings: DataFrame, users: DataFrame, c
             "genre",
             "n_ratings",
             "n_scored",
-            "sqrt(squared / n_scored) AS rmse",
-            "absolute / n_scored AS mae",
+            "sqrt(try_divide(squared, n_scored)) AS rmse",
+            "try_divide(absolute, n_scored) AS mae",
         )
     )
 

@@ -3,17 +3,19 @@
 The shared fans of all movies are the product of the fan matrix with itself. It is computed exactly, tile by tile,
 and no row is ever made for a user's pair of movies:
 
-1. Movies are dealt into blocks, and each user's liked movies become one short list per block.
-2. A task takes two blocks and a shard of the users, and counts into one dense tile of fixed size.
+1. Movies are dealt into blocks, and each user's liked movies become one list of bounded length per block.
+2. A task takes two blocks and a shard of the users, and counts into one dense tile of bounded size.
 3. The shards' tiles are added up, stripe by stripe, and only each movie's few contenders become rows.
 
-A user who likes everything is spread over all tiles, and a movie that everyone likes over all shards.
+A user who likes much is spread over all tiles, and a movie that everyone likes over all shards. The busiest user is
+not even counted: a pair that needs two fans has another one too, so that user is added to the pairs that others make.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,42 +26,59 @@ from reelrank.arrays import from_lists, places_in_runs, runs, ship_with_tasks
 from reelrank.operators.cleaning import fans
 from reelrank.operators.numbering import Numbering
 from reelrank.operators.ranking import top_per_group
-from reelrank.sources.storage import materialize, materialize_counted
+from reelrank.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
-_STRIPE_SEEDS = 32
+_FEWEST_BLOCKS = 4
+_STRIPES = 16
 _PAIRS_AT_ONCE = 1 << 14
 
 
+class _Grid(NamedTuple):
+    """Movie number ``n``, from 0, has slot ``n // n_blocks`` of block ``n % n_blocks``; a block has ``width`` slots.
+
+    The first ``n_bonus`` movies are those of the user who is not counted. Among them, and among the rest, the movies
+    with fewer fans come first.
+    """
+
+    n_blocks: int
+    width: int
+    n_shards: int
+    n_bonus: int
+
+
 def similar_movies(
-    ratings: DataFrame, k: int = 10, min_shared: int = 2, block_movies: int = 1024, shard_likes: int = 50_000_000
+    ratings: DataFrame, k: int = 10, min_shared: int = 2, block_movies: int = 8192, shard_likes: int = 50_000_000
 ) -> DataFrame:
     """Each movie's ``k`` most similar ones among those with which it shares at least ``min_shared`` fans.
 
     ``similarity`` is the shared fans over the fans of either; ties go to the smaller id. ``block_movies`` and
     ``shard_likes`` size the tasks and never change the result.
     """
-    likes, n_likes = materialize_counted(fans(ratings))
-    fan_counts = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_fans")))
-    by_fans = Numbering(fan_counts, ["n_fans", "movie_id"])
-    n_blocks = max(1, math.ceil(by_fans.n_rows / block_movies))
-    n_shards = max(1, math.ceil(n_likes / shard_likes))
-    # Dealing in turn gives every block its share of popular movies, with slots still in order of popularity.
-    movies = materialize(
-        by_fans.numbered("number").selectExpr(
-            "movie_id",
-            "n_fans",
-            f"int((number - 1) % {n_blocks}) AS block",
-            f"int((number - 1) div {n_blocks}) AS slot",
-        )
+    likes = materialize(fans(ratings))
+    per_user = likes.groupBy("user_id").count()
+    busiest, most_likes, n_likes = per_user.selectExpr("max_by(user_id, count)", "max(count)", "sum(count)").first()
+    spared = busiest if min_shared > 1 else None
+    likes = likes.withColumn("counted", ~F.col("user_id").eqNullSafe(spared))
+
+    per_movie = likes.groupBy("movie_id").agg(F.expr("int(every(counted)) AS no_bonus"), F.count("*").alias("n_fans"))
+    numbering = Numbering(materialize(per_movie), ["no_bonus", "n_fans", "movie_id"])
+    n_blocks = max(_FEWEST_BLOCKS, math.ceil(numbering.n_rows / block_movies))
+    grid = _Grid(
+        n_blocks=n_blocks,
+        width=_STRIPES * math.ceil(numbering.n_rows / (n_blocks * _STRIPES)),
+        n_shards=math.ceil((n_likes or 1) / shard_likes),
+        n_bonus=0 if spared is None else most_likes,
     )
+    places = f"int((number - 1) % {n_blocks}) AS block", f"int((number - 1) div {n_blocks}) AS slot"
+    movies = materialize(numbering.numbered("number").selectExpr("movie_id", "n_fans", *places))
 
-    lists = likes.join(movies, "movie_id").groupBy("user_id", "block").agg(F.collect_list("slot").alias("slots"))
+    placed = likes.where("counted").join(movies, "movie_id")
+    lists = placed.groupBy("user_id", "block").agg(F.collect_list("slot").alias("slots"))
     facing = lists.toDF("user_id", "seed_block", "seed_slots").join(lists, "user_id")
-    stripes = _count_tiles(facing, block_movies, n_blocks, n_shards)
     scored = (
-        _contenders(stripes, block_movies, k, min_shared)
+        _contenders(_count_tiles(facing, grid), grid, k, min_shared)
         .join(movies.toDF("seed_movie_id", "seed_fans", "seed_block", "seed_slot"), ["seed_block", "seed_slot"])
         .join(movies, ["block", "slot"])
         .withColumn("similarity", F.expr("n_shared / (seed_fans + n_fans - n_shared)"))
@@ -68,8 +87,9 @@ def similar_movies(
     return best.select("seed_movie_id", "rank", "movie_id", "n_shared", "similarity")
 
 
-def _count_tiles(facing: DataFrame, width: int, n_blocks: int, n_shards: int) -> DataFrame:
+def _count_tiles(facing: DataFrame, grid: _Grid) -> DataFrame:
     """The non-zero counts of every tile and shard, packed into one row per stripe of seeds."""
+    n_blocks, width, n_shards, _ = grid
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed_block, block = divmod(key[0].as_py() // n_shards, n_blocks)
@@ -77,20 +97,19 @@ def _count_tiles(facing: DataFrame, width: int, n_blocks: int, n_shards: int) ->
         for batch in batches:
             for cells in _cells(batch, width):
                 np.add.at(tile, cells, np.int32(1))
-        stripes = np.split(tile, range(_STRIPE_SEEDS * width, len(tile), _STRIPE_SEEDS * width))
-        filled = [np.flatnonzero(stripe) for stripe in stripes]
+        stripes = np.split(tile, _STRIPES)
+        filled = [np.flatnonzero(stripe > 0) for stripe in stripes]
         yield pa.record_batch(
             {
-                "seed_block": np.full(len(stripes), seed_block, np.int32),
-                "block": np.full(len(stripes), block, np.int32),
-                "stripe": np.arange(len(stripes), dtype=np.int32),
+                "seed_block": np.full(_STRIPES, seed_block, np.int32),
+                "block": np.full(_STRIPES, block, np.int32),
+                "stripe": np.arange(_STRIPES, dtype=np.int32),
                 "cells": [cells.astype(np.int32).tobytes() for cells in filled],
                 "counts": [stripe[cells].tobytes() for stripe, cells in zip(stripes, filled)],
             }
         )
 
-    spark = facing.sparkSession
-    n_tasks = min(n_blocks * n_blocks, 2 * spark.sparkContext.defaultParallelism) * n_shards
+    n_tasks = min(n_blocks * n_blocks, 2 * facing.sparkSession.sparkContext.defaultParallelism) * n_shards
     unit = F.expr(f"(bigint(seed_block) * {n_blocks} + block) * {n_shards} + pmod(xxhash64(user_id), {n_shards})")
     units = facing.select(unit.alias("unit"), (unit % n_tasks).cast("int").alias("task"), "seed_slots", "slots")
     grouped = units.repartitionById(n_tasks, "task").groupBy("unit", "task")
@@ -109,32 +128,37 @@ def _cells(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield np.repeat(seeds[part] * width, lengths[part]) + partners
 
 
-def _contenders(stripes: DataFrame, width: int, k: int, min_shared: int) -> DataFrame:
+def _contenders(stripes: DataFrame, grid: _Grid, k: int, min_shared: int) -> DataFrame:
     """Add up the shards, and keep the movies of each block that can be among a seed's best ``k``.
 
-    Of two movies that share equally many fans with a seed, the one with fewer fans is the more similar, and it has the
-    lower slot. So the first ``k`` slots of every count are enough.
+    Of two movies that share equally many fans with a seed, the one with fewer fans is the more similar. So for every
+    count it is enough to keep the first ``k`` slots with the bonus and the first ``k`` without.
     """
+    n_blocks, width, _, n_bonus = grid
+    height = width // _STRIPES
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed_block, block, stripe = (part.as_py() for part in key)
-        shared = np.zeros(_STRIPE_SEEDS * width, np.int64)
+        total = np.zeros(height * width, np.int64)
         for batch in batches:
             for cells, counts in zip(batch["cells"], batch["counts"]):
-                shared[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int32)
-        cells = np.flatnonzero(shared >= max(min_shared, 1))
-        if seed_block == block:
-            cells = cells[cells // width + stripe * _STRIPE_SEEDS != cells % width]
-        peers = shared[cells] * _STRIPE_SEEDS + cells // width
+                total[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int32)
+        filled = np.flatnonzero(total > 0)
+        seed_slots, slots = np.divmod(filled + stripe * len(total), width)
+        seeds, movies = seed_slots * n_blocks + seed_block, slots * n_blocks + block
+        shared = total[filled] + (np.maximum(seeds, movies) < n_bonus)
+
+        enough = np.flatnonzero((shared >= min_shared) & (seeds != movies))
+        peers = (shared[enough] * width + seed_slots[enough]) * 2 + (movies[enough] < n_bonus)
         order = np.argsort(peers, kind="stable")
-        cells = cells[order[places_in_runs(runs(peers[order])[1]) < k]]
+        kept = enough[order[places_in_runs(runs(peers[order])[1]) < k]]
         yield pa.record_batch(
             {
-                "seed_block": np.full(len(cells), seed_block, np.int32),
-                "seed_slot": (cells // width + stripe * _STRIPE_SEEDS).astype(np.int32),
-                "block": np.full(len(cells), block, np.int32),
-                "slot": (cells % width).astype(np.int32),
-                "n_shared": shared[cells],
+                "seed_block": np.full(len(kept), seed_block, np.int32),
+                "seed_slot": seed_slots[kept].astype(np.int32),
+                "block": np.full(len(kept), block, np.int32),
+                "slot": slots[kept].astype(np.int32),
+                "n_shared": shared[kept],
             }
         )
 

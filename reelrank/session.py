@@ -34,6 +34,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream or an iterative job runs the same plans again and again, with more generated classes than the usual 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -162,7 +162,7 @@ def stream_model_drift(
         arrival_day = utc_date(F.unix_seconds("msg_time")).alias("arrival_day")
         ratings = run.rows(RATINGS, "msg_time").where(is_valid()).select(arrival_day, "user_id", "movie_id", "rating")
         run.for_each_batch(ratings, "model_drift", measure)
-    return days.read().selectExpr("arrival_day", *counted, "sqrt(squared_error / n_scored) AS rmse")
+    return days.read().selectExpr("arrival_day", *counted, "sqrt(try_divide(squared_error, n_scored)) AS rmse")
 
 
 def stream_topic_reconciliation(

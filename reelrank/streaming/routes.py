@@ -23,7 +23,8 @@ class Route:
 
     def decode(self, messages: DataFrame, *keep: str) -> DataFrame:
         """One typed row per message, batch or streaming, after the message's own columns named in ``keep``."""
-        return with_release_dates(messages.select(*keep, flatten_record(decode_json(payload_text(), self.schema))))
+        texts = messages.select(*keep, payload_text().alias("text"))
+        return with_release_dates(texts.select(*keep, flatten_record(decode_json(F.col("text"), self.schema))))
 
     def faults(self, messages: DataFrame) -> DataFrame:
         """The messages that are of no use, unchanged, with the first ``reason`` that applies."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,7 +18,7 @@ from reelrank.streaming.indexes import FolderIndexes, Indexes
 from reelrank.streaming.merged_table import Merge, MergedTable
 from reelrank.streaming.routes import Route
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,8 @@ class StreamRun:
                     query.awaitTermination()
             if not running:
                 return
-            time.sleep(_POLL_SECONDS)
+            with suppress(StreamingQueryException):
+                running[0].awaitTermination(_POLL_SECONDS)
 
     def stop(self) -> None:
         for query, _ in self._queries:

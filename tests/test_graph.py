@@ -1,19 +1,18 @@
 """The graph operators on shapes that need many passes, and the shared-fan tiles at awkward sizes."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from reelrank.operators.graph import components, dense_core
 from reelrank.operators.shared_fans import similar_movies
-from reelrank.plans.reports_sql import SIMILAR_MOVIES_BY_RATINGS
 from reelrank.sources.storage import small_table
-from reelrank.sources.tables import Tables
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def ratings_of(spark, links):
-    return small_table(spark, [(*link, 3) for link in links], "user_id long, movie_id long, rating int")
+    return small_table(spark, [(*link, 4) for link in links], "user_id long, movie_id long, rating int")
 
 
 def test_a_long_chain_is_one_component_and_equal_ids_are_not_a_link(spark, either_path):
@@ -33,7 +32,17 @@ def test_peeling_follows_a_tail_all_the_way_to_the_core(spark, either_path):
     assert sorted(rows_of(core)) == [(1, 1, 2), (1, 2, 1), (2, 1, 1), (2, 2, 1)]
 
 
-@pytest.mark.parametrize(("block_movies", "shard_likes"), [(7, 10**6), (40, 200)])
-def test_tile_sizes_do_not_change_the_similar_movies(spark, odd_dir, block_movies, shard_likes):
-    found = similar_movies(Tables(spark, odd_dir).ratings, block_movies=block_movies, shard_likes=shard_likes)
-    assert_matches_sql(found, SIMILAR_MOVIES_BY_RATINGS, odd_dir)
+@pytest.mark.parametrize(("min_shared", "block_movies", "shard_likes"), [(1, 7, 10**6), (2, 500, 100), (3, 40, 200)])
+def test_similar_movies_are_exact_at_any_tile_size(spark, min_shared, block_movies, shard_likes):
+    draw = random.Random(4)
+    likes = [(0, movie) for movie in draw.sample(range(150), 90)]
+    likes += [(draw.randrange(1, 12), draw.randrange(150)) for _ in range(400)]
+    fans, expected = defaultdict(set), []
+    for user, movie in likes:
+        fans[movie].add(user)
+    for seed, own in fans.items():
+        others = [(-len(own & theirs) / len(own | theirs), movie, len(own & theirs)) for movie, theirs in fans.items()]
+        best = sorted(other for other in others if other[1] != seed and other[2] >= min_shared)[:3]
+        expected += [(seed, rank, movie, shared, -cost) for rank, (cost, movie, shared) in enumerate(best, 1)]
+    found = similar_movies(ratings_of(spark, likes), 3, min_shared, block_movies, shard_likes)
+    assert_same_rows(rows_of(found), expected)

@@ -20,8 +20,9 @@ DATASETS = {
     "combined": common_sql.COMBINED,
 }
 
-TEXTS = st.text() | st.lists(st.sampled_from(["NaN", '"', "\\", ": ", ",", "N", "}"])).map("".join)
-VALUES = st.none() | st.booleans() | st.integers(-(2**65), 2**65) | st.sampled_from([math.nan, 3.0, 2.5, 2**31]) | TEXTS
+TEXTS = st.text() | st.lists(st.sampled_from(["NaN", '"', "\\", ": ", ",", "N", "}", "1.50"])).map("".join)
+NUMBERS = st.integers(-(2**65), 2**65) | st.sampled_from([math.nan, 3.0, -2.5, 473883740.0, 1e20, 1e-7, 2**31])
+VALUES = st.none() | st.booleans() | NUMBERS | TEXTS
 RECORDS = st.dictionaries(st.sampled_from([*USERS.schema.names, "AGE", "NaN", "broken"]), VALUES)
 
 
@@ -59,6 +60,11 @@ def test_fields_are_decoded_one_by_one_and_cut_off_payloads_not_at_all(spark, ca
     assert sorted(rows_of(USERS.faults(messages))) == faults
 
 
+def test_only_white_space_may_follow_the_object(spark):
+    messages = small_table(spark, [[b'{"user_id": 1} \r\n'], [b'{"user_id": 2} oops']], "payload binary")
+    assert [row.user_id for row in USERS.decode(messages).collect()] == [1, None]
+
+
 def test_a_very_long_payload_is_decoded_whole(spark):
     occupation = 'a \\ "NaN" ' * 100_000
     payload = json.dumps({"occupation": occupation, **{str(key): "" for key in range(20_000)}, "sex": math.nan})

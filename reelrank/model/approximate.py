@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, nearest_centres, take, to_block
-from reelrank.model.search import Vectors, search_cells, search_for_shared, share, with_cells
+from reelrank.model.search import Vectors, search_cells, search_for_shared, share, spread, with_cells
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import run_together
 from reelrank.sources.storage import materialize, small_table
@@ -76,7 +76,7 @@ def nearly_best_movies(users: Vectors, movies: Vectors, k: int, recall: float) -
             for cell in np.unique(home):
                 yield best_matches(take(queries, home == cell), take(targets, offered[:, cell]), k)
 
-    return users.rows.mapInArrow(search, MATCHES)
+    return spread(users.rows).mapInArrow(search, MATCHES)
 
 
 def near_neighbours(vectors: Vectors, k: int, recall: float) -> DataFrame:

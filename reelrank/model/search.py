@@ -1,6 +1,6 @@
 """Exact search for each query vector's best targets. Only the winners ever become rows.
 
-When the movies are few enough to broadcast, which is checked, the users are scored where they lie and never shuffled.
+When the movies are few enough to broadcast, which is checked, a large table of users is scored where it lies.
 Otherwise both sides are cut into shards of bounded size, and a task scores a tile of one shard from each.
 
 A search returns ``query_id``, ``rank``, ``target_id`` and ``score``. The scores are the same to the last bit on
@@ -29,6 +29,7 @@ from reelrank.sources.storage import collect_if_small
 ship_with_tasks(__name__)
 
 _SCORES_PER_TASK = 20_000_000_000
+_FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 18, 1 << 25
 
 
 def share(spark: SparkSession, block: Block) -> Broadcast:
@@ -53,7 +54,7 @@ def best_movies(users: Vectors, movies: Vectors, k: int, barred: DataFrame | Non
     """Each user's best movies, other than the ``barred`` rows of ``id`` and ``target_id``."""
     if movies.shared is None:
         return _search_everything(users.rows, movies.rows, k, barred)
-    queries, shared = users.rows, movies.shared
+    queries, shared = spread(users.rows), movies.shared
     if barred is not None:
         # Cut down to the broadcast movies, even the most active user's list is of bounded length.
         known = barred.join(F.broadcast(movies.rows.selectExpr("id AS target_id")), "target_id", "left_semi")
@@ -83,7 +84,14 @@ def search_for_shared(queries: Broadcast, targets: DataFrame, k: int, nearest: b
             best = [merge_matches([*best, found], k)]
         yield from best
 
-    return _best_overall(targets.mapInArrow(search, MATCHES), k)
+    return _best_overall(spread(targets).mapInArrow(search, MATCHES), k)
+
+
+def spread(vectors: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a file split, since each byte of it is much work."""
+    n_bytes = int(vectors._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(n_bytes // _FEWEST_TASK_BYTES, vectors.sparkSession.sparkContext.defaultParallelism)
+    return vectors.repartition(n_tasks, "id") if n_tasks > 1 and n_bytes < n_tasks * _MOST_TASK_BYTES else vectors
 
 
 def with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,11 +37,11 @@ from reelrank.model.least_squares import (
     solve_sums,
     upper_halves,
 )
-from reelrank.model.link_blocks import LinkBlocks, Links, fits_at_once, prepared_links
+from reelrank.model.link_blocks import LinkBlocks, Links, prepared_links
 from reelrank.model.scoring import to_block
 from reelrank.model.search import share
 from reelrank.operators.graph import rating_links
-from reelrank.session import run_together
+from reelrank.session import MOST_TASK_ROWS, run_together
 from reelrank.sources.storage import materialize, scratch_folder
 
 ship_with_tasks(__name__)
@@ -83,12 +83,22 @@ def fit_model(
         return _fit(links, settings, folder, start)
 
 
-def fit_models(ratings: DataFrame, candidates: Sequence[Settings]) -> list[FactorModel]:
-    """Fit the same ratings once with each of the settings, preparing them only once."""
-    highest_rank = max(settings.rank for settings in candidates)
-    with prepared_links(rating_links(ratings), ratings.where(is_valid()), half_size(highest_rank)) as links:
-        fits = [partial(_fit, links, settings) for settings in candidates]
-        return run_together(ratings.sparkSession, fits, fits_at_once(ratings, len(fits)))
+def fit_models(training_sets: Sequence[DataFrame], candidates: Sequence[Settings]) -> list[FactorModel]:
+    """Fit each of the like-sized training sets with each of the settings, preparing a set only once.
+
+    Fits of a small table run side by side, and those that each fill the cluster one after the other.
+    """
+    spark = training_sets[0].sparkSession
+    capacity = spark.sparkContext.defaultParallelism * MOST_TASK_ROWS // (training_sets[0].count() + 1)
+    at_once = max(1, min(len(training_sets) * len(candidates), capacity))
+    sums_per_movie = half_size(max(settings.rank for settings in candidates))
+
+    def fit_all(ratings: DataFrame) -> list[FactorModel]:
+        with prepared_links(rating_links(ratings), ratings.where(is_valid()), sums_per_movie, at_once) as links:
+            return run_together(spark, [partial(_fit, links, settings) for settings in candidates], at_once)
+
+    fits = [partial(fit_all, ratings) for ratings in training_sets]
+    return list(chain.from_iterable(run_together(spark, fits, max(1, at_once // len(candidates)))))
 
 
 def refine_model(

@@ -9,14 +9,13 @@ from functools import partial
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_valid
 from reelrank.model.cold_start import fit_cold_start
-from reelrank.model.evaluation import Evaluation, evaluate, list_overlap, ranking_metrics
+from reelrank.model.evaluation import evaluate, list_overlap, ranking_metrics
 from reelrank.model.factors import MODEL, FactorModel, Settings, load_model, save_model
-from reelrank.model.link_blocks import fits_at_once
 from reelrank.model.offsets import rating_offsets
 from reelrank.model.training import fit_model, fit_models, refine_model
 from reelrank.operators import splits
@@ -60,13 +59,9 @@ def cross_validate(
 ) -> DataFrame:
     """Estimate the model's error by testing on each contiguous fold in turn."""
     ratings = Tables(spark, data_dir).ratings
-
-    def test_on(is_test: Column) -> Evaluation:
-        train = ratings.where(~is_test)
-        return evaluate(fit_model(train, settings), train, ratings.where(is_test))
-
-    trials = [partial(test_on, is_test) for is_test in splits.fold_tests(ratings, k).values()]
-    results = run_together(spark, trials, fits_at_once(ratings, k))
+    folds = [(ratings.where(~is_test), ratings.where(is_test)) for is_test in splits.fold_tests(ratings, k).values()]
+    models = fit_models([train for train, _ in folds], [settings])
+    results = run_together(spark, [partial(evaluate, model, *fold) for model, fold in zip(models, folds)])
     errors = [result.rmse for result in results if result.rmse is not None]
     return small_table(
         spark,
@@ -89,7 +84,7 @@ def tune_model(
     is_test = splits.fold_tests(ratings)[1]
     train, test = ratings.where(~is_test), ratings.where(is_test)
     grid = [replace(settings, rank=rank, regularisation=weight) for rank, weight in product(ranks, regularisations)]
-    models = fit_models(train, grid)
+    models = fit_models([train], grid)
     results = run_together(spark, [partial(evaluate, model, train, test) for model in models])
     errors = [math.inf if result.rmse is None else result.rmse for result in results]
     best = errors.index(min(errors))

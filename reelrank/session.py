@@ -76,9 +76,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks to spread rows over where each task has a cost of its own, such as a set of files or of sums."""
-    worthwhile = min(math.ceil(n_rows / FEWEST_TASK_ROWS), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: int, n_jobs: int = 1) -> int:
+    """How many tasks to spread rows over where each task has a cost of its own, such as a set of files or of sums.
+
+    ``n_jobs`` is the number of like jobs that share the cores.
+    """
+    worthwhile = math.ceil(min(n_rows / FEWEST_TASK_ROWS, spark.sparkContext.defaultParallelism / n_jobs))
     return max(1, worthwhile, n_rows // MOST_TASK_ROWS)
 
 

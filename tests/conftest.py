@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, TILE_VECTORS, build_session
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, planted_tables, write_tables
 
 # With these, even tiny tables take the paths meant for tables that are too large to broadcast or to hold in one task.
 NOTHING_IS_SMALL = {
@@ -76,3 +76,14 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(odd_tables(), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(planted_tables(), tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(params=["medium_dir", "planted_dir"])
+def ratings_dir(request: pytest.FixtureRequest) -> str:
+    """Either of the folders whose ratings can be learnt."""
+    return request.getfixturevalue(request.param)

@@ -8,6 +8,7 @@ import random
 import uuid
 from datetime import UTC, datetime
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,6 +78,17 @@ def odd_tables() -> dict[str, pa.Table]:
     }
 
 
+def planted_tables() -> dict[str, pa.Table]:
+    """Ratings with a taste to learn, for each user loves a quarter of the movies, among repeats and invalid rows."""
+    draw = random.Random(2)
+    users, movies = [*range(118), -3, 2**63 - 1], [*range(78), -8, 2**32 + 5]
+    pairs = draw.sample(list(product(users, movies)), 5000) + [(GUEST, draw.choice(movies)) for _ in range(2500)]
+    rows = [(user, movie, 5 if user % 4 == movie % 4 else draw.choice([1, 2]), None) for user, movie in pairs]
+    rows += [(None, 1, 3, 0), (1, None, 3, 0), (2, 3, 99, 0), (2, 3, None, 0), (500, 500, 0, 0)] * 20
+    draw.shuffle(rows)
+    return {"ratings": table(schemas.RATINGS, [(3 * place, *row) for place, row in enumerate(rows)])}
+
+
 def _time(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, UTC)
 

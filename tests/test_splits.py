@@ -46,9 +46,9 @@ def test_a_long_holdout_of_a_hot_user_is_cut_in_two_steps(spark, configure):
     assert sorted(row.file_pos for row in sided.where("side = 'test'").collect()) == [20, 30, 40, 50, 60, 70]
 
 
-def test_a_random_split_is_fair_and_does_not_depend_on_partitioning(spark, medium_dir, tmp_path):
-    ratings = Tables(spark, medium_dir).ratings
-    found = sorted(rows_of(splitting.random_split(spark, medium_dir, str(tmp_path))))
+def test_a_random_split_is_fair_and_does_not_depend_on_partitioning(spark, ratings_dir, tmp_path):
+    ratings = Tables(spark, ratings_dir).ratings
+    found = sorted(rows_of(splitting.random_split(spark, ratings_dir, str(tmp_path))))
     assert [row[:-1] for row in found] == sorted(rows_of(ratings))
     assert found == sorted(rows_of(splits.random_split(ratings.repartition(7))))
     assert found != sorted(rows_of(splits.random_split(ratings, seed=1)))

@@ -1,5 +1,7 @@
 """Streams give the same result however their messages are batched, and whenever they are stopped."""
 
+from contextlib import contextmanager
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,6 +37,21 @@ MERGING = [
 ]
 
 
+@contextmanager
+def crash_after_merging(name=""):
+    """Fail a job between merging a batch into a table, or the named one, and noting that in its checkpoint."""
+    apply = MergedTable.apply
+
+    def apply_and_crash(table, *arguments):
+        apply(table, *arguments)
+        if table.path.endswith(name):
+            raise RuntimeError("crashed before the checkpoint")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(MergedTable, "apply", apply_and_crash)
+        yield
+
+
 @pytest.fixture
 def arrive(tmp_path):
     """Lets the even or the odd rows of every log arrive, and returns the data folder."""
@@ -56,15 +73,9 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_dir, arrive, tmp_pa
 
 
 @pytest.mark.parametrize("job", MERGING)
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, arrive, tmp_path, monkeypatch, job):
-    output, apply = str(tmp_path / "output"), MergedTable.apply
-
-    def apply_and_crash(*arguments):
-        apply(*arguments)
-        raise RuntimeError("crashed before the checkpoint")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(MergedTable, "apply", apply_and_crash)
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, arrive, tmp_path, job):
+    output = str(tmp_path / "output")
+    with crash_after_merging():
         job(spark, arrive(0), output)
     assert_matches_sql(job(spark, arrive(1), output), sql_of(job), odd_dir)
 
@@ -78,6 +89,11 @@ def test_all_routes_resume_together(spark, odd_dir, arrive, tmp_path):
     assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == [(*row[:4], 0) for row in whole]
 
 
+def test_each_route_can_have_a_console_preview(spark, odd_dir, tmp_path):
+    ingest.run_ingest(spark, odd_dir, str(tmp_path), preview_rows=2)
+    assert all((tmp_path / "checkpoints" / f"{route.index}_preview" / "commits" / "0").exists() for route in ROUTES)
+
+
 def test_one_failing_query_fails_the_run_and_stops_the_others(spark, odd_dir):
     with pytest.raises(StreamingQueryException, match="sink is down"):
         with StreamRun(spark, odd_dir, feed=Feed(every="1 second")) as run:
@@ -150,3 +166,11 @@ def test_searches_switch_to_a_new_model_without_a_stop(spark, arrive):
     tables = {n: dict(rows_of(answer_table(load_model(spark, recommender.model_folder(n))))) for n in (1, 2)}
     assert tables[1] != tables[2]
     assert all(row.movie_ids == tables[row.model_version].get(row.seed_movie_id, []) for row in answers)
+
+
+def test_rolling_retraining_resumes_after_a_crash_while_answering(spark, arrive, tmp_path):
+    options = {"output_dir": str(tmp_path / "output"), "settings": Settings(4, 1), "refresh_iterations": 1}
+    with crash_after_merging("search_answers"):
+        searches.stream_rolling_retrain(spark, arrive(0), **options)
+    answers = searches.stream_rolling_retrain(spark, arrive(1, ["search_requests"]), **options).collect()
+    assert sorted((row.request_id, row.model_version) for row in answers) == [(number, 1) for number in range(80)]

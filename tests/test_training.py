@@ -1,15 +1,12 @@
 """The solver against dense linear algebra, and the training jobs by their accuracy on held-out ratings."""
 
 import math
-import random
 from collections import Counter, defaultdict
-from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from reelrank import schemas
 from reelrank.functions.ratings import is_valid
 from reelrank.model.evaluation import evaluate
 from reelrank.model.factors import Settings, load_model, save_model
@@ -27,7 +24,6 @@ from reelrank.plans import (
 from reelrank.sources.tables import Tables
 from reelrank.streaming.upserts_sql import STREAM_RATINGS_MERGE
 from tests.comparing import assert_same_rows, query, rows_of, vectors_of
-from tests.odd_tables import table, write_tables
 
 QUICK = Settings(iterations=3)
 
@@ -141,19 +137,19 @@ def test_the_fit_is_as_good_as_mllibs_whose_models_can_be_served(spark, medium_d
     assert ours.rmse < 1.01 * theirs.rmse < 0.9 * theirs.baseline_rmse
 
 
-def test_the_whole_training_job_beats_the_mean_and_leaves_a_model_to_serve(spark, medium_dir, tmp_path):
-    found = training.train_and_evaluate(spark, medium_dir, str(tmp_path)).first()
-    assert found.n_valid == len(valid_ratings(medium_dir)) == found.n_train + found.n_test
+def test_the_whole_training_job_beats_the_mean_and_leaves_a_model_to_serve(spark, ratings_dir, tmp_path):
+    found = training.train_and_evaluate(spark, ratings_dir, str(tmp_path)).first()
+    assert found.n_valid == len(valid_ratings(ratings_dir)) == found.n_train + found.n_test
     assert found.n_scored + found.n_dropped == found.n_test == pytest.approx(0.1 * found.n_valid, rel=0.1)
     assert found.train_rmse < 0.7 * found.baseline_rmse
     assert found.train_rmse < found.rmse < 0.9 * found.baseline_rmse
-    served = serving.top_movies_all_users(spark, medium_dir, model_dir=str(tmp_path / "model"))
+    served = serving.top_movies_all_users(spark, ratings_dir, model_dir=str(tmp_path / "model"))
     assert_same_rows(rows_of(served), query(str(tmp_path), "FROM top_movies"))
 
 
-def test_trained_lists_hold_movies_that_their_users_rated_highly(spark, small_dir):
-    listed = {(user, movie) for user, _, movie, _ in rows_of(training.train_top_movies(spark, small_dir))}
-    ratings = valid_ratings(small_dir)
+def test_trained_lists_hold_movies_that_their_users_rated_highly(spark, ratings_dir):
+    listed = {(user, movie) for user, _, movie, _ in rows_of(training.train_top_movies(spark, ratings_dir))}
+    ratings = valid_ratings(ratings_dir)
     assert Counter(user for user, _ in listed) == {user: 10 for user, _, _ in ratings}
     own = [stars for user, movie, stars in ratings if (user, movie) in listed]
     assert np.mean(own) > np.mean([stars for _, _, stars in ratings]) + 0.5
@@ -182,30 +178,27 @@ def test_churn_counts_the_movies_that_stay_on_each_list(spark, odd_dir, tmp_path
     assert rows_of(experiments.recommendation_churn(spark, odd_dir, candidate_dir=odd_dir)) == [(10, len(current))]
 
 
-def test_lists_find_planted_tastes_that_popularity_misses(spark, tmp_path):
-    pairs = random.Random(2).sample(list(product(range(120), range(80))), 5000)
-    rows = [(place, user, movie, 5 if user % 4 == movie % 4 else 1, None) for place, (user, movie) in enumerate(pairs)]
-    folder = write_tables({"ratings": table(schemas.RATINGS, rows)}, tmp_path)
-    found = experiments.holdout_ranking_quality(spark, folder, settings=Settings(rank=6, iterations=5))
+def test_lists_find_planted_tastes_that_popularity_misses(spark, planted_dir):
+    found = experiments.holdout_ranking_quality(spark, planted_dir, settings=Settings(rank=6, iterations=5))
     model, popularity = sorted(found.collect())
     assert model.n_users == popularity.n_users > 100
     assert model.recall_at_10 > 0.75 and popularity.recall_at_10 < 0.3
 
 
-def test_holdout_predictions_cover_the_scorable_ratings_and_beat_the_mean(spark, medium_dir):
-    found = rows_of(experiments.train_holdout_predictions(spark, medium_dir))
+def test_holdout_predictions_cover_the_scorable_ratings_and_beat_the_mean(spark, ratings_dir):
+    found = rows_of(experiments.train_holdout_predictions(spark, ratings_dir))
     sided = f"({splitting_sql.HOLDOUT_SPLIT}) WHERE {common_sql.IS_VALID} AND side_a"
-    train = query(medium_dir, f"SELECT user_id, movie_id, rating FROM {sided} = 'train'")
-    test = query(medium_dir, f"SELECT file_pos, user_id, movie_id, rating FROM {sided} = 'test'")
+    train = query(ratings_dir, f"SELECT user_id, movie_id, rating FROM {sided} = 'train'")
+    test = query(ratings_dir, f"SELECT file_pos, user_id, movie_id, rating FROM {sided} = 'test'")
     users, movies, mean = {row[0] for row in train}, {row[1] for row in train}, np.mean([row[2] for row in train])
     assert sorted(row[:4] for row in found) == sorted(row for row in test if row[1] in users and row[2] in movies)
     assert 0.5 < rmse_of(row[3:] for row in found) < 0.9 * rmse_of((row[3], mean) for row in found)
 
 
-def test_cross_validation_tests_on_every_fold(spark, medium_dir):
-    folds = experiments.cross_validate(spark, medium_dir, settings=QUICK).collect()
+def test_cross_validation_tests_on_every_fold(spark, ratings_dir):
+    folds = experiments.cross_validate(spark, ratings_dir, settings=QUICK).collect()
     folded = f"({splitting_sql.KFOLD_SPLIT}) WHERE {common_sql.IS_VALID}"
-    sizes = dict(query(medium_dir, f"SELECT fold, count(*) FROM {folded} GROUP BY fold"))
+    sizes = dict(query(ratings_dir, f"SELECT fold, count(*) FROM {folded} GROUP BY fold"))
     assert {row.fold: row.n_scored + row.n_dropped for row in folds} == sizes
     for row in folds:
         assert row.n_train == sum(sizes.values()) - sizes[row.fold]
@@ -213,8 +206,8 @@ def test_cross_validation_tests_on_every_fold(spark, medium_dir):
         assert row.mean_rmse == pytest.approx(np.mean([fold.rmse for fold in folds]))
 
 
-def test_tuning_saves_the_candidate_with_the_lowest_error(spark, medium_dir, tmp_path):
-    tuned = experiments.tune_model(spark, medium_dir, str(tmp_path), settings=QUICK, regularisations=(0.05, 0.5))
+def test_tuning_saves_the_candidate_with_the_lowest_error(spark, ratings_dir, tmp_path):
+    tuned = experiments.tune_model(spark, ratings_dir, str(tmp_path), settings=QUICK, regularisations=(0.05, 0.5))
     found = tuned.collect()
     assert [row[:3] for row in found] == [(1, 10, 0.05), (2, 10, 0.5), (3, 20, 0.05), (4, 20, 0.5)]
     (best,) = [row for row in found if row.is_best]

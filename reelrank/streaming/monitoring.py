@@ -53,9 +53,10 @@ def stream_trending_movies(
     step: int = 6 * HOUR,
     k: int = 10,
 ) -> DataFrame:
-    """Keep a chart of the movies with the most raters for each ``period`` of seconds, one starting every ``step``.
+    """Chart the movies with the most raters for each ``period`` of seconds, one starting every ``step``.
 
-    Who rated what is stored per step. A batch charts again only the periods that it touches.
+    Who rated what is stored per step. A batch looks up its own pairs of user and movie in the steps nearby, and adds to
+    the stored counts only the raters who are new to a period.
     """
     if step <= 0 or period <= 0 or period % step:
         raise ValueError(f"period must be a positive multiple of step, got {period} and {step}")
@@ -65,31 +66,28 @@ def stream_trending_movies(
         # Stored in this order, older steps are skipped by the scan.
         return rows.distinct().sortWithinPartitions("slot")
 
-    def chart(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["period_start"], [F.desc("n_users"), "movie_id"], k)
-
-    def newest_charts(entries: DataFrame) -> DataFrame:
-        # Counts only grow, so an entry of an older chart can never displace one of the newest.
-        return chart(entries.groupBy("period_start", "movie_id").agg(F.max("n_users").alias("n_users"))).drop("rank")
+    def in_periods(rows: DataFrame) -> DataFrame:
+        starts = F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(step))
+        return rows.select(F.explode(starts).alias("period_start"), "movie_id", "user_id")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        raters.apply(batch, batch_id)
-        first, last = batch.agg(F.min("slot"), F.max("slot")).first()
-        if first is None:
-            return
-        starts = F.explode(F.sequence(F.col("slot") - reach, F.col("slot"), F.lit(step)))
-        nearby = raters.read().where(F.col("slot").between(first - reach, last + reach))
-        touched = nearby.withColumn("period_start", starts).where(F.col("period_start").between(first - reach, last))
-        counts = touched.groupBy("period_start", "movie_id").agg(F.count_distinct("user_id").alias("n_users"))
-        charts.apply(counts, batch_id)
+        with scratch_scope(spark):
+            arrived = materialize(batch.distinct())
+            first, last = arrived.agg(F.min("slot") - reach, F.max("slot") + reach).first()
+            nearby = raters.read().where(F.col("slot").between(first, last))
+            earlier = nearby.join(arrived, ["movie_id", "user_id"], "left_semi")
+            # The counts go first. Once the raters are stored, a replay of the batch would find none of them new.
+            counts.apply(in_periods(arrived).subtract(in_periods(earlier)).withColumn("n_users", F.lit(1)), batch_id)
+            raters.apply(arrived, batch_id)
 
     with StreamRun(spark, data_dir, output_dir, feed) as run:
         raters = run.table("raters", "slot long, movie_id long, user_id long", distinct_by_slot)
-        charts = run.table("trending_movies", "period_start long, movie_id long, n_users long", newest_charts)
+        layout = "period_start long, movie_id long, n_users long"
+        counts = run.table("rater_counts", layout, _adding_by("period_start", "movie_id"))
         slot = floor_to(F.col("unix_timestamp"), step).alias("slot")
-        slotted = _timely_ratings(run).select(slot, "movie_id", "user_id")
-        run.for_each_batch(slotted, "trending_movies", update)
-    return chart(charts.read()).select("period_start", "rank", "movie_id", "n_users")
+        run.for_each_batch(_timely_ratings(run).select(slot, "movie_id", "user_id"), "trending_movies", update)
+    chart = top_per_group(counts.read(), ["period_start"], [F.desc("n_users"), "movie_id"], k)
+    return chart.select("period_start", "rank", "movie_id", "n_users")
 
 
 def stream_rating_sessions(

@@ -29,6 +29,8 @@ from reelrank.sources.storage import collect_if_small
 ship_with_tasks(__name__)
 
 _SCORES_PER_TASK = 20_000_000_000
+_TILES_PER_TASK = 4
+_SMALLEST_SHARD = 8192
 _FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 18, 1 << 25
 
 
@@ -119,7 +121,10 @@ def search_cells(
     ``neighbours``, the nearest targets other than the query itself are sought.
     """
     spark = queries.sparkSession
-    per_shard = TILE_VECTORS.of(spark)
+    # A tile holds much work in few bytes, so the number of scores sets the parallelism.
+    n_scores = sum(n_queries * n_targets for n_queries, n_targets in sizes)
+    n_tasks = max(n_scores // _SCORES_PER_TASK, spark.sparkContext.defaultParallelism)
+    per_shard = min(TILE_VECTORS.of(spark), max(_SMALLEST_SHARD, math.isqrt(n_scores // (n_tasks * _TILES_PER_TASK))))
     grids = [[max(1, math.ceil(size / per_shard)) for size in cell] for cell in sizes]
     grid = constant(grids, "array<array<bigint>>")[F.col("cell")]
 
@@ -140,9 +145,6 @@ def search_cells(
         pairs = (block.ids, block.ids) if neighbours else _barred_pairs(some_queries)
         return pa.table(best_matches(block, to_block(some_targets), k, pairs, nearest=neighbours))
 
-    # A tile holds much work in few bytes, so the number of scores sets the parallelism.
-    n_scores = sum(n_queries * n_targets for n_queries, n_targets in sizes)
-    n_tasks = max(n_scores // _SCORES_PER_TASK, spark.sparkContext.defaultParallelism)
     tile = ["cell", "row", "column"]
     left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (left, right))
     found = left.cogroup(right).applyInArrow(search, MATCHES)

@@ -47,6 +47,7 @@ from reelrank.sources.storage import materialize, scratch_folder
 ship_with_tasks(__name__)
 
 _SUMS_PER_BATCH = 4096
+_FEWEST_SOLVER_MOVIES = 16
 # Starting vectors are alike but for this much noise, so that the first sweep learns the general level of the ratings.
 _START_NOISE = 0.2
 
@@ -192,7 +193,7 @@ def _join_sweeps(links: DataFrame, movies: DataFrame, settings: Settings) -> Ite
 def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
     """User vectors exist only inside the tasks, until the last sweep's are asked for."""
     before = share(links.spark, to_block(movies.selectExpr("movie_id AS id", "features").toArrow()))
-    n_solvers = max(1, min(links.n_tasks, len(links.movie_ids)))
+    n_solvers = max(1, min(links.n_tasks, len(links.movie_ids) // _FEWEST_SOLVER_MOVIES))
     while True:
         sums = links.map(partial(_movie_sums, before, settings.regularisation), PARTIAL_SUMS)
         solved = solve_sums(sums, settings, n_solvers, measured=before).toArrow()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_valid
 from reelrank.operators.catalog import combine, with_attributes, with_release_dates
+from reelrank.operators.hot_keys import first_occurrences
 from reelrank.sources.storage import union_all
 from reelrank.sources.tables import Output, Tables
 from reelrank.sources.topics import FolderTopics, log_name, to_messages
@@ -137,12 +138,10 @@ def stream_enrich_ratings(
 def stream_dedup_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
-    """Index each valid rating once, however often and however much later it is sent again.
-
-    Seen ratings are kept in the state store for good, so a batch costs a lookup per message, not a scan of the index.
-    """
+    """Index each valid rating once, however often and however much later it is sent again."""
     with StreamRun(spark, data_dir, output_dir, feed) as run:
-        run.append(run.rows(RATINGS).where(is_valid()).dropDuplicates(), "distinct_ratings_index")
+        ratings = run.rows(RATINGS).where(is_valid())
+        run.append(first_occurrences(ratings, ratings.columns), "distinct_ratings_index")
     return run.stored("distinct_ratings_index")
 
 

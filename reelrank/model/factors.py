@@ -105,11 +105,19 @@ def _subset(vectors: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return vectors.join(wanted.select(key).distinct(), key)
 
 
+def vacant(spark: SparkSession, folder: str, overwrite: bool = False) -> str:
+    """The folder, if a model may be saved in it. One that exists may be being served, and is refused by default."""
+    if not overwrite and storage.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already; pass overwrite=True to replace the model in it")
+    return folder
+
+
 def save_model(model: FactorModel, folder: str, overwrite: bool = False) -> FactorModel:
     """Write both sets of vectors and then the settings to one folder, and return the stored model."""
     spark = model.users.sparkSession
-    if not overwrite and storage.exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already; pass overwrite=True to replace the model in it")
+    vacant(spark, folder, overwrite)
+    if storage.reads_from(model.users, table_path(folder, "user_factors")):
+        raise ValueError(f"Cannot save a model in {folder}, which its own vectors are read from")
     writes = [
         partial(storage.store, rows.to(schema), table_path(folder, name))
         for rows, (name, schema) in zip((model.users, model.movies), _TABLES.items())

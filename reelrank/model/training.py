@@ -74,7 +74,7 @@ class _Sweep(NamedTuple):
 def fit_model(
     ratings: DataFrame, settings: Settings = Settings(), folder: str | None = None, start: FactorModel | None = None
 ) -> FactorModel:
-    """Fit the valid ratings and save the model in ``folder``, by default in scratch space.
+    """Fit the valid ratings and save the model in ``folder``, in place of any other, or else in scratch space.
 
     With ``start``, the movies that it knows begin at their old vectors, and a few iterations are enough.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.model import evaluation
-from reelrank.model.factors import load_model, save_model
+from reelrank.model.factors import MODEL, load_model, save_model
 from reelrank.operators.graph import stack_sides
 from reelrank.sources.tables import Output, Tables
 
@@ -64,7 +64,7 @@ def model_save_load(
 
     An existing folder is refused unless ``overwrite`` is set.
     """
-    folder = Output(spark, output_dir).path("model")
+    folder = Output(spark, output_dir).path(MODEL)
     save_model(load_model(spark, model_dir or data_dir), folder, overwrite)
     loaded = load_model(spark, folder)
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_valid
 from reelrank.model.cold_start import fit_cold_start
 from reelrank.model.evaluation import evaluate, list_overlap, ranking_metrics
-from reelrank.model.factors import MODEL, FactorModel, Settings, load_model, save_model
+from reelrank.model.factors import MODEL, FactorModel, Settings, load_model, save_model, vacant
 from reelrank.model.offsets import rating_offsets
 from reelrank.model.training import fit_model, fit_models, refine_model
 from reelrank.operators import splits
@@ -78,8 +78,10 @@ def tune_model(
     settings: Settings = Settings(),
     ranks: Sequence[int] = (10, 20),
     regularisations: Sequence[float] = (0.05, 0.1, 0.2),
+    overwrite: bool = False,
 ) -> DataFrame:
     """Try every rank with every regularisation, validating on the first fold, and save the best model."""
+    folder = vacant(spark, Output(spark, output_dir).path(MODEL), overwrite)
     ratings = Tables(spark, data_dir).ratings
     is_test = splits.fold_tests(ratings)[1]
     train, test = ratings.where(~is_test), ratings.where(is_test)
@@ -88,7 +90,7 @@ def tune_model(
     results = run_together(spark, [partial(evaluate, model, train, test) for model in models])
     errors = [math.inf if result.rmse is None else result.rmse for result in results]
     best = errors.index(min(errors))
-    save_model(models[best], Output(spark, output_dir).path(MODEL), overwrite=True)
+    save_model(models[best], folder, overwrite)
     return small_table(
         spark,
         [

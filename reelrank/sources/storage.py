@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -55,6 +56,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any of the files behind the rows lie in the folder."""
+    filesystem, location = _locate(rows.sparkSession, folder)
+    prefix = f"{filesystem.makeQualified(location).toUri().getRawPath()}/"
+    return filesystem.exists(location) and any(urlsplit(file).path.startswith(prefix) for file in rows.inputFiles())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a model's settings."""
     filesystem, location = _locate(spark, path)
@@ -111,21 +119,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 class OwnFolders:
-    """Writes tables and can take them away again. It leaves alone any folder that it did not write itself."""
+    """Makes folders and can take them away again. It leaves alone any folder that it did not make itself."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._written: set[str] = set()
+        self._made: set[str] = set()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        rows.write.mode("overwrite").parquet(path)
-        self._written.add(path)
+    def make(self, path: str) -> str:
+        if not exists(self._spark, path):
+            make_folder(self._spark, path)
+            self._made.add(path)
+        return path
 
-    def keep_only(self, wanted: set[str]) -> None:
-        for path in self._written - wanted:
+    def keep_only(self, wanted: Iterable[str]) -> None:
+        for path in self._made - set(wanted):
             filesystem, location = _locate(self._spark, path)
             filesystem.delete(location, True)
-        self._written &= wanted
+            self._made.remove(path)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

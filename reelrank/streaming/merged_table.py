@@ -79,12 +79,13 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        self._own.write(self._merge(rows.to(self._schema)).to(self._schema), self._folder(part))
-        storage.write_text(self._spark, f"{self._folder(part)}/_DONE", "")
+        folder = self._own.make(self._folder(part))
+        self._merge(rows.to(self._schema)).to(self._schema).write.mode("overwrite").parquet(folder)
+        storage.write_text(self._spark, f"{folder}/_DONE", "")
 
     def _compact(self, parts: list[_Part]) -> None:
         # Parts that were replaced last time go only now, which gave their readers time to finish.
-        self._own.keep_only(set(map(self._folder, parts)))
+        self._own.keep_only(map(self._folder, parts))
         sizes = [storage.size_in_bytes(self._spark, self._folder(part)) for part in parts]
         oldest = len(parts) - 2
         while oldest > 0 and sizes[oldest - 1] <= sum(sizes[oldest:]):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.model.factors import Settings, load_model
 from reelrank.model.recommending import answer_table
-from reelrank.sources.storage import small_table
+from reelrank.sources.storage import exists, small_table
 from reelrank.streaming import ingest, ingest_sql, monitoring, searches, upserts
 from reelrank.streaming.merged_table import MergedTable
 from reelrank.streaming.routes import RATINGS, ROUTES, USERS
@@ -147,7 +147,7 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
 
 def test_searches_switch_to_a_new_model_without_a_stop(spark, arrive):
     run = StreamRun(spark, arrive(0), feed=Feed(every="200 milliseconds"))
-    recommender = searches.RollingRecommender(run, Settings(rank=4, iterations=2), refresh_iterations=1)
+    recommender = searches.RollingRecommender(run, Settings(4, 2), refresh_iterations=1, kept_versions=2)
     try:
         trainer = recommender.start_training()
         trainer.processAllAvailable()
@@ -164,7 +164,7 @@ def test_searches_switch_to_a_new_model_without_a_stop(spark, arrive):
     assert sorted(row.request_id for row in answers) == list(range(80))
     assert {row.model_version for row in answers} == {1, 2}
     tables = {n: dict(rows_of(answer_table(load_model(spark, recommender.model_folder(n))))) for n in (1, 2)}
-    assert tables[1] != tables[2]
+    assert tables[1] != tables[2] and not exists(spark, recommender.model_folder(0))
     assert all(row.movie_ids == tables[row.model_version].get(row.seed_movie_id, []) for row in answers)
 
 

@@ -118,8 +118,11 @@ def test_new_movies_get_related_movies_from_their_exact_vectors(spark, odd_dir):
 def test_a_saved_model_comes_back_exactly_and_is_not_overwritten_by_accident(spark, odd_dir, tmp_path):
     model, folder = load_model(spark, odd_dir), str(tmp_path / "model")
     save_model(model, folder)
-    with pytest.raises(FileExistsError):
-        assessment.model_save_load(spark, odd_dir, str(tmp_path))
+    for job in (assessment.model_save_load, training.train_and_evaluate, experiments.tune_model):
+        with pytest.raises(FileExistsError):
+            job(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="its own vectors"):
+        save_model(load_model(spark, folder), folder, overwrite=True)
     save_model(model, folder, overwrite=True)
     loaded = load_model(spark, folder)
     assert loaded.settings == Settings(rank=20, iterations=10, regularisation=0.05)

@@ -11,6 +11,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,16 +28,16 @@ _SAMPLES_PER_RANGE = 20
 
 
 class Numbering:
-    """Numbers rows from 1 by ascending ``order``, nulls first, starting afresh in each ``within`` group.
+    """Numbers rows from 1 by ascending ``order``, nulls first, starting afresh for each value of ``within``.
 
     The columns must be integers or text, and ``order`` unique within a group. The rows are read several times, so they
     should be a stored table or a cheap, repeatable view of one.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, order: Sequence[str], within: str | None = None):
         self._rows = rows
-        self._order, self._within = list(order), list(within)
-        self._key = [*within, *order]
+        self._order, self._within = list(order), within
+        self._key = [within, *order] if within else list(order)
         self.n_rows = rows.count()
 
     def numbered(self, name: str) -> DataFrame:
@@ -87,6 +88,15 @@ class Numbering:
             reaches = at_least if reaches is None else at_least & (~F.col(name).eqNullSafe(value) | reaches)
         return reaches
 
+    @cached_property
+    def _is_split(self) -> Column:
+        """Whether a row's group fills a whole range. Smaller groups are numbered in one piece, as if in range 0."""
+        if not self._within:
+            return F.lit(True)
+        large = {lower[0] for lower, upper in pairwise(self._bounds) if lower[0] == upper[0]}
+        group = F.col(self._within)
+        return group.isin(large - {None}) | (group.isNull() & F.lit(None in large))
+
     @cached_property
     def _ranged(self) -> DataFrame:
         """The rows with their range, which is found by bisection."""
@@ -95,31 +105,29 @@ class Numbering:
             return F.when(self._reaches(self._bound_at(index + step)), index + step).otherwise(index)
 
         steps = constant([1 << level for level in reversed(range(len(self._bounds).bit_length()))], "array<int>")
-        return self._rows.withColumn(_RANGE, F.aggregate(steps, F.lit(-1), advance) + 1)
+        found = F.aggregate(steps, F.lit(-1), advance) + 1
+        return self._rows.withColumn(_RANGE, F.when(self._is_split, found).otherwise(0))
 
     def _in_group_of(self, index: Column) -> Column:
-        same = F.lit(True)
-        for name, value in zip(self._within, self._bound_at(index)):
-            same &= F.col(name).eqNullSafe(value)
-        return same
+        return F.col(self._within).eqNullSafe(self._bound_at(index)[0]) if self._within else F.lit(True)
 
     @cached_property
     def _carried(self) -> list[int]:
         """For each range, how many rows of the group that it starts in lie in earlier ranges."""
-        carried, previous = [0], None
+        carried = [0]
         if self._bounds:
-            running_on = dict(self._ranged.groupBy(_RANGE).agg(F.count_if(self._in_group_of(F.col(_RANGE)))).collect())
+            by_range = self._ranged.where(self._is_split).groupBy(_RANGE)
+            running_on = dict(by_range.agg(F.count_if(self._in_group_of(F.col(_RANGE)))).collect())
             for index, bound in enumerate(self._bounds):
-                group = bound[: len(self._within)]
-                carried.append(running_on.get(index, 0) + (carried[-1] if group == previous else 0))
-                previous = group
+                one_group = not self._within or bound[0] == self._bounds[index - 1][0]
+                carried.append(running_on.get(index, 0) + (carried[-1] if one_group else 0))
         return carried
 
     def _number(self, ranged: DataFrame, name: str) -> DataFrame:
         carried = constant(self._carried, "array<bigint>")[F.col(_RANGE)]
         before = F.when(self._in_group_of(F.col(_RANGE) - 1), carried).otherwise(0)
-        inside = F.row_number().over(Window.partitionBy(_RANGE, *self._within).orderBy(*self._order))
-        return ranged.withColumn(name, before + inside).drop(_RANGE)
+        piece = Window.partitionBy([self._within, _RANGE] if self._within else _RANGE)
+        return ranged.withColumn(name, before + F.row_number().over(piece.orderBy(self._order))).drop(_RANGE)
 
     def _ranges_holding(self, first: int, last: int) -> Column:
         """A filter for the whole ranges that hold the rows numbered ``first`` to ``last``."""

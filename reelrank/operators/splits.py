@@ -79,7 +79,7 @@ def sort_ratings(ratings: DataFrame) -> DataFrame:
 
 def user_ordinal(ratings: DataFrame) -> DataFrame:
     """Add ``ordinal``: the rating's place among its user's in file order, null where there is no user."""
-    numbered = Numbering(ratings, FILE_ORDER, within=["user_id"]).numbered("ordinal")
+    numbered = Numbering(ratings, FILE_ORDER, within="user_id").numbered("ordinal")
     return numbered.withColumn("ordinal", F.expr("if(user_id IS NULL, NULL, ordinal)"))
 
 

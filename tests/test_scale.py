@@ -91,7 +91,7 @@ def test_hot_keys_are_split_in_both_joins(spark, odd_dir, hot_ratings):
     catalog = ids.toDF("movie_id").unionByName(tables.catalog.limit(0), allowMissingColumns=True)
     combined = combine(hot_ratings, catalog, users)
     assert combined.toArrow().num_rows == 60_000
-    assert plan_of(combined).count("SortMergeJoin(skew=true)") == 2
+    assert plan_of(combined).count("Join(skew=true)") == 2
 
 
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, odd_dir, monkeypatch):

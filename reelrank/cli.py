@@ -67,6 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--output", required=True, help="the folder for tables, models and checkpoints")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
+    parser.add_argument("--snapshot", action="store_true", help="also store a writing job's result, as <job>_result")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of the result")
     given = parser.parse_args(arguments)
 
@@ -76,9 +77,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     spark = build_session(f"reelrank {given.job}")
+    output = Output(spark, given.output)
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, given.data, given.output, **options)
+        result = job(spark, given.data, output.folder, **options)
+        if given.snapshot:
+            result = output.store(result, f"{given.job}_result")
     else:
-        result = Output(spark, given.output).store(job(spark, given.data, **options), given.job)
+        result = output.store(job(spark, given.data, **options), given.job)
     if given.show:
         result.show(given.show, truncate=False)

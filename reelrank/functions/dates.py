@@ -34,6 +34,7 @@ def floor_to(seconds: Column, step: int) -> Column:
 
 
 def utc_date(seconds: Column) -> Column:
+    """The UTC date of an epoch second."""
     return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
 
 

@@ -26,4 +26,5 @@ def age_band() -> Column:
 
 
 def has_complete_profile() -> Column:
+    """Whether all four fields are there. Blank text is not; an odd age or the occupation ``none`` is."""
     return F.expr("age IS NOT NULL AND trim(sex) != '' AND trim(occupation) != '' AND trim(zip_code) != ''")

@@ -21,6 +21,7 @@ def has_stars() -> Column:
 
 
 def is_valid() -> Column:
+    """Whether a rating has both ids and 1 to 5 stars."""
     return has_ids() & has_stars()
 
 

@@ -50,6 +50,7 @@ def gram_matrices(
 
 
 def solve(grams: np.ndarray, counts: np.ndarray, regularisation: float) -> np.ndarray:
+    """The vector of each owner, given the whole of its Gram matrix and its number of ratings."""
     systems = grams[:, :-1, :-1].copy()
     diagonal = np.arange(systems.shape[1])
     systems[:, diagonal, diagonal] += regularisation * counts[:, None]
@@ -74,6 +75,7 @@ def _mirrored(halves: np.ndarray, size: int) -> np.ndarray:
 
 
 def partial_sums(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.RecordBatch:
+    """A batch in the layout ``PARTIAL_SUMS``."""
     return pa.record_batch({"id": ids, "n_ratings": counts, "gram": to_blobs(halves)})
 
 

@@ -25,6 +25,7 @@ class Block(NamedTuple):
 
 
 def to_block(rows: pa.Table | pa.RecordBatch) -> Block:
+    """Rows of ``id`` and ``features``, in any order, as a block."""
     ids = rows["id"].to_numpy()
     return take(Block(ids, to_matrix(rows["features"])), np.argsort(ids))
 

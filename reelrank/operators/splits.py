@@ -27,6 +27,7 @@ _MAX_SPLITS = 63
 
 
 def side_of(is_test: Column) -> Column:
+    """``test`` where the condition holds, and ``train`` where it is false or null."""
     return F.when(is_test, "test").otherwise("train")
 
 
@@ -140,6 +141,7 @@ class EvaluationSplits:
 
     @classmethod
     def of(cls, ratings: DataFrame, k: int = N_FOLDS) -> EvaluationSplits:
+        """Mark the ratings for ``k`` folds and the standard holdouts."""
         holdouts = {f"holdout_{name}": span for name, span in HOLDOUTS.items()}
         if k + len(holdouts) > _MAX_SPLITS:
             raise ValueError(f"At most {_MAX_SPLITS - len(holdouts)} folds are supported, got {k}")

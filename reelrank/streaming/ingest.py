@@ -79,7 +79,10 @@ def stream_broker_to_search_index(
 
 
 def tables_to_combined_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole delivery path: combine the tables, publish the rows as messages and ingest those."""
+    """Run the whole delivery path: combine the tables, publish the rows as messages and ingest those.
+
+    Topics and indexes only grow, so a second run with the same output folder delivers every row again.
+    """
     tables, folder = Tables(spark, data_dir), Output(spark, output_dir).folder
     FolderTopics(folder).publish(to_messages(combine(tables.ratings, tables.catalog, tables.users)), COMBINED.topic)
     return stream_combined_ingest(spark, folder, folder)

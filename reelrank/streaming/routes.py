@@ -16,6 +16,8 @@ from reelrank.operators.catalog import with_release_dates
 
 @dataclass(frozen=True)
 class Route:
+    """The way of the data set ``name`` from its topic to its index. ``schema`` lists the fields that are read."""
+
     name: str
     topic: str
     index: str

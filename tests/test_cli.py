@@ -10,6 +10,7 @@ from reelrank.model.factors import Settings
 from reelrank.plans import reports_sql
 from reelrank.streaming.runner import Feed
 from reelrank.streaming.searches import stream_rolling_retrain
+from reelrank.streaming.upserts_sql import STREAM_USERS_UPSERT
 from tests.comparing import query
 
 
@@ -41,6 +42,11 @@ def test_a_job_writes_to_the_output_folder_and_can_show_its_result(spark, odd_di
     assert "seed_movie_id" in capsys.readouterr().out
 
 
+def test_a_snapshot_of_a_merged_table_is_plain_parquet(spark, odd_dir, tmp_path):
+    cli.main(["stream_users_upsert", "--data", odd_dir, "--output", str(tmp_path), "--snapshot"])
+    assert set(query(str(tmp_path), "FROM stream_users_upsert_result")) == set(query(odd_dir, STREAM_USERS_UPSERT))
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert set(cli.jobs()) <= set(re.findall(r"`(\w+)`", readme))

@@ -163,19 +163,22 @@ class EvaluationSplits:
 
     def sizes(self) -> DataFrame:
         """Rows, distinct users, distinct movies and the sum of the ratings on both sides of every split."""
-        on_sides = [F.expr("bit_or(tested_in) AS test"), F.expr("bit_or(~tested_in) AS train")]
-        figures = ["n_rows", "n_users", "n_movies", "rating_sum"]
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures]
+
+        def members_by(key: str, *counts: str) -> DataFrame:
+            """What each value of ``key`` counts for, and the splits whose test and train sides it is on."""
+            sides = ["bit_or(tested_in) AS test", "bit_or(~tested_in) AS train"]
+            return self.rows.dropna(subset=key).groupBy(key).agg(*map(F.expr, [*sides, *counts])).drop(key)
 
         # A blank member of every side keeps empty sides in the result.
         members = self._one_row().selectExpr("-1 AS test", "-1 AS train")
-        for key, counts in {
-            "tested_in": ["count(*) AS n_rows", "sum(rating) AS rating_sum"],
-            "user_id": ["1 AS n_users"],
-            "movie_id": ["1 AS n_movies"],
-        }.items():
-            found = self.rows.where(F.col(key).isNotNull()).groupBy(key).agg(*on_sides, *map(F.expr, counts))
-            members = members.unionByName(found.drop(key), allowMissingColumns=True)
+        for more in (
+            members_by("tested_in", "count(*) AS n_rows", "sum(rating) AS rating_sum"),
+            members_by("user_id", "1 AS n_users"),
+            members_by("movie_id", "1 AS n_movies"),
+        ):
+            members = members.unionByName(more, allowMissingColumns=True)
+        figures = ["n_rows", "n_users", "n_movies", "rating_sum"]
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures]
         by_side = members.groupBy(*SIDES).agg(*sums).unpivot(figures, list(SIDES), "side", "splits")
         return self._per_split(by_side).where("getbit(splits, bit) = 1").groupBy("split_name", "side").agg(*sums)
 
@@ -198,6 +201,7 @@ class EvaluationSplits:
             .agg(F.array(*(F.sum(f"tests_{bit}") for bit in bits)).alias("tests"))
             .unionByName(self._one_row(), allowMissingColumns=True)
         )
+        # The splits in which a pair's test ratings count towards each figure.
         counted_in = {
             "n_test": "-1",
             "n_cold_user": "new_user",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import cleaning, graph
+from reelrank.operators.dense_core import dense_core
 from reelrank.sources.tables import Output, Tables
 
 
@@ -32,7 +33,7 @@ def eligible_ratings(
 
 def dense_rating_core(spark: SparkSession, data_dir: str, *, min_movies: int = 20, min_users: int = 5) -> DataFrame:
     """Trim the ratings until every user has enough movies and every movie enough users."""
-    return graph.dense_core(Tables(spark, data_dir).ratings, min_movies, min_users)
+    return dense_core(Tables(spark, data_dir).ratings, min_movies, min_users)
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The graph operators on shapes that need many passes, and the shared-fan tiles at awkward sizes."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from reelrank.operators.graph import components, dense_core
+from reelrank.operators.dense_core import dense_core
+from reelrank.operators.graph import components
 from reelrank.operators.shared_fans import similar_movies
 from reelrank.sources.storage import small_table
 from tests.comparing import assert_same_rows, rows_of
@@ -32,6 +33,24 @@ def test_peeling_follows_a_tail_all_the_way_to_the_core(spark, either_path):
     assert sorted(rows_of(core)) == [(1, 1, 2), (1, 2, 1), (2, 1, 1), (2, 2, 1)]
 
 
+def test_a_very_long_tail_does_not_take_a_pass_per_step(spark):
+    square = [(0, 0), (0, 1), (-1, 0), (-1, 1)]
+    tail = [(step, step + side) for step in range(1, 2000) for side in (0, 1)]
+    core = dense_core(ratings_of(spark, square + tail), min_movies=2, min_users=2)
+    assert {row[:2] for row in rows_of(core)} == set(square)
+
+
+def test_the_core_of_a_random_graph_is_that_of_plain_peeling(spark):
+    draw = random.Random(6)
+    links = left = {(draw.randrange(300), draw.randrange(200)) for _ in range(1250)}
+    while True:
+        users, movies = map(Counter, zip(*left))
+        if not (weak := {(user, movie) for user, movie in left if users[user] < 3 or movies[movie] < 4}):
+            break
+        left = left - weak
+    assert {row[:2] for row in rows_of(dense_core(ratings_of(spark, links), min_movies=3, min_users=4))} == left
+
+
 @pytest.mark.parametrize(("min_shared", "block_movies", "shard_likes"), [(1, 7, 10**6), (2, 500, 100), (3, 40, 200)])
 def test_similar_movies_are_exact_at_any_tile_size(spark, min_shared, block_movies, shard_likes):
     draw = random.Random(4)

@@ -20,8 +20,6 @@ SQL_DEFAULTS = {
     # The rows of a hot key compress well, so by its bytes their partition looks less skewed than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Where every partition of users or vectors turns out this small, look them up and leave the ratings unsorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A megabyte of Parquet holds over 100,000 ratings, which is worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
     # The JVM does not compile longer methods, which a stage with two dot products or a high rank would have.

@@ -16,7 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
@@ -145,9 +145,12 @@ def search_cells(
         pairs = (block.ids, block.ids) if neighbours else _barred_pairs(some_queries)
         return pa.table(best_matches(block, to_block(some_targets), k, pairs, nearest=neighbours))
 
-    tile = ["cell", "row", "column"]
-    left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (left, right))
-    found = left.cogroup(right).applyInArrow(search, MATCHES)
+    def by_tile(side: DataFrame) -> GroupedData:
+        in_turn = (F.col("cell") + F.col("row") * grid[1] + F.col("column")) % n_tasks
+        dealt = side.withColumn("task", in_turn.cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "cell", "row", "column")
+
+    found = by_tile(left).cogroup(by_tile(right)).applyInArrow(search, MATCHES)
     return found if all(columns == 1 for _, columns in grids) else _best_overall(found, k)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
@@ -72,13 +73,25 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
     """Fill in the SQL settings that the jobs count on, leaving alone any that the session already has."""
-    for key, value in SQL_DEFAULTS.items():
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, but only for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession, n_rows: int, n_jobs: int = 1) -> int:
     """How many tasks to spread rows over where each task has a cost of its own, such as a set of files or of sums.
 

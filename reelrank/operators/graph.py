@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.arrays import ship_with_tasks
 from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
-from reelrank.session import BROADCAST_ROWS
 from reelrank.sources.storage import materialize, materialize_counted
 
-ship_with_tasks(__name__)
-
 
 def rating_links(ratings: DataFrame, *more: Column) -> DataFrame:
     """One row per user and movie, with the number of the pair's valid ratings, their ``total`` and ``more`` aggregates.
@@ -50,7 +44,8 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     pairs = ratings.where(is_valid()).select("user_id", "movie_id")
     anchors = materialize(pairs.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    labels = _label_components(pairs.join(anchors, "user_id").selectExpr("anchor AS a", "movie_id AS b").distinct())
+    edges = materialize(pairs.join(anchors, "user_id").selectExpr("anchor AS a", "movie_id AS b").distinct())
+    labels = materialize(relabel(edges.selectExpr("b AS node", "b AS label").distinct(), label_components(edges)))
 
     users = anchors.join(labels.withColumnRenamed("node", "anchor"), "anchor").drop("anchor")
     members = stack_sides(users, labels.withColumnRenamed("node", "movie_id"))
@@ -62,42 +57,34 @@ def components(ratings: DataFrame) -> DataFrame:
     return members.join(materialize(sizes), "label").drop("label")
 
 
-def _label_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``a``-``b`` a ``label`` that it shares with exactly its component.
+def label_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that an edge ``a``-``b`` links to another a ``label``: one and the same node of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node moves to the lowest hashed of
-    itself and its neighbours, and edges within a merged node vanish. Each pass removes a fixed share of the nodes on
-    average, so even a long chain takes logarithmically many. The last few edges are not worth more passes, and are
-    settled by one task.
+    This is randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020). Every node points to its lowest hashed
+    neighbour and moves to the lesser of that one and the one it points to in turn. Edges within a merged node vanish.
+    A star or a clique is gone in one pass, and since each pass removes a fixed share of the nodes on average, even a
+    long chain takes logarithmically many.
     """
-    edges, moves = materialize(edges), []
+    moves = []
     for salt in count():
-        reach = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour"))
-        move = materialize(reach.groupBy("node").agg(lowest.alias("label")))
-        moves.append(move)
-        moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b").where("new_a != new_b")
-        edges, n_edges = materialize_counted(
-            moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-        )
-        if n_edges <= BROADCAST_ROWS.of(edges.sparkSession):
+        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, n_edges = materialize_counted(between.distinct())
+        if not n_edges:
             break
-
-    labels = edges.coalesce(1).mapInArrow(_unite, "node long, label long")
+        reach = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        pointers = reach.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")).alias("near"))
+        followed = pointers.join(pointers.toDF("near", "far"), "near")
+        moves.append(move := materialize(followed.selectExpr("node", "least(near, far) AS label")))
+        moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
+        edges = moved.selectExpr("new_a AS a", "new_b AS b")
+
+    labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
-        onward = move.join(labels.toDF("label", "final"), "label", "left")
-        labels = onward.selectExpr("node", "coalesce(final, label) AS label")
-    return materialize(labels)
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the ends of a few edges by moving the smaller of two linked groups into the larger."""
-    groups: dict[int, list[int]] = {}
-    for batch in batches:
-        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            smaller, larger = sorted((groups.setdefault(node, [node]) for node in ends), key=len)
-            if smaller is not larger:
-                larger += smaller
-                groups.update(dict.fromkeys(smaller, larger))
-    if groups:
-        yield pa.record_batch({"node": list(groups), "label": [members[0] for members in groups.values()]})
+        labels = relabel(move, labels)
+    return materialize(labels) if moves else labels
+
+
+def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each row's ``label`` by the label that it has as a node, if it has one."""
+    found = rows.join(labels.toDF("label", "new_label"), "label", "left")
+    return found.withColumn("label", F.coalesce("new_label", "label")).select(rows.columns)

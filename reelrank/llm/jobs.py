@@ -1,6 +1,6 @@
 """Each operator as a job over a whole table, with a compact result that can be compared from run to run.
 
-Where an operator yields texts or token ids, its job reports their digests.
+Where an operator yields raw bytes or token ids, its job reports their digests.
 """
 
 from __future__ import annotations
@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import quality
+from reelrank.llm.bottom_k import Similarity
 from reelrank.llm.corpus import read_table
+from reelrank.llm.line_dedup import remove_repeated_lines
+from reelrank.llm.near_dedup import find_near_duplicates
+from reelrank.llm.order_minhash import OrderMinHash, fingerprint_documents
 from reelrank.llm.packing import cut_documents, place_pieces
 from reelrank.llm.prefix_bpe import ByteBpe
+from reelrank.llm.substring_dedup import remove_repeated_substrings
 from reelrank.llm.token_counts import count_tokens
 from reelrank.llm.token_files import read_token_files, write_token_files
 from reelrank.llm.tokenizer import Tokenizer
@@ -78,3 +83,32 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = quality.Signals.from_columns(signals)
     base_failed = reduce(or_, (rule.rejects(measured) for rule in quality.BASE_RULES))
     return judged.select("doc_id", *signals, base_failed.alias("base_failed"), "kept")
+
+
+def line_dedup(spark: SparkSession, data_dir: str, *, min_lines: int = 3, long_line: int | None = 50) -> DataFrame:
+    """Delete the later copies of repeated runs of lines, and return every document's remaining text."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir), min_lines, long_line)
+    n_runs = F.size("removed_runs").cast("long").alias("n_removed_runs")
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", n_runs, "longest_repeat")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 200) -> DataFrame:
+    """Cut every long repeated string out of the documents, and describe what went and what remains."""
+    return remove_repeated_substrings(read_table(spark, data_dir), min_bytes).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept_bytes) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, *, similarity: Similarity = Similarity()) -> DataFrame:
+    """Name every document's group of near copies by its smallest id, which is the id to keep."""
+    found = find_near_duplicates(read_table(spark, data_dir), similarity)
+    return found.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def fingerprints(spark: SparkSession, data_dir: str, *, settings: OrderMinHash = OrderMinHash()) -> DataFrame:
+    """Give every document a fingerprint that changes with its edit distance."""
+    return fingerprint_documents(read_table(spark, data_dir), settings).select("doc_id", "fingerprint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -73,6 +73,20 @@ class WordMemo:
         return pa.array(results, self._result_type).take(coded.indices)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by an integer ``key`` anew, so that no group of equal keys is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def to_list(column: pa.Array) -> list:
     """A text or binary column as Python values, several times faster than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()

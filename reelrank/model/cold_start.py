@@ -1,87 +1,92 @@
 """Predictions for users without ratings, from their sex, age band and occupation and the movie's genres.
 
-Each common trait, such as being a cook, has an effect on all ratings and one on the ratings of each genre. A user's
-taste is the sum over their traits. That is a ridge regression, and its result is a factor model: a movie's vector holds
-its genre flags and a constant 1.
+Every trait, such as being a cook, has an effect on all ratings and one on the ratings of each genre. A user's taste is
+the sum over their traits. That is a ridge regression, and its result is a factor model: a movie's vector holds its
+genre flags and a constant 1.
+
+The regression is solved by backfitting. With the other attributes held still, the traits of one attribute do not depend
+on each other, so their effects are a table that is fitted row by row, however many traits there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.arrays import to_matrix
-from reelrank.functions.aggregates import count_and_total
-from reelrank.functions.constants import constant
+from reelrank.arrays import ship_with_tasks, to_lists, to_matrix
+from reelrank.functions.aggregates import count_and_total, summed
 from reelrank.functions.genres import labels_to_mask
 from reelrank.functions.profiles import age_band, occupation_group, sex_group
 from reelrank.functions.ratings import STARS, is_valid
+from reelrank.functions.vectors import dot
 from reelrank.model.factors import FactorModel, Settings
 from reelrank.schemas import GENRES
 from reelrank.sources.storage import materialize
 
+ship_with_tasks(__name__)
+
 _RANK = len(GENRES) + 1
-# A profile is a set of traits, one bit each. Everybody has trait 0, and rarer traits than fit have no effect.
-_N_TRAITS = 63
+_FLAG_VECTOR = f"array({', '.join(f'double(getbit(flags, {place}))' for place in range(_RANK))})"
 
 
-def fit_cold_start(ratings: DataFrame, users: DataFrame, catalog: DataFrame, prior_ratings: float = 100) -> FactorModel:
+def fit_cold_start(
+    ratings: DataFrame, users: DataFrame, catalog: DataFrame, prior_ratings: float = 100, sweeps: int = 2
+) -> FactorModel:
     """Learn from the valid ratings a model of all the users and movies, whether they have a rating or not.
 
-    Every effect is held back as if ``prior_ratings`` more ratings had shown none. Spark reduces the ratings to the sums
-    that the regression needs, one row per profile and genre, and only those are collected.
+    Every effect is held back as if ``prior_ratings`` more ratings had shown none. A trait without ratings has none.
     """
-    profiles = _profiles(users)
+    attributes = {"sex": sex_group(), "age": age_band(), "occupation": occupation_group()}
+    profiles = users.select("user_id", *(group.alias(name) for name, group in attributes.items()))
     movies = catalog.select("movie_id", (labels_to_mask() + (1 << len(GENRES))).alias("flags"))
-    products = ", ".join(f"sum(n_ratings * getbit(flags, {place}))" for place in range(_RANK))
-    sums = (
-        ratings.where(is_valid())
-        .join(profiles, "user_id")
-        .join(movies, "movie_id")
-        .groupBy("profile", "flags")
-        .agg(*count_and_total())
-        .withColumn("place", F.expr(f"explode(sequence(0, {_RANK - 1}))"))
-        .where("getbit(flags, place) = 1")
-        .groupBy("profile", "place")
-        .agg(F.expr(f"array({products}, sum(total)) AS sums"))
-    )
-    effects = constant(_effects(sums.toArrow(), prior_ratings).tolist(), "array<array<double>>")
-    taste = F.aggregate(
-        F.expr(f"filter(sequence(1, {_N_TRAITS - 1}), trait -> getbit(profile, trait) = 1)"),
-        effects[0],
-        lambda total, trait: F.zip_with(total, effects[trait], lambda a, b: a + b),
-    )
-    flags = f"transform(sequence(0, {_RANK - 1}), place -> double(getbit(flags, place))) AS features"
+    described = ratings.where(is_valid()).join(profiles, "user_id").join(movies, "movie_id")
+    cells = materialize(described.groupBy(*attributes, "flags").agg(*count_and_total()))
+    mean = cells.selectExpr("sum(total) / sum(n_ratings)").first()[0] or float(np.mean(STARS))
+
+    effects: dict[str, DataFrame] = {}
+    for attribute in sweeps * list(attributes):
+        effects.pop(attribute, None)
+        explained = _with_tastes(cells, effects, mean).withColumn("genres", F.expr(_FLAG_VECTOR))
+        rest = F.col("total") - F.col("n_ratings") * dot("features", "genres", _RANK)
+        effects[attribute] = materialize(_fit_effects(explained.withColumn("total", rest), attribute, prior_ratings))
     return FactorModel(
-        profiles.select("user_id", taste.alias("features")), movies.selectExpr("movie_id", flags), Settings(rank=_RANK)
+        materialize(_with_tastes(profiles, effects, mean).select("user_id", "features")),
+        movies.selectExpr("movie_id", f"{_FLAG_VECTOR} AS features"),
+        Settings(rank=_RANK),
     )
 
 
-def _profiles(users: DataFrame) -> DataFrame:
-    groups = {"sex": sex_group(), "age": age_band(), "occupation": occupation_group()}
-    traits = F.array(*(F.concat(F.lit(f"{name}="), group) for name, group in groups.items()))
-    frequencies = users.select(F.explode(traits).alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(_N_TRAITS - 1)]
-    places = F.transform(traits, lambda trait: F.array_position(constant(common, "array<string>"), trait).cast("int"))
-    profile = "aggregate(places, 1L, (bits, place) -> bits | shiftleft(1L, place)) AS profile"
-    return materialize(users.withColumn("places", places).selectExpr("user_id", profile))
-
-
-def _effects(sums: pa.Table, prior_ratings: float) -> np.ndarray:
-    """Solve the normal equations for one vector of effects per trait."""
-    profiles, rows = np.unique(sums["profile"].to_numpy(), return_inverse=True)
-    moments = np.zeros((len(profiles), _RANK, _RANK + 1))
-    moments[rows, sums["place"].to_numpy()] = to_matrix(sums["sums"]).reshape(-1, _RANK + 1)
-    n_ratings, total = moments[:, -1, -2:].sum(axis=0)
-    mean = total / n_ratings if n_ratings else np.mean(STARS)
-
-    has = (profiles[:, None] >> np.arange(_N_TRAITS) & 1).astype(float)
-    size = _N_TRAITS * _RANK
-    by_trait_pair = np.tensordot(has[:, :, None] * has[:, None, :], moments[..., :-1], (0, 0))
-    system = by_trait_pair.swapaxes(1, 2).reshape(size, size)
-    targets = has.T @ (moments[..., -1] - mean * moments[..., -2])
-    effects = np.linalg.solve(system + prior_ratings * np.eye(size), targets.ravel()).reshape(_N_TRAITS, _RANK)
-    effects[0, -1] += mean
-    return effects
+def _with_tastes(profiles: DataFrame, effects: Mapping[str, DataFrame], mean: float) -> DataFrame:
+    """Add ``features``: the mean rating, in the place of the constant, plus the effects of each of a row's traits."""
+    for attribute, table in effects.items():
+        profiles = profiles.join(table.toDF(attribute, f"{attribute}_effects"), attribute, "left")
+    sums = (
+        " + ".join([f"{base}D", *(f"coalesce({attribute}_effects[{place}], 0)" for attribute in effects)])
+        for place, base in enumerate([0.0] * (_RANK - 1) + [mean])
+    )
+    return profiles.withColumn("features", F.expr(f"array({', '.join(sums)})"))
+
+
+def _fit_effects(cells: DataFrame, attribute: str, prior_ratings: float) -> DataFrame:
+    """For each trait, sum up the normal equations of its cells' ``total``, one row at a time, and solve them."""
+
+    @F.arrow_udf("array<double>")
+    def solve(equations: pa.Array) -> pa.Array:
+        sums = to_matrix(equations).reshape(-1, _RANK, _RANK + 1)
+        return to_lists(np.linalg.solve(sums[..., :-1] + prior_ratings * np.eye(_RANK), sums[..., -1:])[..., 0])
+
+    products = ", ".join(f"sum(is_set * n_ratings * getbit(flags, {place}))" for place in range(_RANK))
+    return (
+        cells.groupBy(attribute, "flags")
+        .agg(*summed("n_ratings", "total"))
+        .selectExpr("*", f"posexplode({_FLAG_VECTOR}) AS (place, is_set)")
+        .groupBy(attribute, "place")
+        .agg(F.expr(f"array({products}, sum(is_set * total)) AS sums"))
+        .groupBy(attribute)
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("place", "sums")))["sums"]).alias("equations"))
+        .select(attribute, solve("equations").alias("effects"))
+    )

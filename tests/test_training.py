@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from reelrank import schemas
 from reelrank.functions.ratings import is_valid
 from reelrank.model.evaluation import evaluate
 from reelrank.model.factors import Settings, load_model, save_model
@@ -24,6 +25,7 @@ from reelrank.plans import (
 from reelrank.sources.tables import Tables
 from reelrank.streaming.upserts_sql import STREAM_RATINGS_MERGE
 from tests.comparing import assert_same_rows, query, rows_of, vectors_of
+from tests.odd_tables import table, write_tables
 
 QUICK = Settings(iterations=3)
 
@@ -243,3 +245,35 @@ def test_cold_start_predicts_every_rating_of_an_unknown_user(spark, request, tab
     if tables == "medium_dir":
         [(mean,)] = query(folder, f"SELECT avg(rating) FROM {kept} SEMI JOIN user_factors USING (user_id)")
         assert rmse_of(row[3:] for row in found) < 0.99 * rmse_of((row[3], mean) for row in found)
+
+
+def test_cold_start_learns_rare_occupations_from_known_users_alone(spark, tmp_path):
+    """Each of 200 occupations has one rating. A third of the users are unknown, and their ratings must not matter."""
+    jobs = [job for job in range(200) for _ in range(9 if job < 50 else 3)]
+    movies = [(movie, None, None, None, None, *[0] * 19) for movie in range(100)]
+    fixed = {
+        "users": table(schemas.USERS, [(user, 30, "F", f"job {job}", None) for user, job in enumerate(jobs)]),
+        "movies": table(schemas.MOVIES, movies),
+        "user_factors": table(schemas.USER_FACTORS, [(user, [0.0]) for user in range(len(jobs)) if user % 3]),
+    }
+
+    def predictions(name, test_stars):
+        pairs = [(user, movie) for user in range(len(jobs)) for movie in range(100)]
+        ratings = [(at, u, m, 1 + jobs[u] % 2 * 4 if u % 3 else test_stars, 0) for at, (u, m) in enumerate(pairs)]
+        folder = write_tables(fixed | {"ratings": table(schemas.RATINGS, ratings)}, tmp_path / name)
+        return {(jobs[row[1]], round(row[4], 9)) for row in rows_of(experiments.train_cold_start_model(spark, folder))}
+
+    found = predictions("low", 1)
+    assert found == predictions("high", 5) and len(found) == 200
+    assert all(abs(1 + job % 2 * 4 - predicted) < 0.75 for job, predicted in found)
+
+
+def test_related_movies_share_genres_more_often_than_chance(spark, medium_dir):
+    genres = {movie: set(own) for movie, own in query(medium_dir, f"SELECT movie_id, genres FROM {common_sql.CATALOG}")}
+    related = rows_of(training.train_related_movies(spark, medium_dir).select("seed_movie_id", "movie_id"))
+    seeds, movies = zip(*(pair for pair in related if genres.keys() >= set(pair)))
+
+    def share_alike(others):
+        return np.mean([bool(genres[seed] & genres[other]) for seed, other in zip(seeds, others)])
+
+    assert share_alike(movies) > 1.1 * share_alike(np.random.default_rng(0).permutation(movies))

@@ -2,82 +2,64 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.graph import degrees, rating_links
-from reelrank.session import BROADCAST_ROWS
-from reelrank.sources.storage import collect_if_small, materialize, small_table
+from reelrank.operators.graph import degrees, label_components, rating_links, relabel
+from reelrank.sources.storage import materialize, materialize_all
 
-_SIDES = ("user", "movie")
 # Users and movies with fewer links than this to spare are those that a chain of losses can run through.
 _LITTLE_SLACK = 5
+_ENDS = "named_struct('side', 'user', 'id', user_id) AS a", "named_struct('side', 'movie', 'id', movie_id) AS b"
 
 
 def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 5) -> DataFrame:
     """The largest set of links in which every user has ``min_movies`` movies and every movie ``min_users`` users.
 
-    Each pass peels off those below their bound, until there are none. While the peeled ones are few enough to
-    broadcast, a pass only scans the links and filters them out. The links are rewritten when they are more.
+    Each pass peels off those below their bound, until there are none. From the second on, a pass also follows the
+    losses that these cause among the members with little slack, whose links are a small part of the table.
     """
-    spark = ratings.sparkSession
-    stored = core = materialize(rating_links(ratings).drop("total"))
-    peeled: set[tuple[str, int]] = set()
-    while True:
-        slack = f"degree - if(side = 'user', {min_movies}, {min_users}) AS slack"
-        members = degrees(core, "degree").selectExpr("side", "id", slack)
-        weak = collect_if_small(members.where("slack < 0"))
-        if weak is None:
-            stored = core = materialize(_without(core, materialize(members.where("slack < 0"))))
-            peeled = set()
-            continue
-        if not len(weak):
-            return core.select("user_id", "movie_id", "n_ratings")
-        if peeled:
-            peeled |= _chain_of_losses(core, members)
-        peeled |= set(zip(weak["side"].to_pylist(), weak["id"].to_pylist()))
-        gone = small_table(spark, list(peeled), "side string, id long")
-        if len(peeled) <= BROADCAST_ROWS.of(spark):
-            core = _without(stored, F.broadcast(gone))
-        else:
-            stored = core = materialize(_without(stored, gone))
-            peeled = set()
-
+    core = materialize(rating_links(ratings).drop("total"))
+    slack = f"degree - if(side = 'user', {min_movies}, {min_users}) AS slack"
+    for done in count():
+        members = degrees(core, "degree").selectExpr("struct(side, id) AS node", slack)
+        fragile = materialize(members.where(F.col("slack") < _LITTLE_SLACK))
+        if (weak := fragile.where("slack < 0")).isEmpty():
+            break
+        core = materialize(_join_ends(core, _losses(core, fragile) if done else weak, "left_anti"))
+    return core.select("user_id", "movie_id", "n_ratings")
+
+
+def _join_ends(links: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    for side in ("user", "movie"):
+        ids = members.where(F.col("node.side") == side).selectExpr(f"node.id AS {side}_id")
+        links = links.join(ids, f"{side}_id", how)
+    return links
 
-def _of_side(members: DataFrame, side: str) -> DataFrame:
-    renamed = {name: f"{side}_{name}" for name in members.columns}
-    return members.where(F.col("side") == side).drop("side").withColumnsRenamed(renamed)
 
+def _among(edges: DataFrame, members: DataFrame) -> DataFrame:
+    for end in "ab":
+        edges = edges.join(members.selectExpr(f"node AS {end}"), end, "left_semi")
+    return edges
 
-def _without(links: DataFrame, members: DataFrame) -> DataFrame:
-    for side in _SIDES:
-        links = links.join(_of_side(members, side), f"{side}_id", "left_anti")
-    return links
 
+def _losses(core: DataFrame, fragile: DataFrame) -> DataFrame:
+    """The fragile members that go even if all the others stay. Whatever this misses, later passes find.
 
-def _chain_of_losses(links: DataFrame, members: DataFrame) -> set[tuple[str, int]]:
-    """Users and movies that are sure to go, because each loss takes the next below its bound.
-
-    Such a chain would cost a pass over all links for every step. It is followed here in one go if the links between
-    members with little slack are few. Whatever this misses, later passes find.
+    A member without slack goes with any one of its partners. So a connected group of such members goes as a whole as
+    soon as one of them does, and a chain costs the logarithm of its length.
     """
-    fragile = materialize(members.where(F.col("slack") < _LITTLE_SLACK))
-    for side in reversed(_SIDES):
-        links = links.join(_of_side(fragile, side), f"{side}_id")
-    few = collect_if_small(links)
-    slack, partners = {}, defaultdict(list)
-    for link in [] if few is None else few.to_pylist():
-        user, movie = ("user", link["user_id"]), ("movie", link["movie_id"])
-        slack |= {user: link["user_slack"], movie: link["movie_slack"]}
-        partners[user].append(movie)
-        partners[movie].append(user)
-
-    falling = [member for member, spare in slack.items() if spare < 0]
-    while falling:
-        for partner in partners[falling.pop()]:
-            slack[partner] -= 1
-            if slack[partner] == -1:
-                falling.append(partner)
-    return {member for member, spare in slack.items() if spare < 0}
+    standing, edges = fragile, materialize(_join_ends(core, fragile, "left_semi").selectExpr(*_ENDS))
+    while not standing.where("slack < 0").isEmpty():
+        tight = standing.where("slack <= 0")
+        groups = relabel(tight.withColumn("label", F.col("node")), label_components(_among(edges, tight)))
+        doomed = groups.where("slack < 0").select("label").distinct()
+        falling = materialize(groups.join(doomed, "label", "left_semi").select("node"))
+        hits = edges.selectExpr("stack(2, a, b, b, a) AS (node, partner)").join(falling, "node", "left_semi")
+        lost = hits.groupBy(F.col("partner").alias("node")).count()
+        left = standing.join(falling, "node", "left_anti")
+        weakened = left.join(lost, "node", "left").selectExpr("node", "slack - coalesce(count, 0) AS slack")
+        standing, edges = materialize_all(weakened, _among(edges, left))
+    return materialize(fragile.join(standing, "node", "left_anti"))

@@ -1,166 +1,91 @@
 """Movies that are alike because the same people like them.
 
-The shared fans of all movies are the product of the fan matrix with itself. It is computed exactly, tile by tile,
-and no row is ever made for a user's pair of movies:
+Only pairs that somebody likes together are ever counted, so the cost follows the likes and not the catalogue. Accounts
+that like very much are handled in two ways, both exact:
 
-1. Movies are dealt into blocks, and each user's liked movies become one list of bounded length per block.
-2. A task takes two blocks and a shard of the users, and counts into one dense tile of bounded size.
-3. The shards' tiles are added up, stripe by stripe, and only each movie's few contenders become rows.
-
-A user who likes much is spread over all tiles, and a movie that everyone likes over all shards. The busiest user is
-not even counted: a pair that needs two fans has another one too, so that user is added to the pairs that others make.
+* A user's movies are cut into lists of bounded length, and every two of those lists can go to a different task.
+* The few busiest accounts make no pairs at all. Each movie carries one bit per such account, which is added to the pairs
+  that others make. Of the pairs that only they make, a seed needs just those with the least liked movies.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.arrays import from_lists, places_in_runs, runs, ship_with_tasks
+from reelrank.functions.constants import constant
 from reelrank.operators.cleaning import fans
-from reelrank.operators.numbering import Numbering
 from reelrank.operators.ranking import top_per_group
+from reelrank.session import task_count
 from reelrank.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
-_FEWEST_BLOCKS = 4
-_STRIPES = 16
-_PAIRS_AT_ONCE = 1 << 14
-
-
-class _Grid(NamedTuple):
-    """Movie number ``n``, from 0, has slot ``n // n_blocks`` of block ``n % n_blocks``; a block has ``width`` slots.
-
-    The first ``n_bonus`` movies are those of the user who is not counted. Among them, and among the rest, the movies
-    with fewer fans come first.
-    """
-
-    n_blocks: int
-    width: int
-    n_shards: int
-    n_bonus: int
+_MOST_SPARED = 10
 
 
 def similar_movies(
-    ratings: DataFrame, k: int = 10, min_shared: int = 2, block_movies: int = 8192, shard_likes: int = 50_000_000
+    ratings: DataFrame, k: int = 10, min_shared: int = 2, list_movies: int = 500, n_spared: int = _MOST_SPARED
 ) -> DataFrame:
     """Each movie's ``k`` most similar ones among those with which it shares at least ``min_shared`` fans.
 
-    ``similarity`` is the shared fans over the fans of either; ties go to the smaller id. ``block_movies`` and
-    ``shard_likes`` size the tasks and never change the result.
+    ``similarity`` is the shared fans over the fans of either; ties go to the smaller id. Up to ``n_spared`` accounts
+    with more than ``list_movies`` likes are kept as bits. Neither number changes the result.
     """
+    if min(min_shared, list_movies) < 1 or not 0 <= n_spared <= _MOST_SPARED:
+        raise ValueError(f"min_shared and list_movies must be positive, and n_spared at most {_MOST_SPARED}")
     likes = materialize(fans(ratings))
-    per_user = likes.groupBy("user_id").count()
-    busiest, most_likes, n_likes = per_user.selectExpr("max_by(user_id, count)", "max(count)", "sum(count)").first()
-    spared = busiest if min_shared > 1 else None
-    likes = likes.withColumn("counted", ~F.col("user_id").eqNullSafe(spared))
-
-    per_movie = likes.groupBy("movie_id").agg(F.expr("int(every(counted)) AS no_bonus"), F.count("*").alias("n_fans"))
-    numbering = Numbering(materialize(per_movie), ["no_bonus", "n_fans", "movie_id"])
-    n_blocks = max(_FEWEST_BLOCKS, math.ceil(numbering.n_rows / block_movies))
-    grid = _Grid(
-        n_blocks=n_blocks,
-        width=_STRIPES * math.ceil(numbering.n_rows / (n_blocks * _STRIPES)),
-        n_shards=math.ceil((n_likes or 1) / shard_likes),
-        n_bonus=0 if spared is None else most_likes,
-    )
-    places = f"int((number - 1) % {n_blocks}) AS block", f"int((number - 1) div {n_blocks}) AS slot"
-    movies = materialize(numbering.numbered("number").selectExpr("movie_id", "n_fans", *places))
-
-    placed = likes.where("counted").join(movies, "movie_id")
-    lists = placed.groupBy("user_id", "block").agg(F.collect_list("slot").alias("slots"))
-    facing = lists.toDF("user_id", "seed_block", "seed_slots").join(lists, "user_id")
-    scored = (
-        _contenders(_count_tiles(facing, grid), grid, k, min_shared)
-        .join(movies.toDF("seed_movie_id", "seed_fans", "seed_block", "seed_slot"), ["seed_block", "seed_slot"])
-        .join(movies, ["block", "slot"])
-        .withColumn("similarity", F.expr("n_shared / (seed_fans + n_fans - n_shared)"))
-    )
-    best = top_per_group(scored, ["seed_movie_id"], [F.desc("similarity"), "movie_id"], k)
+    users = materialize(likes.groupBy("user_id").count())
+    busiest = users.where(F.col("count") > list_movies).orderBy(F.desc("count"), "user_id").take(n_spared)
+    place = F.array_position(constant([user.user_id for user in busiest], "array<long>"), F.col("user_id"))
+    bits = F.expr("bit_or(shiftright(shiftleft(1, int(place)), 1)) AS bits")
+    movies = materialize(likes.withColumn("place", place).groupBy("movie_id").agg(F.count("*").alias("n_fans"), bits))
+    movies = movies.where(F.col("n_fans") >= min_shared)
+
+    counted = users.where(place == 0).withColumn("n_lists", F.ceil(F.col("count") / list_movies))
+    best = _best(_counted_pairs(likes, counted, movies, min_shared), k)
+    if len(busiest) >= min_shared:
+        both = best.unionByName(_pairs_of_the_spared(movies, k, min_shared), allowMissingColumns=True)
+        best = _best(both.groupBy("seed_movie_id", "movie_id", "n_likes").agg(F.max("n_shared").alias("n_shared")), k)
     return best.select("seed_movie_id", "rank", "movie_id", "n_shared", "similarity")
 
 
-def _count_tiles(facing: DataFrame, grid: _Grid) -> DataFrame:
-    """The non-zero counts of every tile and shard, packed into one row per stripe of seeds."""
-    n_blocks, width, n_shards, _ = grid
-
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed_block, block = divmod(key[0].as_py() // n_shards, n_blocks)
-        tile = np.zeros(width * width, np.int32)
-        for batch in batches:
-            for cells in _cells(batch, width):
-                np.add.at(tile, cells, np.int32(1))
-        stripes = np.split(tile, _STRIPES)
-        filled = [np.flatnonzero(stripe > 0) for stripe in stripes]
-        yield pa.record_batch(
-            {
-                "seed_block": np.full(_STRIPES, seed_block, np.int32),
-                "block": np.full(_STRIPES, block, np.int32),
-                "stripe": np.arange(_STRIPES, dtype=np.int32),
-                "cells": [cells.astype(np.int32).tobytes() for cells in filled],
-                "counts": [stripe[cells].tobytes() for stripe, cells in zip(stripes, filled)],
-            }
-        )
-
-    n_tasks = min(n_blocks * n_blocks, 2 * facing.sparkSession.sparkContext.defaultParallelism) * n_shards
-    unit = F.expr(f"(bigint(seed_block) * {n_blocks} + block) * {n_shards} + pmod(xxhash64(user_id), {n_shards})")
-    units = facing.select(unit.alias("unit"), (unit % n_tasks).cast("int").alias("task"), "seed_slots", "slots")
-    grouped = units.repartitionById(n_tasks, "task").groupBy("unit", "task")
-    return grouped.applyInArrow(count, "seed_block int, block int, stripe int, cells binary, counts binary")
-
-
-def _cells(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    """The tile cells that a batch of users counts in, a bounded number at a time."""
-    seeds, n_seeds = from_lists(batch["seed_slots"])
-    slots, n_slots = from_lists(batch["slots"])
-    lengths = np.repeat(n_slots, n_seeds)
-    firsts = np.repeat(np.cumsum(n_slots) - n_slots, n_seeds)
-    for start, size in zip(*runs(np.cumsum(lengths) // _PAIRS_AT_ONCE)):
-        part = slice(start, start + size)
-        partners = slots[np.repeat(firsts[part], lengths[part]) + places_in_runs(lengths[part])]
-        yield np.repeat(seeds[part] * width, lengths[part]) + partners
-
-
-def _contenders(stripes: DataFrame, grid: _Grid, k: int, min_shared: int) -> DataFrame:
-    """Add up the shards, and keep the movies of each block that can be among a seed's best ``k``.
-
-    Of two movies that share equally many fans with a seed, the one with fewer fans is the more similar. So for every
-    count it is enough to keep the first ``k`` slots with the bonus and the first ``k`` without.
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """``n_likes`` is the sum of the two movies' fans."""
+    scored = pairs.withColumn("similarity", F.expr("n_shared / (n_likes - n_shared)"))
+    return top_per_group(scored, ["seed_movie_id"], [F.desc("similarity"), "movie_id"], k)
+
+
+def _counted_pairs(likes: DataFrame, users: DataFrame, movies: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that any of the ``users`` likes together, in both directions, with all their shared fans."""
+    part = F.pmod(F.xxhash64("movie_id"), "n_lists").alias("part")
+    described = likes.join(movies, "movie_id").join(users, "user_id")
+    lists = materialize(described.groupBy("user_id", part).agg(F.collect_list(F.struct(*movies.columns)).alias("own")))
+    facing = lists.join(lists.toDF("user_id", "other_part", "others"), "user_id")
+    n_pairs = users.selectExpr("bigint(sum(pow(count, 2)))").first()[0] or 0
+    counted = (
+        facing.repartition(task_count(likes.sparkSession, n_pairs), "user_id", "part", "other_part")
+        .selectExpr("inline(own) AS (a, a_fans, a_bits)", "others")
+        .selectExpr("a", "a_fans", "a_bits", "inline(others) AS (b, b_fans, b_bits)")
+        .where("a < b")
+        .groupBy("a", "b", F.expr("a_fans + b_fans AS n_likes"), F.expr("bit_count(a_bits & b_bits) AS n_spared"))
+        .agg(F.count("*").alias("n_counted"))
+        .withColumn("n_shared", F.expr("n_counted + n_spared"))
+        .where(F.col("n_shared") >= min_shared)
+    )
+    return counted.selectExpr("stack(2, a, b, b, a) AS (seed_movie_id, movie_id)", "n_likes", "n_shared")
+
+
+def _pairs_of_the_spared(movies: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The pairs that can be among a seed's best on the strength of the spared accounts alone.
+
+    Of the movies that share equally many of those with a seed, the one with fewer fans is the more similar. That holds
+    alike for all seeds with the same bits, and there are at most ``2 ** _MOST_SPARED`` different ones.
     """
-    n_blocks, width, _, n_bonus = grid
-    height = width // _STRIPES
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed_block, block, stripe = (part.as_py() for part in key)
-        total = np.zeros(height * width, np.int64)
-        for batch in batches:
-            for cells, counts in zip(batch["cells"], batch["counts"]):
-                total[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int32)
-        filled = np.flatnonzero(total > 0)
-        seed_slots, slots = np.divmod(filled + stripe * len(total), width)
-        seeds, movies = seed_slots * n_blocks + seed_block, slots * n_blocks + block
-        shared = total[filled] + (np.maximum(seeds, movies) < n_bonus)
-
-        enough = np.flatnonzero((shared >= min_shared) & (seeds != movies))
-        peers = (shared[enough] * width + seed_slots[enough]) * 2 + (movies[enough] < n_bonus)
-        order = np.argsort(peers, kind="stable")
-        kept = enough[order[places_in_runs(runs(peers[order])[1]) < k]]
-        yield pa.record_batch(
-            {
-                "seed_block": np.full(len(kept), seed_block, np.int32),
-                "seed_slot": seed_slots[kept].astype(np.int32),
-                "block": np.full(len(kept), block, np.int32),
-                "slot": slots[kept].astype(np.int32),
-                "n_shared": shared[kept],
-            }
-        )
-
-    grouped = stripes.groupBy("seed_block", "block", "stripe")
-    return grouped.applyInArrow(add_up, "seed_block int, seed_slot int, block int, slot int, n_shared long")
+    by_fans, liked = ["n_fans", "movie_id"], movies.where(F.bit_count("bits") >= min_shared)
+    firsts = materialize(top_per_group(liked, ["bits"], by_fans, k + 1))
+    kinds = constant([row.bits for row in firsts.where("rank = 1").collect()], "array<int>")
+    offers = firsts.withColumn("seed_bits", F.explode(kinds)).withColumn("n_shared", F.expr("bit_count(bits & seed_bits)"))
+    contenders = top_per_group(offers.where(F.col("n_shared") >= min_shared), ["seed_bits", "n_shared"], by_fans, k + 1)
+    paired = liked.toDF("seed_movie_id", "seed_fans", "seed_bits").join(materialize(contenders), "seed_bits")
+    return paired.where("movie_id != seed_movie_id").selectExpr(
+        "seed_movie_id", "movie_id", "seed_fans + n_fans AS n_likes", "bigint(n_shared) AS n_shared"
+    )

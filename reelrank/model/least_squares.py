@@ -79,6 +79,25 @@ def partial_sums(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.
     return pa.record_batch({"id": ids, "n_ratings": counts, "gram": to_blobs(halves)})
 
 
+def solutions(
+    ids: np.ndarray, counts: np.ndarray, grams: np.ndarray, regularisation: float, measured: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """A batch in the layout ``SOLUTIONS``, with the loss of the solutions or else of the vectors ``measured``."""
+    features = solve(grams, counts, regularisation)
+    vectors = features if measured is None else measured
+    residual = np.column_stack([vectors, -np.ones(len(ids))])
+    partner_lengths = np.trace(grams[:, :-1, :-1], axis1=1, axis2=2)
+    return pa.record_batch(
+        {
+            "id": ids,
+            "n_ratings": counts,
+            "features": to_lists(features),
+            "squared_error": (residual[:, None] @ grams @ residual[..., None]).ravel(),
+            "penalty": regularisation * (partner_lengths + counts * np.square(vectors).sum(axis=1)),
+        }
+    )
+
+
 def solve_sums(
     sums: DataFrame, settings: Settings, n_tasks: int | None = None, measured: Broadcast | None = None
 ) -> DataFrame:
@@ -89,23 +108,9 @@ def solve_sums(
     """
     rank, regularisation = settings.rank, settings.regularisation
 
-    def solutions(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.RecordBatch:
-        grams = _mirrored(halves, rank + 1)
-        vectors = features = solve(grams, counts, regularisation)
-        if measured is not None:
-            known_ids, matrix = measured.value
-            vectors = matrix[np.searchsorted(known_ids, ids)]
-        residual = np.column_stack([vectors, -np.ones(len(ids))])
-        partner_lengths = np.trace(grams[:, :-1, :-1], axis1=1, axis2=2)
-        return pa.record_batch(
-            {
-                "id": ids,
-                "n_ratings": counts,
-                "features": to_lists(features),
-                "squared_error": (residual[:, None] @ grams @ residual[..., None]).ravel(),
-                "penalty": regularisation * (partner_lengths + counts * np.square(vectors).sum(axis=1)),
-            }
-        )
+    def solved(ids: np.ndarray, counts: np.ndarray, halves: np.ndarray) -> pa.RecordBatch:
+        vectors = None if measured is None else measured.value[1][np.searchsorted(measured.value[0], ids)]
+        return solutions(ids, counts, _mirrored(halves, rank + 1), regularisation, vectors)
 
     def add_and_solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last id of a batch may go on in the next, so its sum is held back.
@@ -119,11 +124,11 @@ def solve_sums(
                 counts[:1] += held[1]
                 halves[:1] += held[2]
             elif held:
-                yield solutions(*held)
-            yield solutions(ids[:-1], counts[:-1], halves[:-1])
+                yield solved(*held)
+            yield solved(ids[:-1], counts[:-1], halves[:-1])
             held = ids[-1:], counts[-1:], halves[-1:]
         if held:
-            yield solutions(*held)
+            yield solved(*held)
 
     gathered = sums.repartition(n_tasks, "id") if n_tasks else sums.repartition("id")
     return gathered.sortWithinPartitions("id").mapInArrow(add_and_solve, SOLUTIONS)

@@ -6,13 +6,15 @@ model. Here repeats are first reduced to one weighted link per pair.
 
 A sweep solves for the users given the movies, then for the movies given those users. While the movie vectors are few
 enough to broadcast, which is checked, the links stay where they are and a sweep shuffles just one sum per movie and
-task. Beyond that, each half of a sweep is a join. Either way a sweep is a job of its own, so lineage never grows.
+task. Beyond that, the links stay too, and each vector is sent once to every block of them that needs it. Either way a
+sweep is a job of its own, so lineage never grows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import ExitStack, closing
 from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
@@ -38,6 +40,7 @@ from reelrank.model.least_squares import (
     upper_halves,
 )
 from reelrank.model.link_blocks import LinkBlocks, Links, prepared_links
+from reelrank.model.routed_links import RoutedLinks
 from reelrank.model.scoring import to_block
 from reelrank.model.search import share
 from reelrank.operators.graph import rating_links
@@ -62,10 +65,9 @@ class Progress(NamedTuple):
 
 
 class _Sweep(NamedTuple):
-    """The loss between the two halves of a sweep, and the sweep's vectors, which become tables only when asked for."""
+    """The squared error and penalty between the two halves of a sweep, and its vectors, each made when asked for."""
 
-    squared_error: float
-    penalty: float
+    loss: Callable[[], tuple[float, float]]
     movies_before: Callable[[], DataFrame]
     users: Callable[[], DataFrame]
     movies_after: Callable[[], DataFrame]
@@ -132,9 +134,12 @@ def refine_model(
     used = scored.select("user_id", "movie_id", "n_ratings", "total")
     movies = solve_side(used, model.users, "movie_id", settings)
     history = [progress(0, *first_loss)]
-    with prepared_links(used, used, half_size(settings.rank)) as links:
-        for sweep in islice(_sweeps(links, movies, settings), sweeps):
-            history.append(progress(len(history), sweep.squared_error, sweep.penalty))
+    with (
+        prepared_links(used, used, half_size(settings.rank)) as links,
+        closing(_sweeps(links, movies, settings)) as all_sweeps,
+    ):
+        for sweep in islice(all_sweeps, sweeps):
+            history.append(progress(len(history), *sweep.loss()))
         users = _updated(model.users, sweep.users(), "user_id")
         return _save(users, _updated(model.movies, sweep.movies_before(), "movie_id"), settings, folder), history
 
@@ -150,19 +155,20 @@ def fold_in(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
 
 
 def _fit(
-    links: LinkBlocks | DataFrame, settings: Settings, folder: str | None = None, start: FactorModel | None = None
+    links: LinkBlocks | RoutedLinks, settings: Settings, folder: str | None = None, start: FactorModel | None = None
 ) -> FactorModel:
     if isinstance(links, LinkBlocks):
         rated = links.spark.createDataFrame(pa.table({"movie_id": links.movie_ids}))
     else:
-        rated = links.select("movie_id").distinct()
+        rated = links.movies.routes.selectExpr("id AS movie_id").distinct()
     noise = f"{_START_NOISE}D * xxhash64({settings.seed}, movie_id, place) / pow(2, 63)"
     drawn = F.expr(f"transform(sequence(1, {settings.rank}), place -> (1 + {noise}) / sqrt({settings.rank}))")
     movies = rated.withColumn("features", drawn)
     if start is not None:
         movies = _updated(movies, start.movies, "movie_id")
-    last = next(islice(_sweeps(links, movies, settings), settings.iterations - 1, None))
-    return _save(last.users(), last.movies_after(), settings, folder)
+    with closing(_sweeps(links, movies, settings)) as sweeps:
+        last = next(islice(sweeps, settings.iterations - 1, None))
+        return _save(last.users(), last.movies_after(), settings, folder)
 
 
 def _updated(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -175,38 +181,52 @@ def _save(users: DataFrame, movies: DataFrame, settings: Settings, folder: str |
     return save_model(FactorModel(users, movies, settings), folder, overwrite=True)
 
 
-def _sweeps(links: LinkBlocks | DataFrame, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
-    """Sweep after sweep, starting from the given movie vectors."""
-    return (_broadcast_sweeps if isinstance(links, LinkBlocks) else _join_sweeps)(links, movies, settings)
+def _sweeps(links: LinkBlocks | RoutedLinks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
+    """Sweep after sweep, starting from the given movie vectors. Once this is closed, their results are gone."""
+    return (_broadcast_sweeps if isinstance(links, LinkBlocks) else _routed_sweeps)(links, movies, settings)
 
 
-def _join_sweeps(links: DataFrame, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
-    before = materialize(movies)
+def _routed_sweeps(links: RoutedLinks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
+    before = materialize(movies.selectExpr("movie_id AS id", "features"))
+    parcels = links.movies.send(before)
     while True:
-        users = materialize(solve_side(links, before, "user_id", settings))
-        after = materialize(solve_side(links, users, "movie_id", settings))
-        loss = users.selectExpr("sum(squared_error)", "sum(penalty)").first()
-        yield _Sweep(*loss, *(partial(table.select, table.columns[0], "features") for table in (before, users, after)))
+        users, parcels = links.users.solve(parcels, settings)
+        after, parcels = links.movies.solve(parcels, settings)
+        tables = (before, "movie_id"), (users, "user_id"), (after, "movie_id")
+        yield _Sweep(
+            users.selectExpr("sum(squared_error)", "sum(penalty)").first,
+            *(partial(table.selectExpr, f"id AS {key}", "features") for table, key in tables),
+        )
         before = after
 
 
-def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings) -> Iterator[_Sweep]:
+def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
     """User vectors exist only inside the tasks, until the last sweep's are asked for."""
-    before = share(links.spark, to_block(movies.selectExpr("movie_id AS id", "features").toArrow()))
     n_solvers = max(1, min(links.n_tasks, len(links.movie_ids) // _FEWEST_SOLVER_MOVIES))
-    while True:
-        sums = links.map(partial(_movie_sums, before, settings.regularisation), PARTIAL_SUMS)
-        solved = solve_sums(sums, settings, n_solvers, measured=before).toArrow()
-        after = share(links.spark, to_block(solved))
-        users = partial(_user_rows, before, settings.regularisation)
-        yield _Sweep(
-            math.fsum(solved["squared_error"].to_numpy()),
-            math.fsum(solved["penalty"].to_numpy()),
-            partial(_movie_table, links.spark, before),
-            partial(links.map, users, "user_id long, features array<double>"),
-            partial(_movie_table, links.spark, after),
-        )
-        before = after
+    with ExitStack() as broadcasts:
+
+        def shared(vectors: pa.Table) -> Broadcast:
+            broadcast = share(links.spark, to_block(vectors))
+            broadcasts.callback(broadcast.destroy)
+            return broadcast
+
+        before = shared(movies.selectExpr("movie_id AS id", "features").toArrow())
+        while True:
+            sums = links.map(partial(_movie_sums, before, settings.regularisation), PARTIAL_SUMS)
+            solved = solve_sums(sums, settings, n_solvers, measured=before).toArrow()
+            after = shared(solved)
+            users = partial(_user_rows, before, settings.regularisation)
+            yield _Sweep(
+                partial(_loss, solved),
+                partial(_movie_table, links.spark, before),
+                partial(links.map, users, "user_id long, features array<double>"),
+                partial(_movie_table, links.spark, after),
+            )
+            before = after
+
+
+def _loss(solved: pa.Table) -> tuple[float, float]:
+    return math.fsum(solved["squared_error"].to_numpy()), math.fsum(solved["penalty"].to_numpy())
 
 
 def _movie_table(spark: SparkSession, movies: Broadcast) -> DataFrame:

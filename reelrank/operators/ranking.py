@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this common denominator, the points of billions of lists add up within a long.
-_LARGEST_DENOMINATOR = 1 << 28
+from reelrank.functions.constants import constant
+
+_POINT_DIGITS = 38
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -32,15 +33,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def fuse_ranks(lists: DataFrame, group: Sequence[str], position: str, depth: int) -> DataFrame:
     """Score each movie of a group by the sum of 1/position over the lists, of up to ``depth`` movies, that hold it.
 
-    The fractions are added as whole numbers over a common denominator. Equal sums thus give equal ``score`` values in
-    whatever order they are added. Lists too long for that get scores cut to nine decimals. ``n_lists`` counts lists.
+    The fractions are added exactly, as whole ``points`` over a common denominator, and ``score`` is their quotient.
+    Points that need more than 38 digits are an error, as they are for any depth beyond 88. ``n_lists`` counts lists.
     """
     denominator = math.lcm(*range(1, depth + 1))
-    if denominator <= _LARGEST_DENOMINATOR:
-        score = F.expr(f"sum({denominator} div {position}) / {denominator}")
-    else:
-        score = F.expr(f"round(sum(1 / {position}), 9)")
-    return lists.groupBy(*group, "movie_id").agg(score.alias("score"), F.count("*").alias("n_lists"))
+    too_large = f"The exact scores of lists of {depth} movies need more than {_POINT_DIGITS} digits"
+    if denominator >= 10**_POINT_DIGITS:
+        raise ValueError(too_large)
+    worth = constant([denominator // place for place in range(1, depth + 1)], f"array<decimal({_POINT_DIGITS}, 0)>")
+    points = F.coalesce(F.try_sum(F.element_at(worth, F.col(position))), F.raise_error(too_large))
+    fused = lists.groupBy(*group, "movie_id").agg(points.alias("points"), F.count("*").alias("n_lists"))
+    return fused.withColumn("score", F.col("points").cast("double") / float(denominator))
 
 
 def exclude_seed(scores: DataFrame) -> DataFrame:
@@ -49,8 +52,8 @@ def exclude_seed(scores: DataFrame) -> DataFrame:
 
 
 def rank_scores(scores: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` best scored movies of each group; ties go to the smaller id."""
-    return top_per_group(scores, group, [F.desc("score"), "movie_id"], k)
+    """The ``k`` best movies of each group by their exact points, which are dropped. Ties go to the smaller id."""
+    return top_per_group(scores, group, [F.desc("points"), "movie_id"], k).drop("points")
 
 
 def ids_by_rank(item: str = "movie_id") -> Column:

@@ -16,6 +16,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NAN = rf'\G((?:[^"N]++|{_STRING})*+)NaN'
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _MAY_HAVE_FRACTION = r":\s*+-?\d++[.eE]"
+_NO_BRACE = rf'{_STRING}|[^{{}}"]++'
 
 
 def encode_json(fields: Sequence[str]) -> Column:
@@ -24,14 +25,25 @@ def encode_json(fields: Sequence[str]) -> Column:
 
 
 def payload_text(payload: str = "payload") -> Column:
-    """Message bytes as standard JSON text, or null if they do not even end like an object.
+    """Message bytes as standard JSON text, or null unless they end where their first object does.
 
     Senders written in Python emit a bare ``NaN`` for missing text. It becomes ``null`` here, because once parsed it
     could no longer be told from a title that really reads "NaN".
     """
     text = F.col(payload).cast("string")
     standard = F.when(text.contains("NaN"), F.regexp_replace(text, _NEXT_NAN, "$1null")).otherwise(text)
-    return F.when(text.endswith("}") | text.rlike(r"\}\s++\z"), standard)
+    return F.when((text.endswith("}") | text.rlike(r"\}\s++\z")) & ~_closes_early(text), standard)
+
+
+def _closes_early(text: Column) -> Column:
+    """Whether the outermost brace is closed before the last one. The parser would stop there and ignore the rest."""
+
+    def nest(depth: Column, brace: Column) -> Column:
+        return F.when(depth == 0, depth).when(brace == "{", depth + 1).otherwise(depth - 1)
+
+    inner_braces = F.regexp_extract_all(F.regexp_replace(text, _NO_BRACE, ""), F.lit("(?<=.).(?=.)"), 0)
+    has_several = F.substring_index(text, "}", 2) != text
+    return has_several & (F.aggregate(inner_braces, F.lit(1), nest) == 0)
 
 
 def decode_json(text: Column, schema: StructType) -> Column:

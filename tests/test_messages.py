@@ -61,8 +61,12 @@ def test_fields_are_decoded_one_by_one_and_cut_off_payloads_not_at_all(spark, ca
 
 
 def test_only_white_space_may_follow_the_object(spark):
-    messages = small_table(spark, [[b'{"user_id": 1} \r\n'], [b'{"user_id": 2} oops']], "payload binary")
-    assert [row.user_id for row in USERS.decode(messages).collect()] == [1, None]
+    whole = ['{"user_id": 1} \r\n', '{"a": {"b": {}}, "c": [{}], "user_id": 1}', r'{"a": "}\"}{", "user_id": 1}']
+    trailed = [start + rest for start in whole for rest in (" oops", '{"user_id": 9}', " oops}", "}", '"}', ',"a":{}}')]
+    payloads = [(offset, text.encode()) for offset, text in enumerate(whole + trailed)]
+    messages = small_table(spark, payloads, "msg_offset long, payload binary")
+    assert [row.user_id for row in USERS.decode(messages).collect()] == [1] * len(whole) + [None] * len(trailed)
+    assert sorted(rows_of(USERS.faults(messages))) == [(*row, "not_object") for row in payloads[len(whole) :]]
 
 
 def test_a_very_long_payload_is_decoded_whole(spark):

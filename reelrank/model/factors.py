@@ -141,3 +141,10 @@ def load_model(spark: SparkSession, folder: str) -> FactorModel:
     if storage.exists(spark, path := f"{folder}/{_SETTINGS_FILE}"):
         settings = Settings(**json.loads(storage.read_text(spark, path)))
     return FactorModel(*(tables.read(name, schema) for name, schema in _TABLES.items()), settings)
+
+
+def load_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The users of a stored model, for jobs that can do without its movies."""
+    if storage.exists(spark, f"{folder}/userFactors"):
+        return load_model(spark, folder).users
+    return Tables(spark, folder).read("user_factors", schemas.USER_FACTORS)

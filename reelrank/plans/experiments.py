@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_valid
 from reelrank.model.cold_start import fit_cold_start
 from reelrank.model.evaluation import evaluate, list_overlap, ranking_metrics
-from reelrank.model.factors import MODEL, FactorModel, Settings, load_model, save_model, vacant
+from reelrank.model.factors import MODEL, FactorModel, Settings, load_model, load_user_vectors, save_model, vacant
 from reelrank.model.offsets import rating_offsets
 from reelrank.model.training import fit_model, fit_models, refine_model
 from reelrank.operators import splits
@@ -124,7 +124,7 @@ def bias_baseline(spark: SparkSession, data_dir: str, *, sweeps: int = 10, dampi
 
 def train_cold_start_model(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Predict the ratings of users whom the saved model lacks from demographics and genres, as learnt from the rest."""
-    tables, known = Tables(spark, data_dir), load_model(spark, model_dir or data_dir).users
+    tables, known = Tables(spark, data_dir), load_user_vectors(spark, model_dir or data_dir)
     valid = tables.ratings.where(is_valid()).drop("unix_timestamp")
     train, test = (valid.join(known, "user_id", how).select(valid.columns) for how in ("left_semi", "left_anti"))
     return fit_cold_start(train, tables.users, tables.catalog).predict(test)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.model import recommending
 from reelrank.model.approximate import near_neighbours, nearly_best_movies
-from reelrank.model.factors import FactorModel, load_model
+from reelrank.model.factors import FactorModel, load_model, load_user_vectors
+from reelrank.model.search import Vectors
 from reelrank.model.segments import taste_segments
 from reelrank.model.training import fold_in
 from reelrank.operators.catalog import with_titles
@@ -129,7 +130,7 @@ def approx_similar_users(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 5, recall: float = 0.9
 ) -> DataFrame:
     """Find look-alikes for every user by the distance of their vectors, without comparing all pairs."""
-    found = near_neighbours(load_model(spark, model_dir or data_dir).user_vectors, k, recall)
+    found = near_neighbours(Vectors(load_user_vectors(spark, model_dir or data_dir), "user_id"), k, recall)
     return found.selectExpr("query_id AS user_id", "rank", "target_id AS neighbour_id", "sqrt(abs(score)) AS distance")
 
 
@@ -137,4 +138,4 @@ def user_taste_segments(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = 8, seed: int = 42
 ) -> DataFrame:
     """Group the model's users into audiences of like taste."""
-    return taste_segments(load_model(spark, model_dir or data_dir).users, k, seed)
+    return taste_segments(load_user_vectors(spark, model_dir or data_dir), k, seed)

@@ -1,5 +1,6 @@
 """What has to hold for the jobs to work on a cluster: the shape of their plans, and surviving lost executors."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -7,16 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.model import training
+from reelrank.model import routed_links, training
 from reelrank.model.factors import Settings, load_model
 from reelrank.operators.catalog import combine
 from reelrank.operators.splits import user_ordinal
-from reelrank.plans import assessment, delivery, reports, splitting
+from reelrank.plans import assessment, delivery, reports, serving, splitting
 from reelrank.session import BLOCK_ROWS
 from reelrank.sources import storage
 from reelrank.sources.tables import Tables
 from tests.comparing import vectors_of
 from tests.conftest import NOTHING_IS_SMALL
+from tests.odd_tables import odd_tables, write_tables
 
 
 def plan_of(result):
@@ -108,6 +110,26 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, odd_dir, monkeypatc
     np.testing.assert_allclose([disturbed[user] for user in undisturbed], list(undisturbed.values()), atol=1e-6)
 
 
+def test_a_fit_leaves_no_broadcast_files_behind(spark, odd_dir):
+    before = set(os.listdir(spark.sparkContext._temp_dir))
+    training.fit_model(Tables(spark, odd_dir).ratings, Settings(rank=3, iterations=3))
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= before
+
+
+def test_a_large_catalogue_shuffles_only_vectors_in_a_sweep(spark, odd_dir, configure, monkeypatch):
+    configure(NOTHING_IS_SMALL)
+    plans, store = [], routed_links.materialize
+    monkeypatch.setattr(routed_links, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    training.fit_model(Tables(spark, odd_dir).ratings, Settings(rank=3, iterations=1))
+    above_links = [plan.partition("InMemoryTableScan")[0] for plan in plans if "FlatMapCoGroupsInArrow" in plan]
+    assert len(above_links) == 2 and not any("Exchange" in plan for plan in above_links)
+
+
+@pytest.mark.parametrize("job", [serving.approx_similar_users, serving.user_taste_segments])
+def test_jobs_about_users_need_no_movie_vectors(spark, tmp_path, job):
+    assert not job(spark, write_tables({"user_factors": odd_tables()["user_factors"]}, tmp_path)).isEmpty()
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     (tmp_path / "someone else's").mkdir()

@@ -37,7 +37,8 @@ class SearchIndexes:
     """Existing Elasticsearch indexes; a missing one fails the job and is not made up with a guessed mapping.
 
     Documents have no id, so a batch that is replayed after a failure is indexed again. ``options`` go to the
-    connector; ``es.mapping.id`` there makes replays harmless where rows have a key.
+    connector; ``es.mapping.id`` there makes replays harmless where rows have a key. Only ``nodes`` are contacted, as a
+    cluster in a container or behind a proxy needs, unless ``es.nodes.wan.only`` is set to ``false``.
     """
 
     nodes: str
@@ -46,7 +47,8 @@ class SearchIndexes:
     FORMAT = "org.elasticsearch.spark.sql"
 
     def connection(self, index: str) -> dict[str, str]:
-        return {"es.nodes": self.nodes, **self.options, "es.resource": index, "es.index.auto.create": "false"}
+        address = {"es.nodes": self.nodes, "es.nodes.wan.only": "true"}
+        return {**address, **self.options, "es.resource": index, "es.index.auto.create": "false"}
 
     def writer(self, rows: DataFrame, index: str) -> DataStreamWriter:
         return rows.writeStream.format(self.FORMAT).options(**self.connection(index))

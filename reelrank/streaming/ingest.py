@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_valid
 from reelrank.operators.catalog import combine, with_attributes, with_release_dates
 from reelrank.operators.hot_keys import first_occurrences
-from reelrank.sources.storage import union_all
+from reelrank.sources.storage import small_table, union_all
 from reelrank.sources.tables import Output, Tables
 from reelrank.sources.topics import FolderTopics, log_name, to_messages
 from reelrank.streaming.indexes import FolderIndexes, SearchIndexes
@@ -49,14 +49,23 @@ def stream_combined_ingest(
 
 
 def run_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Feed(), preview_rows: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Feed(),
+    preview_rows: int = 0,
+    audit: bool = False,
 ) -> DataFrame:
-    """Run all four ingest routes together, each from its own checkpoint, and describe the indexes.
+    """Run all four ingest routes together, each from its own checkpoint, and report what they added.
 
-    ``n_blank`` counts the rows of unreadable messages, ``n_distinct`` the different rows and ``n_added_last`` the rows
-    that this run added. A failure of any route fails the run. ``preview_rows`` also prints the start of each batch.
+    Of the ``n_added`` rows, ``n_blank`` come from unreadable messages. A failure of any route fails the run.
+    ``preview_rows`` also prints the start of each batch. An ``audit`` reads the whole indexes back and describes them
+    instead: their rows, the blank and the different ones among them, and as ``n_added_last`` those of this run.
     """
-    return _ingest_all(StreamRun(spark, data_dir, output_dir, feed), preview_rows)
+    run = StreamRun(spark, data_dir, output_dir, feed)
+    added = _ingest_all(run, preview_rows)
+    return union_all(_audit(run, route.index) for route in ROUTES) if audit else added
 
 
 def stream_broker_to_search_index(
@@ -69,7 +78,7 @@ def stream_broker_to_search_index(
     search_options: Mapping[str, str] | None = None,
     preview_rows: int = 0,
 ) -> DataFrame:
-    """Run all four ingest routes into indexes that exist already, and describe them. No index is ever created.
+    """Run all four ingest routes into indexes that exist already, and report what they added. None is ever created.
 
     The indexes are those of the Elasticsearch ``search_nodes``, or else folders in the output folder.
     """
@@ -155,26 +164,33 @@ def _ingest(run: StreamRun, route: Route) -> DataFrame:
 
 
 def _ingest_all(run: StreamRun, preview_rows: int) -> DataFrame:
+    """The figures are taken as the rows pass, so no index is read."""
     with run:
-        streams = {route.index: run.rows(route) for route in ROUTES}
-        n_before = {index: run.indexes.read(run.spark, index, rows.schema).count() for index, rows in streams.items()}
-        for index, rows in streams.items():
-            run.append(rows, index)
+        for route in ROUTES:
+            rows = run.rows(route)
+            figures = F.count("*").alias("n_added"), F.count_if(_is_blank(rows)).alias("n_blank")
+            run.append(rows.observe(route.index, *figures), route.index)
             if preview_rows:
-                run.preview(rows, f"{index}_preview", preview_rows)
-    return union_all(_describe(run.stored(index), index, n_rows) for index, n_rows in n_before.items())
+                run.preview(rows, f"{route.index}_preview", preview_rows)
+    added = [(route.index, *(run.observed[route.index][name] for name in ("n_added", "n_blank"))) for route in ROUTES]
+    return small_table(run.spark, added, "index_name string, n_added long, n_blank long")
+
+
+def _is_blank(rows: DataFrame) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NULL" for name in rows.columns))
 
 
-def _describe(rows: DataFrame, index: str, n_before: int) -> DataFrame:
-    blank = " AND ".join(f"{name} IS NULL" for name in rows.columns)
+def _audit(run: StreamRun, index: str) -> DataFrame:
+    rows = run.stored(index)
     return (
         rows.groupBy(rows.columns)
         .count()
+        .withColumn("is_blank", _is_blank(rows))
         .selectExpr(
             f"'{index}' AS index_name",
             "coalesce(sum(count), 0) AS n_rows",
-            f"coalesce(sum(count) FILTER (WHERE {blank}), 0) AS n_blank",
+            "coalesce(sum(count) FILTER (WHERE is_blank), 0) AS n_blank",
             "count(*) AS n_distinct",
-            f"coalesce(sum(count), 0) - {n_before} AS n_added_last",
+            f"bigint({run.observed[index]['n_added']}) AS n_added_last",
         )
     )

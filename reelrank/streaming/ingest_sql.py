@@ -24,7 +24,7 @@ _INDEXES = {
     "ratings_index": STREAM_RATINGS_INGEST,
     "combined_collection_index": STREAM_COMBINED_INGEST,
 }
-RUN_INGEST = " UNION ALL ".join(
+INDEX_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS index_name, count(*) AS n_rows,
            (SELECT count(*) FROM ({rows}) WHERE COLUMNS(*) IS NULL) AS n_blank,
@@ -33,6 +33,8 @@ RUN_INGEST = " UNION ALL ".join(
     for name, rows in _INDEXES.items()
 )
 
+RUN_INGEST = f"SELECT index_name, n_rows AS n_added, n_blank FROM ({INDEX_AUDIT})"
+
 TABLES_TO_COMBINED_INDEX = f"SELECT {_COMBINED_FIELDS} FROM {COMBINED}"
 
 STREAM_FAN_OUT = f"""

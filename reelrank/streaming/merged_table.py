@@ -31,6 +31,7 @@ class MergedTable:
     or a sum does. A batch then writes only its own rows, however large the table, and :meth:`read` merges the parts.
     When the parts grow many, the recent ones of like size are rewritten as one, so that a row is rewritten only a
     logarithmic number of times. A part counts once its marker is written, and a batch that has a part is skipped.
+    The marker names the stream, because batch numbers mean nothing to one that starts from another checkpoint.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, max_parts: int = 12):
@@ -45,9 +46,13 @@ class MergedTable:
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch has been merged. Only the last one can come again, unless the checkpoint was lost."""
-        last_batch = max((part.last for part in self._parts()), default=_SEED_STEP) - 1
+        newest = max(self._parts(), default=_Part(_SEED_STEP, _SEED_STEP))
+        last_batch = newest.last - 1
         if batch_id < last_batch:
             raise RuntimeError(f"{self.path} holds batch {last_batch}, but its stream is at batch {batch_id}")
+        writer = storage.read_text(self._spark, f"{self._folder(newest)}/_DONE") if last_batch >= 0 else ""
+        if writer not in ("", self._stream_id()):
+            raise RuntimeError(f"{self.path} was filled by stream {writer}, whose checkpoint this one does not have")
         return batch_id == last_batch
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -62,15 +67,28 @@ class MergedTable:
         parts = self._parts()
         return self._merge(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
+    def superseded(self) -> list[str]:
+        """The folders of finished parts that a larger one has replaced, and that no new reader will open.
+
+        A run removes only those that it made itself. The others are for the owner of the storage to expire.
+        """
+        return [self._folder(part) for part in sorted(set(self._finished()) - set(self._parts()))]
+
+    def _stream_id(self) -> str:
+        """The id that the calling stream keeps in its checkpoint; empty outside a stream."""
+        return self._spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+    def _finished(self) -> list[_Part]:
+        markers = storage.matching(self._spark, f"{self.path}/steps-*/_DONE")
+        return [_Part(*map(int, _PART_NAME.search(marker).groups())) for marker in markers]
+
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/steps-{part.first:09d}-{part.last:09d}"
 
     def _parts(self) -> list[_Part]:
         """The finished parts that no larger one has replaced, oldest first."""
-        markers = storage.matching(self._spark, f"{self.path}/steps-*/_DONE")
-        found = [_Part(*map(int, _PART_NAME.search(marker).groups())) for marker in markers]
         current = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+        for part in sorted(self._finished(), key=lambda part: (part.first, -part.last)):
             if not current or part.last > current[-1].last:
                 current.append(part)
         return current
@@ -81,7 +99,7 @@ class MergedTable:
     def _write(self, rows: DataFrame, part: _Part) -> None:
         folder = self._own.make(self._folder(part))
         self._merge(rows.to(self._schema)).to(self._schema).write.mode("overwrite").parquet(folder)
-        storage.write_text(self._spark, f"{folder}/_DONE", "")
+        storage.write_text(self._spark, f"{folder}/_DONE", self._stream_id())
 
     def _compact(self, parts: list[_Part]) -> None:
         # Parts that were replaced last time go only now, which gave their readers time to finish.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -55,6 +56,9 @@ class StreamRun:
         self._topics = KafkaTopics(feed.brokers, feed.options) if feed.brokers else FolderTopics(data_dir, feed.options)
         self._queries: list[tuple[StreamingQuery, bool]] = []
         self._index_schemas: dict[str, StructType] = {}
+        # The sums of the named ``observe`` metrics over the batches of this run, and the last batch counted in them.
+        self.observed: defaultdict[str, Counter] = defaultdict(Counter)
+        self._last_observed: dict[str, int] = {}
 
     def __enter__(self) -> StreamRun:
         return self
@@ -106,6 +110,7 @@ class StreamRun:
             for query, essential in self._queries:
                 if essential and query not in running:
                     query.awaitTermination()
+            self._add_up_metrics()
             if not running:
                 return
             with suppress(StreamingQueryException):
@@ -115,6 +120,15 @@ class StreamRun:
         for query, _ in self._queries:
             query.stop()
 
+    def _add_up_metrics(self) -> None:
+        """A query remembers only its recent batches, so this is done while waiting."""
+        for query, _ in self._queries:
+            for progress in query.recentProgress:
+                for name, metrics in progress.observedMetrics.items():
+                    if progress.batchId > self._last_observed.get(name, -1):
+                        self._last_observed[name] = progress.batchId
+                        self.observed[name].update(metrics.asDict())
+
     def _start(self, writer: DataStreamWriter, name: str, essential: bool = True) -> StreamingQuery:
         trigger = {"processingTime": self.feed.every} if self.feed.every else {"availableNow": True}
         checkpoint = self.output.path(f"checkpoints/{name}")

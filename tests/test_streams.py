@@ -1,5 +1,7 @@
 """Streams give the same result however their messages are batched, and whenever they are stopped."""
 
+import json
+import shutil
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reelrank import schemas
 from reelrank.model.factors import Settings, load_model
 from reelrank.model.recommending import answer_table
 from reelrank.sources.storage import exists, small_table
@@ -16,7 +19,7 @@ from reelrank.streaming.routes import RATINGS, ROUTES, USERS
 from reelrank.streaming.routes_sql import TIMELY_MESSAGES, VALID_MESSAGES
 from reelrank.streaming.runner import Feed, StreamRun
 from tests.comparing import assert_matches_sql, query, rows_of, sql_of
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, table, write_tables
 
 APPENDING = [
     ingest.stream_message_quarantine,
@@ -82,11 +85,18 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, arri
 
 def test_all_routes_resume_together(spark, odd_dir, arrive, tmp_path):
     output = str(tmp_path / "output")
-    first = {row.index_name: row.n_rows for row in ingest.run_ingest(spark, arrive(0), output).collect()}
-    data, whole = arrive(1), sorted(query(odd_dir, ingest_sql.RUN_INGEST))
+    first = {row.index_name: row.n_added for row in ingest.run_ingest(spark, arrive(0), output).collect()}
+    data, whole = arrive(1), sorted(query(odd_dir, ingest_sql.INDEX_AUDIT))
     rest = [(*row[:4], row[1] - first[row[0]]) for row in whole]
-    assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == rest
-    assert sorted(rows_of(ingest.run_ingest(spark, data, output))) == [(*row[:4], 0) for row in whole]
+    assert sorted(rows_of(ingest.run_ingest(spark, data, output, audit=True))) == rest
+    assert sorted(rows_of(ingest.run_ingest(spark, data, output, audit=True))) == [(*row[:4], 0) for row in whole]
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, arrive, tmp_path):
+    upserts.stream_users_upsert(spark, arrive(0), str(tmp_path / "old"))
+    shutil.copytree(tmp_path / "old" / "current_users", tmp_path / "new" / "current_users")
+    with pytest.raises(StreamingQueryException, match="whose checkpoint"):
+        upserts.stream_users_upsert(spark, arrive(1), str(tmp_path / "new"))
 
 
 def test_each_route_can_have_a_console_preview(spark, odd_dir, tmp_path):
@@ -111,7 +121,7 @@ def test_missing_indexes_are_refused_and_not_created(spark, odd_dir, tmp_path):
 
     (tmp_path / ROUTES[-1].index).mkdir()
     found = rows_of(ingest.stream_broker_to_search_index(spark, odd_dir, str(tmp_path)))
-    assert {row[:4] for row in found} == {row[:4] for row in query(odd_dir, ingest_sql.RUN_INGEST)}
+    assert sorted(found) == sorted(query(odd_dir, ingest_sql.RUN_INGEST))
 
 
 @pytest.mark.parametrize("preview_rows", [0, "no number"])
@@ -143,6 +153,9 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_p
     assert earlier_run < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 6
     with pytest.raises(RuntimeError, match="its stream is at batch 0"):
         table.holds(0)
+    needed = open_table().read().inputFiles()
+    unneeded = {str(folder) for folder in tmp_path.iterdir() if not any(str(folder) in file for file in needed)}
+    assert set(open_table().superseded()) == unneeded != set()
 
 
 def test_searches_switch_to_a_new_model_without_a_stop(spark, arrive):
@@ -174,3 +187,18 @@ def test_rolling_retraining_resumes_after_a_crash_while_answering(spark, arrive,
         searches.stream_rolling_retrain(spark, arrive(0), **options)
     answers = searches.stream_rolling_retrain(spark, arrive(1, ["search_requests"]), **options).collect()
     assert sorted((row.request_id, row.model_version) for row in answers) == [(number, 1) for number in range(80)]
+
+
+def test_a_single_new_rating_is_stored_but_causes_no_refit(spark, arrive, tmp_path):
+    def send(n_ratings, **schedule):
+        payloads = [json.dumps({"user_id": 9000 + n, "movie_id": 7, "rating": 3}).encode() for n in range(n_ratings)]
+        messages = table(schemas.TOPIC, [(n, None, payload) for n, payload in enumerate(payloads)])
+        data = write_tables({"ratings_topic": messages}, tmp_path / "data", n_files=1)
+        options = {"settings": Settings(4, 1), "refresh_iterations": 1, "schedule": searches.Schedule(**schedule)}
+        searches.stream_rolling_retrain(spark, data, str(tmp_path / "output"), **options)
+        return sorted(int(folder.name[-9:]) for folder in tmp_path.glob("output/models/version-*"))
+
+    arrive(0, ["search_requests"])
+    assert send(1) == [0]
+    assert send(1, hours=0) == [0, 2]
+    assert searches.Schedule().is_due(10, 1000, 0) and not searches.Schedule().is_due(0, 1000, 10**9)

@@ -5,27 +5,39 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from reelrank.plans import assessment, delivery, experiments, loading, quality, reports, serving, splitting, training
+from reelrank.plans import (
+    assessment,
+    curation,
+    delivery,
+    experiments,
+    loading,
+    quality,
+    reports,
+    serving,
+    splitting,
+    training,
+)
 from reelrank.session import build_session
 from reelrank.sources.tables import Output
 from reelrank.streaming import ingest, monitoring, searches, upserts
 
 Job = Callable[..., DataFrame]
 
-_BATCH = (loading, delivery, quality, splitting, reports, training, experiments, serving, assessment)
+_BATCH = (loading, delivery, quality, curation, splitting, reports, training, experiments, serving, assessment)
 _STREAMING = (ingest, upserts, monitoring, searches)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = (*_BATCH, *_STREAMING)) -> dict[str, Job]:
     """All jobs by name: the public functions of the job modules that begin with ``spark, data_dir``."""
     return {
         name: member
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -57,8 +69,8 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: Mapping[str, Job] | None = None) -> None:
+    known = known or jobs()
     listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
         prog="reelrank", epilog=f"jobs:\n{listing.replace('%', '%%')}", formatter_class=argparse.RawTextHelpFormatter

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import schemas
+from reelrank.functions.ratings import is_valid
 from reelrank.model import evaluation
 from reelrank.model.factors import MODEL, load_model, save_model
+from reelrank.model.recommending import related_movies
+from reelrank.operators.attribution import conversions
 from reelrank.operators.graph import stack_sides
+from reelrank.operators.ranking import ids_by_rank
+from reelrank.sources.storage import materialize, materialize_all
 from reelrank.sources.tables import Output, Tables
+from reelrank.streaming.routes import RATINGS
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -52,6 +59,19 @@ def search_coverage(spark: SparkSession, data_dir: str, *, model_dir: str | None
     return evaluation.search_coverage(model, tables.search_requests, tables.catalog)
 
 
+def search_conversion(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Measure whether searchers go on to rate the movies shown to them, by day and place in the answer.
+
+    The ratings are those of the topic's log. Repeated requests and messages count once, and anonymous searches not.
+    """
+    tables, model = Tables(spark, data_dir), load_model(spark, model_dir or data_dir)
+    requests = tables.search_requests.where("user_id IS NOT NULL").distinct()
+    ratings = RATINGS.decode(tables.read(RATINGS.topic, schemas.TOPIC)).where(is_valid()).distinct()
+    requests, ratings = materialize_all(requests, ratings)
+    answers = materialize(related_movies(model, requests).groupBy("seed_movie_id").agg(ids_by_rank().alias("movie_ids")))
+    return conversions(requests.withColumnRenamed("movie_id", "seed_movie_id").join(answers, "seed_movie_id"), ratings)
+
+
 def model_save_load(
     spark: SparkSession,
     data_dir: str,

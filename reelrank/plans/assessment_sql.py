@@ -1,6 +1,7 @@
 """The results of the jobs that measure a saved model, in DuckDB SQL."""
 
-from reelrank.plans.common_sql import FANS, IS_VALID, LINKS, MOVIE_GENRES, OCCUPATION, SCORED_RATINGS, TOP_TEN
+from reelrank.plans.common_sql import FANS, IS_VALID, LINKS, MOVIE_GENRES, OCCUPATION, RELATED, SCORED_RATINGS, TOP_TEN
+from reelrank.streaming.routes_sql import VALID_MESSAGES
 
 PREDICT_RATINGS = f"SELECT * EXCLUDE unix_timestamp FROM {SCORED_RATINGS} WHERE prediction IS NOT NULL"
 
@@ -60,3 +61,21 @@ SELECT side, dimension::INT AS dimension, 20 AS model_rank, count(*) AS n_vector
 FROM (SELECT side, generate_subscripts(features, 1) AS dimension, unnest(features)::DOUBLE AS x FROM vectors)
 GROUP BY 1, 2
 """
+
+SEARCH_CONVERSION = f"""
+WITH shown AS MATERIALIZED (
+    SELECT request_id, requested_at, user_id, r.movie_id, rank
+    FROM (SELECT DISTINCT * FROM search_requests WHERE user_id IS NOT NULL) s
+    JOIN {RELATED} r ON seed_movie_id = s.movie_id),
+credited AS (
+    SELECT request_id, rank, rating
+    FROM (SELECT DISTINCT user_id, movie_id, rating, unix_timestamp FROM {VALID_MESSAGES})
+    JOIN shown USING (user_id, movie_id)
+    WHERE unix_timestamp - floor(epoch(requested_at)) BETWEEN 1 AND 86400
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id, rating, unix_timestamp
+                               ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT make_timestamp(epoch_us(requested_at))::DATE AS search_day, rank, count(DISTINCT request_id) AS n_shown,
+       count(DISTINCT request_id) FILTER (rating IS NOT NULL) AS n_converted, n_converted / n_shown AS conversion_rate,
+       avg(rating) AS mean_rating
+FROM shown LEFT JOIN credited USING (request_id, rank) GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import summaries
+from reelrank.operators.association import association_rules
 from reelrank.operators.shared_fans import similar_movies
 from reelrank.sources.tables import Tables
 
@@ -53,3 +54,10 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies_by_ratings(spark: SparkSession, data_dir: str, *, k: int = 10, min_shared: int = 2) -> DataFrame:
     """Find each movie's most similar movies by the share of fans that they have in common."""
     return similar_movies(Tables(spark, data_dir).ratings, k, min_shared)
+
+
+def liked_together_rules(
+    spark: SparkSession, data_dir: str, *, min_users: int = 10, one_in: int = 50, min_confidence: float = 0.5
+) -> DataFrame:
+    """Find the sets of movies whose fans mostly like one further movie too."""
+    return association_rules(Tables(spark, data_dir).ratings, min_users, one_in, min_confidence)

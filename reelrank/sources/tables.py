@@ -39,12 +39,16 @@ class Tables:
     def users(self) -> DataFrame:
         return self.read("users", schemas.USERS)
 
+    @property
+    def movies(self) -> DataFrame:
+        return self.read("movies", schemas.MOVIES)
+
     @property
     def catalog(self) -> DataFrame:
         """Movies with genre lists: the ``catalog`` table that the file loader writes, or else made from ``movies``."""
         if storage.exists(self.spark, table_path(self.folder, "catalog")):
             return self.read("catalog", schemas.CATALOG)
-        return prepare_movies(self.read("movies", schemas.MOVIES))
+        return prepare_movies(self.movies)
 
     @property
     def search_requests(self) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The graph operators on shapes that need many passes, and the shared-fan tiles at awkward sizes."""
+"""The graph operators on shapes that need many passes, and shared fans with lists of awkward sizes."""
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
+from reelrank.operators.association import association_rules
 from reelrank.operators.dense_core import dense_core
 from reelrank.operators.graph import components
 from reelrank.operators.shared_fans import similar_movies
@@ -51,10 +53,10 @@ def test_the_core_of_a_random_graph_is_that_of_plain_peeling(spark):
     assert {row[:2] for row in rows_of(dense_core(ratings_of(spark, links), min_movies=3, min_users=4))} == left
 
 
-@pytest.mark.parametrize(("min_shared", "block_movies", "shard_likes"), [(1, 7, 10**6), (2, 500, 100), (3, 40, 200)])
-def test_similar_movies_are_exact_at_any_tile_size(spark, min_shared, block_movies, shard_likes):
+@pytest.mark.parametrize(("min_shared", "list_movies", "n_spared"), [(1, 7, 2), (2, 500, 10), (2, 40, 10), (3, 9, 5)])
+def test_similar_movies_are_exact_with_several_hot_accounts(spark, min_shared, list_movies, n_spared):
     draw = random.Random(4)
-    likes = [(0, movie) for movie in draw.sample(range(150), 90)]
+    likes = [(user, movie) for user in range(-3, 1) for movie in draw.sample(range(150), 90)]
     likes += [(draw.randrange(1, 12), draw.randrange(150)) for _ in range(400)]
     fans, expected = defaultdict(set), []
     for user, movie in likes:
@@ -63,5 +65,31 @@ def test_similar_movies_are_exact_at_any_tile_size(spark, min_shared, block_movi
         others = [(-len(own & theirs) / len(own | theirs), movie, len(own & theirs)) for movie, theirs in fans.items()]
         best = sorted(other for other in others if other[1] != seed and other[2] >= min_shared)[:3]
         expected += [(seed, rank, movie, shared, -cost) for rank, (cost, movie, shared) in enumerate(best, 1)]
-    found = similar_movies(ratings_of(spark, likes), 3, min_shared, block_movies, shard_likes)
+    found = similar_movies(ratings_of(spark, likes), 3, min_shared, list_movies, n_spared)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_accounts_that_like_a_huge_catalogue_make_no_pairs(spark):
+    likes = spark.range(150_000).selectExpr("id % 3 AS user_id", "id div 3 AS movie_id", "5 AS rating")
+    found = similar_movies(likes, 2).groupBy("movie_id", "n_shared", "similarity").count()
+    assert_same_rows(rows_of(found), [(0, 3, 1.0, 49_999), (1, 3, 1.0, 49_999), (2, 3, 1.0, 2)])
+
+
+def test_rules_are_those_of_counting_every_set(spark):
+    draw = random.Random(8)
+    baskets = [sorted(draw.sample(range(6), draw.randint(1, 5))) + [100 + user] for user in range(90)]
+    counts = Counter(liked for own in baskets for size in range(1, 7) for liked in combinations(own, size))
+    rules = defaultdict(list)
+    for together, n in counts.items():
+        for movie in together if len(together) > 1 and n >= 10 else ():
+            liked = tuple(other for other in together if other != movie)
+            if 2 * n >= counts[liked]:
+                rules[movie].append((-n / counts[liked], list(liked), n))
+    expected = [
+        (movie, rank, liked, n, -doubt, -doubt * 90 / counts[movie,])
+        for movie, own in rules.items()
+        for rank, (doubt, liked, n) in enumerate(sorted(own), 1)
+    ]
+    likes = [(user, movie) for user, own in enumerate(baskets) for movie in own]
+    assert_same_rows(rows_of(association_rules(ratings_of(spark, likes * 2))), expected)
+    assert max(len(row[2]) for row in expected) > 1 and association_rules(ratings_of(spark, likes[:9])).isEmpty()

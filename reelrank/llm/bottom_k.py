@@ -60,7 +60,7 @@ class Similarity:
         return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
     def links(self, texts: list[bytes], labels: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Just enough pairs of ``labels`` to connect all the texts that are alike. Equal labels are connected already."""
+        """Just enough pairs of ``labels`` to connect all similar texts. Equal labels are connected already."""
         sets = [self.shingles(text) for text in texts]
         sizes = np.array(list(map(len, sets)))
         is_candidate = np.triu(self._estimates(sets) >= self.least_estimate, 1)

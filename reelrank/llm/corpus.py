@@ -81,4 +81,5 @@ def with_fields(rows: DataFrame, result: Column, keep: str = "*") -> DataFrame:
     name = f"result_{uuid.uuid4().hex}"
     # Behind a generator the struct is computed once, where a projection would be copied into any later filter.
     extended = rows.select(keep, F.explode(F.array(result)).alias(name))
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)

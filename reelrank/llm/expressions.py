@@ -51,17 +51,3 @@ def hash_of(tag: Column) -> Column:
 
 def position_of(tag: Column) -> Column:
     return tag.bitwiseAND(_LOW_MASK).cast("int")
-
-
-def merged_spans(spans: Column) -> Column:
-    """Join the ``start``-``end`` structs that overlap or touch. None may lie strictly inside another."""
-
-    def merge(ordered: Column) -> Column:
-        def apart(before: Column, after: Column) -> Column:
-            return F.coalesce(before["end"] < after["start"], F.lit(True))
-
-        opening = F.filter(ordered, lambda span, at: apart(F.get(ordered, at - 1), span))
-        closing = F.filter(ordered, lambda span, at: apart(span, F.get(ordered, at + 1)))
-        return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
-
-    return let(F.sort_array(spans), merge)

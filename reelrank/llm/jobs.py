@@ -38,8 +38,7 @@ URL_RULES = (
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, ranks_file: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """Encode every document and decode it again."""
-    bpe = ByteBpe(spark, ranks_file)
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir)))
+    coded = ByteBpe(spark, ranks_file).round_trip(read_table(spark, data_dir))
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return coded.select("doc_id", "n_tokens", *digests)
 

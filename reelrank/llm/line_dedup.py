@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import keyed, stash, stash_only, with_fields
-from reelrank.llm.expressions import has_word, let, merged_spans
+from reelrank.llm.expressions import has_word, let
 from reelrank.llm.line_suffixes import BLOCK, SuffixArray, sort_suffixes
-from reelrank.llm.ordering import running_total
+from reelrank.llm.ordering import merged_spans, running_total
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int | None = 50) -> DataFrame:
@@ -54,12 +54,12 @@ def _find_repeats(rows: DataFrame, min_lines: int, long_line: int | None) -> Dat
     lines = split.select("key", "position", F.unhex(F.md5("line")).alias("digest"), is_long.alias("is_long"))
     array = sort_suffixes(stash(lines))
 
-    whole_repeats = array.suffixes.where("size > 1").selectExpr("key", "length AS longest")
-    part_repeats = array.buckets.where("lcp > 0").selectExpr("explode(array(key, previous_key)) AS key", "lcp AS longest")
-    later = _later_copies(array, min_lines).selectExpr("key", "explode(sequence(position, position + depth - 1)) AS gone")
-    facts = whole_repeats.unionByName(part_repeats).unionByName(later, allowMissingColumns=True)
-    spans = F.transform(F.collect_set("gone"), lambda line: F.struct(line.alias("start"), (line + 1).alias("end")))
-    return facts.groupBy("key").agg(merged_spans(spans).alias("runs"), F.max("longest").alias("longest"))
+    whole = array.suffixes.where("size > 1").selectExpr("key", "length AS longest")
+    in_part = array.buckets.where("lcp > 0").selectExpr("explode(array(key, previous_key)) AS key", "lcp AS longest")
+    longest = whole.unionByName(in_part).groupBy("key").agg(F.max("longest").alias("longest"))
+    gone = _later_copies(array, min_lines).selectExpr("key", "explode(sequence(position, position + depth - 1)) AS at")
+    runs = merged_spans(gone.selectExpr("key", "at AS start", "at + 1 AS end")).withColumnRenamed("spans", "runs")
+    return longest.join(runs, "key", "left")
 
 
 def _later_copies(array: SuffixArray, min_lines: int) -> DataFrame:

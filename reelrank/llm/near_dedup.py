@@ -30,6 +30,7 @@ from reelrank.operators.graph import label_components, relabel
 
 ship_with_tasks(__name__)
 
+_SET = ["digest", "n_shingles"]
 # A document with this many shingles takes up the room of two in a block.
 _ROOM_SHINGLES = 4000
 
@@ -55,12 +56,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 def _components(rows: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     spark = rows.sparkSession
     sketched = stash(rows.select("key", "doc_id", _sketch(similarity).alias("set")).select("key", "doc_id", "set.*"))
-    firsts = stash(sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("label")))
-    distinct = sketched.join(firsts.selectExpr("label AS key"), "key", "left_semi")
-    members = stash_only(spark, lambda: _families(distinct, similarity, block_size))
+    firsts = stash(sketched.where("n_shingles > 0").groupBy(_SET).agg(F.min("key").alias("label")))
+    members = stash_only(spark, lambda: _families(_entries(sketched, firsts, similarity), block_size))
     texts = stash(rows.select("key", "text").join(members, "key", "left_semi"))
 
-    labelled = sketched.drop("sketch").join(firsts, "digest", "left").withColumn("label", F.coalesce("label", "key"))
+    labelled = sketched.drop("sketch").join(firsts, _SET, "left").withColumn("label", F.coalesce("label", "key"))
     joined = _connect(_random_tiles(members), texts, similarity)
     labelled = relabel(labelled.drop("digest"), joined)
     if not (large := members.where("n_blocks > 1")).isEmpty():
@@ -85,22 +85,29 @@ def _sketch(similarity: Similarity) -> Column:
     return sketch("text")
 
 
-def _families(sketched: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """The members of each ``family`` of two or more, with the ``room`` that they take and the family's ``n_blocks``."""
-    postings = sketched.select("key", "n_shingles", F.explode("sketch").alias("value"))
+def _entries(sketched: DataFrame, firsts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set's first document, the ``family`` of so many of its rarest values that a similar one shares one."""
+    firsts = firsts.selectExpr("label AS key", "n_shingles")
+    postings = sketched.join(firsts, "key", "left_semi").select("key", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("key").alias("family")).where("n > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "value", "family")))["family"]
-    held = postings.join(lists, "value").groupBy("key", "n_shingles").agg(rarest_first.alias("families"))
+    held = postings.join(lists, "value").groupBy("key").agg(rarest_first.alias("families")).join(firsts, "key")
 
     # A set that is small enough is in its sketch whole, and so is any similar one. Their overlap is then no estimate.
-    is_whole = 100 * F.col("n_shingles") <= similarity.percent * similarity.sketch_size
-    estimated = similarity.least_estimate * F.least("n_shingles", F.lit(similarity.sketch_size))
-    least_overlap = F.when(is_whole, F.ceil(similarity.percent * F.col("n_shingles") / 100)).otherwise(F.floor(estimated))
+    size = F.col("n_shingles")
+    is_whole = 100 * size <= similarity.percent * similarity.sketch_size
+    estimated = F.floor(similarity.least_estimate * F.least(size, F.lit(similarity.sketch_size)))
+    least_overlap = F.when(is_whole, F.ceil(similarity.percent * size / 100)).otherwise(estimated)
     n_entered = F.greatest(F.size("families") - least_overlap.cast("int") + 1, F.lit(0))
-    family = F.explode(F.array_distinct(F.slice("families", 1, n_entered)))
-    members = stash(held.select("key", family.alias("family"), (F.col("n_shingles") + _ROOM_SHINGLES).alias("room")))
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"), _n_blocks(F.sum("room"), block_size).alias("n_blocks"))
-    return members.join(sizes.where("n > 1").drop("n"), "family").withColumn("label", F.col("key"))
+    entered = F.array_distinct(F.slice("families", 1, n_entered))
+    return held.select("key", F.explode(entered).alias("family"), (size + _ROOM_SHINGLES).alias("room"))
+
+
+def _families(entries: DataFrame, block_size: int) -> DataFrame:
+    """The members of each ``family`` of two or more, with the ``room`` that they take and the family's ``n_blocks``."""
+    entries, n_blocks = stash(entries), _n_blocks(F.sum("room"), block_size)
+    sizes = entries.groupBy("family").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
+    return entries.join(sizes.where("n > 1").drop("n"), "family").withColumn("label", F.col("key"))
 
 
 def _n_blocks(room: Column, block_size: int) -> Column:
@@ -136,7 +143,8 @@ def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
 def _connect(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """New labels for the labels that links within the tiles connect."""
     dealt = tiles.join(texts, "key").repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    return label_components(stash(dealt.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")))
+    links = dealt.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
+    return label_components(links)
 
 
 def _link(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

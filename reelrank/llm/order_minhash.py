@@ -65,7 +65,8 @@ class OrderMinHash:
             return F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order), 32)), _DIGITS, "0")
 
         origins = constant([(index << 63) // self.n_components for index in range(self.n_components)], "array<long>")
-        return F.lower(F.concat_ws("", F.transform(origins, lambda origin: let(count_below(circle, origin), from_least))))
+        components = F.transform(origins, lambda origin: let(count_below(circle, origin), from_least))
+        return F.lower(F.concat_ws("", components))
 
 
 def _numbered(kmers: Column) -> Column:

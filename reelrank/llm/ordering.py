@@ -1,4 +1,4 @@
-"""Running totals and ranges of keys, without a window over a whole table or a whole group."""
+"""Running totals, spans and ranges of keys, without a window over a whole table or a whole group."""
 
 from __future__ import annotations
 
@@ -32,6 +32,21 @@ def running_total(rows: DataFrame, name: str, weight: Column, within: str, block
     return summed.join(carried, [within, "block"]).select(*rows.columns, (F.col(name) + F.col("carried")).alias(name))
 
 
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """One row per document's ``key``, with its maximal ``spans``, from rows of ``start`` and ``end``.
+
+    Rows that overlap or touch are joined as they pass in order, so only the few results are ever held together. No row
+    may lie strictly inside another.
+    """
+    in_text = Window.partitionBy("key").orderBy("start", "end")
+    opens = ~(F.lag("end").over(in_text) >= F.col("start")).eqNullSafe(True)
+    closes = ~(F.lead("start").over(in_text) <= F.col("end")).eqNullSafe(True)
+    edges = spans.withColumns({"start": F.when(opens, F.col("start")), "end": F.when(closes, F.col("end"))})
+    ascending = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    by_document = edges.where("start IS NOT NULL OR end IS NOT NULL").groupBy("key").agg(*ascending)
+    return by_document.select("key", F.arrays_zip("start", "end").alias("spans"))
+
+
 def key_range(rows: DataFrame, n_ranges: int) -> Column:
     """Which of ``n_ranges`` ascending ranges of ``key`` a row is in. They hold about equally many of ``rows``."""
     if not 1 <= n_ranges <= MOST_RANGES:

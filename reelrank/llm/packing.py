@@ -11,10 +11,11 @@ import heapq
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import keyed, shuffle_partitions, stash
+from reelrank.llm.expressions import let
 from reelrank.llm.ordering import running_total
 from reelrank.llm.tokenizer import Tokenizer
 from reelrank.session import BROADCAST_ROWS
@@ -49,18 +50,19 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, sequence_length: int =
     """
     if sequence_length < 1:
         raise ValueError(f"sequence_length must be positive, got {sequence_length}")
-    tokenized = keyed(docs).select("key", "doc_id", tokenizer.ids(F.col("text"), end_id).alias("ids"))
-    counted = tokenized.withColumn("doc_tokens", F.expr(f"octet_length(ids) div {_ID_BYTES}"))
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(sequence_length))
-    first_byte = (F.col("start") * _ID_BYTES + 1).cast("int")
-    return counted.withColumn("start", F.explode(starts)).select(
-        "key",
-        "doc_id",
-        "start",
-        F.least(F.col("doc_tokens") - F.col("start"), F.lit(sequence_length)).alias("length"),
-        F.substring("ids", first_byte, sequence_length * _ID_BYTES).alias("ids"),
-        "doc_tokens",
-    )
+
+    def cut(ids: Column) -> Column:
+        n_ids = (F.octet_length(ids) / _ID_BYTES).cast("long")
+
+        def piece(start: Column) -> Column:
+            own = F.substring(ids, (start * _ID_BYTES + 1).cast("int"), sequence_length * _ID_BYTES)
+            length = F.least(n_ids - start, F.lit(sequence_length))
+            return F.struct(start.alias("start"), length.alias("length"), own.alias("ids"), n_ids.alias("doc_tokens"))
+
+        return F.transform(F.sequence(F.lit(0), n_ids - 1, F.lit(sequence_length)), piece)
+
+    tokenized = keyed(docs).select("key", "doc_id", tokenizer.ids(F.col("text"), end_id).alias("all_ids"))
+    return tokenized.select("key", "doc_id", F.inline(let(F.col("all_ids"), cut)))
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int = 4096) -> DataFrame:

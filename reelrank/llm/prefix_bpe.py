@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks
-from reelrank.llm.corpus import whole_text
+from reelrank.llm.corpus import whole_text, with_fields
 from reelrank.llm.vocabularies import read_vocabulary
-from reelrank.llm.workers import Memo, PerWorker, WordMemo, concatenate, pack, to_list, unpack
+from reelrank.llm.workers import Memo, PerWorker, WordMemo, concatenate, pack, struct_of, to_list, unpack
 
 ship_with_tasks(__name__)
 
@@ -65,6 +65,17 @@ class ByteBpe:
 
         return rows.withColumn("decoded", decoded("ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
+        coder = self._coder
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = coder.get().encode(texts)
+            return struct_of(ids=ids, decoded=coder.get().decode(ids))
+
+        return with_fields(docs, there_and_back(whole_text())).withColumn("n_tokens", _n_tokens())
+
     def edit(self, rows: DataFrame, start: Column, n_deleted: Column, inserted: Column) -> DataFrame:
         """Update ``ids`` and ``n_tokens`` for a text in which ``n_deleted`` bytes from ``start`` become ``inserted``.
 

@@ -23,14 +23,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from reelrank.arrays import runs, ship_with_tasks
 from reelrank.llm.corpus import keyed, shuffle_partitions, stash, stash_only, with_fields
 from reelrank.llm.difference_cover import repeated_windows
-from reelrank.llm.expressions import merged_spans
+from reelrank.llm.expressions import let
+from reelrank.llm.ordering import merged_spans
 from reelrank.llm.workers import struct_of, to_list, unpack, whole_groups
 
 ship_with_tasks(__name__)
@@ -72,8 +73,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, *, shard_b
 
 def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     windows = _repeated_windows(texts, width, min(width // 2, width - _GRAM_BYTES), shard_bytes)
-    covered = F.struct(F.col("first").alias("start"), (F.col("last") + width).alias("end"))
-    return windows.groupBy("key").agg(merged_spans(F.collect_list(covered)).alias("spans"))
+    return merged_spans(windows.selectExpr("key", "first AS start", f"last + {width} AS end"))
 
 
 def _repeated_windows(texts: DataFrame, width: int, slack: int, shard_bytes: int) -> DataFrame:
@@ -111,8 +111,13 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, shard_bytes: int) ->
     crowds = distinct.groupBy("anchor").agg(F.expr(f"count(*) > 1 AND sum(length) > {shard_bytes} AS is_crowded"))
     flagged = distinct.join(crowds.where("is_crowded"), "anchor", "left").fillna({"is_crowded": False})
     wanted = flagged.groupBy("key").agg(F.collect_list(F.struct(*flagged.drop("key").columns)).alias("wanted"))
-    filled = F.transform("wanted", lambda at: at.withField("data", F.substring("data", at["start"] + 1, at["length"])))
-    return texts.select("key", "data").join(wanted, "key").select(F.inline(filled)).drop("start", "length")
+
+    def filled(data: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"])))
+
+    # Spark copies a binary column each time that it is read, so it is read once.
+    fetched = texts.select("key", "data").join(wanted, "key").select(F.inline(let(F.col("data"), filled)))
+    return fetched.drop("start", "length")
 
 
 def _find_segments(width: int, slack: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +143,7 @@ def _find_segments(width: int, slack: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _anchor_starts(data: bytes, width: int, slack: int) -> np.ndarray:
-    """For each window, the one of its first ``slack + 1`` positions whose next bytes hash least; the leftmost on ties."""
+    """Of each window's first ``slack + 1`` positions, the one whose next bytes hash least; the leftmost on ties."""
     n_grams = len(data) - width + 1 + slack
     hashes = np.ndarray(n_grams, "<u8", data, strides=(1,)) * _GRAM_MIXER
     least = hashes >> 32 << 32 | np.arange(n_grams, dtype=np.uint64)

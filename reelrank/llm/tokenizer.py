@@ -195,13 +195,13 @@ class Bpe:
         if not self._is_unusual(word):
             word = word.lower()
             return [word.encode()] if word.isalpha() else [piece.encode() for piece in self._split_word(word)]
-        normalizer, pieces = self._library.normalizer, []
+        normalizer, splitter, pieces = self._library.normalizer, self._library.pre_tokenizer, []
         for index, part in enumerate(self._around_specials(word)):
             if index % 2:
                 pieces.append(part.encode())
             else:
-                split = self._library.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part)
-                pieces += [self._to_bytes(letters) for letters, _ in split]
+                normal = normalizer.normalize_str(part) if normalizer else part
+                pieces += [self._to_bytes(letters) for letters, _ in splitter.pre_tokenize_str(normal)]
         return pieces
 
     def _to_bytes(self, letters: str) -> bytes:

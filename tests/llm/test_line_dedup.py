@@ -50,7 +50,8 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark, monkeypatch):
     spelt = [tuple(ids[letter] for letter in takewhile(ids.__contains__, texts[r.key][r.position :])) for r in found]
     ordered = sorted(spelt)
     assert len(found) == len(rows) - 1
-    assert [(r.rank, r["size"], r.length) for r in found] == [(ordered.index(s), ordered.count(s), len(s)) for s in spelt]
+    for row, suffix in zip(found, spelt):
+        assert (row.rank, row["size"], row.length) == (ordered.index(suffix), ordered.count(suffix), len(suffix))
     expected = [(ordered.index(b), len(commonprefix([a, b]))) for a, b in pairwise([(), *Counter(ordered)])]
     assert_same_rows(rows_of(array.buckets.select("rank", "lcp")), expected)
 

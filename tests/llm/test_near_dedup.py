@@ -22,7 +22,8 @@ def by_all_pairs(documents):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
             groups[groups == max(groups[a], groups[b])] = min(groups[a], groups[b])
-    return [(documents[at][0], len(sets[at]), documents[first][0], at == first) for at, first in enumerate(groups.tolist())]
+    ids = [doc_id for doc_id, _ in documents]
+    return [(ids[at], len(sets[at]), ids[first], at == first) for at, first in enumerate(groups.tolist())]
 
 
 def edited(text, n_edits, seed):

@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, query, rows_of
 from tests.llm.corpora import odd_documents, prose, stored_documents, table, with_clashes
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+ODD = [*odd_documents(), (20, "a a a a"), (21, "a\n \n \na\na ")]
 
 
 def signals_of(text):
@@ -24,7 +25,7 @@ def signals_of(text):
     return len(words), len(b"".join(words).decode()), n_symbols, len(lines) - len(set(lines)), len(covered)
 
 
-@pytest.mark.parametrize("documents", [[*odd_documents(), (20, "a a a a"), (21, "a\n \n \na\na ")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("documents", [ODD, []], ids=["odd", "empty"])
 def test_signals_of_odd_rows(spark, documents):
     judged = apply_rules(with_clashes(table(spark, documents)), report=SIGNALS)
     assert_same_rows(

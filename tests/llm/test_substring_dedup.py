@@ -39,8 +39,8 @@ def test_the_suffix_array_is_sorted(pattern, repeats):
 
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd", "empty"])
 def test_odd_rows_and_the_edges_of_the_width(spark, is_empty):
-    shared, almost = (prose(seed, 99).encode("ascii", "ignore").decode() for seed in (20, 21))
-    edges = [(20, f"é{shared[:198]}é"), (21, f"©{shared[:198]}è!"), (22, f"a{almost[:199]}b"), (23, f"c{almost[:199]}d")]
+    shared, almost = (prose(size, 99).encode("ascii", "ignore").decode()[:size] for size in (198, 199))
+    edges = [(20, f"é{shared}é"), (21, f"©{shared}è!"), (22, f"a{almost}b"), (23, f"c{almost}d")]
     documents = [] if is_empty else [*odd_documents(), *edges, (24, f"{prose(24, 9000)} " * 2)]
     found = remove_repeated_substrings(with_clashes(table(spark, documents)))
     rows = rows_of(found.select("doc_id", "n_bytes", "spans", "kept_bytes", "text", "key"))

@@ -15,6 +15,7 @@ PATHS = st.text("/xy", max_size=5)
 RULES = st.lists(st.builds(UrlRule, st.sampled_from([ALLOW, BLOCK]), HOSTS, PATHS), max_size=25)
 
 # Addresses made up for the test.
+LONG_HOST, LONG_PATH = "a." * 20_000 + "net", "/es/" + "b/" * 20_000
 CASES = [
     ("https://WWW.Example.com/en/a?x=/#y", "www.example.com", "/en/a", "www.example.com/en/", ALLOW),
     ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", BLOCK),
@@ -25,7 +26,7 @@ CASES = [
     ("http://example.com?/en/", "example.com", "", None, ALLOW),
     ("http://a.net:80/es/", "a.net:80", "/es/", None, ALLOW),
     ("x://É.NET/fr/\n://b.com/", "É.net", "/fr/\n://b.com/", "net/fr/", BLOCK),
-    ("://" + "a." * 20_000 + "net/es/" + "b/" * 20_000, "a." * 20_000 + "net", "/es/" + "b/" * 20_000, "net/es/", BLOCK),
+    (f"://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/es/", BLOCK),
     ("example.com/en/", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
     (None, "", "", None, ALLOW),

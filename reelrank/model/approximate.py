@@ -4,29 +4,35 @@ The queries are clustered into cells. Each target is offered to just the cells w
 the best do, and a query is scored against the targets of its own cell. How near is near enough is not guessed: a
 sample of the queries is searched exactly, and the margin is set so that the wanted share of their true matches would
 be found. Samples are drawn by hashing ids, so a rerun gives the same rows however the table is divided.
+
+Where the vectors are so many that these cells are crowded, each is split in the same way, level by level. The centres
+of those levels are found in tasks and stay in a table, so their number has no limit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.arrays import ship_with_tasks, to_matrix
+from reelrank.arrays import ship_with_tasks, to_lists, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, nearest_centres, take, to_block
 from reelrank.model.search import Vectors, search_cells, search_for_shared, share, spread, with_cells
 from reelrank.operators.ranking import top_per_group
-from reelrank.session import run_together
-from reelrank.sources.storage import materialize, small_table
+from reelrank.session import CELL_VECTORS, TILE_VECTORS
+from reelrank.sources.storage import materialize, materialize_all, small_table
 
 ship_with_tasks(__name__)
 
-_MAX_CELLS = 4096
+# A level is planned to split an average cell into so many parts, and may split a fuller one into more.
+_USUAL_PARTS, _MOST_PARTS = 32, 256
 _SAMPLES_PER_CELL = 24
 _CLUSTERING_STEPS = 8
 _TRIAL_QUERIES = 500
@@ -37,12 +43,13 @@ _SLACK = 1e-10
 
 @dataclass(frozen=True)
 class _Cells:
-    """The rule that sends vectors to cells. A target that reaches a centre's ``floor`` goes there in any case."""
+    """The rule that sends vectors to the cells from ``first`` on. A target that reaches a ``floor`` always goes."""
 
     centres: np.ndarray
     nearest: bool
     floors: np.ndarray
     margin: float = 0.0
+    first: int = 0
 
     def shortfall(self, targets: np.ndarray) -> np.ndarray:
         """How far each target is from being a first choice for each cell.
@@ -57,6 +64,31 @@ class _Cells:
     def offers(self, targets: np.ndarray) -> np.ndarray:
         return self.shortfall(targets) <= self.margin
 
+    def place_queries(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        cell, _ = nearest_centres(to_matrix(queries["features"]), self.centres)
+        return queries.append_column("cell", pa.array(self.first + cell))
+
+    def place_targets(self, targets: pa.RecordBatch) -> pa.RecordBatch:
+        rows, cell = np.nonzero(self.offers(to_matrix(targets["features"])))
+        return targets.take(rows).append_column("cell", pa.array(self.first + cell))
+
+
+class _Trials(NamedTuple):
+    """Sampled queries, each with one of its true matches, and the cell in which the two still meet."""
+
+    queries: np.ndarray
+    matches: np.ndarray
+    cells: np.ndarray
+
+
+class _Plan(NamedTuple):
+    """The first level of cells, how many more there will be, and the share of true matches that each has to keep."""
+
+    cells: _Cells
+    trials: _Trials
+    n_splits: int
+    level_recall: float
+
 
 def nearly_best_movies(users: Vectors, movies: Vectors, k: int, recall: float) -> DataFrame:
     """``k`` movies for every user, with true scores, of which about the share ``recall`` are among the best ``k``."""
@@ -64,9 +96,10 @@ def nearly_best_movies(users: Vectors, movies: Vectors, k: int, recall: float) -
     n_users, n_movies = users.rows.count(), len(shared.value[0]) if shared else movies.rows.count()
     if not (n_users and n_movies):
         return small_table(users.rows.sparkSession, [], MATCHES)
-    cells = _plan_cells(users.rows, n_users, movies.rows, n_movies, k, recall, nearest=False)
+    plan = _plan_cells(users.rows, n_users, movies.rows, n_movies, k, recall, nearest=False)
     if shared is None:
-        return _search_by_shuffle(users.rows, movies.rows, k, cells)
+        return _search_by_shuffle(users.rows, movies.rows, k, plan)
+    cells = plan.cells
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         targets = Block(*shared.value)
@@ -89,36 +122,54 @@ def near_neighbours(vectors: Vectors, k: int, recall: float) -> DataFrame:
     if not n_vectors:
         return small_table(vectors.rows.sparkSession, [], MATCHES)
     targets = materialize(top_per_group(vectors.rows, ["features"], ["id"], k + 1).drop("rank"))
-    cells = _plan_cells(vectors.rows, n_vectors, targets, n_vectors, k + 1, recall, nearest=True)
-    return _search_by_shuffle(vectors.rows, targets, k, cells)
+    plan = _plan_cells(vectors.rows, n_vectors, targets, n_vectors, k + 1, recall, nearest=True)
+    return _search_by_shuffle(vectors.rows, targets, k, plan)
 
 
 def _plan_cells(
     queries: DataFrame, n_queries: int, targets: DataFrame, n_targets: int, k: int, recall: float, nearest: bool
-) -> _Cells:
+) -> _Plan:
     """Place the centres, then find their floors and the margin with one exact search for a bounded set of vectors."""
-    n_cells = min(math.isqrt(min(n_queries, n_targets)), _MAX_CELLS)
+    n_vectors, per_cell = min(n_queries, n_targets), CELL_VECTORS.of(queries.sparkSession)
+    n_cells = min(math.isqrt(n_vectors), per_cell)
+    n_splits = max(0, math.ceil(math.log(n_vectors / per_cell**2, _USUAL_PARTS)))
     sample = _sample(queries, n_queries, n_cells * _SAMPLES_PER_CELL + _TRIAL_QUERIES)
     centres, trials = _centres(sample[: n_cells * _SAMPLES_PER_CELL], n_cells), sample[-_TRIAL_QUERIES:]
 
     asked = Block(np.arange(-len(centres), len(trials)), np.vstack([centres, trials]))
     found = search_for_shared(share(queries.sparkSession, asked), targets, k, nearest)
-    # At most k rows for each of _MAX_CELLS centres and _TRIAL_QUERIES trials.
+    # At most k rows for each of the centres and trials.
     truth = targets.withColumnRenamed("id", "target_id").join(F.broadcast(found), "target_id").toArrow()
     asker, rank, score = (truth[name].to_numpy() for name in ("query_id", "rank", "score"))
 
-    # A centre's own best k reach its floor, so that every query gets a full list.
     floors = np.full(len(centres), np.inf)
     np.minimum.at(floors, asker[asker < 0], score[asker < 0])
-    cells = _Cells(centres, nearest, floors - _SLACK * (np.abs(floors) + np.square(centres).sum(axis=1) + _SLACK))
+    cells = _with_floors(centres, floors, nearest)
 
     # Among neighbours a trial's first match is itself.
     wanted = (asker >= 0) & (rank > int(nearest))
-    if not wanted.any():
-        return cells
-    homes = nearest_centres(trials, centres)[0][asker[wanted]]
-    needed = cells.shortfall(to_matrix(truth["features"])[wanted])[np.arange(len(homes)), homes]
-    return replace(cells, margin=max(0.0, np.quantile(needed, recall, method="higher")) * (1 + _SLACK))
+    pairs = _Trials(trials[asker[wanted]], to_matrix(truth["features"])[wanted], np.zeros(wanted.sum(), np.int64))
+    level_recall = recall ** (1 / (1 + n_splits))
+    margin, pairs = _calibrate({0: cells}, pairs, level_recall)
+    return _Plan(replace(cells, margin=margin), pairs, n_splits, level_recall)
+
+
+def _with_floors(centres: np.ndarray, kth_scores: np.ndarray, nearest: bool) -> _Cells:
+    """A centre's own best k reach its floor, so that every query gets a full list."""
+    leeway = _SLACK * (np.abs(kth_scores) + np.square(centres).sum(axis=1) + _SLACK)
+    return _Cells(centres, nearest, kth_scores - leeway)
+
+
+def _calibrate(parts_of: dict[int, _Cells], trials: _Trials, recall: float) -> tuple[float, _Trials]:
+    """The margin with which the share ``recall`` of the trials still meet once their cells are split, and those."""
+    needed, homes = np.zeros(len(trials.cells)), trials.cells.copy()
+    for cell, parts in parts_of.items():
+        if (here := trials.cells == cell).any():
+            home, _ = nearest_centres(trials.queries[here], parts.centres)
+            needed[here] = parts.shortfall(trials.matches[here])[np.arange(len(home)), home]
+            homes[here] = parts.first + home
+    margin = max(0.0, np.quantile(needed, recall, method="higher")) * (1 + _SLACK) if len(needed) else 0.0
+    return margin, _Trials(*(values[needed <= margin] for values in (trials.queries, trials.matches, homes)))
 
 
 def _sample(vectors: DataFrame, n_vectors: int, size: int) -> np.ndarray:
@@ -141,17 +192,63 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.square(vectors).sum(axis=1)[:, None] - 2 * vectors @ centres.T + np.square(centres).sum(axis=1)
 
 
-def _search_by_shuffle(queries: DataFrame, targets: DataFrame, k: int, cells: _Cells) -> DataFrame:
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
-                rows, cell = np.nonzero(cells.offers(to_matrix(part["features"])))
-                yield part.take(rows).append_column("cell", pa.array(cell))
-
-    placed = with_cells(queries, cells.centres).drop("gap")
-    sides = placed, targets.mapInArrow(offer, placed.schema)
-    counts = run_together(queries.sparkSession, [side.groupBy("cell").count().collect for side in sides])
-    n_queries, n_targets = map(dict, counts)
-    sizes = [(n_queries.get(cell, 0), n_targets.get(cell, 0)) for cell in range(len(cells.centres))]
-    return search_cells(*sides, k, sizes, neighbours=cells.nearest)
+def _search_by_shuffle(queries: DataFrame, targets: DataFrame, k: int, plan: _Plan) -> DataFrame:
+    cells, trials, nearest = plan.cells, plan.trials, plan.cells.nearest
+    placed = (
+        spread(side).mapInArrow(partial(_in_slices, place), f"{side.schema.toDDL()}, cell long")
+        for side, place in ((queries, cells.place_queries), (targets, cells.place_targets))
+    )
+    queries, targets = materialize_all(*placed)
+    for _ in range(plan.n_splits):
+        parts = _plan_parts(queries, targets, k, nearest)
+        # The parts of at most one cell for each trial query.
+        tried = parts.where(F.col("cell").isin(set(trials.cells.tolist()))).toArrow()
+        rules = {cell: _rule(tried.filter(tried["cell"].to_numpy() == cell), nearest) for cell in set(trials.cells)}
+        margin, trials = _calibrate(rules, trials, plan.level_recall)
+        rule = partial(_rule, nearest=nearest, margin=margin)
+        queries, targets = materialize_all(
+            _split(queries, parts, rule, _Cells.place_queries), _split(targets, parts, rule, _Cells.place_targets)
+        )
+    return search_cells(queries, targets, k, nearest, skip_self=nearest)
+
+
+def _in_slices(place: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (place(batch.slice(at, _ROWS_AT_ONCE)) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+
+
+def _plan_parts(queries: DataFrame, targets: DataFrame, k: int, nearest: bool) -> DataFrame:
+    """For each ``cell`` the ``id``, the centre's ``features`` and the ``floor`` of as many parts as it needs."""
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        cell, n_parts = sample["cell"][0].as_py(), sample["n_parts"][0].as_py()
+        centres = _centres(to_matrix(sample.sort_by("draw")["features"]), n_parts)
+        ids = cell * _MOST_PARTS + np.arange(len(centres))
+        return pa.table({"id": ids, "features": to_lists(centres), "cell": ids // _MOST_PARTS})
+
+    n_parts = F.least(F.ceil(F.count("*") / CELL_VECTORS.of(queries.sparkSession)), F.lit(_MOST_PARTS))
+    stride = F.ceil(F.count("*") / (n_parts * _SAMPLES_PER_CELL))
+    sizes = queries.groupBy("cell").agg(n_parts.alias("n_parts"), stride.alias("stride"), F.min("id").alias("first"))
+    drawn = queries.join(sizes, "cell").withColumn("draw", F.xxhash64("cell", "id"))
+    samples = drawn.where("draw % stride = 0 OR id = first").groupBy("cell")
+    centres = materialize(samples.applyInArrow(cluster, "id long, features array<double>, cell long"))
+    floors = search_cells(centres, targets, k, nearest).groupBy(F.col("query_id").alias("id"))
+    return materialize(centres.join(floors.agg(F.min("score").alias("floor")), "id"))
+
+
+def _rule(parts: pa.Table, nearest: bool, margin: float = 0.0) -> _Cells:
+    parts = parts.sort_by("id")
+    cells = _with_floors(to_matrix(parts["features"]), parts["floor"].to_numpy(), nearest)
+    return replace(cells, margin=margin, first=parts["id"][0].as_py())
+
+
+def _split(side: DataFrame, parts: DataFrame, rule: Callable[[pa.Table], _Cells], place: Callable) -> DataFrame:
+    """Move vectors from their cells into the parts of those, a bounded shard of a cell at a time."""
+
+    def move(vectors: pa.Table, own_parts: pa.Table) -> pa.Table:
+        batches = vectors.select(["id", "features"]).to_batches()
+        return pa.Table.from_batches(_in_slices(partial(place, rule(own_parts)), batches))
+
+    sizes = side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_VECTORS.of(side.sparkSession)).alias("n_shards"))
+    sharded = side.join(materialize(sizes), "cell").withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
+    copies = parts.join(materialize(sharded.select("cell", "shard").distinct()), "cell")
+    return sharded.groupBy("cell", "shard").cogroup(copies.groupBy("cell", "shard")).applyInArrow(move, side.schema)

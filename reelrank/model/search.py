@@ -10,7 +10,7 @@ every path, and ties always go to the smaller id.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
-from reelrank.functions.constants import constant
 from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, nearest_centres, to_block
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import TILE_VECTORS
-from reelrank.sources.storage import collect_if_small
+from reelrank.sources.storage import collect_if_small, materialize
 
 ship_with_tasks(__name__)
 
+_SIZES = ("n_queries", "n_targets")
 _SCORES_PER_TASK = 20_000_000_000
 _TILES_PER_TASK = 4
 _SMALLEST_SHARD = 8192
@@ -108,25 +108,33 @@ def with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def search_cells(
+    queries: DataFrame, targets: DataFrame, k: int, nearest: bool = False, skip_self: bool = False
+) -> DataFrame:
+    """Search for each query among the targets of its ``cell``, for the best or the ``nearest``. Both are read twice."""
+    counts = (side.groupBy("cell").agg(F.count("*").alias(name)) for side, name in zip((queries, targets), _SIZES))
+    sizes = materialize(next(counts).join(next(counts), "cell"))
+    n_scores, most_targets = sizes.selectExpr("sum(double(n_queries) * n_targets)", "max(n_targets)").first()
+    # Naming the columns anew lets Spark tell those of the two sides apart.
+    sides = (side.join(sizes.toDF("cell", *_SIZES), "cell") for side in (queries, targets))
+    return _search_tiles(*sides, k, int(n_scores or 0), most_targets or 0, nearest=nearest, skip_self=skip_self)
+
+
+def _search_tiles(
     queries: DataFrame,
     targets: DataFrame,
     k: int,
-    sizes: Sequence[tuple[int, int]],
+    n_scores: int,
+    most_targets: int,
     barred: DataFrame | None = None,
-    neighbours: bool = False,
+    nearest: bool = False,
+    skip_self: bool = False,
 ) -> DataFrame:
-    """Search for each query among the targets of its ``cell``, tile by tile.
-
-    ``sizes`` gives the numbers of queries and targets in each cell; a crowded cell gets more tiles. With
-    ``neighbours``, the nearest targets other than the query itself are sought.
-    """
+    """Both sides carry their ``cell`` and its numbers of queries and targets. A crowded cell gets more tiles."""
     spark = queries.sparkSession
     # A tile holds much work in few bytes, so the number of scores sets the parallelism.
-    n_scores = sum(n_queries * n_targets for n_queries, n_targets in sizes)
     n_tasks = max(n_scores // _SCORES_PER_TASK, spark.sparkContext.defaultParallelism)
     per_shard = min(TILE_VECTORS.of(spark), max(_SMALLEST_SHARD, math.isqrt(n_scores // (n_tasks * _TILES_PER_TASK))))
-    grids = [[max(1, math.ceil(size / per_shard)) for size in cell] for cell in sizes]
-    grid = constant(grids, "array<array<bigint>>")[F.col("cell")]
+    grid = [F.ceil(F.col(size) / per_shard) for size in _SIZES]
 
     def own(column: str, n_shards: Column) -> Column:
         return F.pmod(F.xxhash64(column), n_shards)
@@ -142,8 +150,8 @@ def search_cells(
 
     def search(some_queries: pa.Table, some_targets: pa.Table) -> pa.Table:
         block = to_block(some_queries)
-        pairs = (block.ids, block.ids) if neighbours else _barred_pairs(some_queries)
-        return pa.table(best_matches(block, to_block(some_targets), k, pairs, nearest=neighbours))
+        pairs = (block.ids, block.ids) if skip_self else _barred_pairs(some_queries)
+        return pa.table(best_matches(block, to_block(some_targets), k, pairs, nearest))
 
     def by_tile(side: DataFrame) -> GroupedData:
         in_turn = (F.col("cell") + F.col("row") * grid[1] + F.col("column")) % n_tasks
@@ -151,15 +159,14 @@ def search_cells(
         return dealt.repartitionById(n_tasks, "task").groupBy("task", "cell", "row", "column")
 
     found = by_tile(left).cogroup(by_tile(right)).applyInArrow(search, MATCHES)
-    return found if all(columns == 1 for _, columns in grids) else _best_overall(found, k)
+    return found if most_targets <= per_shard else _best_overall(found, k)
 
 
 def _search_everything(queries: DataFrame, targets: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
-    def in_one_cell(rows: DataFrame | None) -> DataFrame | None:
-        return None if rows is None else rows.withColumn("cell", F.lit(0))
-
-    sizes = [(queries.count(), targets.count())]
-    return search_cells(in_one_cell(queries), in_one_cell(targets), k, sizes, in_one_cell(barred))
+    n_queries, n_targets = max(queries.count(), 1), max(targets.count(), 1)
+    one_cell = {"cell": F.lit(0), "n_queries": F.lit(n_queries), "n_targets": F.lit(n_targets)}
+    sides = queries.withColumns(one_cell), targets.withColumns(one_cell)
+    return _search_tiles(*sides, k, n_queries * n_targets, n_targets, barred)
 
 
 def _best_overall(matches: DataFrame, k: int) -> DataFrame:

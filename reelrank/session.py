@@ -58,6 +58,8 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.reelrank.broadcastRows", 100_000)
 # The most vectors on either side of one tile of a shuffled vector search.
 TILE_VECTORS = Limit("spark.reelrank.tileVectors", 50_000)
+# The queries in one cell of an approximate vector search. Fuller cells are split again.
+CELL_VECTORS = Limit("spark.reelrank.cellVectors", 4096)
 # The rows that one task holds or sorts as a unit.
 BLOCK_ROWS = Limit("spark.reelrank.blockRows", 1_000_000)
 

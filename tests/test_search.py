@@ -1,13 +1,15 @@
 """Exact and approximate vector search, and clustering, against brute force."""
 
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from reelrank.model import recommending
+from reelrank.model import approximate, recommending
 from reelrank.model.approximate import near_neighbours, nearly_best_movies
 from reelrank.model.factors import FactorModel, load_model
 from reelrank.model.scoring import Block, best_matches
@@ -15,8 +17,9 @@ from reelrank.model.search import Vectors
 from reelrank.model.segments import taste_segments
 from reelrank.operators.ranking import explode_recommendations, fuse_ranks, list_rank, nest_recommendations, rank_scores
 from reelrank.plans import serving
+from reelrank.session import CELL_VECTORS
 from reelrank.sources.storage import small_table
-from tests.comparing import rows_of, vectors_of
+from tests.comparing import assert_same_rows, rows_of, vectors_of
 
 
 def vector_table(spark, key, vectors):
@@ -102,6 +105,30 @@ def test_equal_sums_of_different_fractions_tie(spark, depth):
     assert sorted(rows_of(chart.select("rank", "movie_id"))) == [(1, 1), (2, 3), (3, 5), (4, 9)]
 
 
+def test_deep_lists_rank_as_exact_fractions_do(spark):
+    draw, exact = np.random.default_rng(1), defaultdict(Fraction)
+    lists = [draw.permutation(300)[:30].tolist() for _ in range(40)]
+    for listed in lists:
+        for place, movie in enumerate(listed, 1):
+            exact[movie] += Fraction(1, place)
+    rows = list_rank(small_table(spark, [(0, listed) for listed in lists], "chart int, ids array<long>"), "ids")
+    chart = rank_scores(fuse_ranks(rows, ["chart"], "rank", 30), ["chart"], 300).select("rank", "movie_id", "score")
+    ranked = sorted(exact, key=lambda movie: (-exact[movie], movie))
+    assert_same_rows(rows_of(chart), [(rank, movie, float(exact[movie])) for rank, movie in enumerate(ranked, 1)])
+    with pytest.raises(ValueError, match="38 digits"):
+        fuse_ranks(rows, ["chart"], "rank", 89)
+
+
+def test_crowded_cells_are_split_again(spark, configure, monkeypatch):
+    configure({CELL_VECTORS.key: "12"})
+    users = dict(enumerate(np.random.default_rng(2).normal(size=(1500, 3)).astype(np.float32).astype(float)))
+    searched, search = [], approximate.search_cells
+    monkeypatch.setattr(approximate, "search_cells", lambda *a, **b: searched.append(a[0]) or search(*a, **b))
+    found = near_neighbours(Vectors(vector_table(spark, "user_id", users), "user_id"), 5, 0.9)
+    assert recall_of(found.withColumn("score", F.sqrt(F.abs("score"))), users, users, 5, distances, True) > 0.85
+    assert searched[-1].groupBy("cell").count().agg(F.max("count")).first()[0] < 4 * 12
+
+
 def test_lists_go_into_arrays_and_back(spark, odd_dir):
     lists = load_model(spark, odd_dir).top_users(3)
     nested = nest_recommendations(lists, "movie_id", "user_id")

@@ -12,7 +12,9 @@ from reelrank.operators.cleaning import fans
 from reelrank.sources.storage import materialize, materialize_counted, small_table
 
 
-def association_rules(ratings: DataFrame, min_users: int = 10, one_in: int = 50, min_confidence: float = 0.5) -> DataFrame:
+def association_rules(
+    ratings: DataFrame, min_users: int = 10, one_in: int = 50, min_confidence: float = 0.5
+) -> DataFrame:
     """Every rule that holds for ``min_users`` and for ``one_in`` so many of the users who like anything.
 
     ``n_users`` like all of ``liked_ids`` and ``movie_id``. ``confidence`` is their share of those who like all of

@@ -16,8 +16,8 @@ def conversions(answered: DataFrame, ratings: DataFrame, horizon: int = DAY) ->
     ``answered`` has ``request_id``, ``requested_at``, ``user_id`` and the ``movie_ids`` shown. A rating is credited to
     its user's latest search that showed its movie from 1 to ``horizon`` whole seconds earlier.
     """
-    timed = answered.withColumn("time", F.unix_seconds("requested_at")).withColumn("search_day", utc_date(F.col("time")))
-    shown = list_rank(timed, "movie_ids")
+    time = F.unix_seconds("requested_at")
+    shown = list_rank(answered.withColumns({"time": time, "search_day": utc_date(time)}), "movie_ids")
     by_place = ["search_day", "rank"]
     per_request = _credit(shown, ratings, horizon).groupBy("request_id", *by_place).agg(*summed("n_ratings", "total"))
     converted = per_request.groupBy(by_place).agg(F.count("*").alias("n"), *summed("n_ratings", "total"))

@@ -4,8 +4,8 @@ Only pairs that somebody likes together are ever counted, so the cost follows th
 that like very much are handled in two ways, both exact:
 
 * A user's movies are cut into lists of bounded length, and every two of those lists can go to a different task.
-* The few busiest accounts make no pairs at all. Each movie carries one bit per such account, which is added to the pairs
-  that others make. Of the pairs that only they make, a seed needs just those with the least liked movies.
+* The few busiest accounts make no pairs at all. Each movie carries one bit per such account, which is added to the
+  pairs that others make. Of the pairs that only they make, a seed needs just those with the least liked movies.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def _pairs_of_the_spared(movies: DataFrame, k: int, min_shared: int) -> DataFram
     by_fans, liked = ["n_fans", "movie_id"], movies.where(F.bit_count("bits") >= min_shared)
     firsts = materialize(top_per_group(liked, ["bits"], by_fans, k + 1))
     kinds = constant([row.bits for row in firsts.where("rank = 1").collect()], "array<int>")
-    offers = firsts.withColumn("seed_bits", F.explode(kinds)).withColumn("n_shared", F.expr("bit_count(bits & seed_bits)"))
+    offers = firsts.withColumn("seed_bits", F.explode(kinds)).selectExpr("*", "bit_count(bits & seed_bits) AS n_shared")
     contenders = top_per_group(offers.where(F.col("n_shared") >= min_shared), ["seed_bits", "n_shared"], by_fans, k + 1)
     paired = liked.toDF("seed_movie_id", "seed_fans", "seed_bits").join(materialize(contenders), "seed_bits")
     return paired.where("movie_id != seed_movie_id").selectExpr(

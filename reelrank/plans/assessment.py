@@ -68,7 +68,8 @@ def search_conversion(spark: SparkSession, data_dir: str, *, model_dir: str | No
     requests = tables.search_requests.where("user_id IS NOT NULL").distinct()
     ratings = RATINGS.decode(tables.read(RATINGS.topic, schemas.TOPIC)).where(is_valid()).distinct()
     requests, ratings = materialize_all(requests, ratings)
-    answers = materialize(related_movies(model, requests).groupBy("seed_movie_id").agg(ids_by_rank().alias("movie_ids")))
+    by_seed = related_movies(model, requests).groupBy("seed_movie_id")
+    answers = materialize(by_seed.agg(ids_by_rank().alias("movie_ids")))
     return conversions(requests.withColumnRenamed("movie_id", "seed_movie_id").join(answers, "seed_movie_id"), ratings)
 
 

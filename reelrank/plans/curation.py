@@ -52,8 +52,8 @@ def build_dataset_release(
     three kinds of files and ``info.txt``. The tables that lead back to the original ids stay outside it.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    latest = storage.materialize(latest_ratings(tables.ratings.where(is_valid())).join(tables.movies, "movie_id", "semi"))
-    kept = storage.materialize(eligible_ratings(latest, tables.users, min_ratings))
+    latest = latest_ratings(tables.ratings.where(is_valid())).join(tables.movies, "movie_id", "left_semi")
+    kept = storage.materialize(eligible_ratings(storage.materialize(latest), tables.users, min_ratings))
 
     def number(side: str) -> DataFrame:
         ids = storage.materialize(kept.select(f"{side}_id").distinct())

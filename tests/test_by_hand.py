@@ -31,12 +31,11 @@ def topic(*records):
 def site(tmp_path_factory):
     ratings = [(1, 10, 5, JANUARY), (1, 10, 2, FEBRUARY), (1, 20, 4, FEBRUARY), (2, 20, 4, APRIL), (2, 99, 5, 0)]
     streamed = [(1, 10, 0), (1, 10, 1), (1, 20, 0), (2, 20, 6 * HOUR)]
+    users = [(1, 30, "F", "vet", "1"), (2, 40, "M", "cook", "2|"), (3, 9, "M", " Cook", "3")]
+    movies = [(10, "Été", "1-jan-1995", "Drama"), (20, "B新", "x", "Action", "Drama"), (30, " ÉTÉ", None, "War")]
     tables = {
-        "users": table(schemas.USERS, [(1, 30, "F", "vet", "1"), (2, 40, "M", "cook", "2|"), (3, 9, "M", " Cook", "3")]),
-        "movies": table(
-            schemas.MOVIES,
-            [movie(10, "Été", "1-jan-1995", "Drama"), movie(20, "B新", "x", "Action", "Drama"), movie(30, " ÉTÉ", None, "War")],
-        ),
+        "users": table(schemas.USERS, users),
+        "movies": table(schemas.MOVIES, [movie(*row) for row in movies]),
         "ratings": table(schemas.RATINGS, [(at, *row) for at, row in enumerate([*ratings, (3, 30, 9, APRIL)])]),
         "user_factors": table(schemas.USER_FACTORS, [(1, [1.0])]),
         "movie_factors": table(schemas.MOVIE_FACTORS, [(30, [3.0]), (10, [2.0]), (40, [2.0])]),
@@ -103,7 +102,8 @@ def test_job_gives_the_rows_worked_out(spark, site, job):
 
 def test_a_lone_rating_moves_its_user_and_its_movie_by_a_twelfth(spark, tmp_path):
     folder = write_tables({"ratings": table(schemas.RATINGS, [(0, 1, 10, 5, 0), (1, 2, 20, 1, 0)])}, tmp_path)
-    expected = [("user", 1, 1, 3 + 1 / 6), ("movie", 10, 1, 3 + 1 / 6), ("user", 2, 1, 3 - 1 / 6), ("movie", 20, 1, 3 - 1 / 6)]
+    high, low = 3 + 2 / 12, 3 - 2 / 12
+    expected = [("user", 1, 1, high), ("movie", 10, 1, high), ("user", 2, 1, low), ("movie", 20, 1, low)]
     assert_same_rows(rows_of(experiments.bias_baseline(spark, folder)), expected)
 
 
@@ -121,7 +121,8 @@ def test_a_release_holds_renumbered_lines_in_their_encodings(spark, site, tmp_pa
     curation.build_dataset_release(spark, site, str(tmp_path), min_ratings=1)
 
     def lines(kind):
-        return sorted(line for file in tmp_path.glob(f"release/{kind}/part-*") for line in file.read_bytes().splitlines())
+        files = tmp_path.glob(f"release/{kind}/part-*")
+        return sorted(line for file in files for line in file.read_bytes().splitlines())
 
     assert lines("users") == [b"1|30|F|vet|1", b"2|40|M|cook|2?"]
     assert [line.split(b"|")[:2] for line in lines("movies")] == [[b"1", b"\xc9t\xe9"], [b"2", b"B?"]]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
-from reelrank.sources.storage import materialize, materialize_counted
+from reelrank.sources.storage import in_few_files, materialize, materialize_counted
 
 
 def rating_links(ratings: DataFrame, *more: Column) -> DataFrame:
@@ -65,18 +63,15 @@ def label_components(edges: DataFrame) -> DataFrame:
     A star or a clique is gone in one pass, and since each pass removes a fixed share of the nodes on average, even a
     long chain takes logarithmically many.
     """
-    moves = []
-    for salt in count():
-        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, n_edges = materialize_counted(between.distinct())
-        if not n_edges:
-            break
+    moves, (edges, n_edges) = [], materialize_counted(_simple(edges))
+    while n_edges:
         reach = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        pointers = reach.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")).alias("near"))
-        followed = pointers.join(pointers.toDF("near", "far"), "near")
-        moves.append(move := materialize(followed.selectExpr("node", "least(near, far) AS label")))
+        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(moves)), "neighbour"))
+        pointers = reach.groupBy("node").agg(lowest.alias("near"))
+        followed = pointers.join(pointers.toDF("near", "far"), "near").selectExpr("node", "least(near, far) AS label")
+        moves.append(move := materialize(in_few_files(followed, 2 * n_edges)))
         moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
-        edges = moved.selectExpr("new_a AS a", "new_b AS b")
+        edges, n_edges = materialize_counted(in_few_files(_simple(moved.select("new_a", "new_b")), n_edges))
 
     labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
@@ -84,6 +79,11 @@ def label_components(edges: DataFrame) -> DataFrame:
     return materialize(labels) if moves else labels
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once."""
+    return edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each row's ``label`` by the label that it has as a node, if it has one."""
     found = rows.join(labels.toDF("label", "new_label"), "label", "left")

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.session import BROADCAST_ROWS, run_together
+from reelrank.session import BROADCAST_ROWS, run_together, shuffle_partitions, task_count
+
+_PARTITIONS_PER_FILE = 16
 
 _scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
@@ -150,6 +152,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def in_few_files(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Gather rows that are known to be few, as late in a loop, so that they are not stored in many tiny files."""
+    n_files = task_count(rows.sparkSession, most_rows)
+    return rows.repartition(n_files) if _PARTITIONS_PER_FILE * n_files < shuffle_partitions(rows.sparkSession) else rows
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialise the rows and tell how many there are, which Parquet knows without reading them."""
     stored = materialize(rows)

@@ -37,10 +37,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stash(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into shared scratch space, where they outlive any executor, and free their shuffles."""
     spark = rows.sparkSession

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import keyed, stash, stash_only, with_fields
+from reelrank.llm.corpus import keyed, stash, stash_only, whole_text, with_fields
 from reelrank.llm.expressions import has_word, let
 from reelrank.llm.line_suffixes import BLOCK, SuffixArray, sort_suffixes
 from reelrank.llm.ordering import merged_spans, running_total
@@ -32,10 +32,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int |
         raise ValueError(f"min_lines must be positive, got {min_lines}")
     rows = keyed(docs)
     found = stash_only(docs.sparkSession, lambda: _find_repeats(rows, min_lines, long_line))
-    runs = F.coalesce("runs", F.array())
+    runs, lines = F.coalesce("runs", F.array()), F.split(whole_text("row.text"), "\n")
     result = F.struct(
-        F.when(F.size(runs) > 0, let(_lines(), _without_runs)).otherwise(F.col("row.text")).alias("text"),
-        F.size(F.filter(_lines(), has_word)).cast("long").alias("n_lines"),
+        F.when(F.size(runs) > 0, let(lines, _without_runs)).otherwise(F.col("row.text")).alias("text"),
+        F.size(F.filter(lines, has_word)).cast("long").alias("n_lines"),
         F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed_lines"),
         runs.alias("removed_runs"),
         F.coalesce("longest", F.lit(0)).cast("long").alias("longest_repeat"),
@@ -43,13 +43,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int |
     return with_fields(rows.join(found, "key", "left"), result, keep="row.*")
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
-
-
 def _find_repeats(rows: DataFrame, min_lines: int, long_line: int | None) -> DataFrame:
     """For each document with a repeated line, the ``runs`` to delete and its ``longest`` repeat."""
-    split = rows.select("key", F.posexplode(F.filter(_lines(), has_word)).alias("position", "line"))
+    split = rows.select("key", F.posexplode(F.filter(F.split("text", "\n"), has_word)).alias("position", "line"))
     is_long = F.lit(False) if long_line is None else F.length("line") >= long_line
     lines = split.select("key", "position", F.unhex(F.md5("line")).alias("digest"), is_long.alias("is_long"))
     array = sort_suffixes(stash(lines))

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import shuffle_partitions, stash
+from reelrank.llm.corpus import stash
 from reelrank.llm.ordering import running_total
-from reelrank.sources.storage import union_all
+from reelrank.session import shuffle_partitions
+from reelrank.sources.storage import in_few_files, union_all
 
 # The most rows of one bucket that a window takes together.
 BLOCK = 256
@@ -39,18 +40,23 @@ class SuffixArray(NamedTuple):
 def sort_suffixes(lines: DataFrame) -> SuffixArray:
     """Sort lines given by their document's ``key``, their gapless ``position`` there and their ``digest``."""
     ranked, span = stash(_rank_lines(lines)), 1
-    levels, finished = {}, []
+    levels, finished, n_suffixes = {}, [], ranked.count()
     while True:
         levels[span] = ranked
-        is_open = (F.col("size") > 1) & (F.col("length") >= span)
-        largest, longest = ranked.where(is_open).agg(F.max("size"), F.max("length")).first()
+        open_sizes = (F.max(F.when(_is_open(span), F.col(name))) for name in ("size", "length"))
+        n_left, largest, longest = ranked.agg(F.count("*"), *open_sizes).first()
         if (longest or 0) <= span:
             break
-        ranked = stash(_double(ranked, span, largest))
+        ranked = stash(in_few_files(_double(ranked, span, largest), n_left))
         finished.append(ranked.where("NOT is_needed").drop("is_needed"))
         ranked, span = ranked.where("is_needed").drop("is_needed"), 2 * span
-    suffixes = stash(union_all([*finished, ranked]).hint("rebalance"))
-    return SuffixArray(suffixes, stash(_buckets(suffixes, levels)))
+    suffixes = stash(union_all([*finished, ranked]))
+    return SuffixArray(suffixes, stash(in_few_files(_buckets(suffixes, levels), n_suffixes)))
+
+
+def _is_open(span: int) -> Column:
+    """Whether a suffix has all of its first ``span`` lines in common with another."""
+    return (F.col("size") > 1) & (F.col("length") >= span)
 
 
 def _rank_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def _rank_lines(lines: DataFrame) -> DataFrame:
 def _double(ranked: DataFrame, span: int, largest: int) -> DataFrame:
     """From ranks by ``span`` lines to ranks by twice as many. A stretch ``is_needed`` if it had an open suffix."""
     stretch = Window.partitionBy("key", "stretch").orderBy("position")
-    is_open = (F.col("size") > 1) & (F.col("length") >= span)
+    is_open = _is_open(span)
     paired = ranked.withColumns(
         {
             "next": F.lead("rank", span, -1).over(stretch),
@@ -111,7 +117,7 @@ def _buckets(suffixes: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
 
 def _extend_prefixes(pairs: DataFrame, ranked: DataFrame, span: int) -> DataFrame:
     """Lengthen each pair's ``lcp`` by as many times ``span`` lines as have equal ranks on both sides."""
-    names = ranked.where((F.col("size") > 1) & (F.col("length") >= span)).select("key", "position", "rank")
+    names = ranked.where(_is_open(span)).select("key", "position", "rank")
     farthest = F.least(F.col("lcp") + (span << _DIGIT_BITS), F.col("most"))
     probes = pairs.withColumn("ahead", F.explode(F.sequence("lcp", farthest, F.lit(span))))
     for side in ("", "previous_"):

@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import keyed, shuffle_partitions, stash
+from reelrank.llm.corpus import keyed, stash
 from reelrank.llm.expressions import let
 from reelrank.llm.ordering import running_total
 from reelrank.llm.tokenizer import Tokenizer
-from reelrank.session import BROADCAST_ROWS
+from reelrank.session import BROADCAST_ROWS, shuffle_partitions
 from reelrank.sources.storage import small_table
 
 _ID_BYTES = 4

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import from_lists, ship_with_tasks
 from reelrank.functions.constants import constant
-from reelrank.llm.corpus import keyed, shuffle_partitions, stash
+from reelrank.llm.corpus import keyed, stash
 from reelrank.llm.huffman import HuffmanCode, code_lengths
 from reelrank.llm.ordering import MOST_RANGES, key_range, total_before
 from reelrank.llm.tokenizer import Tokenizer
 from reelrank.llm.workers import bounds_of, pack, struct_of, unpack
+from reelrank.session import shuffle_partitions
 from reelrank.sources import storage
 
 ship_with_tasks(__name__)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reelrank.arrays import ship_with_tasks, to_lists, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, nearest_centres, take, to_block
 from reelrank.model.search import Vectors, search_cells, search_for_shared, share, spread, with_cells
+from reelrank.operators.hot_keys import splittable
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import CELL_VECTORS, TILE_VECTORS
 from reelrank.sources.storage import materialize, materialize_all, small_table
@@ -228,7 +229,7 @@ def _plan_parts(queries: DataFrame, targets: DataFrame, k: int, nearest: bool) -
     n_parts = F.least(F.ceil(F.count("*") / CELL_VECTORS.of(queries.sparkSession)), F.lit(_MOST_PARTS))
     stride = F.ceil(F.count("*") / (n_parts * _SAMPLES_PER_CELL))
     sizes = queries.groupBy("cell").agg(n_parts.alias("n_parts"), stride.alias("stride"), F.min("id").alias("first"))
-    drawn = queries.join(sizes, "cell").withColumn("draw", F.xxhash64("cell", "id"))
+    drawn = queries.join(splittable(sizes), "cell").withColumn("draw", F.xxhash64("cell", "id"))
     samples = drawn.where("draw % stride = 0 OR id = first").groupBy("cell")
     centres = materialize(samples.applyInArrow(cluster, "id long, features array<double>, cell long"))
     floors = search_cells(centres, targets, k, nearest).groupBy(F.col("query_id").alias("id"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import fans
+from reelrank.operators.hot_keys import splittable
 from reelrank.sources.storage import materialize, materialize_counted, small_table
 
 
@@ -44,7 +45,7 @@ def liked_sets(likes: DataFrame, min_users: int) -> DataFrame:
     """
     spark = likes.sparkSession
     frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
-    by_user = likes.join(frequent, "movie_id", "left_semi").groupBy("user_id")
+    by_user = likes.join(splittable(frequent), "movie_id", "left_semi").groupBy("user_id")
     baskets, n_baskets = materialize_counted(by_user.agg(F.collect_list("movie_id").alias("items")))
     if n_baskets < min_users:
         return small_table(spark, [], "movie_ids array<long>, n_users long")

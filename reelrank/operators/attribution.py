@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.aggregates import count_and_total, summed
 from reelrank.functions.dates import DAY, utc_date
+from reelrank.operators.hot_keys import splittable
 from reelrank.operators.ranking import list_rank
 
 
@@ -45,7 +46,7 @@ def _credit(shown: DataFrame, ratings: DataFrame, horizon: int) -> DataFrame:
     latest = F.max(F.struct("requested_at", "request_id", "search_day", "rank", "time")).alias("search")
     period = F.floor(F.col("time") / horizon)
     rated = ratings.where("unix_timestamp IS NOT NULL").groupBy(*pair, F.col("unix_timestamp").alias("time"))
-    relevant = shown.join(ratings.select(pair).distinct(), pair, "left_semi")
+    relevant = shown.join(splittable(ratings.select(pair).distinct()), pair, "left_semi")
     searches = relevant.groupBy(*pair, "time").agg(latest).withColumn("period", F.explode(F.array(period, period + 1)))
     events = searches.unionByName(rated.agg(*count_and_total()).withColumn("period", period), allowMissingColumns=True)
 

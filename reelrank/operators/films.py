@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import schemas
+from reelrank.operators.hot_keys import splittable
 
 
 def film_ids(movies: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def film_ids(movies: DataFrame) -> DataFrame:
     """
     named = movies.selectExpr("movie_id", "nullif(lower(trim(title)), '') AS name")
     films = named.groupBy("name").agg(F.min("movie_id").alias("film_id"), F.count("*").alias("n_ids"))
-    return named.join(films, "name", "left").selectExpr(
+    return named.join(splittable(films), "name", "left").selectExpr(
         "movie_id", "coalesce(film_id, movie_id) AS film_id", "coalesce(n_ids, 1) AS n_ids"
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
+from reelrank.operators.hot_keys import splittable
 from reelrank.sources.storage import in_few_files, materialize, materialize_counted
 
 
@@ -68,8 +69,9 @@ def label_components(edges: DataFrame) -> DataFrame:
         reach = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(moves)), "neighbour"))
         pointers = reach.groupBy("node").agg(lowest.alias("near"))
-        followed = pointers.join(pointers.toDF("near", "far"), "near").selectExpr("node", "least(near, far) AS label")
-        moves.append(move := materialize(in_few_files(followed, 2 * n_edges)))
+        followed = pointers.join(splittable(pointers.toDF("near", "far")), "near")
+        move = materialize(in_few_files(followed.selectExpr("node", "least(near, far) AS label"), 2 * n_edges))
+        moves.append(move)
         moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
         edges, n_edges = materialize_counted(in_few_files(_simple(moved.select("new_a", "new_b")), n_edges))
 

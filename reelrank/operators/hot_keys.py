@@ -34,3 +34,12 @@ def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """Figures per key, made fit to be joined back to rows among which one key may be very common.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. An aggregate is partitioned by its
+    key already, which passing it through a generator makes Spark forget.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))

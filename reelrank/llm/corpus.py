@@ -72,6 +72,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return stash_only(docs.sparkSession, numbered)
 
 
+def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings about documents to those documents.
+
+    Findings grow with the corpus, and compress so well that their stored size proves nothing. They are never broadcast.
+    """
+    return rows.join(findings.hint("merge"), "key", how)
+
+
 def with_fields(rows: DataFrame, result: Column, keep: str = "*") -> DataFrame:
     """The columns ``keep`` and the fields of the struct ``result``, which replace any columns of their names."""
     name = f"result_{uuid.uuid4().hex}"

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import keyed, stash, stash_only, whole_text, with_fields
+from reelrank.llm.corpus import join_by_key, keyed, stash, stash_only, whole_text, with_fields
 from reelrank.llm.expressions import has_word, let
 from reelrank.llm.line_suffixes import BLOCK, SuffixArray, sort_suffixes
 from reelrank.llm.ordering import merged_spans, running_total
+from reelrank.operators.hot_keys import splittable
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int | None = 50) -> DataFrame:
@@ -40,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int |
         runs.alias("removed_runs"),
         F.coalesce("longest", F.lit(0)).cast("long").alias("longest_repeat"),
     )
-    return with_fields(rows.join(found, "key", "left"), result, keep="row.*")
+    return with_fields(join_by_key(rows, found, "left"), result, keep="row.*")
 
 
 def _find_repeats(rows: DataFrame, min_lines: int, long_line: int | None) -> DataFrame:
@@ -68,7 +69,7 @@ def _later_copies(array: SuffixArray, min_lines: int) -> DataFrame:
     numbered = running_total(scoped, "interval", begins, "scope", F.expr(f"rank div {BLOCK * BLOCK}"), F.col("rank"))
     numbered = stash(numbered.withColumn("interval", F.col("interval") + begins))
     earliest = numbered.groupBy("scope", "interval").agg(F.min(F.struct("key", "position")).alias("earliest"))
-    by_bucket = numbered.join(earliest, ["scope", "interval"]).select("rank", "depth", "earliest")
+    by_bucket = numbered.join(splittable(earliest), ["scope", "interval"]).select("rank", "depth", "earliest")
     judged = array.suffixes.join(by_bucket, "rank").where(F.col("is_long") | (F.col("depth") == min_lines))
     return judged.where(F.struct("key", "position") > F.col("earliest"))
 

@@ -24,9 +24,10 @@ from xxhash import xxh3_128_digest
 
 from reelrank.arrays import runs, ship_with_tasks
 from reelrank.llm.bottom_k import Similarity
-from reelrank.llm.corpus import keyed, stash, stash_only, with_fields
+from reelrank.llm.corpus import join_by_key, keyed, stash, stash_only, with_fields
 from reelrank.llm.workers import struct_of, to_list, whole_groups
 from reelrank.operators.graph import label_components, relabel
+from reelrank.operators.hot_keys import splittable
 from reelrank.session import shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -51,7 +52,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         raise ValueError(f"block_size must be positive, got {block_size}")
     rows = keyed(docs)
     found = stash_only(docs.sparkSession, lambda: _components(rows, similarity, block_size))
-    return with_fields(rows.join(found, "key"), F.struct("n_shingles", "component_id", "kept"), keep="row.*")
+    return with_fields(join_by_key(rows, found), F.struct("n_shingles", "component_id", "kept"), keep="row.*")
 
 
 def _components(rows: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -59,7 +60,7 @@ def _components(rows: DataFrame, similarity: Similarity, block_size: int) -> Dat
     sketched = stash(rows.select("key", "doc_id", _sketch(similarity).alias("set")).select("key", "doc_id", "set.*"))
     firsts = stash(sketched.where("n_shingles > 0").groupBy(_SET).agg(F.min("key").alias("label")))
     members = stash_only(spark, lambda: _families(_entries(sketched, firsts, similarity), block_size))
-    texts = stash(rows.select("key", "text").join(members, "key", "left_semi"))
+    texts = stash(join_by_key(rows.select("key", "text"), members, "left_semi"))
 
     labelled = sketched.drop("sketch").join(firsts, _SET, "left").withColumn("label", F.coalesce("label", "key"))
     joined = _connect(_random_tiles(members), texts, similarity)
@@ -70,7 +71,8 @@ def _components(rows: DataFrame, similarity: Similarity, block_size: int) -> Dat
 
     labelled = stash(labelled)
     names = labelled.groupBy("label").agg(F.min("key").alias("first"), F.min_by("doc_id", "key").alias("component_id"))
-    return labelled.join(names, "label").selectExpr("key", "n_shingles", "component_id", "key = first AS kept")
+    named = labelled.join(splittable(names), "label")
+    return named.selectExpr("key", "n_shingles", "component_id", "key = first AS kept")
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -89,10 +91,10 @@ def _sketch(similarity: Similarity) -> Column:
 def _entries(sketched: DataFrame, firsts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set's first document, the ``family`` of so many of its rarest values that a similar one shares one."""
     firsts = firsts.selectExpr("label AS key", "n_shingles")
-    postings = sketched.join(firsts, "key", "left_semi").select("key", F.explode("sketch").alias("value"))
+    postings = join_by_key(sketched, firsts, "left_semi").select("key", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("key").alias("family")).where("n > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "value", "family")))["family"]
-    held = postings.join(lists, "value").groupBy("key").agg(rarest_first.alias("families")).join(firsts, "key")
+    shared = postings.join(splittable(lists), "value").groupBy("key").agg(rarest_first.alias("families"))
 
     # A set that is small enough is in its sketch whole, and so is any similar one. Their overlap is then no estimate.
     size = F.col("n_shingles")
@@ -100,15 +102,15 @@ def _entries(sketched: DataFrame, firsts: DataFrame, similarity: Similarity) ->
     estimated = F.floor(similarity.least_estimate * F.least(size, F.lit(similarity.sketch_size)))
     least_overlap = F.when(is_whole, F.ceil(similarity.percent * size / 100)).otherwise(estimated)
     n_entered = F.greatest(F.size("families") - least_overlap.cast("int") + 1, F.lit(0))
-    entered = F.array_distinct(F.slice("families", 1, n_entered))
-    return held.select("key", F.explode(entered).alias("family"), (size + _ROOM_SHINGLES).alias("room"))
+    family = F.explode(F.array_distinct(F.slice("families", 1, n_entered)))
+    return join_by_key(shared, firsts).select("key", family.alias("family"), (size + _ROOM_SHINGLES).alias("room"))
 
 
 def _families(entries: DataFrame, block_size: int) -> DataFrame:
     """The members of each ``family`` of two or more, with the ``room`` that they take and the family's ``n_blocks``."""
     entries, n_blocks = stash(entries), _n_blocks(F.sum("room"), block_size)
     sizes = entries.groupBy("family").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
-    return entries.join(sizes.where("n > 1").drop("n"), "family").withColumn("label", F.col("key"))
+    return entries.join(splittable(sizes.where("n > 1").drop("n")), "family").withColumn("label", F.col("key"))
 
 
 def _n_blocks(room: Column, block_size: int) -> Column:
@@ -131,7 +133,7 @@ def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
         _n_blocks(F.sum("room") - F.max("room"), block_size).alias("n_stray"),
     )
     # The blocks of strays are numbered first.
-    blocked = members.join(layouts.where("n_stray > 0"), "family").selectExpr(
+    blocked = members.join(splittable(layouts.where("n_stray > 0")), "family").selectExpr(
         "family",
         "key",
         "label",
@@ -143,7 +145,7 @@ def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
 
 def _connect(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """New labels for the labels that links within the tiles connect."""
-    dealt = tiles.join(texts, "key").repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    dealt = join_by_key(texts, tiles).repartition(shuffle_partitions(tiles.sparkSession), "tile")
     links = dealt.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
     return label_components(links)
 

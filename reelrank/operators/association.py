@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import fans
 from reelrank.operators.hot_keys import splittable
-from reelrank.sources.storage import materialize, materialize_counted, small_table
+from reelrank.operators.numbering import global_ordinal
+from reelrank.sources.storage import materialize, materialize_counted, union_all
 
 
 def association_rules(
@@ -41,14 +41,27 @@ def association_rules(
 def liked_sets(likes: DataFrame, min_users: int) -> DataFrame:
     """All ascending ``movie_ids``, however many, that ``n_users`` of at least ``min_users`` like together.
 
-    Only movies that are liked that often by themselves enter a user's basket, which bounds even the busiest account's.
+    Users are taken in blocks of 64, and a set has one row per block with a bit for each user who likes it. Two sets
+    that differ only in their last movie give the next larger one by intersecting their bits. So the busiest account
+    costs no more than any other, where it would overflow the stack of MLlib's FP-growth.
     """
-    spark = likes.sparkSession
-    frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
-    by_user = likes.join(splittable(frequent), "movie_id", "left_semi").groupBy("user_id")
-    baskets, n_baskets = materialize_counted(by_user.agg(F.collect_list("movie_id").alias("items")))
-    if n_baskets < min_users:
-        return small_table(spark, [], "movie_ids array<long>, n_users long")
-    # MLlib rounds the share up to a count, so half a user less keeps rounding errors out.
-    miner = FPGrowth(minSupport=(min_users - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
-    return materialize(miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS movie_ids", "freq AS n_users"))
+    popular = likes.groupBy("movie_id").count().where(F.col("count") >= min_users)
+    numbers = global_ordinal(materialize(likes.select("user_id").distinct()), ["user_id"], "number")
+    candidates = (
+        likes.join(splittable(popular), "movie_id", "left_semi")
+        .join(numbers, "user_id")
+        .groupBy(F.expr("CAST(array() AS array<long>) AS earlier"), "movie_id", F.expr("number div 64 AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
+    )
+    found = []
+    while True:
+        counted = candidates.groupBy("earlier", "movie_id").agg(F.sum(F.bit_count("bits")).alias("n_users"))
+        frequent, n_frequent = materialize_counted(counted.where(F.col("n_users") >= min_users))
+        found.append(frequent.selectExpr("array_append(earlier, movie_id) AS movie_ids", "n_users"))
+        if n_frequent < 2:
+            return union_all(found)
+        sets = materialize(candidates.join(frequent, ["earlier", "movie_id"], "left_semi"))
+        siblings = sets.join(sets.toDF("earlier", "later", "block", "later_bits"), ["earlier", "block"])
+        candidates = siblings.where("movie_id < later AND bits & later_bits != 0").selectExpr(
+            "array_append(earlier, movie_id) AS earlier", "later AS movie_id", "block", "bits & later_bits AS bits"
+        )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.arrays import ship_with_tasks, to_lists, to_matrix
+from reelrank.arrays import ship_with_tasks, to_lists
 from reelrank.functions.aggregates import count_and_total, summed
 from reelrank.functions.genres import labels_to_mask
 from reelrank.functions.profiles import age_band, occupation_group, sex_group
@@ -72,21 +72,13 @@ def _with_tastes(profiles: DataFrame, effects: Mapping[str, DataFrame], mean: fl
 
 
 def _fit_effects(cells: DataFrame, attribute: str, prior_ratings: float) -> DataFrame:
-    """For each trait, sum up the normal equations of its cells' ``total``, one row at a time, and solve them."""
-
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array) -> pa.Array:
-        sums = to_matrix(equations).reshape(-1, _RANK, _RANK + 1)
-        return to_lists(np.linalg.solve(sums[..., :-1] + prior_ratings * np.eye(_RANK), sums[..., -1:])[..., 0])
-
-    products = ", ".join(f"sum(is_set * n_ratings * getbit(flags, {place}))" for place in range(_RANK))
-    return (
-        cells.groupBy(attribute, "flags")
-        .agg(*summed("n_ratings", "total"))
-        .selectExpr("*", f"posexplode({_FLAG_VECTOR}) AS (place, is_set)")
-        .groupBy(attribute, "place")
-        .agg(F.expr(f"array({products}, sum(is_set * total)) AS sums"))
-        .groupBy(attribute)
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("place", "sums")))["sums"]).alias("equations"))
-        .select(attribute, solve("equations").alias("effects"))
-    )
+    """Regress each trait's ``total`` on the genres. Even the commonest has only one row per set of genres."""
+
+    def solve(sums: pa.Table) -> pa.Table:
+        flags, counts, totals = (sums[name].to_numpy() for name in ("flags", "n_ratings", "total"))
+        genres = (flags[:, None] >> np.arange(_RANK) & 1).astype(float)
+        effects = np.linalg.solve(genres.T * counts @ genres + prior_ratings * np.eye(_RANK), totals @ genres)
+        return pa.table({attribute: sums[attribute][:1], "effects": to_lists(effects[None])})
+
+    by_genres = cells.groupBy(attribute, "flags").agg(*summed("n_ratings", "total"))
+    return by_genres.groupBy(attribute).applyInArrow(solve, f"{attribute} string, effects array<double>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.aggregates import rmse, summed
@@ -34,8 +34,9 @@ def evaluate(model: FactorModel, train: DataFrame, test: DataFrame) -> Evaluatio
     """Measure a model on the valid test ratings. Those whose user or movie it lacks are counted as dropped."""
     n_train, mean = train.where(is_valid()).selectExpr("count(*)", "avg(rating)").first()
     baseline = F.when(F.col("prediction").isNotNull(), F.lit(mean).cast("double"))
-    figures = model.score(test.where(is_valid())).agg(
-        F.count("prediction"), F.count_if(F.isnull("prediction")), rmse(baseline), rmse()
+    scored = F.isnotnull("prediction")
+    figures = _score_once(model, test.where(is_valid())).agg(
+        _count(scored), _count(~scored), _error(baseline), _error(F.col("prediction"))
     )
     return Evaluation(n_train, *figures.first())
 
@@ -61,14 +62,29 @@ def compare_models(old: FactorModel, new: FactorModel, ratings: DataFrame) -> Da
 
 def error_summary(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """One row that accounts for every rating as scored, dropped or invalid, with the error on the scored ones."""
-    return model.score(ratings).agg(
-        F.count_if(is_valid() & F.isnotnull("prediction")).alias("n_scored"),
-        F.count_if(is_valid() & F.isnull("prediction")).alias("n_dropped"),
-        F.count_if(~is_valid()).alias("n_invalid"),
-        rmse(F.when(is_valid(), F.col("prediction"))).alias("rmse"),
+    scored = is_valid() & F.isnotnull("prediction")
+    return _score_once(model, ratings).agg(
+        _count(scored).alias("n_scored"),
+        _count(is_valid() & ~scored).alias("n_dropped"),
+        _count(~is_valid()).alias("n_invalid"),
+        _error(F.when(scored, F.col("prediction"))).alias("rmse"),
     )
 
 
+def _score_once(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """Equal ratings as one row with their ``count``, so that repeats do not each carry vectors through the joins."""
+    return model.score(ratings.groupBy("user_id", "movie_id", "rating").count())
+
+
+def _count(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+
+def _error(prediction: Column) -> Column:
+    squares = F.sum(F.col("count") * F.pow(F.col("rating") - prediction, 2))
+    return F.sqrt(F.try_divide(squares, _count(prediction.isNotNull())))
+
+
 def error_by_segment(model: FactorModel, ratings: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """The error for each occupation and genre.
 

@@ -20,7 +20,10 @@ from pyspark.sql.types import ArrayType
 from reelrank.functions.constants import constant
 from reelrank.session import BLOCK_ROWS
 
+MIDDLE = "middle"
+
 _RANGE = "_range"
+_FIRST_PAGES_PER_BLOCK = 100
 _MAX_RANGES = 1 << 16
 _RANGES_PER_CORE = 4
 _FEWEST_RANGE_ROWS = 10_000
@@ -147,16 +150,23 @@ def global_ordinal(rows: DataFrame, order: Sequence[str], name: str = "position"
     return Numbering(rows, order).numbered(name)
 
 
-def page(rows: DataFrame, order: Sequence[str], offset: int | None = None, limit: int = 10) -> DataFrame:
+def page(rows: DataFrame, order: Sequence[str], offset: int | str | None = None, limit: int = 10) -> DataFrame:
     """``limit`` rows from the 0-based ``position`` ``offset`` on; without an offset, all rows whatever the limit.
 
-    A deep page costs no more than the first, where ``orderBy().offset()`` would hold every earlier row in one task.
+    ``orderBy().offset()`` holds every earlier row in one task, so only the first pages are fetched that way. A deep one
+    sorts just its own range. The offset may also be ``MIDDLE``.
     """
-    if limit < 0 or (offset or 0) < 0:
+    known_offset = 0 if offset in (None, MIDDLE) else offset
+    if limit < 0 or known_offset < 0:
         raise ValueError(f"offset and limit must not be negative, got {offset} and {limit}")
-    numbering = Numbering(rows, order)
     if offset is None:
-        found = numbering.numbered("position")
+        found = global_ordinal(rows, order)
+    elif offset != MIDDLE and offset + limit <= BLOCK_ROWS.of(rows.sparkSession) // _FIRST_PAGES_PER_BLOCK:
+        first_rows = rows.orderBy(*order).limit(offset + limit)
+        found = first_rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        found = found.where(F.col("position") > offset)
     else:
+        numbering = Numbering(rows, order)
+        offset = numbering.n_rows // 2 if offset == MIDDLE else offset
         found = numbering.between(offset + 1, offset + limit, "position")
     return found.select((F.col("position") - 1).alias("position"), *rows.columns)

@@ -52,6 +52,8 @@ def build_dataset_release(
     three kinds of files and ``info.txt``. The tables that lead back to the original ids stay outside it.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    if storage.exists(spark, output.path("release")):
+        raise FileExistsError(f"{output.folder} holds a release already, which others may be working with")
     latest = latest_ratings(tables.ratings.where(is_valid())).join(tables.movies, "movie_id", "left_semi")
     kept = storage.materialize(eligible_ratings(storage.materialize(latest), tables.users, min_ratings))
 

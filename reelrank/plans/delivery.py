@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.operators import catalog
-from reelrank.operators.numbering import page
+from reelrank.operators.numbering import MIDDLE, page
 from reelrank.operators.splits import FILE_ORDER
 from reelrank.session import run_together
 from reelrank.sources.records import export_records
@@ -18,8 +18,6 @@ from reelrank.sources.tables import Output, Tables
 from reelrank.sources.topics import FolderTopics, KafkaTopics, to_messages
 from reelrank.streaming.routes import ROUTES
 
-MIDDLE = "middle"
-
 
 def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies with their genre flags folded into a list of labels."""
@@ -44,8 +42,7 @@ def ratings_page(
 
     ``offset`` counts from 0. With ``offset=None`` all rows are returned, whatever the limit.
     """
-    ratings = Tables(spark, data_dir).ratings
-    return page(ratings, FILE_ORDER, ratings.count() // 2 if offset == MIDDLE else offset, limit).drop("file_pos")
+    return page(Tables(spark, data_dir).ratings, FILE_ORDER, offset, limit).drop("file_pos")
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

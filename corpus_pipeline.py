@@ -23,8 +23,8 @@ from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality import apply_rules
 from reelrank.llm.substring_dedup import remove_repeated_substrings
 from reelrank.llm.tokenizer import Tokenizer
-from reelrank.sources.storage import scratch_scope
-from reelrank.sources.tables import Output
+from reelrank.sources.storage import exists, scratch_scope
+from reelrank.sources.tables import Output, table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +63,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``, and store each result as ``<stage>.parquet``."""
-    output, docs = Output(spark, output_dir), read_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to the ``documents`` table in ``sf_dir``, and store each result as ``<stage>.parquet``.
+
+    No table in ``output_dir`` is ever overwritten. With ``resume``, those that are complete are taken as they are.
+    """
+    folder, docs = Output(spark, output_dir).folder, read_table(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = output.store(stage(spark, docs, sf_dir), name)
+        if not (resume and exists(spark, f"{table_path(folder, name)}/_SUCCESS")):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = read_table(spark, folder, name)
     return docs
 
 

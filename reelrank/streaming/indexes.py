@@ -17,14 +17,15 @@ class FolderIndexes:
     """Indexes as Parquet folders. The file sink's own log makes every row arrive exactly once."""
 
     folder: str
-    create: bool = True
 
     def path(self, index: str) -> str:
         return f"{self.folder}/{index}"
 
-    def writer(self, rows: DataFrame, index: str) -> DataStreamWriter:
-        if not self.create and not storage.is_folder(rows.sparkSession, self.path(index)):
+    def require(self, spark: SparkSession, index: str) -> None:
+        if not storage.is_folder(spark, self.path(index)):
             raise FileNotFoundError(f"The index {self.path(index)} does not exist, and this job creates none")
+
+    def writer(self, rows: DataFrame, index: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", self.path(index))
 
     def read(self, spark: SparkSession, index: str, schema: StructType) -> DataFrame:

@@ -83,7 +83,12 @@ def stream_broker_to_search_index(
     The indexes are those of the Elasticsearch ``search_nodes``, or else folders in the output folder.
     """
     folder = Output(spark, output_dir).folder
-    indexes = SearchIndexes(search_nodes, search_options or {}) if search_nodes else FolderIndexes(folder, create=False)
+    if search_nodes:
+        indexes = SearchIndexes(search_nodes, search_options or {})
+    else:
+        indexes = FolderIndexes(folder)
+        for route in ROUTES:
+            indexes.require(spark, route.index)
     return _ingest_all(StreamRun(spark, data_dir, folder, feed, indexes), preview_rows)
 
 

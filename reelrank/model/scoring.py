@@ -15,6 +15,10 @@ MATCHES = "query_id long, rank int, target_id long, score double"
 
 _SCORES_AT_ONCE = 1 << 20
 _SCREENING_GROUPS = 128
+# Pruning tries one target in so many first, and sorts the queries into so many groups of at least this size.
+_PRUNING_STEPS, _FEWEST_PRUNED = 16, 256
+# It is given up if the first queries could not skip this share of the targets.
+_LEAST_PRUNED_SHARE = 0.15
 
 
 class Block(NamedTuple):
@@ -43,14 +47,44 @@ def best_matches(
     only screens for contenders. They are scored again term by term, because the rounding of a matrix product may
     depend on where a vector stands in its block, and equal vectors have to tie.
     """
-    found = [_first_k(queries.ids[:0], targets.ids[:0], np.zeros(0), k)]
     if not (len(queries.ids) and len(targets.ids) and k > 0):
-        return found[0]
-    if barred is None:
-        targets, barred = _without_spare_copies(targets, k), (queries.ids[:0], targets.ids[:0])
+        return _first_k(queries.ids[:0], targets.ids[:0], np.zeros(0), k)
+    if barred is not None:
+        return _scan(queries, targets, k, barred, nearest)
+    targets, barred = _without_spare_copies(targets, k), (queries.ids[:0], targets.ids[:0])
+    groups = [(queries, targets)] if nearest else _pruned(queries, targets, k)
+    return pa.concat_batches([_scan(*group, k, barred, nearest) for group in groups])
+
+
+def _pruned(queries: Block, targets: Block, k: int) -> list[tuple[Block, Block]]:
+    """Groups of queries, each with the targets that are long enough to be among the best ``k`` of one of them.
+
+    No dot product exceeds the product of the two lengths, and the longest targets show what there is to beat.
+    """
+    n_groups, n_tried = min(len(queries.ids) // _FEWEST_PRUNED, _PRUNING_STEPS), len(targets.ids) // _PRUNING_STEPS
+    if not n_groups or n_tried < max(k, _SCREENING_GROUPS):
+        return [(queries, targets)]
+    left, right = _screening_vectors(queries.matrix, targets.matrix, nearest=False)
+    lengths = np.linalg.norm(right, axis=1)
+    longest, step = right[np.argsort(lengths)[-n_tried:]], max(1, _SCORES_AT_ONCE // n_tried)
+    if np.median(_at_most_kth(left[:_FEWEST_PRUNED] @ longest.T, k)) <= np.quantile(lengths, _LEAST_PRUNED_SHARE):
+        return [(queries, targets)]
+    to_beat = np.concatenate([_at_most_kth(left[at : at + step] @ longest.T, k) for at in range(0, len(left), step)])
+    return [
+        (take(queries, np.sort(group)), take(targets, lengths >= to_beat[group[0]] - _rounding_slack(left)))
+        for group in np.array_split(np.argsort(to_beat), n_groups)
+    ]
+
+
+def _rounding_slack(vectors: np.ndarray) -> float:
+    """More than the error of two single-precision dot products of vectors up to unit length."""
+    return 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+
+
+def _scan(queries: Block, targets: Block, k: int, barred: tuple[np.ndarray, ...], nearest: bool) -> pa.RecordBatch:
     barred_rows, barred_columns = _cells(queries, targets, *barred)
     left, right = _screening_vectors(queries.matrix, targets.matrix, nearest)
-    slack = 2 * (left.shape[1] + 2) * np.finfo(np.float32).eps
+    found, slack = [], _rounding_slack(left)
 
     step = max(1, _SCORES_AT_ONCE // len(targets.ids))
     for start in range(0, len(queries.ids), step):

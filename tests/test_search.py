@@ -82,6 +82,14 @@ def test_a_block_search_is_exact_with_copies_and_near_ties(seed, n_targets, k, n
     assert list(zip(*best_matches(queries, targets, k, bars, nearest).to_pydict().values())) == expected
 
 
+def test_skipping_short_targets_changes_no_list():
+    draw = np.random.default_rng(5)
+    queries, targets = (draw.integers(-3, 4, (n, 3)) * draw.integers(0, 9, (n, 1)).astype(float) for n in (900, 9000))
+    found = best_matches(Block(np.arange(900), queries), Block(np.arange(9000), targets), 4)
+    listed = found.sort_by([("query_id", "ascending"), ("rank", "ascending")])["target_id"].to_numpy()
+    assert (listed.reshape(900, 4) == np.argsort(-(queries @ targets.T), kind="stable")[:, :4]).all()
+
+
 def test_the_seed_is_dropped_only_after_the_positions_are_counted(spark, either_path):
     users = vector_table(spark, "user_id", {1: (3, 0), 2: (2, 3), 3: (0, 1)})
     movies = vector_table(spark, "movie_id", {10: (4, 0), 20: (3, 2), 30: (0, 3), 40: (1, 1)})

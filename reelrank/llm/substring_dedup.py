@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from reelrank.arrays import runs, ship_with_tasks
-from reelrank.llm.corpus import keyed, stash, stash_only, with_fields
+from reelrank.llm.corpus import join_by_key, keyed, stash, stash_only, whole_text, with_fields
 from reelrank.llm.difference_cover import repeated_windows
 from reelrank.llm.expressions import let
 from reelrank.llm.ordering import merged_spans
 from reelrank.llm.workers import struct_of, to_list, unpack, whole_groups
+from reelrank.operators.hot_keys import splittable
 from reelrank.session import shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -62,14 +63,15 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, *, shard_b
     texts = rows.selectExpr("key", "binary(text) AS data", "1L AS copies")
     found = stash_only(docs.sparkSession, lambda: _repeated_spans(texts, min_bytes, shard_bytes))
 
-    cut = F.arrow_udf(_cut_out, "data binary, text string")(F.when(F.isnotnull("spans"), F.col("text")), "spans")
+    text = whole_text("row.text")
+    cut = F.arrow_udf(_cut_out, "data binary, text string")(F.when(F.isnotnull("spans"), text), "spans")
     result = F.struct(
         F.coalesce("cut.text", "row.text").alias("text"),
-        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce("cut.data", F.col("text").cast("binary")).alias("kept_bytes"),
+        F.coalesce("cut.data", text.cast("binary")).alias("kept_bytes"),
     )
-    return with_fields(rows.join(found, "key", "left").withColumn("cut", cut), result, keep="row.*")
+    return with_fields(join_by_key(rows, found, "left").withColumn("cut", cut), result, keep="row.*")
 
 
 def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -101,7 +103,7 @@ def _places_with_shared_anchors(texts: DataFrame, width: int, slack: int) -> Dat
     schema = "key long, copies long, start int, length int, anchor long, digest long"
     places = stash(texts.select("key", "copies", "data").mapInArrow(partial(_find_segments, width, slack), schema))
     shared = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    return places.join(shared, "anchor", "left_semi")
+    return places.join(splittable(shared), "anchor", "left_semi")
 
 
 def _distinct_segments(places: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
@@ -110,14 +112,14 @@ def _distinct_segments(places: DataFrame, texts: DataFrame, shard_bytes: int) ->
     any_place = (F.first(name).alias(name) for name in ("key", "start", "length"))
     distinct = stash(places.groupBy(_SEGMENT).agg(F.sum("copies").alias("copies"), *any_place))
     crowds = distinct.groupBy("anchor").agg(F.expr(f"count(*) > 1 AND sum(length) > {shard_bytes} AS is_crowded"))
-    flagged = distinct.join(crowds.where("is_crowded"), "anchor", "left").fillna({"is_crowded": False})
+    flagged = distinct.join(splittable(crowds.where("is_crowded")), "anchor", "left").fillna({"is_crowded": False})
     wanted = flagged.groupBy("key").agg(F.collect_list(F.struct(*flagged.drop("key").columns)).alias("wanted"))
 
     def filled(data: Column) -> Column:
         return F.transform("wanted", lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"])))
 
     # Spark copies a binary column each time that it is read, so it is read once.
-    fetched = texts.select("key", "data").join(wanted, "key").select(F.inline(let(F.col("data"), filled)))
+    fetched = join_by_key(texts.select("key", "data"), wanted).select(F.inline(let(F.col("data"), filled)))
     return fetched.drop("start", "length")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.arrays import ship_with_tasks
 from reelrank.llm.corpus import whole_text, with_fields
 from reelrank.llm.vocabularies import read_vocabulary
-from reelrank.llm.workers import Memo, PerWorker, WordMemo, concatenate, pack, struct_of, to_list, unpack
+from reelrank.llm.workers import Memo, PerWorker, WordMemo, concatenate, pack, struct_of, unpack
 
 ship_with_tasks(__name__)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks, to_lists, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, nearest_centres, take, to_block
-from reelrank.model.search import Vectors, search_cells, search_for_shared, share, spread, with_cells
+from reelrank.model.search import Vectors, search_cells, search_for_shared, share, spread
 from reelrank.operators.hot_keys import splittable
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import CELL_VECTORS, TILE_VECTORS

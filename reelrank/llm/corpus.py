@@ -84,6 +84,7 @@ def with_fields(rows: DataFrame, result: Column, keep: str = "*") -> DataFrame:
     """The columns ``keep`` and the fields of the struct ``result``, which replace any columns of their names."""
     name = f"result_{uuid.uuid4().hex}"
     # Behind a generator the struct is computed once, where a projection would be copied into any later filter.
-    extended = rows.select(keep, F.explode(F.array(result)).alias(name))
+    # The kept columns are selected afterwards, or their names could shadow those that the struct is made from.
+    extended = rows.withColumn(name, F.explode(F.array(result))).select(keep, name)
     fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
     return extended.withColumns(fields).drop(name)

@@ -23,7 +23,7 @@ from reelrank.sources.storage import small_table
 Document = tuple[int | None, str | None]
 
 # Names that operators use for their own working columns and results.
-CLASHING = ("key", "row", "rank", "ids", "start", "length", "words", "block", "kept", "n_tokens", "spans", "a.b")
+CLASHING = "key row rank ids start length words block kept n_tokens n_shingles spans runs cut others a.b".split()
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.model import routed_links, training
 from reelrank.model.factors import Settings, load_model
 from reelrank.operators.catalog import combine
+from reelrank.operators.hot_keys import splittable
 from reelrank.operators.splits import user_ordinal
 from reelrank.plans import assessment, delivery, reports, serving, splitting
 from reelrank.session import BLOCK_ROWS
@@ -96,6 +97,11 @@ def test_hot_keys_are_split_in_both_joins(spark, odd_dir, hot_ratings):
     assert plan_of(combined).count("Join(skew=true)") == 2
 
 
+def test_a_hot_key_is_split_when_its_total_is_joined_back(hot_ratings):
+    counted = hot_ratings.join(splittable(hot_ratings.groupBy("user_id").count()), "user_id")
+    assert counted.toArrow().num_rows == 60_000 and "Join(skew=true)" in plan_of(counted)
+
+
 def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, odd_dir, monkeypatch):
     ratings, settings, share = Tables(spark, odd_dir).ratings, Settings(rank=3, iterations=2), training.share
     undisturbed = vectors_of(training.fit_model(ratings, settings).users)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks
 from reelrank.functions.ratings import is_valid
-from reelrank.model.link_blocks import LinkBlocks, Links, prepared_links
+from reelrank.model.link_blocks import LinkBlocks, Links, link_blocks
 from reelrank.operators.graph import rating_links, stack_sides
 from reelrank.sources.storage import materialize
 
@@ -29,8 +29,11 @@ def rating_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
         raise ValueError(f"There must be at least one sweep, got {sweeps}")
     valid = ratings.where(is_valid())
     mean = valid.selectExpr("coalesce(avg(rating), 0)").first()[0]
-    with prepared_links(rating_links(ratings), valid, sums_per_movie=2) as links:
-        users, movies = (_by_broadcast if isinstance(links, LinkBlocks) else _by_joins)(links, mean, sweeps, damping)
+    with link_blocks(rating_links(ratings), valid, sums_per_movie=2) as blocks:
+        if blocks:
+            users, movies = _by_broadcast(blocks, mean, sweeps, damping)
+        else:
+            users, movies = _by_joins(materialize(rating_links(ratings)), mean, sweeps, damping)
     adjusted_mean = (F.col("shift") + mean).alias("adjusted_mean")
     return stack_sides(users, movies).select("side", "id", F.col("weight").alias("n_ratings"), adjusted_mean)
 

@@ -166,6 +166,7 @@ def _search_everything(queries: DataFrame, targets: DataFrame, k: int, barred: D
     n_queries, n_targets = max(queries.count(), 1), max(targets.count(), 1)
     one_cell = {"cell": F.lit(0), "n_queries": F.lit(n_queries), "n_targets": F.lit(n_targets)}
     sides = queries.withColumns(one_cell), targets.withColumns(one_cell)
+    barred = None if barred is None else barred.withColumns(one_cell)
     return _search_tiles(*sides, k, n_queries * n_targets, n_targets, barred)
 
 

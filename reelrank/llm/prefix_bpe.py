@@ -188,8 +188,8 @@ class Coder:
         start = len(data) if start is None else min(max(start, 0), len(data))
         end = min(start + max(n_deleted or 0, 0), len(data))
         # A cut depends on the two bytes after it, so the one before the edit has to keep that distance.
-        cuts = _word_bounds(data, np.array([0, len(data)]))
-        low, high = cuts[max(np.searchsorted(cuts, start - 1) - 1, 0)], cuts[np.searchsorted(cuts, end)]
+        inner = _word_bounds(data, np.array([0, len(data)]))[1:-1]
+        low, high = inner[inner < start - 1].max(initial=0), inner[inner >= end].min(initial=len(data))
         (middle,) = self._encode_words([data[low:start].tobytes() + (inserted or b"") + data[end:high].tobytes()])
         before, after = np.searchsorted(token_bounds, [low, high])
         return ids[:before].tobytes() + middle + ids[after:].tobytes()

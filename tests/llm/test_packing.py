@@ -32,7 +32,7 @@ def fills(places):
 
 
 @given(st.lists(st.integers(1, 20), max_size=60))
-def test_the_plan_places_every_piece_in_as_few_packs_as_placing_them_one_by_one(lengths):
+def test_the_plan_places_every_piece_in_about_as_few_packs_as_placing_them_one_by_one(lengths):
     plan = list(plan_slots(Counter(lengths), 20))
     ranks = [(slots.slot_length, slots.first_rank + step) for slots in plan for step in range(slots.n)]
     assert sorted(ranks) == sorted((length, rank) for length, n in Counter(lengths).items() for rank in range(n))

@@ -30,7 +30,7 @@ def by_counting(documents, width):
         yield doc_id, len(data), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.integers(1, 3), max_size=25), st.integers(1, 6))
 def test_the_suffix_array_is_sorted(pattern, repeats):
     text = pattern * repeats

@@ -6,7 +6,7 @@ from functools import cache
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def bpe_and_counter(name):
 
 
 @pytest.mark.parametrize("name", RANK_FILES)
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=st.lists(TEXTS, max_size=5))
 def test_prefix_encoding_equals_the_library_and_decodes(name, texts):
     ids = coder(name).encode(pa.array(texts, pa.string()))
@@ -64,15 +64,16 @@ def test_the_table_holds_the_encoding_of_every_prefix():
         assert prefixes.ids(end) == unsplit.encode_ordinary(text[:end])
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(before=TEXTS, deleted=TEXTS, after=TEXTS, inserted=TEXTS)
+@example(before="", deleted="", after="ing on", inserted="go")
 def test_an_edit_gives_the_encoding_of_the_new_text(before, deleted, after, inserted):
     old, new = (blob(library_encoding().encode_ordinary(before + middle + after)) for middle in (deleted, inserted))
     assert coder(RANK_FILES[0]).edit(old, len(before.encode()), len(deleted.encode()), inserted.encode()) == new
 
 
 @pytest.mark.parametrize("name", JSON_FILES)
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(texts=st.lists(TEXTS, max_size=5))
 def test_ids_and_counts_equal_the_library(name, texts):
     bpe, counter = bpe_and_counter(name)

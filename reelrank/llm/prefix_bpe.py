@@ -43,7 +43,8 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each whole text and their number, ``n_tokens``. A null or empty text has none.
 
-        There are no special tokens: their strings are ordinary text.
+        There are no special tokens: their strings are ordinary text. What counts as a letter is up to the ``regex``
+        module, which may know characters that are too new for ``tiktoken``.
         """
         coder = self._coder
 

@@ -190,7 +190,7 @@ def _routed_sweeps(links: RoutedLinks, movies: DataFrame, settings: Settings) ->
     before = materialize(movies.selectExpr("movie_id AS id", "features"))
     parcels = links.movies.send(before)
     while True:
-        users, parcels = links.users.solve(parcels, settings)
+        users, parcels = links.users.solve(parcels, settings, store=False)
         after, parcels = links.movies.solve(parcels, settings)
         tables = (before, "movie_id"), (users, "user_id"), (after, "movie_id")
         yield _Sweep(

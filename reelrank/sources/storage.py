@@ -75,15 +75,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
     context = spark.sparkContext

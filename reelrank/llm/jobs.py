@@ -20,6 +20,7 @@ from reelrank.llm.near_dedup import find_near_duplicates
 from reelrank.llm.order_minhash import OrderMinHash, fingerprint_documents
 from reelrank.llm.packing import cut_documents, place_pieces
 from reelrank.llm.prefix_bpe import ByteBpe
+from reelrank.llm.sentence_pieces import PieceModel
 from reelrank.llm.substring_dedup import remove_repeated_substrings
 from reelrank.llm.token_counts import count_tokens
 from reelrank.llm.token_files import read_token_files, write_token_files
@@ -70,8 +71,9 @@ def token_files(
 def token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = "word_bpe_49k.json", limit: int = 2048
 ) -> DataFrame:
-    """Count every document's tokens, and flag those that exceed a context."""
-    counted = count_tokens(read_table(spark, data_dir), Tokenizer(spark, tokenizer_file))
+    """Count every document's tokens by a ``.json`` or ``.model`` file, and flag those that exceed a context."""
+    kind = PieceModel if tokenizer_file.endswith(".model") else Tokenizer
+    counted = count_tokens(read_table(spark, data_dir), kind(spark, tokenizer_file))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

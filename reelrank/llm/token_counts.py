@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import ship_with_tasks
 from reelrank.llm.corpus import whole_text
+from reelrank.llm.sentence_pieces import PieceBpe, PieceModel
 from reelrank.llm.tokenizer import Bpe, Tokenizer
 from reelrank.llm.workers import PerWorker, WordMemo, bounds_of
 
 ship_with_tasks(__name__)
 
 
-def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: Tokenizer | PieceModel) -> DataFrame:
     """Add each text's ``n_tokens``, without begin or end tokens, and its ``n_bytes`` in UTF-8.
 
-    The string of a special token counts as that token. A null or empty text has none. Rows are counted one by one,
-    with no shuffle, so ids and repeats do not matter; columns named like the results are replaced.
+    The string of a special token is taken as its library takes it: as that token by a JSON tokenizer, and as plain text
+    by a SentencePiece model. A null or empty text has no tokens. Rows are counted one by one, with no shuffle, so ids
+    and repeats do not matter; columns named like the results are replaced.
     """
     definition = tokenizer.definition
-    counter = PerWorker(docs.sparkSession, TokenCounter, definition, whole_tokens(Bpe(definition)))
+    if isinstance(tokenizer, PieceModel):
+        counter = PerWorker(docs.sparkSession, PieceCounter, definition, whole_pieces(PieceBpe(definition)))
+    else:
+        counter = PerWorker(docs.sparkSession, TokenCounter, definition, whole_tokens(Bpe(definition)))
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
@@ -45,6 +50,12 @@ def whole_tokens(bpe: Bpe) -> frozenset[bytes]:
     return frozenset(compress(candidates, np.diff(bounds) == 1))
 
 
+def whole_pieces(bpe: PieceBpe) -> frozenset[bytes]:
+    """Like :func:`whole_tokens`, for a SentencePiece model. The names of its control and byte pieces fail the proof."""
+    candidates = [piece.encode() for piece in bpe.pieces()]
+    return frozenset(piece for piece, length in zip(candidates, bpe.merged_lengths(candidates)) if length == 1)
+
+
 class TokenCounter:
     def __init__(self, definition: str, whole: frozenset[bytes]):
         self._bpe, self._whole = Bpe(definition), whole
@@ -63,5 +74,19 @@ class TokenCounter:
         return _sums(counts, word_bounds).tolist()
 
 
+class PieceCounter:
+    def __init__(self, definition: bytes, whole: frozenset[bytes]):
+        self._bpe, self._whole = PieceBpe(definition), whole
+        self._pre_token_counts = WordMemo(self._count_pre_tokens, pa.int64())
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        pre_tokens, text_bounds = self._bpe.pre_tokens(texts)
+        return _sums(self._pre_token_counts.map(pre_tokens).to_numpy(), text_bounds)
+
+    def _count_pre_tokens(self, pre_tokens: list[bytes]) -> list[int]:
+        merged = iter(self._bpe.merged_lengths([text for text in pre_tokens if text not in self._whole]))
+        return [1 if text in self._whole else next(merged) for text in pre_tokens]
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])

@@ -14,7 +14,11 @@ _MOST_BYTES = 64 << 20
 
 
 def read_vocabulary(spark: SparkSession, file: str) -> str:
-    """The text of a file given by its bare name in ``$TOKENIZER_DIR``, a local path, or a URI that Spark can read."""
+    return read_vocabulary_bytes(spark, file).decode()
+
+
+def read_vocabulary_bytes(spark: SparkSession, file: str) -> bytes:
+    """Read a file given by its bare name in ``$TOKENIZER_DIR``, a local path, or a URI that Spark can read."""
     if not os.path.dirname(file):
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"Give a path to {file}, or name its folder in the environment variable TOKENIZER_DIR")
@@ -22,4 +26,4 @@ def read_vocabulary(spark: SparkSession, file: str) -> str:
     location = file if urlsplit(file).scheme else f"file://{os.path.abspath(file)}"
     if (size := storage.size_in_bytes(spark, location)) > _MOST_BYTES:
         raise ValueError(f"{file} has {size} bytes, and at most {_MOST_BYTES} can be broadcast")
-    return storage.read_text(spark, location)
+    return storage.read_bytes(spark, location)

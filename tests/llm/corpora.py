@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,11 @@ def vocabulary(name: str) -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text()
 
 
+@cache
+def library_pieces(name: str = "piece_bpe_32k.model") -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 @cache
 def library_tokenizer(name: str = "word_bpe_49k.json") -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_str(vocabulary(name))

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import jobs, workers
 from reelrank.llm.prefix_bpe import ByteBpe, Coder, PrefixTable
-from reelrank.llm.token_counts import TokenCounter, count_tokens, whole_tokens
+from reelrank.llm.sentence_pieces import PieceBpe, PieceModel
+from reelrank.llm.token_counts import PieceCounter, TokenCounter, count_tokens, whole_pieces, whole_tokens
 from reelrank.llm.tokenizer import Bpe, Tokenizer
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import (
     blob,
     library_encoding,
     library_ids,
+    library_pieces,
     odd_documents,
     prose,
     ranks_of,
@@ -46,6 +48,12 @@ def bpe_and_counter(name):
     return bpe, TokenCounter(vocabulary(name), whole_tokens(bpe))
 
 
+@cache
+def piece_counter():
+    definition = library_pieces().serialized_model_proto()
+    return PieceCounter(definition, whole_pieces(PieceBpe(definition)))
+
+
 @pytest.mark.parametrize("name", RANK_FILES)
 @settings(max_examples=300)
 @given(texts=st.lists(TEXTS, max_size=5))
@@ -101,6 +109,27 @@ def test_a_token_that_the_merges_never_reach_is_not_counted_as_one():
     assert TokenCounter(definition, whole).count(pa.array(["abc bc"])).tolist() == [3]
 
 
+@settings(max_examples=300)
+@given(parts=st.lists(TEXTS | st.sampled_from(["▁", " " * 17, "<s>", "<0x41>", "<unk>"]), max_size=5))
+def test_sentencepiece_counts_equal_the_library(parts):
+    texts = [*parts, "".join(parts), " ".join(parts)]
+    assert piece_counter().count(pa.array(texts)).tolist() == [len(library_pieces().encode(text)) for text in texts]
+
+
+def test_the_names_of_control_and_byte_pieces_are_not_counted_as_one():
+    whole = whole_pieces(PieceBpe(library_pieces().serialized_model_proto()))
+    assert "▁the".encode() in whole and not whole & {b"<s>", b"<unk>", b"<0x41>"}
+
+
+def test_a_sentencepiece_model_that_merges_across_words_is_refused(spark, tmp_path):
+    # One more piece, made up for the test, in protocol-buffer encoding.
+    piece = "▁of▁the".encode()
+    field = bytes([0x0A, len(piece) + 2, 0x0A, len(piece)]) + piece
+    (tmp_path / "phrases.model").write_bytes(library_pieces().serialized_model_proto() + field)
+    with pytest.raises(ValueError, match="not supported"):
+        PieceModel(spark, str(tmp_path / "phrases.model"))
+
+
 def test_full_memos_start_afresh_without_changing_results(monkeypatch):
     monkeypatch.setattr(workers, "_MEMO_ENTRIES", 20)
     small = Coder(vocabulary(RANK_FILES[0]))
@@ -125,6 +154,10 @@ def test_odd_rows_are_encoded_appended_to_and_counted(spark, documents):
         rows_of(count_tokens(docs, Tokenizer(spark)).select("doc_id", "n_bytes", "n_tokens", "key")),
         [(doc_id, len(text.encode()), len(library_ids(text)), "extra") for doc_id, text in texts],
     )
+    assert_same_rows(
+        rows_of(count_tokens(docs, PieceModel(spark)).select("doc_id", "n_tokens", "key")),
+        [(doc_id, len(library_pieces().encode(text)), "extra") for doc_id, text in texts],
+    )
 
 
 def test_the_jobs_report_every_document(spark, small_dir):
@@ -136,6 +169,10 @@ def test_the_jobs_report_every_document(spark, small_dir):
     )
     counted = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in documents]
     assert_same_rows(rows_of(jobs.token_counts(spark, small_dir)), [(*row, row[2] > 2048) for row in counted])
+    assert_same_rows(
+        rows_of(jobs.token_counts(spark, small_dir, tokenizer_file="piece_bpe_32k.model").select("doc_id", "n_tokens")),
+        [(doc_id, len(library_pieces().encode(text))) for doc_id, text in documents],
+    )
 
 
 def test_a_bare_file_name_needs_a_folder(spark, monkeypatch):

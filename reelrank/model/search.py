@@ -51,6 +51,11 @@ class Vectors:
         rows = collect_if_small(self.rows)
         return None if rows is None else share(self.rows.sparkSession, to_block(rows))
 
+    def release(self) -> None:
+        """Free the broadcast, once the results of all searches so far are stored. A later search makes a new one."""
+        if broadcast := vars(self).pop("shared", None):
+            broadcast.destroy()
+
 
 def best_movies(users: Vectors, movies: Vectors, k: int, barred: DataFrame | None = None) -> DataFrame:
     """Each user's best movies, other than the ``barred`` rows of ``id`` and ``target_id``."""

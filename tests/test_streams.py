@@ -1,6 +1,7 @@
 """Streams give the same result however their messages are batched, and whenever they are stopped."""
 
 import json
+import os
 import shutil
 from contextlib import contextmanager
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.model.factors import Settings, load_model
-from reelrank.model.recommending import answer_table
+from reelrank.model.recommending import answer_table, newcomer_answers
+from reelrank.model.training import fold_in
 from reelrank.sources.storage import exists, small_table
 from reelrank.streaming import ingest, ingest_sql, monitoring, searches, upserts
 from reelrank.streaming.merged_table import MergedTable
@@ -202,3 +204,38 @@ def test_a_single_new_rating_is_stored_but_causes_no_refit(spark, arrive, tmp_pa
     assert send(1) == [0]
     assert send(1, hours=0) == [0, 2]
     assert searches.Schedule().is_due(10, 1000, 0) and not searches.Schedule().is_due(0, 1000, 10**9)
+
+
+def test_a_new_movie_is_answered_between_refits_from_all_its_latest_ratings(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    stored = [(10 * user + movie, user, movie, 1 + user * movie % 5, 0) for user in range(40) for movie in range(10)]
+    write_tables({"ratings": table(schemas.RATINGS, stored)}, data)
+
+    def send(step, ratings):
+        fields = [dict(zip(schemas.RATING_RECORD.names, (*rating, step))) for rating in ratings]
+        messages = [(10 * step + n, None, json.dumps(record).encode()) for n, record in enumerate(fields)]
+        asked = table(schemas.SEARCH_REQUESTS, [(1000 * step + movie, None, None, movie) for movie in (500, 501)])
+        write_tables({"ratings_topic": table(schemas.TOPIC, messages), "search_requests": asked}, data, n_files=1)
+
+    def answered():
+        options = {"settings": Settings(4, 2), "schedule": searches.Schedule(new_share=1)}
+        answers = searches.stream_rolling_retrain(spark, str(data), str(output), **options).collect()
+        assert {row.model_version for row in answers} == {0}
+        return {row.request_id: (row.status, row.movie_ids) for row in answers}
+
+    def folded_in(ratings):
+        model = load_model(spark, str(output / "models/version-000000000"))
+        vectors = fold_in(model, small_table(spark, ratings, "user_id long, movie_id long, rating int"), "movie_id")
+        return "ok", newcomer_answers(model, vectors).first().movie_ids
+
+    send(1, [(1, 500, 5), (2, 500, 1), (999, 501, 5)])
+    with crash_after_merging("newcomer_ratings"):
+        answered()
+    answered()
+    broadcast_files = set(os.listdir(spark.sparkContext._temp_dir))
+    send(2, [(1, 500, 1), (4, 500, 5)])
+    answers = answered()
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= broadcast_files
+    first, second = folded_in([(1, 500, 5), (2, 500, 1)]), folded_in([(1, 500, 1), (2, 500, 1), (4, 500, 5)])
+    assert first != second
+    assert answers == {1500: first, 1501: ("unknown", []), 2500: second, 2501: ("unknown", [])}

@@ -57,7 +57,9 @@ def capped_holdout(
     Both sides are written as ratings files to ``capped_holdout/train`` and ``capped_holdout/test``.
     """
     ratings = Tables(spark, data_dir).ratings
-    sided = splits.capped_holdout(ratings, start, stop, ratings.count() // 10 if max_test is None else max_test)
+    marked = splits.capped_holdout(ratings, start, stop, ratings.count() // 10 if max_test is None else max_test)
+    # Stored by side, the ratings are joined once, and each set of files reads only its own rows.
+    sided = Output(spark).store(marked, "sided", ["side"])
     sets = {side: sided.where(F.col("side") == side).select(rating_line()) for side in SIDES}
     write_split(sets, Output(spark, output_dir).path("capped_holdout"))
     return sided

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import is_epoch_seconds
 from reelrank.functions.profiles import has_complete_profile
 from reelrank.functions.ratings import has_ids, has_stars, is_liked, is_valid
+from reelrank.session import BROADCAST_ROWS
 from reelrank.sources.storage import materialize
 
 
@@ -40,17 +41,29 @@ def check_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Da
     winners = latest_ratings(ratings.where(_own_fault().isNull()))
     status = F.coalesce(
         _own_fault(),
-        F.when(F.isnull("known_user"), "unknown_user")
-        .when(F.isnull("known_movie"), "unknown_movie")
+        F.when(F.col("unknown_user_id"), "unknown_user")
+        .when(F.col("unknown_movie_id"), "unknown_movie")
         .when(F.isnull("is_last"), "superseded")
         .otherwise("ok"),
     )
-    return (
-        ratings.join(users.selectExpr("user_id", "true AS known_user"), "user_id", "left")
-        .join(movies.selectExpr("movie_id", "true AS known_movie"), "movie_id", "left")
-        .join(winners.selectExpr("file_pos", "true AS is_last"), "file_pos", "left")
-        .select(*ratings.columns, status.alias("status"))
-    )
+    marked = _mark_unknown(_mark_unknown(ratings, ratings, users, "user_id"), ratings, movies, "movie_id")
+    judged = marked.join(winners.selectExpr("file_pos", "true AS is_last"), "file_pos", "left")
+    return judged.select(*ratings.columns, status.alias("status"))
+
+
+def _mark_unknown(rows: DataFrame, ratings: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``unknown_<key>`` to rows made from the ratings: whether ``listed`` lacks their id.
+
+    A long list is exchanged for the rated ids that it lacks. Where those are few, Spark sees so from their stored size
+    and joins them without shuffling the rows.
+    """
+    name = f"unknown_{key}"
+    if listed.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(listed.select(key, F.lit(False).alias(name)), key, "left").fillna({name: True})
+    # An anti-join could be pushed below the reduction to distinct ids, and would then shuffle every rating's id.
+    rated = ratings.select(key).distinct().join(listed.selectExpr(key, "true AS known"), key, "left")
+    lacking = materialize(rated.where("known IS NULL").select(key))
+    return rows.join(lacking.select(key, F.lit(True).alias(name)), key, "left").fillna({name: False})
 
 
 def eligible_ratings(ratings: DataFrame, users: DataFrame, min_ratings: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from reelrank.functions.profiles import occupation_group
 from reelrank.functions.ratings import is_valid
 from reelrank.model.factors import FactorModel
 from reelrank.operators.cleaning import fans
+from reelrank.session import BROADCAST_ROWS
 
 # The quantile summary is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
@@ -72,8 +73,14 @@ def error_summary(model: FactorModel, ratings: DataFrame) -> DataFrame:
 
 
 def _score_once(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """Equal ratings as one row with their ``count``, so that repeats do not each carry vectors through the joins."""
-    return model.score(ratings.groupBy("user_id", "movie_id", "rating").count())
+    """The scored ratings, each row standing for ``count`` equal ones.
+
+    Movies that are too many to broadcast make user vectors travel through a shuffle, so repeats are reduced first.
+    """
+    rows = ratings.select("user_id", "movie_id", "rating")
+    if model.movies.count() <= BROADCAST_ROWS.of(ratings.sparkSession):
+        return model.score(rows.withColumn("count", F.lit(1)))
+    return model.score(rows.groupBy(rows.columns).count())
 
 
 def _count(condition: Column) -> Column:

@@ -64,13 +64,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW,
 
 
 def build_trie(rules: Sequence[UrlRule]) -> dict:
-    """Nested dictionaries. What follows a path's last slash is no whole segment, and is the rule's key in its node."""
+    """Nested dictionaries.
+
+    What follows a path's last slash is no whole segment. A node keeps its rules by the length of that rest and then by
+    the rest itself, so that a URL makes one lookup per length however many pages of one folder are listed.
+    """
     root: dict = {}
     for verdict, host, path in rules:
         host = host.translate(_LOWER_CASE)
         *segments, rest = path.split("/")
         node = root
-        for step in (*reversed(host.split(".")), _PATHS, *segments, _RULES):
+        for step in (*reversed(host.split(".")), _PATHS, *segments, _RULES, len(rest)):
             node = node.setdefault(step, {})
         if verdict == BLOCK or rest not in node:
             node[rest] = (host + path, verdict)
@@ -87,8 +91,8 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
         for segment in segments:
             if node is None:
                 break
-            for rest, rule in node.get(_RULES, {}).items():
-                if segment.startswith(rest) and (best is None or len(rule[0]) >= len(best[0])):
+            for length, rules in node.get(_RULES, {}).items():
+                if (rule := rules.get(segment[:length])) and (best is None or len(rule[0]) >= len(best[0])):
                     best = rule
             node = node.get(segment)
     return best

@@ -56,3 +56,11 @@ def test_the_default_can_block_and_verdicts_are_checked(spark):
 
 def test_the_job_matches_its_sql(spark, medium_dir):
     assert_matches_sql(jobs.url_verdicts(spark, medium_dir), jobs_sql.URL_VERDICTS, medium_dir)
+
+
+def test_each_of_very_many_pages_in_one_folder_finds_its_own_rule():
+    trie = build_trie([UrlRule(BLOCK if n % 2 else ALLOW, "example.org", f"/p/{n}") for n in range(100_000)])
+    for n in range(0, 100_000, 3):
+        expected = f"example.org/p/{n}", BLOCK if n % 2 else ALLOW
+        assert longest_match(trie, "www.example.org", f"/p/{n}.html") == expected
+    assert longest_match(trie, "example.org", "/p/") is None

@@ -48,7 +48,8 @@ class PieceBpe:
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised pre-tokens of all the texts, some of them empty, and the bounds of each text's."""
-        normal = map(self._library.normalize, to_list(texts.fill_null("")))
+        decoded = (data.decode(errors="replace") for data in to_list(texts.cast(pa.binary()).fill_null(b"")))
+        normal = map(self._library.normalize, decoded)
         # No space survives normalising, so spaces are free to stand for the cuts.
         spaced = [text.replace(_MARKER, f" {_MARKER}").replace(f"{_MARKER} ", _MARKER) for text in normal]
         split = pc.split_pattern(pa.array(spaced, pa.string()), " ")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import prepare, read_table, whole_text
+from reelrank.llm.corpus import new_table_mode, prepare, read_table, whole_text
 from reelrank.llm.expressions import has_word
 from reelrank.llm.line_dedup import remove_repeated_lines
 from reelrank.llm.near_dedup import find_near_duplicates
@@ -66,13 +66,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``, and store each result as ``<stage>.parquet``.
 
-    No table in ``output_dir`` is ever overwritten. With ``resume``, those that are complete are taken as they are.
+    No table in ``output_dir`` is ever overwritten. With ``resume``, those that are complete are taken as they are,
+    and a stage that failed starts again. Only the partial files of a killed application have to be removed first.
     """
     folder, docs = Output(spark, output_dir).folder, read_table(spark, sf_dir)
     for name, stage in STAGES:
-        if not (resume and exists(spark, f"{table_path(folder, name)}/_SUCCESS")):
+        path = table_path(folder, name)
+        if not (resume and exists(spark, f"{path}/_SUCCESS")):
+            mode = new_table_mode(spark, path)
             with scratch_scope(spark):
-                stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+                stage(spark, docs, sf_dir).write.parquet(path, mode)
         docs = read_table(spark, folder, name)
     return docs
 

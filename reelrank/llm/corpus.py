@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def new_table_mode(spark: SparkSession, path: str) -> str:
+    """The save mode that writes a new table and replaces nothing. The empty folder of a failed write is used again."""
+    if not storage.exists(spark, path):
+        return "errorifexists"
+    if storage.size_in_bytes(spark, path):
+        raise FileExistsError(f"{path} already exists and holds data; remove it, or write to another folder")
+    return "append"
+
+
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.arrays import from_lists, ship_with_tasks
 from reelrank.functions.constants import constant
-from reelrank.llm.corpus import keyed, stash
+from reelrank.llm.corpus import keyed, new_table_mode, stash
 from reelrank.llm.huffman import HuffmanCode, code_lengths
 from reelrank.llm.ordering import MOST_RANGES, key_range, total_before
 from reelrank.llm.tokenizer import Tokenizer
@@ -57,8 +57,7 @@ def write_token_files(
     spark = docs.sparkSession
     if min(block_tokens, shard_tokens) < 1:
         raise ValueError(f"block_tokens and shard_tokens must be positive, got {block_tokens} and {shard_tokens}")
-    if storage.exists(spark, f"{folder}/shards"):
-        raise FileExistsError(f"{folder} holds token files already")
+    mode = new_table_mode(spark, f"{folder}/shards")
     n_ids = max(tokenizer.n_ids, end_id + 1)
     width = 2 if n_ids <= 1 << 16 else 4
 
@@ -79,7 +78,7 @@ def write_token_files(
         records = coded.repartitionById(n_shards, "shard").select(
             F.col("doc_id").cast("long").alias("doc_id"), start.alias("start"), "n_tokens", "coded.*"
         )
-        records.write.parquet(f"{folder}/shards", compression="zstd")
+        records.write.parquet(f"{folder}/shards", mode, compression="zstd")
     header = {"block_tokens": block_tokens, "lengths": lengths.tolist()}
     storage.write_text(spark, f"{folder}/code.json", json.dumps(header))
 

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import blob, library_ids, prose, table, with_clashes
+from tests.llm.corpora import blob, library_ids, odd_documents, prose, table, with_clashes
 
 
 @pytest.mark.parametrize("is_empty", [False, True], ids=["planted", "empty"])
@@ -36,3 +36,55 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path, is_empty):
     assert {piece.doc_id for piece in pieces} == {row[0] for row in expected}
     for doc_id, text, *_ in expected:
         assert b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id) == blob([*library_ids(text), 2])
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "suffix_array_dedup"])
+def test_a_later_stage_lets_null_empty_and_long_texts_pass(spark, name):
+    passing = [(1, None), (1, None), (2, ""), (3, " \n"), (None, "one"), (4, prose(4, 30_000))]
+    copy = (5, prose(5, 80))
+    docs = with_clashes(table(spark, [*passing, copy, copy])).selectExpr("*", "length(text) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    remaining = passing if name == "suffix_array_dedup" else [*passing, copy]
+    assert result.dtypes == docs.dtypes
+    assert_same_rows(
+        rows_of(result.select("doc_id", "text", "n_chars", "kept", "blank")),
+        [(doc_id, text, None if text is None else len(text), "extra", None) for doc_id, text in remaining],
+    )
+
+
+def test_the_last_stage_packs_every_odd_row(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashes(table(spark, odd_documents())), "")
+    closed = [(doc_id, [*library_ids(text), 2]) for doc_id, text in odd_documents()]
+    assert_same_rows(
+        rows_of(pieces.select("doc_id", "start", "ids")),
+        [(doc_id, at, blob(ids[at : at + 4096])) for doc_id, ids in closed for at in range(0, len(ids), 4096)],
+    )
+
+
+def test_a_resumed_run_repeats_no_finished_stage(spark, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        raise RuntimeError("crashed")
+
+    def shorten(spark, docs, sf_dir):
+        return docs.selectExpr("doc_id", "substring(text, 2) AS text")
+
+    table(spark, [(1, "abc")]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", crash)])
+    with pytest.raises(RuntimeError, match="crashed"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", shorten)])
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True)) == [(1, "c")]
+
+
+def test_a_stage_that_failed_while_writing_can_be_resumed(spark, tmp_path, monkeypatch):
+    def run_with(text, **options):
+        stage = "only", lambda spark, docs, sf_dir: docs.selectExpr("doc_id", f"string({text}) AS text")
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage])
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", **options))
+
+    table(spark, [(1, "abc")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="crashed"):
+        run_with("raise_error('crashed')")
+    assert run_with("upper(text)", resume=True) == [(1, "ABC")]
+    with pytest.raises(FileExistsError, match="already exists"):
+        run_with("text")

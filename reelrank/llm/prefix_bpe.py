@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import struct
+import sys
 from itertools import chain, pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from reelrank.arrays import ship_with_tasks
 from reelrank.llm.corpus import whole_text, with_fields
@@ -43,8 +45,7 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each whole text and their number, ``n_tokens``. A null or empty text has none.
 
-        There are no special tokens: their strings are ordinary text. What counts as a letter is up to the ``regex``
-        module, which may know characters that are too new for ``tiktoken``.
+        There are no special tokens: their strings are ordinary text.
         """
         coder = self._coder
 
@@ -160,6 +161,25 @@ class PrefixTable:
         return parts == ([first, second] if first else [second])
 
 
+class Splitter:
+    """Cuts a text into pre-tokens by the Unicode tables of the tokenizer libraries.
+
+    The ``regex`` module has newer tables. The letters and numbers that only it knows are matched as plain symbols.
+    """
+
+    def __init__(self):
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        alphanumeric = regex.sub(r"[^\p{L}\p{N}]+", "", every_character)
+        self._too_new = frozenset(normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(alphanumeric))
+        self._as_symbols = dict.fromkeys(map(ord, self._too_new), "?")
+
+    def split(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(self._as_symbols))]
+
+
 class Coder:
     """What a worker does with a batch of texts or ids."""
 
@@ -171,7 +191,7 @@ class Coder:
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._table = PrefixTable(self._ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = Splitter().split
         self._word_ids = WordMemo(self._encode_words, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:

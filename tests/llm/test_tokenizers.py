@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the public tokenizer libraries."""
 
 import json
+import sys
 from functools import cache
 
 import pyarrow as pa
@@ -63,6 +64,14 @@ def test_prefix_encoding_equals_the_library_and_decodes(name, texts):
     assert coder(name).decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_every_age_are_split_as_the_library_splits_them():
+    # A contraction is a pre-token after a letter or number, and part of the run of symbols after anything else.
+    characters = [chr(point) for point in [0x209E, 0xAB6C, *range(0, 0xD800, 37), *range(0xE000, sys.maxunicode, 101)]]
+    texts = [f"{character}'s a{character}'ll 1{character}.." for character in characters]
+    ids = coder(RANK_FILES[0]).encode(pa.array(texts))
+    assert ids.to_pylist() == [blob(library_encoding(RANK_FILES[0]).encode_ordinary(text)) for text in texts]
+
+
 def test_the_table_holds_the_encoding_of_every_prefix():
     unsplit, text = library_encoding(pattern="(?s).+"), "unbelievably aaaaaaaaa ======= 1000000 interesting"
     prefixes = PrefixTable(ranks_of(RANK_FILES[0]))

@@ -7,7 +7,7 @@ model. Here repeats are first reduced to one weighted link per pair.
 A sweep solves for the users given the movies, then for the movies given those users. While the movie vectors are few
 enough to broadcast, which is checked, the links stay where they are and a sweep shuffles just one sum per movie and
 task. Beyond that, the links stay too, and each vector is sent once to every block of them that needs it. Either way a
-sweep is a job of its own, so lineage never grows.
+job spans a few sweeps at most, so lineage never grows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import ExitStack, closing
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,8 @@ ship_with_tasks(__name__)
 
 _SUMS_PER_BATCH = 4096
 _FEWEST_SOLVER_MOVIES = 16
+# Routed vectors are stored after so many sweeps, which is the most that a lost executor can cost.
+_SWEEPS_PER_JOB = 3
 # Starting vectors are alike but for this much noise, so that the first sweep learns the general level of the ratings.
 _START_NOISE = 0.2
 
@@ -73,6 +75,9 @@ class _Sweep(NamedTuple):
     movies_after: Callable[[], DataFrame]
 
 
+_Sweeps = Generator[_Sweep, None, None]
+
+
 def fit_model(
     ratings: DataFrame, settings: Settings = Settings(), folder: str | None = None, start: FactorModel | None = None
 ) -> FactorModel:
@@ -166,8 +171,8 @@ def _fit(
     movies = rated.withColumn("features", drawn)
     if start is not None:
         movies = _updated(movies, start.movies, "movie_id")
-    with closing(_sweeps(links, movies, settings)) as sweeps:
-        last = next(islice(sweeps, settings.iterations - 1, None))
+    with closing(_sweeps(links, movies, settings, n_unread=settings.iterations - 1)) as sweeps:
+        last = next(sweeps)
         return _save(last.users(), last.movies_after(), settings, folder)
 
 
@@ -181,14 +186,20 @@ def _save(users: DataFrame, movies: DataFrame, settings: Settings, folder: str |
     return save_model(FactorModel(users, movies, settings), folder, overwrite=True)
 
 
-def _sweeps(links: LinkBlocks | RoutedLinks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
-    """Sweep after sweep, starting from the given movie vectors. Once this is closed, their results are gone."""
-    return (_broadcast_sweeps if isinstance(links, LinkBlocks) else _routed_sweeps)(links, movies, settings)
+def _sweeps(links: LinkBlocks | RoutedLinks, movies: DataFrame, settings: Settings, n_unread: int = 0) -> _Sweeps:
+    """Sweep after sweep, starting from the given movie vectors. Once this is closed, their results are gone.
+
+    The first ``n_unread`` sweeps are made but not yielded.
+    """
+    return (_broadcast_sweeps if isinstance(links, LinkBlocks) else _routed_sweeps)(links, movies, settings, n_unread)
 
 
-def _routed_sweeps(links: RoutedLinks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
+def _routed_sweeps(links: RoutedLinks, movies: DataFrame, settings: Settings, n_unread: int) -> _Sweeps:
     before = materialize(movies.selectExpr("movie_id AS id", "features"))
     parcels = links.movies.send(before)
+    for n_left in reversed(range(n_unread)):
+        _, parcels = links.users.solve(parcels, settings, store=False)
+        before, parcels = links.movies.solve(parcels, settings, store=n_left % _SWEEPS_PER_JOB == 0)
     while True:
         users, parcels = links.users.solve(parcels, settings, store=False)
         after, parcels = links.movies.solve(parcels, settings)
@@ -200,7 +211,7 @@ def _routed_sweeps(links: RoutedLinks, movies: DataFrame, settings: Settings) ->
         before = after
 
 
-def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings) -> Generator[_Sweep, None, None]:
+def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings, n_unread: int) -> _Sweeps:
     """User vectors exist only inside the tasks, until the last sweep's are asked for."""
     n_solvers = max(1, min(links.n_tasks, len(links.movie_ids) // _FEWEST_SOLVER_MOVIES))
     with ExitStack() as broadcasts:
@@ -211,17 +222,18 @@ def _broadcast_sweeps(links: LinkBlocks, movies: DataFrame, settings: Settings)
             return broadcast
 
         before = shared(movies.selectExpr("movie_id AS id", "features").toArrow())
-        while True:
+        for n_done in count():
             sums = links.map(partial(_movie_sums, before, settings.regularisation), PARTIAL_SUMS)
             solved = solve_sums(sums, settings, n_solvers, measured=before).toArrow()
             after = shared(solved)
-            users = partial(_user_rows, before, settings.regularisation)
-            yield _Sweep(
-                partial(_loss, solved),
-                partial(_movie_table, links.spark, before),
-                partial(links.map, users, "user_id long, features array<double>"),
-                partial(_movie_table, links.spark, after),
-            )
+            if n_done >= n_unread:
+                users = partial(_user_rows, before, settings.regularisation)
+                yield _Sweep(
+                    partial(_loss, solved),
+                    partial(_movie_table, links.spark, before),
+                    partial(links.map, users, "user_id long, features array<double>"),
+                    partial(_movie_table, links.spark, after),
+                )
             before = after
 
 

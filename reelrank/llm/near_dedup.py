@@ -145,9 +145,17 @@ def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
 
 def _connect(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """New labels for the labels that links within the tiles connect."""
-    dealt = join_by_key(texts, tiles).repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    links = dealt.sortWithinPartitions("tile").mapInArrow(partial(_link, similarity), "a long, b long")
-    return label_components(links)
+    return label_components(spanning_links(join_by_key(texts, tiles), similarity))
+
+
+def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A spanning forest of each ``tile``, as labels ``a`` and ``b``, from its members' ``key``, ``label`` and ``text``.
+
+    The forest depends on the order of the members, so that is fixed: a task that is run again after the loss of an
+    executor must return the same one, since parts of two different forests need not connect anything.
+    """
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile", "key").mapInArrow(partial(_link, similarity), "a long, b long")
 
 
 def _link(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

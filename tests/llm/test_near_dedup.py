@@ -8,7 +8,8 @@ import pytest
 
 from reelrank.llm import jobs
 from reelrank.llm.bottom_k import Similarity
-from reelrank.llm.near_dedup import find_near_duplicates
+from reelrank.llm.near_dedup import find_near_duplicates, spanning_links
+from reelrank.sources.storage import small_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import in_order, odd_documents, prose, stored_documents, table, with_clashes
 
@@ -61,5 +62,12 @@ def test_no_link_is_lost_between_the_tiles_of_a_large_family(spark):
     assert_same_rows(rows_of(found.drop("text")), by_all_pairs(documents))
 
 
+def test_a_tile_gives_the_same_links_in_whatever_order_its_members_arrive(spark):
+    members = [(0, key, key, edited(prose(1, 200), 1, key)) for key in range(12)]
+    arrivals = (small_table(spark, members[::step], "tile long, key long, label long, text string") for step in (1, -1))
+    forwards, backwards = (sorted(rows_of(spanning_links(rows, Similarity()))) for rows in arrivals)
+    assert forwards == backwards == [(0, key) for key in range(1, 12)]
+
+
 def test_the_job_groups_every_document(spark, medium_dir):
     assert_same_rows(rows_of(jobs.near_duplicates(spark, medium_dir)), by_all_pairs(stored_documents(medium_dir)))

@@ -7,7 +7,9 @@
 4. A task takes a *tile*, a bounded number of a family's members. It counts the overlaps of their sketches, filters
    them by the estimate from the union's sketch, verifies the rest on the full sets, and returns a spanning forest.
 5. A family too large for one tile is first cut into tiles in two random ways, which connects a mass of near copies at
-   linear cost. The members that this leaves outside its largest group then meet all the others, tile by tile.
+   linear cost. The members that this leaves outside its largest group, the *strays*, then meet the others tile by tile.
+6. Before that, the shingles that no other group holds are counted, on the full sets. Two documents with too many of
+   them cannot be similar and are spared the meeting, so pages from one template are not compared each with each.
 
 No list or family is capped, and pairs of documents never become rows.
 """
@@ -35,6 +37,8 @@ ship_with_tasks(__name__)
 _SET = ["digest", "n_shingles"]
 # A document with this many shingles takes up the room of two in a block.
 _ROOM_SHINGLES = 4000
+# The difference that two similar documents may have between them is measured in so many steps.
+_BANDS = 32
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), *, block_size: int = 256) -> DataFrame:
@@ -66,8 +70,8 @@ def _components(rows: DataFrame, similarity: Similarity, block_size: int) -> Dat
     joined = _connect(_random_tiles(members), texts, similarity)
     labelled = relabel(labelled.drop("digest"), joined)
     if not (large := members.where("n_blocks > 1")).isEmpty():
-        tiles = _remaining_tiles(stash(relabel(large, joined)), block_size)
-        labelled = relabel(labelled, _connect(tiles, texts, similarity))
+        banded = stash_only(spark, lambda: _banded(stash(relabel(large, joined)), texts, similarity))
+        labelled = relabel(labelled, _connect(_remaining_tiles(banded, block_size), texts, similarity))
 
     labelled = stash(labelled)
     names = labelled.groupBy("label").agg(F.min("key").alias("first"), F.min_by("doc_id", "key").alias("component_id"))
@@ -124,21 +128,60 @@ def _random_tiles(members: DataFrame) -> DataFrame:
     return cuts.select("key", "label", F.xxhash64("family", "cut", block).alias("tile"))
 
 
+def _across_groups(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose value of ``name`` occurs under more than one ``label``."""
+    labels = rows.groupBy(name).agg(F.expr("min(label) < max(label) AS is_mixed"))
+    return rows.join(splittable(labels.where("is_mixed").select(name)), name, "left_semi")
+
+
+def _banded(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still be linked with another group, each with its ``band``.
+
+    The shingles that only a document's own group holds are in the union of any such pair, and never in the
+    intersection. The band tells how much of the allowed difference they use up at least, rounded down. So the bands of
+    two similar documents add up to ``_BANDS`` at most.
+    """
+    unsettled, percent = stash(_across_groups(members, "family")), similarity.percent
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([similarity.shingles(text) for text in to_list(texts.cast(pa.binary()))], pa.list_(pa.int64()))
+
+    documents = join_by_key(texts, unsettled.select("key", "label").distinct())
+    sets = stash(documents.select("key", "label", shingles("text").alias("shingles")))
+    postings = sets.select("key", "label", F.explode("shingles").alias("shingle"))
+    counts = _across_groups(postings, "shingle").groupBy("key").agg(F.count("*").alias("n_common"))
+    used, allowed = f"{percent} * (room - {_ROOM_SHINGLES} - n_common)", f"{100 - percent} * n_common"
+    hopeful = join_by_key(unsettled, counts).where(f"{used} <= {allowed}")
+    return hopeful.selectExpr(*members.columns, f"int({_BANDS} * {used} div greatest({allowed}, 1)) AS band")
+
+
 def _remaining_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """A tile for every two blocks of a family, unless both belong to its largest connected group."""
+    """Tiles in which every stray meets each member of its family whose band allows a link.
+
+    The strays, and apart from them the largest group, are laid out by rising band and cut into blocks. The partners
+    that a band allows are then in the first so many blocks of each side. The largest group's are numbered from -1 down.
+    """
     groups = members.groupBy("family", "label").agg(F.sum("room").alias("room"))
-    layouts = groups.groupBy("family").agg(
-        F.max(F.struct("room", "label"))["label"].alias("main_label"),
-        _n_blocks(F.max("room"), block_size).alias("n_main"),
-        _n_blocks(F.sum("room") - F.max("room"), block_size).alias("n_stray"),
-    )
-    # The blocks of strays are numbered first.
-    blocked = members.join(splittable(layouts.where("n_stray > 0")), "family").selectExpr(
+    largest = groups.groupBy("family").agg(F.max(F.struct("room", "label"))["label"].alias("main_label"))
+    sided = stash(members.join(splittable(largest), "family").withColumn("is_main", F.expr("label = main_label")))
+    is_main, band = F.col("is_main"), F.col("band")
+
+    def band_starts(side: Column) -> Column:
+        return F.array(*(F.sum(F.when(side & (band < end), F.col("room")).otherwise(0)) for end in range(_BANDS + 2)))
+
+    layouts = sided.groupBy("family").agg(band_starts(is_main).alias("main"), band_starts(~is_main).alias("stray"))
+    starts = F.when(is_main, F.col("main")).otherwise(F.col("stray"))
+    place = starts[band] + F.pmod(F.xxhash64("key"), starts[band + 1] - starts[band])
+    index = F.floor(place / (block_size * _ROOM_SHINGLES))
+    n_main, n_stray = (_n_blocks(F.col(side)[_BANDS - band + 1], block_size) for side in ("main", "stray"))
+    lowest = F.when(is_main, 0).otherwise(-n_main)
+    blocked = sided.join(splittable(layouts), "family").select(
         "family",
         "key",
         "label",
-        "if(label = main_label, n_stray + pmod(xxhash64(key), n_main), pmod(xxhash64(key), n_stray)) AS block",
-        "explode(sequence(0, n_stray - 1 + if(label = main_label, 0, n_main))) AS other",
+        F.when(is_main, -1 - index).otherwise(index).alias("block"),
+        F.explode(F.when(lowest < n_stray, F.sequence(lowest, n_stray - 1))).alias("other"),
     )
     return blocked.selectExpr("key", "label", "xxhash64(family, least(block, other), greatest(block, other)) AS tile")
 

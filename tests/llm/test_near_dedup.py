@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelrank.llm import jobs
+from reelrank.llm import jobs, near_dedup
 from reelrank.llm.bottom_k import Similarity
 from reelrank.llm.near_dedup import find_near_duplicates, spanning_links
 from reelrank.sources.storage import small_table
@@ -62,6 +62,22 @@ def test_no_link_is_lost_between_the_tiles_of_a_large_family(spark):
     assert_same_rows(rows_of(found.drop("text")), by_all_pairs(documents))
 
 
+def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatch):
+    def page(key, n_own):
+        return key, " ".join([*(f"menu{n}" for n in range(64)), *(f"own{key}-{n}" for n in range(n_own))])
+
+    def counted(members, similarity):
+        n_sent.append(members.count())
+        return spanning_links(members, similarity)
+
+    # With 60 shingles in common, two pages may have 20 of their own between them. The last two have exactly that.
+    documents, n_sent = [*(page(key, 11 + key % 15) for key in range(300)), page(300, 10), page(301, 10)], []
+    monkeypatch.setattr(near_dedup, "spanning_links", counted)
+    found = find_near_duplicates(table(spark, documents), block_size=4)
+    assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(301, 300)]
+    assert sum(n_sent) < 3 * len(documents)
+
+
 def test_a_tile_gives_the_same_links_in_whatever_order_its_members_arrive(spark):
     members = [(0, key, key, edited(prose(1, 200), 1, key)) for key in range(12)]
     arrivals = (small_table(spark, members[::step], "tile long, key long, label long, text string") for step in (1, -1))

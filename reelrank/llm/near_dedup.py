@@ -129,9 +129,9 @@ def _random_tiles(members: DataFrame) -> DataFrame:
 
 
 def _across_groups(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose value of ``name`` occurs under more than one ``label``."""
+    """The values of the column ``name`` that occur under more than one ``label``, ready to be joined back."""
     labels = rows.groupBy(name).agg(F.expr("min(label) < max(label) AS is_mixed"))
-    return rows.join(splittable(labels.where("is_mixed").select(name)), name, "left_semi")
+    return splittable(labels.where("is_mixed").select(name))
 
 
 def _banded(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,7 +141,7 @@ def _banded(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     intersection. The band tells how much of the allowed difference they use up at least, rounded down. So the bands of
     two similar documents add up to ``_BANDS`` at most.
     """
-    unsettled, percent = stash(_across_groups(members, "family")), similarity.percent
+    unsettled = stash(members.join(_across_groups(members, "family"), "family", "left_semi"))
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -150,9 +150,10 @@ def _banded(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     documents = join_by_key(texts, unsettled.select("key", "label").distinct())
     sets = stash(documents.select("key", "label", shingles("text").alias("shingles")))
     postings = sets.select("key", "label", F.explode("shingles").alias("shingle"))
-    counts = _across_groups(postings, "shingle").groupBy("key").agg(F.count("*").alias("n_common"))
-    used, allowed = f"{percent} * (room - {_ROOM_SHINGLES} - n_common)", f"{100 - percent} * n_common"
-    hopeful = join_by_key(unsettled, counts).where(f"{used} <= {allowed}")
+    own = postings.join(_across_groups(postings, "shingle"), "shingle", "left_anti")
+    counted = join_by_key(unsettled, own.groupBy("key").agg(F.count("*").alias("n_own")), "left").fillna({"n_own": 0})
+    used, allowed = f"{similarity.percent} * n_own", f"{100 - similarity.percent} * (room - {_ROOM_SHINGLES} - n_own)"
+    hopeful = counted.where(f"{used} <= {allowed}")
     return hopeful.selectExpr(*members.columns, f"int({_BANDS} * {used} div greatest({allowed}, 1)) AS band")
 
 

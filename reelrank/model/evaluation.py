@@ -174,14 +174,14 @@ def list_overlap(current: DataFrame, proposed: DataFrame) -> DataFrame:
     return by_user.groupBy("n_kept").agg(F.count("*").alias("n_users"))
 
 
-def search_coverage(model: FactorModel, requests: DataFrame, catalog: DataFrame) -> DataFrame:
+def search_coverage(movie_vectors: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each UTC day's distinct searches, by whether the model can answer them and, if not, why."""
     return (
         requests.select("request_id", utc_date(F.unix_seconds("requested_at")).alias("search_day"), "movie_id")
         .distinct()
         .groupBy("search_day", "movie_id")
         .count()
-        .join(model.movies.selectExpr("movie_id", "true AS in_model"), "movie_id", "left")
+        .join(movie_vectors.selectExpr("movie_id", "true AS in_model"), "movie_id", "left")
         .join(catalog.selectExpr("movie_id", "true AS in_catalog"), "movie_id", "left")
         .withColumn(
             "outcome",

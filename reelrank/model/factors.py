@@ -148,3 +148,10 @@ def load_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
     if storage.exists(spark, f"{folder}/userFactors"):
         return load_model(spark, folder).users
     return Tables(spark, folder).read("user_factors", schemas.USER_FACTORS)
+
+
+def load_movie_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The movies of a stored model, for jobs that can do without its users."""
+    if storage.exists(spark, f"{folder}/itemFactors"):
+        return load_model(spark, folder).movies
+    return Tables(spark, folder).read("movie_factors", _TABLES["movie_factors"])

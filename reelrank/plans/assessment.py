@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.functions.ratings import is_valid
 from reelrank.model import evaluation
-from reelrank.model.factors import MODEL, load_model, save_model
+from reelrank.model.factors import MODEL, load_model, load_movie_vectors, save_model
 from reelrank.model.recommending import related_movies
 from reelrank.operators.attribution import conversions
 from reelrank.operators.graph import stack_sides
@@ -55,8 +55,8 @@ def recommendation_exposure(
 
 def search_coverage(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Count each day's searches by outcome. Many that are ``not_in_model`` call for folding in or retraining."""
-    tables, model = Tables(spark, data_dir), load_model(spark, model_dir or data_dir)
-    return evaluation.search_coverage(model, tables.search_requests, tables.catalog)
+    tables, vectors = Tables(spark, data_dir), load_movie_vectors(spark, model_dir or data_dir)
+    return evaluation.search_coverage(vectors, tables.search_requests, tables.catalog)
 
 
 def search_conversion(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:

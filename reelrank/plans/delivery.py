@@ -26,8 +26,8 @@ def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rating of a catalogue movie with that movie's attributes, whether or not its user is registered."""
-    datasets = _datasets(Tables(spark, data_dir))
-    return catalog.ratings_with_movies(datasets["ratings"], datasets["movies"])
+    tables = Tables(spark, data_dir)
+    return catalog.ratings_with_movies(tables.ratings.drop("file_pos"), tables.catalog)
 
 
 def combined_collection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Every job that has a SQL statement returns the same rows as DuckDB."""
+"""Every job that has a SQL statement returns the same rows as DuckDB, from only the tables named in it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +13,16 @@ from tests.conftest import NOTHING_IS_SMALL
 CASES = {"typical": ("small_dir", {}), "odd_without_broadcasts": ("odd_dir", NOTHING_IS_SMALL)}
 
 
+def named_tables(sql, source, folder):
+    """Link into ``folder`` the tables of ``source`` that the statement names."""
+    for table in Path(source).resolve().glob("*.parquet"):
+        if re.search(rf"\b{table.stem}\b", sql):
+            (folder / table.name).symlink_to(table)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, request, tmp_path_factory):
     """The selected comparisons, run side by side because a job on tiny tables leaves most cores idle."""
 
     def compare(job, folder, settings):
@@ -26,7 +36,8 @@ def comparisons(spark, request):
         started = {}
         for given in selected:
             tables, settings = CASES[given["case"]]
-            folder = request.getfixturevalue(tables)
+            source = request.getfixturevalue(tables)
+            folder = named_tables(sql_of(given["job"]), source, tmp_path_factory.mktemp("named"))
             started[given["job"], given["case"]] = pool.submit(compare, given["job"], folder, settings)
         yield started
         pool.shutdown(cancel_futures=True)

@@ -86,9 +86,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *signals, base_failed.alias("base_failed"), "kept")
 
 
-def line_dedup(spark: SparkSession, data_dir: str, *, min_lines: int = 3, long_line: int | None = 50) -> DataFrame:
+def line_dedup(
+    spark: SparkSession, data_dir: str, *, min_lines: int = 2, long_line: int | None = 50, min_copies: int | None = 3
+) -> DataFrame:
     """Delete the later copies of repeated runs of lines, and return every document's remaining text."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir), min_lines, long_line)
+    cleaned = remove_repeated_lines(read_table(spark, data_dir), min_lines, long_line, min_copies)
     n_runs = F.size("removed_runs").cast("long").alias("n_removed_runs")
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", n_runs, "longest_repeat")
 

@@ -17,10 +17,13 @@ from reelrank.llm.ordering import merged_spans, running_total
 from reelrank.operators.hot_keys import splittable
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int | None = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, long_line: int | None = 50, min_copies: int | None = 3
+) -> DataFrame:
     """Delete from ``text`` each run of ``min_lines`` or more lines that also starts earlier in the corpus.
 
-    A line of ``long_line`` characters or more counts as such a run by itself. Lines end at line feeds and must be equal
+    A shorter run, even a single line, goes too if its lines have ``long_line`` characters or more in all, or if it is
+    boilerplate: the corpus holds it ``min_copies`` times or more. Lines end at line feeds and must be equal
     exactly. Blank lines neither count nor interrupt a run, and go with the line before them. Earlier means in an
     earlier document or further up in the same one, and runs are judged on the input. Adds ``n_lines`` and
     ``n_removed_lines``, the maximal ``removed_runs`` with their ``start`` and ``end`` among the lines that count, and
@@ -32,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int |
     if min_lines < 1:
         raise ValueError(f"min_lines must be positive, got {min_lines}")
     rows = keyed(docs)
-    found = stash_only(docs.sparkSession, lambda: _find_repeats(rows, min_lines, long_line))
+    found = stash_only(docs.sparkSession, lambda: _find_repeats(rows, min_lines, long_line, min_copies))
     runs, lines = F.coalesce("runs", F.array()), F.split(whole_text("row.text"), "\n")
     result = F.struct(
         F.when(F.size(runs) > 0, let(lines, _without_runs)).otherwise(F.col("row.text")).alias("text"),
@@ -44,34 +47,56 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int |
     return with_fields(join_by_key(rows, found, "left"), result, keep="row.*")
 
 
-def _find_repeats(rows: DataFrame, min_lines: int, long_line: int | None) -> DataFrame:
+def _find_repeats(rows: DataFrame, min_lines: int, long_line: int | None, min_copies: int | None) -> DataFrame:
     """For each document with a repeated line, the ``runs`` to delete and its ``longest`` repeat."""
-    split = rows.select("key", F.posexplode(F.filter(F.split("text", "\n"), has_word)).alias("position", "line"))
-    is_long = F.lit(False) if long_line is None else F.length("line") >= long_line
-    lines = split.select("key", "position", F.unhex(F.md5("line")).alias("digest"), is_long.alias("is_long"))
+    described = let(F.filter(F.split("text", "\n"), has_word), lambda lines: _described(lines, min_lines, long_line))
+    lines = rows.select("key", F.posexplode(described).alias("position", "line")).select("key", "position", "line.*")
     array = sort_suffixes(stash(lines))
 
     whole = array.suffixes.where("size > 1").selectExpr("key", "length AS longest")
     in_part = array.buckets.where("lcp > 0").selectExpr("explode(array(key, previous_key)) AS key", "lcp AS longest")
     longest = whole.unionByName(in_part).groupBy("key").agg(F.max("longest").alias("longest"))
-    gone = _later_copies(array, min_lines).selectExpr("key", "explode(sequence(position, position + depth - 1)) AS at")
+    copies = _later_copies(array, min_lines, min_copies)
+    gone = copies.selectExpr("key", "explode(sequence(position, position + depth - 1)) AS at")
     runs = merged_spans(gone.selectExpr("key", "at AS start", "at + 1 AS end")).withColumnRenamed("spans", "runs")
     return longest.join(runs, "key", "left")
 
 
-def _later_copies(array: SuffixArray, min_lines: int) -> DataFrame:
+def _described(lines: Column, min_lines: int, long_line: int | None) -> Column:
+    """Each line's ``digest``, and how many lines are ``enough`` to delete a run that begins with it, however rare."""
+
+    def run_of(n_lines: Column, n_chars: Column) -> Column:
+        return F.struct(n_lines.alias("n_lines"), n_chars.alias("n_chars"))
+
+    def lengthen(run: Column, at: Column) -> Column:
+        longer = run_of(run["n_lines"] + 1, run["n_chars"] + F.coalesce(F.length(F.get(lines, at)), F.lit(0)))
+        return F.when(run["n_chars"] < long_line, longer).otherwise(run)
+
+    def enough(at: Column) -> Column:
+        if long_line is None:
+            return F.lit(min_lines)
+        return F.aggregate(F.sequence(at, at + min_lines - 1), run_of(F.lit(0), F.lit(0)), lengthen)["n_lines"]
+
+    def describe(line: Column, at: Column) -> Column:
+        return F.struct(F.unhex(F.md5(line)).alias("digest"), enough(at).alias("enough"))
+
+    return F.transform(lines, describe)
+
+
+def _later_copies(array: SuffixArray, min_lines: int, min_copies: int | None) -> DataFrame:
     """The suffixes whose first ``depth`` lines are enough to delete, and also begin an earlier suffix."""
-    depths = F.explode(F.array(*map(F.lit, sorted({1, min_lines}))))
-    deep = array.buckets.withColumn("depth", depths).where("length >= depth")
+    deep = array.buckets.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least("length", F.lit(min_lines)))))
     # Counting the buckets that share too few lines with the one before them numbers the intervals.
     begins = (F.col("lcp") < F.col("depth")).cast("int")
     scoped = deep.withColumn("scope", F.struct("line_id", "depth"))
     numbered = running_total(scoped, "interval", begins, "scope", F.expr(f"rank div {BLOCK * BLOCK}"), F.col("rank"))
     numbered = stash(numbered.withColumn("interval", F.col("interval") + begins))
-    earliest = numbered.groupBy("scope", "interval").agg(F.min(F.struct("key", "position")).alias("earliest"))
-    by_bucket = numbered.join(splittable(earliest), ["scope", "interval"]).select("rank", "depth", "earliest")
-    judged = array.suffixes.join(by_bucket, "rank").where(F.col("is_long") | (F.col("depth") == min_lines))
-    return judged.where(F.struct("key", "position") > F.col("earliest"))
+    is_common = F.lit(False) if min_copies is None else F.sum("size") >= min_copies
+    place = F.struct("key", "position")
+    intervals = numbered.groupBy("scope", "interval").agg(F.min(place).alias("earliest"), is_common.alias("is_common"))
+    by_bucket = numbered.join(splittable(intervals), ["scope", "interval"])
+    judged = array.suffixes.join(by_bucket.select("rank", "depth", "earliest", "is_common"), "rank")
+    return judged.where("is_common OR depth >= enough").where(place > F.col("earliest"))
 
 
 def _without_runs(lines: Column) -> Column:

@@ -16,7 +16,7 @@ from tests.llm.corpora import in_order, odd_documents, stored_documents, table,
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed_lines", "longest_repeat")
 
 
-def by_comparing(documents, min_lines=3, long_line=50):
+def by_comparing(documents, min_lines=2, long_line=50, min_copies=3):
     documents = in_order(documents)
     counted = [[line for line in (text or "").split("\n") if line.encode().split()] for _, text in documents]
     places = defaultdict(list)
@@ -30,7 +30,9 @@ def by_comparing(documents, min_lines=3, long_line=50):
                 n_common = len(commonprefix([lines[at:], counted[other][other_at:]]))
                 longest = max(longest, n_common)
                 if (other, other_at) < (doc, at):
-                    gone.update(range(at, at + (n_common if n_common >= min_lines else len(line) >= long_line)))
+                    is_long = long_line is not None and len("".join(lines[at : at + n_common])) >= long_line
+                    is_common = min_copies is not None and len(places[line]) >= min_copies
+                    gone.update(range(at, at + (n_common if n_common >= min_lines or is_long else is_common)))
         kept, at = [], -1
         for line in (text or "").split("\n"):
             at += bool(line.encode().split())
@@ -61,9 +63,10 @@ def test_odd_rows_and_runs_worked_out_by_hand(spark, is_empty):
     by_hand = {
         (20, "a\nb\nc\nd\ne"): "a\nb\nc\nd\ne",
         (21, "\nx\nb\n\nc\nd\n \ny\n"): "\nx\ny\n",
-        (22, "a\nb\nz\nd\ne"): "a\nb\nz\nd\ne",
+        (22, "a\nb\nz\nd\ne"): "z",
         (23, "q\nq\nq\nq\nq"): "q",
-        (24, f"{'w' * 50}\n{'v' * 49}\nu\n{'w' * 50}\n{'v' * 49}"): f"{'w' * 50}\n{'v' * 49}\nu\n{'v' * 49}",
+        (24, f"{'w' * 50}\n{'v' * 49}\nu\n{'w' * 50}\n{'v' * 49}"): f"{'w' * 50}\n{'v' * 49}\nu",
+        (25, f"{'s' * 50}\n{'t' * 49}\nr\n{'t' * 49}\n{'s' * 50}"): f"{'s' * 50}\n{'t' * 49}\nr\n{'t' * 49}",
     }
     menus = [(100 + n, f"home\nnews\n{'shop' if n % 3 else n}\npage {n}") for n in range(300)]
     documents = [] if is_empty else [*odd_documents(), *by_hand, *menus]
@@ -72,6 +75,21 @@ def test_odd_rows_and_runs_worked_out_by_hand(spark, is_empty):
     assert is_empty or {(doc_id, text) for (doc_id, _), text in by_hand.items()} <= {row[:2] for row in found}
 
 
+def test_short_boilerplate_and_runs_of_two_lines_keep_only_their_first_copy(spark):
+    documents = [(1, "menu\none\na\nb"), (2, "two\nmenu\nyes"), (3, "yes\nthree\nmenu"), (4, "a\nb\nfour")]
+    found = remove_repeated_lines(table(spark, documents)).select("doc_id", "text")
+    assert_same_rows(rows_of(found), [documents[0], (2, "two\nyes"), (3, "yes\nthree"), (4, "four")])
+
+
+@pytest.mark.parametrize("long_line, n_removed", [(50, [2, 2, 2, 0, 3]), (None, [0, 0, 0, 0, 3])])
+def test_a_run_of_too_few_lines_is_judged_by_all_its_characters(spark, long_line, n_removed):
+    runs = [f"{'a' * 50}\nb", f"c\n{'d' * 50}", f"{'e' * 25}\n{'é' * 25}", f"{'n' * 25}\n{'ñ' * 24}", "x\ny\nz"]
+    documents = list(enumerate(runs * 3))
+    found = rows_of(remove_repeated_lines(table(spark, documents), 3, long_line, None).select(*COLUMNS))
+    assert_same_rows(found, by_comparing(documents, 3, long_line, None))
+    assert [row[3] for row in sorted(found)] == [0] * len(runs) + n_removed * 2
+
+
 def test_the_job_cleans_every_document(spark, small_dir):
     found = jobs.line_dedup(spark, small_dir).select(*COLUMNS)
     assert_same_rows(rows_of(found), by_comparing(stored_documents(small_dir)))

@@ -21,11 +21,18 @@ from reelrank.llm.corpus import whole_text
 from reelrank.llm.expressions import count_below, hash_of, let, position_of, tagged, words_of
 
 _DIGITS = 8
+# What is longer is hardly one word: it is prose in a script without spaces, an address or minified data.
+_LONGEST_WORD = 24
+_PIECE_CHARS = 5
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """A k-mer is ``k`` consecutive words or, for scripts without spaces, ``by_character`` so many characters."""
+    """A k-mer is ``k`` consecutive words or, ``by_character``, so many characters.
+
+    A word of over 24 characters counts as all its overlapping pieces of 5, so that an edit changes only a few k-mers
+    even in a text without spaces.
+    """
 
     k: int = 2
     tuple_size: int = 2
@@ -39,7 +46,7 @@ class OrderMinHash:
     def fingerprint(self, text: Column) -> Column:
         """Eight hexadecimal digits per component. A text shorter than a k-mer, even a null or empty one, is one."""
         text = F.coalesce(text, F.lit(""))
-        units = F.split(text, "") if self.by_character else words_of(text)
+        units = F.split(text, "") if self.by_character else F.flatten(F.transform(words_of(text), _pieces))
         return let(let(let(units, self._kmers), _numbered), self._components)
 
     def likeness(self, first: Column, second: Column) -> Column:
@@ -69,6 +76,13 @@ class OrderMinHash:
         return F.lower(F.concat_ws("", components))
 
 
+def _pieces(word: Column) -> Column:
+    """The word by itself or, if it is long, its overlapping pieces in order."""
+    # A pattern passes over the word once, where each substring would count the characters from its start again.
+    overlapping = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{{_PIECE_CHARS}}}))."), 1)
+    return F.when(F.length(word) > _LONGEST_WORD, overlapping).otherwise(F.array(word))
+
+
 def _numbered(kmers: Column) -> Column:
     """Hash each k-mer again with the number of its earlier occurrences, which precede it in the sorted array."""
 

@@ -1,5 +1,6 @@
 """Order MinHash, against its definition in plain Python and by what it can tell apart."""
 
+import random
 import re
 import struct
 from collections import Counter
@@ -22,8 +23,14 @@ def high_bits(values):
     return state >> 32
 
 
+def plain_words(text):
+    for word in map(bytes.decode, (text or "").encode().split()):
+        pieces = [word[at : at + 5] for at in range(len(word) - 4)] if len(word) > 24 else [word]
+        yield from map(str.encode, pieces)
+
+
 def plain_fingerprint(text, settings):
-    words, seen, numbered = (text or "").encode().split(), Counter(), []
+    words, seen, numbered = list(plain_words(text)), Counter(), []
     for start in range(max(len(words) - settings.k, 0) + 1):
         kmer = high_bits(words[start : start + settings.k]) << 31
         numbered.append((high_bits([struct.pack("<q", kmer), struct.pack("<i", seen[kmer])]) << 31, start))
@@ -66,6 +73,22 @@ def test_order_and_repetition_matter_although_the_kmers_are_the_same(spark):
     assert 0.35 < swapped < 0.65 and repeated < 0.2
 
 
+@pytest.mark.parametrize("alphabet", [[chr(0x4E00 + n) for n in range(500)], '{}[]":,0123456789'], ids=["han", "data"])
+def test_a_small_edit_leaves_a_long_unspaced_text_alike(spark, alphabet):
+    # Random characters, made up for the test.
+    text, other = ("".join(random.Random(seed).choices(alphabet, k=2000)) for seed in (1, 2))
+    versions = [text[:1000] + "?" + text[1000:], text[:1500] + other[:500], other]
+    edited, rewritten, unrelated = likeness(spark, [(text, version) for version in versions])
+    assert edited > 0.9 and 0.2 < rewritten < 0.6 and unrelated < 0.05
+
+
+def test_long_words_are_cut_between_characters_of_any_width(spark):
+    wide = "".join(chr(0x20000 + n) for n in range(25))
+    texts = [wide[:24], wide, f"a {wide} é\x85{wide} b", prose(1, 400).replace(" ", "")]
+    found = fingerprint_documents(table(spark, list(enumerate(texts)))).select("doc_id", "fingerprint")
+    assert_same_rows(rows_of(found), [(n, plain_fingerprint(text, OrderMinHash())) for n, text in enumerate(texts)])
+
+
 def test_characters_serve_for_texts_without_spaces(spark):
     text = prose(1, 200).replace(" ", "")
     assert likeness(spark, [(text, text[:500] + "?" + text[500:])], OrderMinHash(k=8, by_character=True))[0] > 0.8

@@ -16,6 +16,7 @@ from reelrank.functions.ratings import is_valid
 from reelrank.model.factors import FactorModel
 from reelrank.operators.cleaning import fans
 from reelrank.session import BROADCAST_ROWS
+from reelrank.sources.storage import materialize
 
 # The quantile summary is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
@@ -43,8 +44,13 @@ def evaluate(model: FactorModel, train: DataFrame, test: DataFrame) -> Evaluatio
 
 
 def compare_models(old: FactorModel, new: FactorModel, ratings: DataFrame) -> DataFrame:
-    """One row: what a model that was fitted on the ratings adds to an older one, and the errors where both apply."""
-    both = new.predict(old.score(ratings).withColumnRenamed("prediction", "old_prediction"))
+    """One row: what a model that was fitted on the ratings adds to an older one, and the errors where both apply.
+
+    Only the movies of both models are scored, so that a long tail of new ones sends no user vectors through a shuffle.
+    """
+    shared = FactorModel(new.users, materialize(new.movies.join(old.movies, "movie_id", "left_semi")), new.settings)
+    scored = old.score(ratings.join(new.movies, "movie_id", "left_semi"))
+    both = shared.score(scored.selectExpr(*ratings.columns, "prediction AS old_prediction")).where("NOT cold_user")
     errors = both.agg(
         F.count("*").alias("n_ratings"),
         F.count("old_prediction").alias("n_compared"),

@@ -1,7 +1,9 @@
 """What jobs shuffle, write and hold in one task as their tables grow. All ratings and vectors are made up."""
 
 import numpy as np
+import pytest
 
+from reelrank.model import scoring
 from reelrank.model.factors import Settings
 from reelrank.model.training import fit_model
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS
@@ -29,3 +31,18 @@ def test_popular_movies_of_a_large_catalogue_draw_no_user_vectors(spark, configu
     found = vectors_of(models[0].movies)
     assert found.keys() == expected.keys()
     np.testing.assert_allclose([found[movie] for movie in expected], list(expected.values()), atol=1e-6)
+
+
+@pytest.mark.parametrize("nearest", [False, True])
+def test_many_targets_are_searched_exactly_for_many_queries_at_once(monkeypatch, nearest):
+    asking, offered = np.split(np.random.default_rng(1).integers(-4, 5, (25_400, 6)).astype(float), [400])
+    asking[:50] = 0
+    queries, targets = (scoring.Block(np.arange(len(matrix)), matrix) for matrix in (asking, offered))
+    rankings, first_k = [], scoring._first_k
+    monkeypatch.setattr(scoring, "_first_k", lambda *arguments: rankings.append(1) or first_k(*arguments))
+    found = scoring.best_matches(queries, targets, 5, nearest=nearest)
+    scores = np.array([-np.square(offered - row).sum(axis=1) if nearest else offered @ row for row in asking])
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert found["target_id"].to_pylist() == expected.ravel().tolist()
+    assert found["score"].to_pylist() == np.take_along_axis(scores, expected, axis=1).ravel().tolist()
+    assert len(rankings) <= 4

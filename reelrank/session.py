@@ -23,6 +23,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A megabyte of Parquet holds over 100,000 ratings, which is worth a task.
     "spark.sql.files.openCostInBytes": str(1 << 20),
+    # A rating takes about 12 bytes in a file or a shuffle, and over ten times that in a sort or a hash table. At
+    # Spark's own sizes, one task would hold five to ten million of them.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # The JVM does not compile longer methods, which a stage with two dot products or a high rank would have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sketch per genre and month is more groups than Spark holds in a hash table before it falls back on sorting.

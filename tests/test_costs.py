@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.model import scoring
 from reelrank.model.factors import Settings
 from reelrank.model.training import fit_model
+from reelrank.plans import splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS
 from tests.comparing import vectors_of
 from tests.task_metrics import costs_of
@@ -46,3 +48,28 @@ def test_many_targets_are_searched_exactly_for_many_queries_at_once(monkeypatch,
     assert found["target_id"].to_pylist() == expected.ravel().tolist()
     assert found["score"].to_pylist() == np.take_along_axis(scores, expected, axis=1).ravel().tolist()
     assert len(rankings) <= 4
+
+
+@pytest.fixture(scope="module")
+def large_dir(spark, tmp_path_factory):
+    """Two million ratings with ids that do not compress, and a model that knows the movies and none of the users."""
+    folder = tmp_path_factory.mktemp("large")
+    ratings = many_ratings(spark, 2_000_000, 2000, "xxhash64(pmod(xxhash64(id), 20000))")
+    wide = ratings.withColumns({name: F.xxhash64(name) for name in ("file_pos", "user_id", "unix_timestamp")})
+    wide.write.option("maxRecordsPerFile", 100_000).parquet(str(folder / "ratings.parquet"))
+    for side, key, n_vectors in (("user", "id", 10), ("movie", "xxhash64(id)", 20_000)):
+        vectors = spark.range(n_vectors).selectExpr(f"{key} AS {side}_id", "array(1F, float(sin(id))) AS features")
+        vectors.write.parquet(str(folder / f"{side}_factors.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def task_rows(spark, configure, large_dir):
+    """The most rows that a task of a job holds, when the tables are not cut up merely to keep cores busy."""
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    return lambda job: costs_of(spark, lambda: job(spark, large_dir).write.save(format="noop", mode="append")).task_rows
+
+
+def test_an_audit_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
+    assert task_rows(splitting.split_audit) < BLOCK_ROWS.default

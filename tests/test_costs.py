@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank.model import scoring
 from reelrank.model.factors import Settings
-from reelrank.model.training import fit_model
+from reelrank.model.training import fit_model, fit_models
 from reelrank.plans import splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS
 from tests.comparing import vectors_of
@@ -73,3 +73,10 @@ def task_rows(spark, configure, large_dir):
 
 def test_an_audit_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
     assert task_rows(splitting.split_audit) < BLOCK_ROWS.default
+
+
+def test_folds_that_are_fitted_side_by_side_sort_one_block_in_a_task(spark, configure):
+    configure({BLOCK_ROWS.key: "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ratings = many_ratings(spark, 30_000, 2000, "id % 499")
+    folds = [ratings.where(f"file_pos % 2 = {fold}") for fold in range(2)]
+    assert costs_of(spark, lambda: fit_models(folds, [Settings(rank=2, iterations=1)])).task_rows <= 10_000

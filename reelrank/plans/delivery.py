@@ -13,7 +13,7 @@ from reelrank.operators.numbering import MIDDLE, page
 from reelrank.operators.splits import FILE_ORDER
 from reelrank.session import run_together
 from reelrank.sources.records import export_records
-from reelrank.sources.storage import small_table, union_all
+from reelrank.sources.storage import small_table, text_compression, union_all
 from reelrank.sources.tables import Output, Tables
 from reelrank.sources.topics import FolderTopics, KafkaTopics, to_messages
 from reelrank.streaming.routes import ROUTES
@@ -45,13 +45,18 @@ def ratings_page(
     return page(Tables(spark, data_dir).ratings, FILE_ORDER, offset, limit).drop("file_pos")
 
 
-def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_json_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Export users, movies, ratings and the combined collection as JSON Lines, and return a manifest.
 
     Each data set goes to ``json/<dataset>``. The manifest counts its records, and the nulls in each field.
+    ``compression`` is a Spark codec such as ``none`` or ``gzip``. Without it, the files of a large export are gzipped.
     """
-    datasets, output = _datasets(Tables(spark, data_dir)), Output(spark, output_dir)
-    exports = [partial(export_records, rows, output.path(f"json/{name}")) for name, rows in datasets.items()]
+    datasets, output = _as_records(Tables(spark, data_dir)), Output(spark, output_dir)
+    sizes = (datasets[name].count() for name in ("users", "movies", "ratings"))
+    codec = compression or text_compression(spark, max(sizes))
+    exports = [partial(export_records, rows, output.path(f"json/{name}"), codec) for name, rows in datasets.items()]
     manifest = [(name, *field) for name, fields in zip(datasets, run_together(spark, exports)) for field in fields]
     return small_table(spark, manifest, "dataset string, field string, n_records long, n_null long")
 
@@ -73,3 +78,9 @@ def publish_topics(
 def _datasets(tables: Tables) -> dict[str, DataFrame]:
     users, movies, ratings = tables.users, tables.catalog, tables.ratings.select(schemas.RATING_RECORD.names)
     return {"users": users, "movies": movies, "ratings": ratings, "combined": catalog.combine(ratings, movies, users)}
+
+
+def _as_records(tables: Tables) -> dict[str, DataFrame]:
+    """The data sets in an order that compresses well: within a task, rows that repeat a movie's text are adjacent."""
+    datasets = _datasets(tables)
+    return datasets | {"combined": datasets["combined"].sortWithinPartitions("movie_id")}

@@ -66,6 +66,8 @@ TILE_VECTORS = Limit("spark.reelrank.tileVectors", 50_000)
 CELL_VECTORS = Limit("spark.reelrank.cellVectors", 4096)
 # The rows that one task holds or sorts as a unit.
 BLOCK_ROWS = Limit("spark.reelrank.blockRows", 1_000_000)
+# The largest table that a job exports as uncompressed text, unless it is told which compression to use.
+PLAIN_TEXT_ROWS = Limit("spark.reelrank.plainTextRows", 1_000_000)
 
 FEWEST_TASK_ROWS = 100_000
 MOST_TASK_ROWS = 20_000_000

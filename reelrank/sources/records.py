@@ -16,13 +16,14 @@ class FieldCount(NamedTuple):
     n_null: int
 
 
-def export_records(rows: DataFrame, path: str) -> list[FieldCount]:
+def export_records(rows: DataFrame, path: str, compression: str = "none") -> list[FieldCount]:
     """Write one JSON object per row, null fields included, in place of an earlier export.
 
     The counts are taken by the tasks that write the files, so the export needs no second pass.
     """
     written = Observation()
     filled = [F.count(field).alias(field) for field in rows.columns]
-    rows.observe(written, F.count("*").alias("*"), *filled).write.mode("overwrite").options(**KEEP_NULLS).json(path)
+    observed = rows.observe(written, F.count("*").alias("*"), *filled)
+    observed.write.mode("overwrite").options(**KEEP_NULLS).json(path, compression=compression)
     counts = written.get
     return [FieldCount(field, counts["*"], counts["*"] - counts[field]) for field in rows.columns]

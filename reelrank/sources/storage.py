@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.session import BROADCAST_ROWS, run_together, shuffle_partitions, task_count
+from reelrank.session import BROADCAST_ROWS, PLAIN_TEXT_ROWS, run_together, shuffle_partitions, task_count
 
 _PARTITIONS_PER_FILE = 16
 
@@ -151,6 +151,11 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return stored.select(rows.columns) if partition_by else stored
 
 
+def text_compression(spark: SparkSession, n_rows: int) -> str:
+    """The codec for text files made from a table of so many rows, which plain text would multiply in size."""
+    return "gzip" if n_rows > PLAIN_TEXT_ROWS.of(spark) else "none"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")

@@ -1,5 +1,7 @@
 """What jobs shuffle, write and hold in one task as their tables grow. All ratings and vectors are made up."""
 
+import gzip
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,8 @@ from pyspark.sql import functions as F
 from reelrank.model import scoring
 from reelrank.model.factors import Settings
 from reelrank.model.training import fit_model, fit_models
-from reelrank.plans import splitting
-from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS
+from reelrank.plans import delivery, splitting
+from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
 from tests.comparing import vectors_of
 from tests.task_metrics import costs_of
 
@@ -80,3 +82,23 @@ def test_folds_that_are_fitted_side_by_side_sort_one_block_in_a_task(spark, conf
     ratings = many_ratings(spark, 30_000, 2000, "id % 499")
     folds = [ratings.where(f"file_pos % 2 = {fold}") for fold in range(2)]
     assert costs_of(spark, lambda: fit_models(folds, [Settings(rank=2, iterations=1)])).task_rows <= 10_000
+
+
+def lines_by_folder(root, decode=bytes):
+    lines = {}
+    for path in sorted(root.rglob("part-*")):
+        lines.setdefault(path.parent.relative_to(root), []).extend(decode(path.read_bytes()).splitlines())
+    return lines
+
+
+def bytes_in(root):
+    return sum(path.stat().st_size for path in root.rglob("part-*"))
+
+
+def test_a_large_export_is_compressed_and_holds_the_same_records(spark, configure, odd_dir, tmp_path):
+    configure({PLAIN_TEXT_ROWS.key: "10"})
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    manifest = delivery.export_json_records(spark, odd_dir, str(plain), compression="none").collect()
+    assert delivery.export_json_records(spark, odd_dir, str(packed)).collect() == manifest
+    assert lines_by_folder(packed, gzip.decompress) == lines_by_folder(plain)
+    assert bytes_in(packed) < bytes_in(plain) / 5

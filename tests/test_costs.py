@@ -1,12 +1,15 @@
 """What jobs shuffle, write and hold in one task as their tables grow. All ratings and vectors are made up."""
 
 import gzip
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.model import scoring
+from reelrank.arrays import to_lists
+from reelrank.model import routed_links, scoring
 from reelrank.model.factors import Settings
 from reelrank.model.training import fit_model, fit_models
 from reelrank.plans import delivery, splitting
@@ -102,3 +105,19 @@ def test_a_large_export_is_compressed_and_holds_the_same_records(spark, configur
     assert delivery.export_json_records(spark, odd_dir, str(packed)).collect() == manifest
     assert lines_by_folder(packed, gzip.decompress) == lines_by_folder(plain)
     assert bytes_in(packed) < bytes_in(plain) / 5
+
+
+def test_a_block_holds_one_copy_of_the_vectors_that_it_receives():
+    vectors, ids = np.random.default_rng(1).random((100_000, 20)), np.arange(100_000)
+    columns = {"id": ids // 50, "partner": ids, "n_ratings": np.ones_like(ids), "total": ids % 5 + 1}
+    columns |= dict.fromkeys(["block", "destination"], ids * 0) | dict.fromkeys(["is_spread", "is_summed"], ids < 0)
+    packed = routed_links._pack_block(pa.table(columns))
+    received = pa.table({"id": ids, "features": to_lists(vectors)})
+    parcels = routed_links._wrapped((0, received.take(ids[sender::20])) for sender in range(20))
+    tracemalloc.start()
+    try:
+        sent = dict(routed_links._solve_block(packed, parcels, 20, 0.05))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(sent[0]) == 2000 and peak < 1.75 * vectors.nbytes

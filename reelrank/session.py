@@ -27,6 +27,8 @@ SQL_DEFAULTS = {
     # Spark's own sizes, one task would hold five to ten million of them.
     "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # One row may be a whole block of links, so a limit on rows alone would hand Python all of a task's blocks at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # The JVM does not compile longer methods, which a stage with two dot products or a high rank would have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One sketch per genre and month is more groups than Spark holds in a hash table before it falls back on sorting.

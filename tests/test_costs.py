@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from reelrank.arrays import to_lists
 from reelrank.model import routed_links, scoring
 from reelrank.model.factors import Settings
+from reelrank.model.link_blocks import link_blocks
 from reelrank.model.training import fit_model, fit_models
+from reelrank.operators.graph import rating_links
 from reelrank.plans import delivery, splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
+from reelrank.sources.tables import Tables
 from tests.comparing import vectors_of
 from tests.task_metrics import costs_of
 
@@ -121,3 +124,13 @@ def test_a_block_holds_one_copy_of_the_vectors_that_it_receives():
     finally:
         tracemalloc.stop()
     assert len(sent[0]) == 2000 and peak < 1.75 * vectors.nbytes
+
+
+def test_python_is_not_handed_all_the_blocks_of_a_task_at_once(spark, large_dir):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    ratings = Tables(spark, large_dir).ratings
+    with link_blocks(rating_links(ratings), ratings, 2, n_fits=spark.sparkContext.defaultParallelism) as blocks:
+        handed = [row.n_bytes for row in blocks.rows.mapInArrow(sizes, "n_bytes long").collect()]
+    assert blocks.n_tasks == 1 and max(handed) < 0.6 * sum(handed)

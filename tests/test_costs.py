@@ -134,3 +134,14 @@ def test_python_is_not_handed_all_the_blocks_of_a_task_at_once(spark, large_dir)
     with link_blocks(rating_links(ratings), ratings, 2, n_fits=spark.sparkContext.defaultParallelism) as blocks:
         handed = [row.n_bytes for row in blocks.rows.mapInArrow(sizes, "n_bytes long").collect()]
     assert blocks.n_tasks == 1 and max(handed) < 0.6 * sum(handed)
+
+
+def test_a_block_leaves_room_for_its_working_copies(spark, configure):
+    def sizes(task):
+        return (pa.record_batch({"n_links": [len(links.users)]}) for links in task)
+
+    configure({BLOCK_ROWS.key: "20000"})
+    ratings = many_ratings(spark, 39_000, 2000, "id % 499")
+    with link_blocks(rating_links(ratings), ratings, 2) as blocks:
+        held = [row.n_links for row in blocks.map(sizes, "n_links long").collect()]
+    assert sum(held) == rating_links(ratings).count() and max(held) < 20_000 / 3

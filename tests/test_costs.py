@@ -145,3 +145,11 @@ def test_a_block_leaves_room_for_its_working_copies(spark, configure):
     with link_blocks(rating_links(ratings), ratings, 2) as blocks:
         held = [row.n_links for row in blocks.map(sizes, "n_links long").collect()]
     assert sum(held) == rating_links(ratings).count() and max(held) < 20_000 / 3
+
+
+def test_long_lists_of_seen_movies_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    users = spark.range(3000, numPartitions=1).selectExpr("id", "sequence(id, id + 999) AS barred")
+    assert max(row.n_bytes for row in users.mapInArrow(sizes, "n_bytes long").collect()) < 5 << 20

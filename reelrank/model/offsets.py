@@ -66,13 +66,14 @@ def _by_broadcast(blocks: LinkBlocks, mean: float, sweeps: int, damping: float)
         return weights, unexplained / (weights + damping)
 
     def movie_sums(shifts: np.ndarray | None, task: Iterator[Links]) -> Iterator[pa.RecordBatch]:
+        weights, unexplained = np.zeros(len(movie_ids), np.int64), np.zeros(len(movie_ids))
         for links in task:
             user_shifts = 0 if shifts is None else user_offsets(links, shifts)[1][links.users]
-            weights = np.bincount(links.movies, links.counts).astype(np.int64)
-            unexplained = np.bincount(links.movies, links.totals - links.counts * (mean + user_shifts))
-            rated = np.flatnonzero(weights)
-            sums = {"movie_id": movie_ids[rated], "n_ratings": weights[rated], "unexplained": unexplained[rated]}
-            yield pa.record_batch(sums)
+            weights += np.bincount(links.movies, links.counts, len(movie_ids)).astype(np.int64)
+            unexplained += np.bincount(links.movies, links.totals - links.counts * (mean + user_shifts), len(movie_ids))
+        rated = np.flatnonzero(weights)
+        sums = {"movie_id": movie_ids[rated], "n_ratings": weights[rated], "unexplained": unexplained[rated]}
+        yield pa.record_batch(sums)
 
     def user_rows(shifts: np.ndarray, task: Iterator[Links]) -> Iterator[pa.RecordBatch]:
         for links in task:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.arrays import to_lists
-from reelrank.model import routed_links, scoring
+from reelrank.model import offsets, routed_links, scoring
 from reelrank.model.factors import Settings
 from reelrank.model.link_blocks import link_blocks
 from reelrank.model.training import fit_model, fit_models
@@ -17,7 +17,7 @@ from reelrank.operators.graph import rating_links
 from reelrank.plans import delivery, splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
 from reelrank.sources.tables import Tables
-from tests.comparing import vectors_of
+from tests.comparing import assert_same_rows, rows_of, vectors_of
 from tests.task_metrics import costs_of
 
 
@@ -153,3 +153,12 @@ def test_long_lists_of_seen_movies_reach_python_in_small_batches(spark):
 
     users = spark.range(3000, numPartitions=1).selectExpr("id", "sequence(id, id + 999) AS barred")
     assert max(row.n_bytes for row in users.mapInArrow(sizes, "n_bytes long").collect()) < 5 << 20
+
+
+def test_offsets_are_summed_once_per_task_however_small_the_blocks(spark, configure, monkeypatch):
+    ratings, n_sums, add_up = many_ratings(spark, 4000, 200, "id % 49"), [], offsets._offsets
+    expected = rows_of(offsets.rating_offsets(ratings, sweeps=2))
+    configure({BLOCK_ROWS.key: "2000"})
+    monkeypatch.setattr(offsets, "_offsets", lambda sums, *more: n_sums.append(sums.count()) or add_up(sums, *more))
+    assert_same_rows(rows_of(offsets.rating_offsets(ratings, sweeps=2)), expected)
+    assert n_sums == [49, 49]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import splits
 from reelrank.operators.splits import N_FOLDS, SIDES, SORT_ORDER, EvaluationSplits
-from reelrank.session import task_count
+from reelrank.session import BLOCK_ROWS, task_count
 from reelrank.sources.delimited import rating_line, write_split
-from reelrank.sources.storage import cached, materialize
+from reelrank.sources.storage import cached, materialize, text_compression
 from reelrank.sources.tables import Output, Tables
 
 
@@ -66,22 +66,28 @@ def capped_holdout(
 
 
 def evaluation_split_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = N_FOLDS,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write train and test files for every fold and both per-user holdouts, and return a manifest.
 
     A set is the folder ``splits/<split>/<side>``. Its files, taken in the order of their names, are sorted by user and
     then movie. The ratings are sorted and formatted once, and every set is a filter of that.
+    ``compression`` is a Spark codec such as ``none`` or ``gzip``. Without it, the files of a large table are gzipped.
     """
     ratings = Tables(spark, data_dir).ratings
-    marked = EvaluationSplits.of(ratings, k)
-    ranges = marked.rows.repartitionByRange(task_count(spark, ratings.count()), *SORT_ORDER)
+    marked, n_rows = EvaluationSplits.of(ratings, k), ratings.count()
+    ranges = marked.rows.repartitionByRange(max(task_count(spark, n_rows), n_rows // BLOCK_ROWS.of(spark)), *SORT_ORDER)
     lines = ranges.sortWithinPartitions(SORT_ORDER).select("user_id", "movie_id", "rating", "tested_in", rating_line())
     with cached(lines) as rows:
         ordered = replace(marked, rows=rows)
         manifest = materialize(ordered.sizes())
         sets = {f"{name}/{side}": ordered.side(name, side) for name in ordered.names for side in SIDES}
-        write_split(sets, Output(spark, output_dir).path("splits"))
+        write_split(sets, Output(spark, output_dir).path("splits"), compression or text_compression(spark, n_rows))
     return manifest
 
 

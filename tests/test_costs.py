@@ -16,6 +16,7 @@ from reelrank.model.training import fit_model, fit_models
 from reelrank.operators.graph import rating_links
 from reelrank.plans import delivery, splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
+from reelrank.sources.delimited import scan_ratings
 from reelrank.sources.tables import Tables
 from tests.comparing import assert_same_rows, rows_of, vectors_of
 from tests.task_metrics import costs_of
@@ -162,3 +163,15 @@ def test_offsets_are_summed_once_per_task_however_small_the_blocks(spark, config
     monkeypatch.setattr(offsets, "_offsets", lambda sums, *more: n_sums.append(sums.count()) or add_up(sums, *more))
     assert_same_rows(rows_of(offsets.rating_offsets(ratings, sweeps=2)), expected)
     assert n_sums == [49, 49]
+
+
+def test_large_split_files_are_compressed_and_load_again(spark, configure, odd_dir, tmp_path):
+    configure({PLAIN_TEXT_ROWS.key: "10"})
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    splitting.evaluation_split_files(spark, odd_dir, str(plain), k=2, compression="none")
+    splitting.evaluation_split_files(spark, odd_dir, str(packed), k=2)
+    assert lines_by_folder(packed, gzip.decompress) == lines_by_folder(plain)
+    assert bytes_in(packed) < 0.6 * bytes_in(plain)
+    loaded = (scan_ratings(spark, str(root / "splits/fold_1/train")).accepted for root in (plain, packed))
+    expected, found = (rows_of(rows.orderBy("line_id").drop("line_id")) for rows in loaded)
+    assert found == expected and found

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, nearest_centres, to_block
 from reelrank.operators.ranking import top_per_group
-from reelrank.session import TILE_VECTORS
+from reelrank.session import BLOCK_ROWS, TILE_VECTORS
 from reelrank.sources.storage import collect_if_small, materialize
 
 ship_with_tasks(__name__)
@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 _SIZES = ("n_queries", "n_targets")
 _SCORES_PER_TASK = 20_000_000_000
 _TILES_PER_TASK = 4
+# In a sort, a vector takes about the room of so many ratings.
+_ROWS_PER_VECTOR = 3
 _SMALLEST_SHARD = 8192
 _FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 18, 1 << 25
 
@@ -118,10 +120,11 @@ def search_cells(
     """Search for each query among the targets of its ``cell``, for the best or the ``nearest``. Both are read twice."""
     counts = (side.groupBy("cell").agg(F.count("*").alias(name)) for side, name in zip((queries, targets), _SIZES))
     sizes = materialize(next(counts).join(next(counts), "cell"))
-    n_scores, most_targets = sizes.selectExpr("sum(double(n_queries) * n_targets)", "max(n_targets)").first()
+    totals = sizes.selectExpr("sum(double(n_queries) * n_targets)", "sum(n_queries + n_targets)", "max(n_targets)")
+    n_scores, n_vectors, most_targets = (int(total or 0) for total in totals.first())
     # Naming the columns anew lets Spark tell those of the two sides apart.
     sides = (side.join(sizes.toDF("cell", *_SIZES), "cell") for side in (queries, targets))
-    return _search_tiles(*sides, k, int(n_scores or 0), most_targets or 0, nearest=nearest, skip_self=skip_self)
+    return _search_tiles(*sides, k, n_scores, n_vectors, most_targets, nearest=nearest, skip_self=skip_self)
 
 
 def _search_tiles(
@@ -129,6 +132,7 @@ def _search_tiles(
     targets: DataFrame,
     k: int,
     n_scores: int,
+    n_vectors: int,
     most_targets: int,
     barred: DataFrame | None = None,
     nearest: bool = False,
@@ -140,6 +144,9 @@ def _search_tiles(
     n_tasks = max(n_scores // _SCORES_PER_TASK, spark.sparkContext.defaultParallelism)
     per_shard = min(TILE_VECTORS.of(spark), max(_SMALLEST_SHARD, math.isqrt(n_scores // (n_tasks * _TILES_PER_TASK))))
     grid = [F.ceil(F.col(size) / per_shard) for size in _SIZES]
+    # Small cells hold many vectors for few scores, and a task sorts the vectors of all its tiles.
+    n_copies = n_vectors + 2 * n_scores // per_shard
+    n_tasks = max(n_tasks, n_copies * _ROWS_PER_VECTOR // BLOCK_ROWS.of(spark))
 
     def own(column: str, n_shards: Column) -> Column:
         return F.pmod(F.xxhash64(column), n_shards)
@@ -172,7 +179,7 @@ def _search_everything(queries: DataFrame, targets: DataFrame, k: int, barred: D
     one_cell = {"cell": F.lit(0), "n_queries": F.lit(n_queries), "n_targets": F.lit(n_targets)}
     sides = queries.withColumns(one_cell), targets.withColumns(one_cell)
     barred = None if barred is None else barred.withColumns(one_cell)
-    return _search_tiles(*sides, k, n_queries * n_targets, n_targets, barred)
+    return _search_tiles(*sides, k, n_queries * n_targets, n_queries + n_targets, n_targets, barred)
 
 
 def _best_overall(matches: DataFrame, k: int) -> DataFrame:

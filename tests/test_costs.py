@@ -12,6 +12,7 @@ from reelrank.arrays import to_lists
 from reelrank.model import offsets, routed_links, scoring
 from reelrank.model.factors import Settings
 from reelrank.model.link_blocks import link_blocks
+from reelrank.model.search import search_cells
 from reelrank.model.training import fit_model, fit_models
 from reelrank.operators.graph import rating_links
 from reelrank.plans import delivery, splitting
@@ -175,3 +176,15 @@ def test_large_split_files_are_compressed_and_load_again(spark, configure, odd_d
     loaded = (scan_ratings(spark, str(root / "splits/fold_1/train")).accepted for root in (plain, packed))
     expected, found = (rows_of(rows.orderBy("line_id").drop("line_id")) for rows in loaded)
     assert found == expected and found
+
+
+def test_many_small_cells_are_searched_in_tasks_of_bounded_size(spark, configure):
+    n_cores = spark.sparkContext.defaultParallelism
+    columns = "id", "array(sin(id), cos(3 * id)) AS features", "id div 50 AS cell"
+    sides = [spark.range(1000 * n_cores).selectExpr(*columns) for _ in range(2)]
+    expected = sorted(rows_of(search_cells(*sides, 1, nearest=True, skip_self=True)))
+    configure({BLOCK_ROWS.key: "1500"})
+    found = search_cells(*sides, 1, nearest=True, skip_self=True)
+    rows = rows_of(found.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:-1] for row in rows) == expected
+    assert np.bincount([row[-1] for row in rows]).max() <= 300

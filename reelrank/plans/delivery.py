@@ -68,7 +68,7 @@ def publish_topics(
 
     They are appended to logs in the output folder, which the streaming jobs can read, or sent to Kafka ``brokers``.
     """
-    datasets = _datasets(Tables(spark, data_dir))
+    datasets = _as_records(Tables(spark, data_dir))
     target = KafkaTopics(brokers) if brokers else FolderTopics(Output(spark, output_dir).folder)
     sends = [partial(target.publish, to_messages(datasets[route.name]), route.topic) for route in ROUTES]
     sent = zip(ROUTES, run_together(spark, sends))

@@ -69,7 +69,7 @@ class FolderTopics:
                 "payload": F.col("payload").cast("binary"),
             }
         )
-        log.write.mode("append").parquet(path)
+        log.write.mode("append").parquet(path, compression="zstd")
         stored = spark.read.schema(log.schema).parquet(path).where(F.col("msg_offset") >= first)
         return stored.withColumn("payload", F.col("payload").cast("string")).select(messages.columns)
 

@@ -5,6 +5,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,12 @@ def test_many_small_cells_are_searched_in_tasks_of_bounded_size(spark, configure
     rows = rows_of(found.withColumn("task", F.spark_partition_id()))
     assert sorted(row[:-1] for row in rows) == expected
     assert np.bincount([row[-1] for row in rows]).max() <= 300
+
+
+def test_combined_messages_are_logged_by_movie_and_compressed(spark, odd_dir, tmp_path):
+    delivery.publish_topics(spark, odd_dir, str(tmp_path))
+    logs = [pq.ParquetFile(path) for path in tmp_path.glob("combined_topic.parquet/part-*")]
+    assert {log.metadata.row_group(0).column(0).compression for log in logs if log.num_row_groups} == {"ZSTD"}
+    for log in logs:
+        movies = log.read(["movie_id"])["movie_id"].to_pylist()
+        assert movies == sorted(movies)

@@ -198,3 +198,7 @@ def test_combined_messages_are_logged_by_movie_and_compressed(spark, odd_dir, tm
     for log in logs:
         movies = log.read(["movie_id"])["movie_id"].to_pylist()
         assert movies == sorted(movies)
+
+
+def test_a_capped_holdout_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
+    assert task_rows(splitting.capped_holdout) < BLOCK_ROWS.default

@@ -155,7 +155,10 @@ def fold_in(model: FactorModel, ratings: DataFrame, key: str) -> DataFrame:
     A new vector is the best fit of its valid ratings with the known vectors of the other side, which do not change.
     """
     own, partners = (model.users, model.movies) if key == "user_id" else (model.movies, model.users)
-    links = materialize(rating_links(ratings.join(own, key, "left_anti")))
+    # Stored first, the few new ids are joined without shuffling the ratings. An anti-join would be pushed down to them.
+    rated = ratings.select(key).distinct().join(own.selectExpr(key, "true AS known"), key, "left")
+    lacking = materialize(rated.where("known IS NULL").select(key))
+    links = materialize(rating_links(ratings.join(lacking, key, "left_semi")))
     return solve_side(links, partners, key, model.settings).select(key, "n_ratings", "features")
 
 

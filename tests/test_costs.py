@@ -16,7 +16,7 @@ from reelrank.model.link_blocks import link_blocks
 from reelrank.model.search import search_cells
 from reelrank.model.training import fit_model, fit_models
 from reelrank.operators.graph import rating_links
-from reelrank.plans import delivery, splitting
+from reelrank.plans import delivery, serving, splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
 from reelrank.sources.delimited import scan_ratings
 from reelrank.sources.tables import Tables
@@ -202,3 +202,7 @@ def test_combined_messages_are_logged_by_movie_and_compressed(spark, odd_dir, tm
 
 def test_a_capped_holdout_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
     assert task_rows(splitting.capped_holdout) < BLOCK_ROWS.default
+
+
+def test_folding_in_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
+    assert task_rows(serving.fold_in_new_users) < BLOCK_ROWS.default

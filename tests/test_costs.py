@@ -16,6 +16,7 @@ from reelrank.model.link_blocks import link_blocks
 from reelrank.model.search import search_cells
 from reelrank.model.training import fit_model, fit_models
 from reelrank.operators.graph import rating_links
+from reelrank.operators.summaries import movie_stats
 from reelrank.plans import delivery, serving, splitting
 from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS
 from reelrank.sources.delimited import scan_ratings
@@ -206,3 +207,11 @@ def test_a_capped_holdout_holds_a_bounded_part_of_the_ratings_in_a_task(task_row
 
 def test_folding_in_holds_a_bounded_part_of_the_ratings_in_a_task(task_rows):
     assert task_rows(serving.fold_in_new_users) < BLOCK_ROWS.default
+
+
+def test_movie_statistics_hold_a_bounded_part_of_the_ratings_in_a_task(task_rows):
+    def job(spark, folder):
+        catalog = spark.range(20_000).selectExpr("xxhash64(id) AS movie_id", "'' AS title", "'' AS release_date")
+        return movie_stats(Tables(spark, folder).ratings, catalog)
+
+    assert task_rows(job) < BLOCK_ROWS.default

@@ -215,3 +215,9 @@ def test_movie_statistics_hold_a_bounded_part_of_the_ratings_in_a_task(task_rows
         return movie_stats(Tables(spark, folder).ratings, catalog)
 
     assert task_rows(job) < BLOCK_ROWS.default
+
+
+def test_settings_that_are_tried_side_by_side_sort_one_block_in_a_task(spark, configure):
+    configure({BLOCK_ROWS.key: "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ratings, grid = many_ratings(spark, 30_000, 2000, "id % 499"), [Settings(rank, iterations=1) for rank in (2, 3)]
+    assert costs_of(spark, lambda: fit_models([ratings], grid)).task_rows <= 10_000

@@ -15,11 +15,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.arrays import from_lists, ship_with_tasks, to_matrix
+from reelrank.arrays import from_lists, runs, ship_with_tasks, to_matrix
 from reelrank.model.scoring import MATCHES, Block, best_matches, merge_matches, nearest_centres, to_block
 from reelrank.operators.ranking import top_per_group
 from reelrank.session import BLOCK_ROWS, TILE_VECTORS
@@ -33,6 +34,7 @@ _TILES_PER_TASK = 4
 # In a sort, a vector takes about the room of so many ratings.
 _ROWS_PER_VECTOR = 3
 _SMALLEST_SHARD = 8192
+_BARRED_AT_ONCE = 1 << 16
 _FEWEST_TASK_BYTES, _MOST_TASK_BYTES = 1 << 18, 1 << 25
 
 
@@ -71,7 +73,7 @@ def best_movies(users: Vectors, movies: Vectors, k: int, barred: DataFrame | Non
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield best_matches(to_block(batch), Block(*shared.value), k, _barred_pairs(batch))
+            yield from _allowed_matches(batch, Block(*shared.value), k)
 
     return queries.mapInArrow(search, MATCHES)
 
@@ -161,9 +163,10 @@ def _search_tiles(
         left = left.join(by_shard.agg(F.collect_set("target_id").alias("barred")), ["id", "column"], "left")
 
     def search(some_queries: pa.Table, some_targets: pa.Table) -> pa.Table:
-        block = to_block(some_queries)
-        pairs = (block.ids, block.ids) if skip_self else _barred_pairs(some_queries)
-        return pa.table(best_matches(block, to_block(some_targets), k, pairs, nearest))
+        if skip_self:
+            block = to_block(some_queries)
+            return pa.table(best_matches(block, to_block(some_targets), k, (block.ids, block.ids), nearest))
+        return pa.Table.from_batches(_allowed_matches(some_queries, to_block(some_targets), k, nearest))
 
     def by_tile(side: DataFrame) -> GroupedData:
         in_turn = (F.col("cell") + F.col("row") * grid[1] + F.col("column")) % n_tasks
@@ -186,8 +189,22 @@ def _best_overall(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["query_id"], [F.desc("score"), "target_id"], k)
 
 
-def _barred_pairs(queries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
-    if "barred" not in queries.column_names:
-        return None
+def _allowed_matches(
+    queries: pa.Table | pa.RecordBatch, targets: Block, k: int, nearest: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best targets outside its list ``barred``, if there is such a column.
+
+    Barred pairs take many times their own room while they are looked up, so the queries go in slices that have few.
+    """
+    if "barred" not in queries.column_names or not len(queries):
+        yield best_matches(to_block(queries), targets, k, nearest=nearest)
+        return
+    n_so_far = np.cumsum(pc.list_value_length(queries["barred"]).fill_null(0).to_numpy())
+    for start, size in zip(*runs(n_so_far // _BARRED_AT_ONCE)):
+        some = queries.slice(start, size)
+        yield best_matches(to_block(some), targets, k, _barred_pairs(some), nearest)
+
+
+def _barred_pairs(queries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     target_ids, lengths = from_lists(queries["barred"])
     return np.repeat(queries["id"].to_numpy(), lengths), target_ids

@@ -13,7 +13,7 @@ from reelrank.arrays import to_lists
 from reelrank.model import offsets, routed_links, scoring
 from reelrank.model.factors import Settings
 from reelrank.model.link_blocks import link_blocks
-from reelrank.model.search import search_cells
+from reelrank.model.search import Vectors, best_movies, search_cells
 from reelrank.model.training import fit_model, fit_models
 from reelrank.operators.graph import rating_links
 from reelrank.operators.summaries import movie_stats
@@ -221,3 +221,19 @@ def test_settings_that_are_tried_side_by_side_sort_one_block_in_a_task(spark, co
     configure({BLOCK_ROWS.key: "10000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ratings, grid = many_ratings(spark, 30_000, 2000, "id % 499"), [Settings(rank, iterations=1) for rank in (2, 3)]
     assert costs_of(spark, lambda: fit_models([ratings], grid)).task_rows <= 10_000
+
+
+@pytest.mark.parametrize("most_broadcast", [1000, 3])
+def test_the_seen_movies_of_a_large_batch_are_looked_up_in_slices(spark, configure, monkeypatch, most_broadcast):
+    def counted(queries, targets, k, barred=None, nearest=False):
+        found = scoring.best_matches(queries, targets, k, barred, nearest)
+        return found.set_column(3, "score", pa.array(np.full(len(found), float(len(barred[0])))))
+
+    monkeypatch.setattr("reelrank.model.search.best_matches", counted)
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "256m", "spark.sql.shuffle.partitions": "1"})
+    configure({BROADCAST_ROWS.key: str(most_broadcast)})
+    users, movies = (spark.range(0, 1000, 1, 1).selectExpr("id", "array(id + 1D) AS features") for _ in range(2))
+    seen = spark.range(1000, 1_000_000).selectExpr("id div 1000 AS id", "id % 1000 AS target_id")
+    found = rows_of(best_movies(Vectors(users, "id"), Vectors(movies, "id"), 1, seen.where("id != target_id")))
+    assert sorted(row[:3] for row in found) == [(user, 1, user or 999) for user in range(1000)]
+    assert max(n_barred for *_, n_barred in found) < 100_000

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import is_valid
 from reelrank.operators.numbering import Numbering, global_ordinal
 from reelrank.operators.ranking import top_per_group
-from reelrank.session import run_together
-from reelrank.sources.storage import materialize, materialize_all
+from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, run_together
+from reelrank.sources.storage import in_bounded_tasks, materialize, materialize_all
 
 FILE_ORDER = ["file_pos"]
 SORT_ORDER = ["user_id", "movie_id", "file_pos"]
@@ -24,6 +24,8 @@ HOLDOUTS = {"a": (1, 10), "b": (11, 20)}
 
 _DRAW_STEPS = 1 << 32
 _MAX_SPLITS = 63
+# The early ratings of so many very active users fill one block.
+_BUSY_USERS_PER_BLOCK = 100
 
 
 def side_of(is_test: Column) -> Column:
@@ -95,32 +97,68 @@ def capped_holdout(ratings: DataFrame, start: int, stop: int, max_test: int = 0)
 
     The cap counts across all users in file order, and the overflow trains. A cap of 0 or less is none.
     """
-    eligible = _first_ratings(ratings, stop).where(F.col("rank") >= start)
+    first = _FirstRatings(ratings, stop)
+    eligible = first.ranked().where(F.col("rank") >= start)
     if max_test > 0:
         eligible = materialize(eligible)
         if last := Numbering(eligible, FILE_ORDER).keys_at([max_test]).get(max_test):
             eligible = eligible.where(F.col("file_pos") <= last.file_pos)
-    marked = _mark_holdouts(ratings, eligible, {"tested": (start, stop)})
+    marked = first.marked(eligible, {"tested": (start, stop)})
     return marked.select(*ratings.columns, side_of(F.col("tested")).alias("side"))
 
 
-def _first_ratings(ratings: DataFrame, n: int) -> DataFrame:
-    """Where each user's first ``n`` ratings stand in the file, and their ``rank``."""
-    return top_per_group(ratings.select("user_id", "file_pos").dropna(), ["user_id"], FILE_ORDER, n)
+class _FirstRatings:
+    """Finds and marks each user's first ``n`` ratings, in tasks whose size does not depend on that of the table."""
 
+    def __init__(self, ratings: DataFrame, n: int):
+        self._ratings, self._n, self._n_rows = ratings, n, ratings.count()
+        self._is_large = self._n_rows > BLOCK_ROWS.of(ratings.sparkSession)
+        self._early, self._late = self._early_and_late() if self._is_large else (ratings, None)
 
-def _mark_holdouts(ratings: DataFrame, ranked: DataFrame, holdouts: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Add a column for each holdout that is true for its ratings.
+    def ranked(self) -> DataFrame:
+        """Where each user's first ratings stand in the file, and their ``rank``."""
+        return self._first_among(self._by_user(self._early))
 
-    A user's ratings of a range of ranks are those between two places in the file, so one row per user tells them all.
-    """
-    places = {name: F.when(F.col("rank").between(*span), F.col("file_pos")) for name, span in holdouts.items()}
-    stretches = ranked.groupBy("user_id").agg(
-        *(F.min(place).alias(f"{name}_from") for name, place in places.items()),
-        *(F.max(place).alias(f"{name}_to") for name, place in places.items()),
-    )
-    marks = [f"file_pos >= {name}_from AND file_pos <= {name}_to AS {name}" for name in holdouts]
-    return ratings.join(materialize(stretches), "user_id", "left").selectExpr(*ratings.columns, *marks)
+    def marked(self, ranked: DataFrame, holdouts: Mapping[str, tuple[int, int]]) -> DataFrame:
+        """All ratings, with a column for each holdout that is true for its ratings among the ``ranked`` ones.
+
+        A user's ratings of a range of ranks lie between two places in the file, so one row per user tells them all.
+        """
+        places = {name: F.when(F.col("rank").between(*span), F.col("file_pos")) for name, span in holdouts.items()}
+        stretches = materialize(
+            ranked.groupBy("user_id").agg(
+                *(F.min(place).alias(f"{name}_from") for name, place in places.items()),
+                *(F.max(place).alias(f"{name}_to") for name, place in places.items()),
+            )
+        )
+        if not self._is_large:
+            joined = self._ratings.join(stretches, "user_id", "left")
+        elif stretches.count() <= BROADCAST_ROWS.of(ranked.sparkSession):
+            joined = self._ratings.join(F.broadcast(stretches), "user_id", "left")
+        else:
+            early = self._by_user(self._early).join(stretches, "user_id", "left")
+            joined = early.unionByName(self._late, allowMissingColumns=True)
+        marks = [f"file_pos >= {name}_from AND file_pos <= {name}_to AS {name}" for name in holdouts]
+        return joined.selectExpr(*self._ratings.columns, *marks)
+
+    def _early_and_late(self) -> tuple[DataFrame, DataFrame]:
+        """The ratings that may be among their user's first, of which no user has many, and those that cannot be.
+
+        A user's ``n``-th rating in any part of the table comes no earlier than their ``n``-th in the whole. So a thin
+        part of it rules out nearly all ratings of the busiest accounts, and never one that counts.
+        """
+        n_kept = BLOCK_ROWS.of(self._ratings.sparkSession) // _BUSY_USERS_PER_BLOCK
+        part = self._ratings.where(F.xxhash64(*FILE_ORDER) % max(1, n_kept // max(1, self._n)) == 0)
+        bounds = self._first_among(part).where(F.col("rank") == self._n).selectExpr("user_id", "file_pos AS _bound")
+        bounded = self._ratings.join(materialize(bounds), "user_id", "left")
+        is_late = F.expr("user_id IS NULL OR file_pos IS NULL OR coalesce(file_pos > _bound, false)")
+        return bounded.where(~is_late).drop("_bound"), bounded.where(is_late).drop("_bound")
+
+    def _first_among(self, ratings: DataFrame) -> DataFrame:
+        return top_per_group(ratings.select("user_id", "file_pos").dropna(), ["user_id"], FILE_ORDER, self._n)
+
+    def _by_user(self, ratings: DataFrame) -> DataFrame:
+        return in_bounded_tasks(ratings, self._n_rows, "user_id")
 
 
 def _check_folds(k: int) -> None:
@@ -145,9 +183,9 @@ class EvaluationSplits:
         holdouts = {f"holdout_{name}": span for name, span in HOLDOUTS.items()}
         if k + len(holdouts) > _MAX_SPLITS:
             raise ValueError(f"At most {_MAX_SPLITS - len(holdouts)} folds are supported, got {k}")
-        ranked = _first_ratings(ratings, max(stop for _, stop in holdouts.values()))
+        first = _FirstRatings(ratings, max(stop for _, stop in holdouts.values()))
         folds, marked = run_together(
-            ratings.sparkSession, [lambda: fold_tests(ratings, k), lambda: _mark_holdouts(ratings, ranked, holdouts)]
+            ratings.sparkSession, [lambda: fold_tests(ratings, k), lambda: first.marked(first.ranked(), holdouts)]
         )
         tests = {f"fold_{fold}": test for fold, test in folds.items()} | {name: F.col(name) for name in holdouts}
         tested_in = sum(F.when(test, 1 << bit).otherwise(0).cast("long") for bit, test in enumerate(tests.values()))

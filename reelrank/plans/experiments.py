@@ -131,4 +131,5 @@ def train_cold_start_model(spark: SparkSession, data_dir: str, *, model_dir: str
 
 
 def _holdout(ratings: DataFrame, n_held_out: int) -> tuple[DataFrame, DataFrame]:
-    return splits.train_and_test(splits.capped_holdout(ratings, 1, n_held_out).where(is_valid()))
+    sided = splits.capped_holdout(ratings, 1, n_held_out).where(is_valid())
+    return splits.train_and_test(materialize(sided.drop("unix_timestamp")))

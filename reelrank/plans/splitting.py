@@ -58,8 +58,8 @@ def capped_holdout(
     """
     ratings = Tables(spark, data_dir).ratings
     marked = splits.capped_holdout(ratings, start, stop, ratings.count() // 10 if max_test is None else max_test)
-    # Stored by side, the ratings are joined once, and each set of files reads only its own rows.
-    sided = Output(spark).store(marked, "sided", ["side"])
+    # Stored, the ratings are joined once. A folder for each side would make every task sort all the rows that it reads.
+    sided = materialize(marked)
     sets = {side: sided.where(F.col("side") == side).select(rating_line()) for side in SIDES}
     write_split(sets, Output(spark, output_dir).path("capped_holdout"))
     return sided

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.session import BROADCAST_ROWS, PLAIN_TEXT_ROWS, run_together, shuffle_partitions, task_count
+from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS, PLAIN_TEXT_ROWS, run_together, shuffle_partitions, task_count
 
 _PARTITIONS_PER_FILE = 16
+# A task that aggregates its own keys holds them twice, in the partial and in the final hash table.
+_TASKS_PER_BLOCK = 2
 
 _scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
@@ -167,6 +169,18 @@ def in_few_files(rows: DataFrame, most_rows: int) -> DataFrame:
     return rows.repartition(n_files) if _PARTITIONS_PER_FILE * n_files < shuffle_partitions(rows.sparkSession) else rows
 
 
+def in_bounded_tasks(rows: DataFrame, most_rows: int, *keys: str) -> DataFrame:
+    """Deal out more than a block of rows by the keys that they are about to be sorted, joined or aggregated by.
+
+    Left alone, Spark holds a whole file split before its shuffle and a fixed share of the table after it. Here the
+    number of tasks follows the number of rows. The rows of one key stay together, so a sort must be spared hot ones.
+    """
+    spark = rows.sparkSession
+    if most_rows <= (block_rows := BLOCK_ROWS.of(spark)):
+        return rows
+    return rows.repartition(max(task_count(spark, most_rows), most_rows * _TASKS_PER_BLOCK // block_rows), *keys)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialise the rows and tell how many there are, which Parquet knows without reading them."""
     stored = materialize(rows)

@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 
 class Costs(NamedTuple):
-    """``task_rows`` is the most rows that one task read to sort or to aggregate them."""
+    """``task_rows`` is the most rows that one task read to sort or to aggregate them.
+
+    ``task_bytes`` is the most memory that one task took for that.
+    """
 
     shuffled_bytes: int
     task_rows: int
+    task_bytes: int
 
 
 def costs_of(spark: SparkSession, action: Callable[[], object]) -> Costs:
@@ -33,4 +37,5 @@ def costs_of(spark: SparkSession, action: Callable[[], object]) -> Costs:
     return Costs(
         sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
         max(task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in holding),
+        max(task.peakExecutionMemory() for task in tasks),
     )

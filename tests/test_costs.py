@@ -237,3 +237,33 @@ def test_the_seen_movies_of_a_large_batch_are_looked_up_in_slices(spark, configu
     found = rows_of(best_movies(Vectors(users, "id"), Vectors(movies, "id"), 1, seen.where("id != target_id")))
     assert sorted(row[:3] for row in found) == [(user, 1, user or 999) for user in range(1000)]
     assert max(n_barred for *_, n_barred in found) < 100_000
+
+
+@pytest.fixture(scope="module")
+def growing_dirs(spark, tmp_path_factory):
+    """A table of ratings and one four times as large. One account has a third of each."""
+    folders = []
+    for n_ratings in (400_000, 1_600_000):
+        folders.append(str(tmp_path_factory.mktemp("growing")))
+        ratings = many_ratings(spark, n_ratings, n_ratings // 50, "pmod(xxhash64(id), 2000)")
+        busy = ratings.withColumn("user_id", F.expr("if(file_pos % 3 = 0, 1, user_id)"))
+        busy.write.parquet(f"{folders[-1]}/ratings.parquet")
+    return folders
+
+
+@pytest.fixture
+def task_growth(spark, configure, growing_dirs):
+    """The factor by which the memory of a job's largest task grows, in a session that cuts up nothing by itself."""
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"})
+    configure({"spark.sql.shuffle.partitions": "1", BLOCK_ROWS.key: "200000"})
+
+    def task_bytes(job, folder):
+        return costs_of(spark, lambda: job(spark, folder).write.save(format="noop", mode="append")).task_bytes
+
+    return lambda job: task_bytes(job, growing_dirs[1]) / task_bytes(job, growing_dirs[0])
+
+
+@pytest.mark.parametrize("most_broadcast", [100_000, 3])
+def test_the_tasks_of_a_capped_holdout_do_not_grow_with_the_table(configure, task_growth, most_broadcast):
+    configure({BROADCAST_ROWS.key: str(most_broadcast), "spark.sql.autoBroadcastJoinThreshold": "16k"})
+    assert task_growth(splitting.capped_holdout) < 1.25

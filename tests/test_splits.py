@@ -7,6 +7,7 @@ import pytest
 
 from reelrank.operators import splits
 from reelrank.plans import splitting, splitting_sql
+from reelrank.session import BLOCK_ROWS, BROADCAST_ROWS
 from reelrank.sources.delimited import scan_ratings
 from reelrank.sources.storage import small_table
 from reelrank.sources.tables import Tables
@@ -93,3 +94,18 @@ def test_empty_sides_are_reported_with_zeros(spark):
     assert (sizes["fold_1", "test"], sizes["fold_1", "train"]) == ((1, 1, 1, 3), (0, 0, 0, 0))
     audit = {row[0]: row[1:] for row in rows_of(marked.audit())}
     assert (audit["holdout_a"], audit["holdout_b"]) == ((1, 1, 1, 0, 0), (0, 0, 0, 0, 0))
+
+
+@pytest.mark.parametrize("most_broadcast", [100_000, 3])
+def test_a_capped_holdout_of_many_blocks_is_exact_for_busy_and_unknown_users(spark, configure, most_broadcast):
+    configure({BLOCK_ROWS.key: "4000", BROADCAST_ROWS.key: str(most_broadcast)})
+    user = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN pmod(xxhash64(id), id % 400 + 1) END"
+    ratings = spark.range(9000).selectExpr("xxhash64(id, 1) AS file_pos", f"{user} AS user_id")
+    rows, n_seen, eligible = sorted(rows_of(ratings)), Counter(), []
+    for place, user_id in rows:
+        n_seen[user_id] += 1
+        if user_id is not None and 2 <= n_seen[user_id] <= 5:
+            eligible.append(place)
+    tested = set(eligible[:900])
+    expected = [(place, user_id, "test" if place in tested else "train") for place, user_id in rows]
+    assert len(eligible) > 900 and sorted(rows_of(splits.capped_holdout(ratings, 2, 5, 900))) == expected

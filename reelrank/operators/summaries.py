@@ -1,6 +1,7 @@
 """Figures about the ratings by movie, user, genre and month.
 
-Each is built from aggregates that combine before the shuffle, and windows see only their few result rows.
+Each is built from aggregates that combine before a movie's or a user's rows meet, and windows see only their few
+result rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from reelrank.operators.catalog import movie_genres
 from reelrank.operators.cleaning import latest_ratings
 from reelrank.operators.ranking import top_per_group
 from reelrank.schemas import GENRES
+from reelrank.sources.storage import in_bounded_tasks
 
 ALL = "all"
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
@@ -33,8 +35,9 @@ def dataset_summary(ratings: DataFrame) -> DataFrame:
 def movie_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """How each catalogue movie is rated. The exact median is read off the five star counts, with no sort."""
     stars = ", ".join(f"count_if(rating = {star})" for star in STARS)
+    # Counting distinct raters holds an entry for every pair of a movie and a user.
     figures = (
-        ratings.where(is_valid())
+        in_bounded_tasks(ratings.where(is_valid()), ratings.count(), "movie_id", "user_id")
         .groupBy("movie_id")
         .agg(*count_and_total(), F.count_distinct("user_id").alias("n_users"), F.expr(f"array({stars}) AS star_counts"))
     )

@@ -267,3 +267,11 @@ def task_growth(spark, configure, growing_dirs):
 def test_the_tasks_of_a_capped_holdout_do_not_grow_with_the_table(configure, task_growth, most_broadcast):
     configure({BROADCAST_ROWS.key: str(most_broadcast), "spark.sql.autoBroadcastJoinThreshold": "16k"})
     assert task_growth(splitting.capped_holdout) < 1.25
+
+
+def test_the_tasks_of_movie_statistics_do_not_grow_with_the_table(task_growth):
+    def job(spark, folder):
+        catalog = spark.range(2000).selectExpr("id AS movie_id", "'' AS title", "'' AS release_date")
+        return movie_stats(Tables(spark, folder).ratings, catalog)
+
+    assert task_growth(job) < 1.25

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from reelrank.functions.aggregates import count_and_total
 from reelrank.functions.ratings import is_valid
 from reelrank.operators.hot_keys import splittable
-from reelrank.sources.storage import in_few_files, materialize, materialize_counted
+from reelrank.sources.storage import in_bounded_tasks, in_few_files, materialize, materialize_counted
 
 
 def rating_links(ratings: DataFrame, *more: Column) -> DataFrame:
     """One row per user and movie, with the number of the pair's valid ratings, their ``total`` and ``more`` aggregates.
 
-    However often an account repeats itself, it has at most one link per movie.
+    However often an account repeats itself, it has at most one link per movie. The ratings are counted at once, to
+    size the tasks, so they should be a stored table or a cheap view of one.
     """
-    pairs = ratings.where(is_valid()).groupBy("user_id", "movie_id")
-    return pairs.agg(*count_and_total(), *more)
+    valid = in_bounded_tasks(ratings.where(is_valid()), ratings.count(), "user_id", "movie_id")
+    return valid.groupBy("user_id", "movie_id").agg(*count_and_total(), *more)
 
 
 def degrees(pairs: DataFrame, name: str) -> DataFrame:

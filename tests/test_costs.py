@@ -275,3 +275,11 @@ def test_the_tasks_of_movie_statistics_do_not_grow_with_the_table(task_growth):
         return movie_stats(Tables(spark, folder).ratings, catalog)
 
     assert task_growth(job) < 1.25
+
+
+def test_the_tasks_that_link_ratings_for_several_fits_do_not_grow_with_the_table(task_growth):
+    def job(spark, folder):
+        grid = [Settings(rank, iterations=1) for rank in (2, 3)]
+        return fit_models([Tables(spark, folder).ratings], grid)[0].movies
+
+    assert task_growth(job) < 1.25

@@ -96,11 +96,12 @@ def test_empty_sides_are_reported_with_zeros(spark):
     assert (audit["holdout_a"], audit["holdout_b"]) == ((1, 1, 1, 0, 0), (0, 0, 0, 0, 0))
 
 
+@pytest.mark.parametrize("n_rows", [9000, 120_000])
 @pytest.mark.parametrize("most_broadcast", [100_000, 3])
-def test_a_capped_holdout_of_many_blocks_is_exact_for_busy_and_unknown_users(spark, configure, most_broadcast):
+def test_a_capped_holdout_of_many_blocks_is_exact_for_busy_and_unknown_users(spark, configure, most_broadcast, n_rows):
     configure({BLOCK_ROWS.key: "4000", BROADCAST_ROWS.key: str(most_broadcast)})
     user = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN pmod(xxhash64(id), id % 400 + 1) END"
-    ratings = spark.range(9000).selectExpr("xxhash64(id, 1) AS file_pos", f"{user} AS user_id")
+    ratings = spark.range(n_rows).selectExpr("xxhash64(id, 1) AS file_pos", f"{user} AS user_id")
     rows, n_seen, eligible = sorted(rows_of(ratings)), Counter(), []
     for place, user_id in rows:
         n_seen[user_id] += 1
